@@ -1,0 +1,4 @@
+WITH flagged AS (SELECT customer_id, device_id, merchant FROM bank_transactions WHERE is_flagged)
+SELECT dimension, value, count(*) AS estimated_count
+FROM (UNPIVOT flagged ON customer_id, device_id, merchant INTO NAME dimension VALUE value)
+GROUP BY dimension, value HAVING count(*) * 200 >= (SELECT count(*) FROM flagged)
