@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.tiers import is_high_amount, risk_level
 from ledgerhound.functions.times import timestamp_literal
 from ledgerhound.models import logistic
+from ledgerhound.operators.graph import with_user_count
 from ledgerhound.operators.trends import verdicts
-from ledgerhound.primitives.keyed import skew_join
 from ledgerhound.sources.tables import Tables
 
 INPUTS = [
@@ -44,18 +44,19 @@ def judged_transactions(tables: Tables, as_of: datetime) -> DataFrame:
 
 def describe_customers(tables: Tables, as_of: datetime) -> DataFrame:
     """``customer_id, risk_score, inputs`` of every customer, from what was known before ``as_of``."""
-    behaviour = judged_transactions(tables, as_of).groupBy("customer_id").agg(
+    payments = judged_transactions(tables, as_of)
+    behaviour = payments.groupBy("customer_id").agg(
         F.count("*").alias("payments"),
         F.count_if(is_high_amount()).alias("high"),
         F.expr("count_if(hour(timestamp) < 6) AS nightly"),
         F.expr("count_if(amount BETWEEN 0 AND 10) AS tiny"),
         F.count_if("is_fraud").alias("frauds"),
     )
-    links = tables.customer_devices
-    sharing = skew_join(links, links.groupBy("device_id").count(), "device_id").groupBy("customer_id").agg(
+    links = with_user_count(tables.customer_devices)
+    sharing = links.groupBy("customer_id").agg(
         F.count("*").alias("devices"),
-        F.expr("count_if(count > 1) AS shared_devices"),
-        F.max("count").alias("most_users"),
+        F.expr("count_if(users > 1) AS shared_devices"),
+        F.max("users").alias("most_users"),
     )
     customers = tables.customers.join(behaviour, "customer_id", "left").join(sharing, "customer_id", "left")
     return customers.select("customer_id", "risk_score", logistic.input_array(INPUTS).alias("inputs"))

@@ -1,36 +1,62 @@
-"""A vector per customer, from their place in the graph of customers, devices, merchants and locations.
+"""A vector per customer, from their place in the graph of customers, devices and transactions.
 
-The method is fast random projection (Chen, Sultan, Tian, Chen and Skiena, CIKM 2019). Each device, merchant
-and location starts as a random vector, and vectors are then averaged along the edges. Customers end up close
-if they touch the same things, or things that the same other customers touch. Every step is an aggregate.
+One part of the vector says whom a customer is near. Each device, merchant and location has a random vector,
+and a customer sums those that they touch (fast random projection; Chen and others, CIKM 2019). The other
+part says what their surroundings look like, which lets a fraud case find its kind in an unrelated ring.
+Both are then blended with the vectors of everyone on the same devices. Every step is an aggregate.
 """
 
+from math import sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.operators.graph import known_links
+from ledgerhound.operators.graph import known_links, with_user_count
 from ledgerhound.primitives.keyed import skew_join
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import materialize, materialize_all
 from ledgerhound.sources.tables import Tables
 
-WIDTH = 32
-
-_AXES = [f"x{n}" for n in range(WIDTH)]
+# Aggregates over a customer's transactions and over their links. Shares are damped for short histories.
+_PAYMENT_TRAITS = {
+    "activity": "log1p(count(*))",
+    "mean_size": "avg(log1p(abs(amount)))",
+    "size_spread": "stddev_pop(log1p(abs(amount)))",
+    "tiny_share": "count_if(amount BETWEEN 0 AND 10) / (count(*) + 3)",
+    "middling_share": "count_if(amount > 2000 AND amount <= 4000) / (count(*) + 3)",
+    "high_share": "count_if(amount > 4000) / (count(*) + 3)",
+    "night_share": "count_if(hour(timestamp) < 6) / (count(*) + 3)",
+}
+_LINK_TRAITS = {
+    "devices": "log1p(count(*))",
+    "shared_devices": "log1p(count_if(users > 1))",
+    "largest_crowd": "ln(max(users))",
+}
+_TRAITS = [*_PAYMENT_TRAITS, *_LINK_TRAITS]
+
+# One axis per bit of a hash.
+_RANDOM_AXES = [f"x{n}" for n in range(64)]
+_AXES = [*_RANDOM_AXES, *_TRAITS]
 
 # Sharing a device says more about two customers than buying from the same merchant.
 _KIND_WEIGHT = "if(kind = 'device_id', 2, 1)"
 
+# The company counts double, or the far side of a ring would barely stand out from the projection's noise.
+_COMPANY_WEIGHT = 2
+
 
 def customer_embeddings(tables: Tables, seed: int) -> DataFrame:
     """``customer_id, embedding``: a vector of length 1, or all zeros for a customer without any edge."""
-    edges = materialize(_weighted_edges(tables))
-    signs = [f"2 * getbit(xxhash64({seed:d}, context), {n}) - 1 AS {axis}" for n, axis in enumerate(_AXES)]
-    direct = materialize(_direction(edges.selectExpr("customer_id", "weight", *signs), "customer_id"))
-    contexts = _direction(skew_join(edges, direct, "customer_id"), "context")
-    indirect = _direction(skew_join(edges, contexts, "context"), "customer_id")
-    blended = _direction(direct.unionByName(indirect).withColumn("weight", F.lit(1.0)), "customer_id")
-    embedded = tables.customers.select("customer_id").join(blended, "customer_id", "left").fillna(0.0)
-    return embedded.select("customer_id", F.array(*_AXES).alias("embedding"))
+    links = materialize(with_user_count(known_links(tables)))
+    payments = tables.bank_transactions.where("customer_id IS NOT NULL")
+    position, traits = materialize_all(_position(payments, links, seed), _traits(payments, links))
+    own = position.join(_standardised(traits), "customer_id")
+
+    shared = links.where("users > 1").drop("users")
+    devices = _direction(skew_join(shared, own, "customer_id"), "device_id", _AXES)
+    company = _direction(skew_join(shared, devices, "device_id"), "customer_id", _AXES, _COMPANY_WEIGHT)
+    blended = _direction(own.unionByName(company), "customer_id", _AXES)
+    embedding = f"array({', '.join(f'coalesce({axis}, 0)' for axis in _AXES)}) AS embedding"
+    return tables.customers.join(blended, "customer_id", "left").selectExpr("customer_id", embedding)
 
 
 def resemblance(embeddings: DataFrame, cases: DataFrame) -> DataFrame:
@@ -40,31 +66,52 @@ def resemblance(embeddings: DataFrame, cases: DataFrame) -> DataFrame:
     takes one pass and no pairs. Without cases it is 0.
     """
     marked = embeddings.join(cases.selectExpr("customer_id", "true AS is_case"), "customer_id", "left")
-    shifts = [f"avg(embedding[{n}]) FILTER (WHERE is_case) - avg(embedding[{n}])" for n in range(WIDTH)]
-    direction = marked.selectExpr(f"array({', '.join(shifts)})").scalar()
+    shifts = marked.select("is_case", F.posexplode("embedding")).groupBy("pos")
+    shifts = shifts.agg(F.expr("avg(col) FILTER (WHERE is_case) - avg(col) AS shift"))
+    direction = shifts.selectExpr("sort_array(collect_list(struct(pos, shift))).shift").scalar()
     cosine = F.try_divide(_dot("embedding", "direction"), F.sqrt(_dot("direction", "direction")))
     others = marked.where("is_case IS NULL").withColumn("direction", direction)
     return others.select("customer_id", F.coalesce(cosine, F.lit(0.0)).alias("resemblance"))
 
 
 def _dot(left: str, right: str) -> Column:
-    return F.expr(" + ".join(f"{left}[{n}] * {right}[{n}]" for n in range(WIDTH)))
-
-
-def _weighted_edges(tables: Tables) -> DataFrame:
-    """``customer_id, context, weight``. An edge weighs more the more it is used, and the rarer its context."""
-    paid = tables.bank_transactions.unpivot("customer_id", ["device_id", "merchant", "location"], "kind", "value")
-    linked = known_links(tables).selectExpr("customer_id", "'device_id' AS kind", "device_id AS value")
-    uses = paid.dropna().unionByName(linked).groupBy("customer_id", "kind", F.xxhash64("kind", "value").alias("context"))
-    uses = materialize(uses.count())
-    reach = uses.groupBy("context").agg(F.count("*").alias("customers"))
-    return skew_join(uses, reach, "context").selectExpr(
-        "customer_id", "context", f"{_KIND_WEIGHT} * log1p(count) / log1p(customers + 1) AS weight"
+    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)")
+
+
+def _position(payments: DataFrame, links: DataFrame, seed: int) -> DataFrame:
+    """The random axes. What a customer touches weighs more the more often they do, and the fewer others do."""
+    paid = payments.unpivot("customer_id", ["device_id", "merchant", "location"], "kind", "value").dropna()
+    linked = links.selectExpr("customer_id", "'device_id' AS kind", "device_id AS value")
+    thing = F.xxhash64(F.lit(seed), "kind", "value").alias("thing")
+    uses = materialize(paid.unionByName(linked).groupBy("customer_id", "kind", thing).count())
+    reach = uses.groupBy("thing").agg(F.count("*").alias("customers"))
+    weighted = skew_join(uses, reach, "thing").selectExpr(
+        "customer_id", "thing", f"{_KIND_WEIGHT} * log1p(count) / log1p(customers + 1) AS weight"
     )
+    signed = [f"weight * (2 * getbit(thing, {bit}) - 1) AS {axis}" for bit, axis in enumerate(_RANDOM_AXES)]
+    return _direction(weighted.selectExpr("customer_id", *signed), "customer_id", _RANDOM_AXES)
+
+
+def _traits(payments: DataFrame, links: DataFrame) -> DataFrame:
+    paying, sharing = (
+        rows.groupBy("customer_id").agg(*(F.expr(sql).alias(name) for name, sql in traits.items()))
+        for rows, traits in ((payments, _PAYMENT_TRAITS), (links, _LINK_TRAITS))
+    )
+    return paying.join(sharing, "customer_id", "full").fillna(0.0)
+
+
+def _standardised(traits: DataFrame) -> DataFrame:
+    """Z-scores clipped at 3, scaled so that together they weigh about as much as the random axes."""
+    moments = [f"struct(coalesce(avg({name}), 0), greatest(stddev_pop({name}), 1e-6))" for name in _TRAITS]
+    scaled = [
+        f"least(greatest(({name} - {mean}D) / {deviation}D, -3), 3) / {sqrt(len(_TRAITS))}D AS {name}"
+        for name, (mean, deviation) in zip(_TRAITS, traits.selectExpr(*moments).first())
+    ]
+    return traits.selectExpr("customer_id", *scaled)
 
 
-def _direction(vectors: DataFrame, node: str) -> DataFrame:
-    """Per node, the weighted sum of its vectors scaled to length 1."""
-    sums = vectors.groupBy(node).agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in _AXES))
-    length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)}), 1e-12)"
-    return sums.selectExpr("*", f"{length} AS length").selectExpr(node, *(f"{a} / length AS {a}" for a in _AXES))
+def _direction(vectors: DataFrame, node: str, axes: list[str], length: int = 1) -> DataFrame:
+    """Per node, the sum of its vectors scaled to the given ``length``."""
+    sums = vectors.groupBy(node).sum(*axes).toDF(node, *axes)
+    scale = f"{length} / greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-12) AS scale"
+    return sums.selectExpr("*", scale).selectExpr(node, *(f"{axis} * scale AS {axis}" for axis in axes))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.times import epoch_micros
 from ledgerhound.models import logistic
+from ledgerhound.operators.graph import user_counts
 from ledgerhound.primitives.keyed import mark_found, skew_join
 from ledgerhound.primitives.ordered import running, slice_by_quantiles
 from ledgerhound.sources.scratch import materialize
@@ -35,7 +36,7 @@ INPUTS = {
     "burst_of_payments": ["least(greatest(haste - 3, 0), 6)"],
     "unusual_location_for_customer": ["(history - visits) / (history + 1)"],
     "account_of_someone_else": ["foreign_account"],
-    "shared_or_unlinked_device": ["ln(least(coalesce(device_users, 1), 10))", "NOT is_linked"],
+    "shared_or_unlinked_device": ["ln(least(coalesce(users, 1), 10))", "NOT is_linked"],
     "customer_profile": ["(least(greatest(coalesce(risk_score, 50), 0), 100) - 50) / 25", "ln(1 + history)"],
     "merchant_fraud_record": ["merchant_record"],
     "location_fraud_record": ["location_record"],
@@ -91,7 +92,7 @@ def describe_transactions(tables: Tables, wanted: DataFrame) -> DataFrame:
     rows = rows.join(visits.select("transaction_id", "visits"), "transaction_id", "left")
     rows = rows.join(tables.accounts.selectExpr("account_id", "customer_id AS owner_id"), "account_id", "left")
     rows = rows.join(tables.customers.select("customer_id", "risk_score"), "customer_id", "left")
-    rows = skew_join(rows, links.groupBy("device_id").agg(F.count("*").alias("device_users")), "device_id", "left")
+    rows = skew_join(rows, user_counts(links), "device_id", "left")
     rows = mark_found(rows, links, ["customer_id", "device_id"], "is_linked")
     return rows.withColumn("foreign_account", F.col("owner_id") != F.col("customer_id"))
 

@@ -70,6 +70,16 @@ def known_links(tables: Tables) -> DataFrame:
     return skew_join(with_customer, tables.devices, "device_id", "left_semi").select("customer_id", "device_id")
 
 
+def user_counts(links: DataFrame) -> DataFrame:
+    """``device_id, users`` of every linked device."""
+    return links.groupBy("device_id").agg(F.count("*").alias("users"))
+
+
+def with_user_count(links: DataFrame) -> DataFrame:
+    """Add to each link the number of ``users`` of its device."""
+    return skew_join(links, user_counts(links), "device_id")
+
+
 class Graph:
     """The graph as the stored tables imply it."""
 
@@ -171,6 +181,7 @@ def dangling_ends(graph: Graph) -> DataFrame:
     return union_all(
         graph.edges(edge)
         .selectExpr(f"{end} AS id", f"'{edge.label}' AS relationship")
+        .distinct()
         .join(graph.nodes(node).selectExpr(f"{node.key} AS id"), "id", "left_anti")
         for edge in EDGES
         for end, node in (("src", edge.start), ("dst", edge.end))
@@ -197,9 +208,8 @@ def _alerts_per_device(graph: Graph, *by: Column | str) -> DataFrame:
 def path_counts(graph: Graph, *by: Column | str) -> DataFrame:
     """The ``count`` of paths per value of ``by``, as alerts times users per device: no path is listed."""
     alerts = _alerts_per_device(graph, *by)
-    users = graph.uses.groupBy("device_id").agg(F.count("*").alias("users"))
-    groups = alerts.columns[1:-1]
-    return skew_join(alerts, users, "device_id").groupBy(*groups).agg(F.expr("sum(alerts * users) AS count"))
+    weighted = skew_join(alerts, user_counts(graph.uses), "device_id")
+    return weighted.groupBy(*alerts.drop("device_id", "alerts").columns).agg(F.expr("sum(alerts * users) AS count"))
 
 
 def most_flagged_customers(graph: Graph, top: int = 5) -> DataFrame:

@@ -139,9 +139,12 @@ def probe_transactions(tables: Tables, amounts: Sequence[Decimal | int], run_tim
         "amount", "account_id", "customer_id", draw(seed, "probe account", "amount", "account_id").alias("draw")
     )
     payers = first_per_key(contenders, ["amount"], "draw")
-    devices = payers.join(matching(tables.customer_devices, payers, ["customer_id"]), "customer_id", "left")
-    devices = devices.withColumn("draw", draw(seed, "probe device", "amount", "device_id"))
-    return first_per_key(devices, ["amount"], "draw").select(
+    devices = (
+        skew_join(tables.customer_devices, payers, "customer_id")
+        .groupBy("amount")
+        .agg(F.min_by("device_id", draw(seed, "probe device", "amount", "device_id")).alias("device_id"))
+    )
+    return payers.join(devices, "amount", "left").select(
         derived_uuid(f"{seed}:probe:{run_time:%Y-%m-%d %H:%M:%S}", "amount").alias("transaction_id"),
         "account_id",
         "customer_id",

@@ -164,11 +164,14 @@ def flagged_pattern_rules(
     """
     attributes = ["merchant", "location", "device_type", "account_type"]
     sums = [F.sum(name).alias(name) for name in ("transaction_count", "flagged_count")]
+    # Counting comes before the lookups, so that a busy device or account is no longer a hot key in them.
     cells = materialize(
-        tables.bank_transactions.join(tables.devices, "device_id", "left")
-        .join(tables.accounts.select("account_id", "account_type"), "account_id", "left")
-        .groupBy(*attributes)
+        tables.bank_transactions.groupBy("merchant", "location", "device_id", "account_id")
         .agg(F.count("*").alias("transaction_count"), F.count_if("is_flagged").alias("flagged_count"))
+        .join(tables.devices, "device_id", "left")
+        .join(tables.accounts, "account_id", "left")
+        .groupBy(*attributes)
+        .agg(*sums)
     )
     fixes_values = " AND ".join(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in attributes)
     patterns = cells.cube(*attributes).agg(*sums, F.expr(fixes_values).alias("fixes_values"))

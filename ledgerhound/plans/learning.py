@@ -11,7 +11,7 @@ from ledgerhound.functions.times import timestamp_literal
 from ledgerhound.models import anomaly, customer_risk, fraud, logistic, segments
 from ledgerhound.operators.trends import verdicts
 from ledgerhound.session import in_parallel
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import materialize, materialize_all
 from ledgerhound.sources.tables import Tables
 from ledgerhound.sources.warehouse import Change, Warehouse
 
@@ -74,10 +74,9 @@ def refit_risk_scores(
     warehouse: Warehouse, tables: Tables, cutoff: datetime, horizon: timedelta = timedelta(days=120)
 ) -> DataFrame:
     """Learn who pays fraud within ``horizon``, and score customers as of ``cutoff``. Stored scores stay."""
-    examples, current = in_parallel(
-        warehouse.spark,
-        materialize,
-        [customer_risk.training_examples(tables, cutoff - horizon, cutoff), customer_risk.describe_customers(tables, cutoff)],
+    examples, current = materialize_all(
+        customer_risk.training_examples(tables, cutoff - horizon, cutoff),
+        customer_risk.describe_customers(tables, cutoff),
     )
     with warehouse.change() as change:
         _save_weights(change, CUSTOMER_RISK_WEIGHTS, logistic.fit(examples, len(customer_risk.INPUTS)))

@@ -33,7 +33,7 @@ def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     An outer or anti join from a small batch to a large table shuffles the table. Narrowed first, the table
     is only scanned, because Spark broadcasts the batch's keys while they are few.
     """
-    return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    return skew_join(table, rows.select(*keys).distinct(), keys, "left_semi")
 
 
 def mark_found(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -18,6 +18,8 @@ SETTINGS = {
     # One customer or device can hold a large share of all payments: an extra shuffle is worth a split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loading ICU's case tables stalls each new JVM for seconds, at its first lower(). Java's own will do.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

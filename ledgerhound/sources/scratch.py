@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhound.session import in_parallel
 from ledgerhound.sources.files import Files
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
@@ -44,6 +45,11 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize frames that don't depend on each other, side by side."""
+    return in_parallel(frames[0].sparkSession, materialize, frames)
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Put everything materialized inside the block in a new folder, and remove that folder afterwards."""

@@ -66,13 +66,14 @@ def start(
             # read back outside the stream's own session, in which adaptive execution is switched off.
             rows = materialize(batch, into=spark)
             warehouse.refresh()
-            applied = warehouse.note(progress)
-            if applied is not None and number < applied:
-                raise CheckFailed(f"{name} is back at batch {number} of {applied}: its checkpoint was lost")
-            if number != applied:
+            query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            applied = warehouse.note(progress) or {"query": query, "batch": -1}
+            if applied["query"] != query or number - applied["batch"] not in (0, 1):
+                raise CheckFailed(f"the checkpoint of {name} doesn't belong to its tables, which are at {applied}")
+            if number > applied["batch"]:
                 with warehouse.change() as change:
                     apply_batch(change, rows)
-                    change.set_note(progress, number)
+                    change.set_note(progress, {"query": query, "batch": number})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
