@@ -18,7 +18,7 @@ from ledgerhound.primitives.ordered import running, slice_by_quantiles
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Tables
 
-# The model's inputs as SQL over ``describe_transactions``, under the reason that a reviewer is shown.
+# The model's inputs as SQL over ``describe_transactions``, under the reason that staff are shown.
 INPUTS = {
     "amount_band": [
         "amount BETWEEN 0 AND 10",
@@ -71,7 +71,7 @@ def describe_transactions(tables: Tables, wanted: DataFrame) -> DataFrame:
         # In whole thousandths, whose sums don't depend on the order of adding.
         F.expr("bigint(1000 * log1p(abs(amount))) AS size"),
     )
-    timeline = slice_by_quantiles(payments, "at")
+    timeline = slice_by_quantiles(payments, "at", "transaction_id")
     history = running(
         timeline,
         ["customer_id"],

@@ -55,7 +55,8 @@ def split_payment_alerts(
         f"stack(2, at, 1, amount, at + {micros(span)} + 1, 0, -amount) AS (at, enters, amount)",
     )
     sums = {"entered": F.col("enters"), "expired": 1 - F.col("enters"), "paid": F.col("amount")}
-    pieces = running(slice_by_quantiles(moves, "at"), ["customer_id"], ["at"], sums=sums).where("enters = 1")
+    timeline = slice_by_quantiles(moves, "at", "transaction_id")
+    pieces = running(timeline, ["customer_id"], ["at"], sums=sums).where("enters = 1")
     # The oldest piece still inside the span is the one that all expired pieces precede.
     instants = pieces.groupBy("customer_id", "timestamp", "entered").count()
     oldest = instants.selectExpr("customer_id", "entered - count AS expired", "timestamp AS first_at")
@@ -121,9 +122,11 @@ def new_device_alerts(transactions: DataFrame, links: DataFrame, thresholds: Thr
     first_uses = payments.where("device_id IS NOT NULL").groupBy(*pair).agg(F.min("at").alias("at"))
     # Only high amounts carry their columns along the timeline; every other payment is just counted.
     details = F.when(is_high_amount(thresholds), F.struct("transaction_id", "device_id", "amount"))
-    timeline = slice_by_quantiles(payments.select("customer_id", "at", details.alias("details")), "at")
+    timeline = slice_by_quantiles(payments.withColumn("details", details), "at", "transaction_id")
     counted = running(timeline, ["customer_id"], ["at"], sums={"earlier_transactions": F.lit(1)}, strict=True)
-    established = counted.where("details IS NOT NULL AND earlier_transactions > 0").select("*", "details.*")
+    established = counted.where("details IS NOT NULL AND earlier_transactions > 0").select(
+        "customer_id", "at", "earlier_transactions", "details.*"
+    )
     return mark_found(established.join(first_uses, [*pair, "at"]), links, pair, "is_linked").select(
         "transaction_id", *pair, "amount", "earlier_transactions", "is_linked"
     )
@@ -139,7 +142,8 @@ def amount_outlier_alerts(transactions: DataFrame, min_history: int = 10, min_z_
         "transaction_id", "customer_id", "amount", "at", "CAST(amount * 100 AS decimal(12,0)) AS cents"
     )
     sums = {"n": F.lit(1), "total": F.col("cents"), "squares": F.expr("cents * cents")}
-    history = running(slice_by_quantiles(payments, "at"), ["customer_id"], ["at"], sums=sums, strict=True)
+    timeline = slice_by_quantiles(payments, "at", "transaction_id")
+    history = running(timeline, ["customer_id"], ["at"], sums=sums, strict=True)
     return (
         history.where(F.col("n") >= max(min_history, 2))
         .selectExpr("*", "total DIV nullif(n, 0) AS whole", "total % nullif(n, 0) AS rest")

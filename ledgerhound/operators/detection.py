@@ -76,12 +76,13 @@ def mark_flagged(
 
     ``alerts`` must be those from before the run: once its alerts are appended, nothing is due any more.
     """
-    due = is_high_amount(thresholds) & (F.col("alert_count") == 0)
+    high, due = is_high_amount(thresholds), F.col("alert_count") == 0
     updates = {
         "is_flagged": F.when(due, True).otherwise(F.col("is_flagged")),
         "reason": F.when(due, reason).otherwise(F.col("reason")),
     }
-    return with_alert_count(transactions, alerts).withColumns(updates).select(*transactions.columns)
+    marked = with_alert_count(transactions.where(high), alerts).withColumns(updates)
+    return transactions.where(~high).unionByName(marked.drop("alert_count"))
 
 
 def flag_on_insert(payments: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:

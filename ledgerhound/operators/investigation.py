@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.tiers import as_total, money_sum, risk_level
 from ledgerhound.functions.times import epoch_micros, micros
+from ledgerhound.operators.behaviour import customer_timeline
 from ledgerhound.operators.detection import with_alert_count
 from ledgerhound.policy import CRITICAL, SEVERITIES
 from ledgerhound.primitives.keyed import skew_join
-from ledgerhound.primitives.ordered import running, slice_by_quantiles, totals_before
+from ledgerhound.primitives.ordered import running, slice_by_quantiles
 from ledgerhound.primitives.timeline import with_session
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Tables
@@ -123,25 +124,25 @@ def activity_around_alerts(
     Each figure is the difference of the payer's running totals at two instants. A range join would list
     every neighbour of every alert, which is quadratic for a busy customer.
     """
-    at, width = epoch_micros("timestamp").alias("at"), micros(span)
-    payments = transactions.where("customer_id IS NOT NULL").select("customer_id", "amount", at)
-    centres = materialize(_alerts_with_payer(alerts, transactions).select("alert_id", "customer_id", at))
+    width = micros(span)
+    payments = customer_timeline(transactions).select("transaction_id", "customer_id", "at", "amount")
+    alerted = payments.join(alerts.select("transaction_id").distinct(), "transaction_id", "left_semi")
     # The four ends of the two spans, each with its sign in the total before and in the total after.
-    ends = centres.selectExpr(
-        "alert_id",
+    ends = materialize(alerted.drop("amount")).selectExpr(
+        "transaction_id",
         "customer_id",
         f"stack(4, at - {width}, -1, 0, at, 1, 0, at + 1, 0, -1, at + {width} + 1, 0, 1) AS (at, before, after)",
     )
-    totals = totals_before(payments, ends, ["customer_id"], "at", {"payments": F.lit(1), "paid": F.col("amount")})
-    figures = [
-        figure
-        for side in ("before", "after")
-        for figure in (
-            F.sum(F.col("payments") * F.col(side)).alias(f"count_{side}"),
-            money_sum(as_total("paid") * F.col(side)).alias(f"amount_{side}"),
-        )
-    ]
-    return totals.groupBy("alert_id", "customer_id").agg(*figures)
+    timeline = slice_by_quantiles(payments.unionByName(ends, allowMissingColumns=True), "at", "transaction_id")
+    sums = {"payments": F.isnotnull("amount").cast("int"), "paid": F.col("amount")}
+    totals = running(timeline, ["customer_id"], ["at"], sums=sums, strict=True).where("amount IS NULL")
+    figures = totals.groupBy("transaction_id", "customer_id").agg(
+        F.expr("sum(payments * before) AS count_before"),
+        money_sum(as_total("paid") * F.col("before")).alias("amount_before"),
+        F.expr("sum(payments * after) AS count_after"),
+        money_sum(as_total("paid") * F.col("after")).alias("amount_after"),
+    )
+    return alerts.select("alert_id", "transaction_id").join(figures, "transaction_id").drop("transaction_id")
 
 
 def risk_score_at_transaction(transaction_feed: DataFrame, customer_feed: DataFrame, customers: DataFrame) -> DataFrame:
@@ -157,8 +158,8 @@ def risk_score_at_transaction(transaction_feed: DataFrame, customer_feed: DataFr
         epoch_micros("received_at").alias("at"),
         F.struct("received_at", "delivery_id", "risk_score").alias("profile"),
     )
-    timeline = slice_by_quantiles(payments.unionByName(profiles, allowMissingColumns=True), "at").distinct()
-    as_of = running(timeline, ["customer_id"], ["at"], maxima={"latest": F.col("profile")})
+    timeline = slice_by_quantiles(payments.unionByName(profiles, allowMissingColumns=True), "at", "delivery_id")
+    as_of = running(timeline.distinct(), ["customer_id"], ["at"], maxima={"latest": F.col("profile")})
     stored = customers.select("customer_id", F.struct("risk_score").alias("stored"))
     return (
         skew_join(as_of.where("delivery_id IS NOT NULL"), stored, "customer_id", "left")

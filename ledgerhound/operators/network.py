@@ -72,7 +72,7 @@ def shared_address_exposure(tables: Tables) -> DataFrame:
 def fraud_rings(tables: Tables) -> DataFrame:
     """Customers whom a chain of shared devices joins, each with their ring's id, size and alerts."""
     links = materialize(known_links(tables))
-    members = materialize(connected_components(star_edges(links, "customer_id"))).toDF("customer_id", "ring")
+    members = connected_components(star_edges(links, "customer_id")).toDF("customer_id", "ring")
     # All users of a device are in one ring, so any one of them stands for the device.
     devices = links.groupBy("device_id").agg(F.min("customer_id").alias("customer_id"))
     holdings = (
@@ -139,7 +139,7 @@ def risk_propagation(tables: Tables, steps: int = 10, own_weight: float = 0.15)
     active = shared.unionByName(private.where("weight > 0 AND users > 1").drop("users"))
     active = materialize(skew_join(active, base, "customer_id"))
 
-    blend = f"{own_weight}D * max(base_score) + {1 - own_weight}D * sum(weight * value) / sum(weight)"
+    blend = f"{own_weight}D * max(base_score) + {1 - own_weight}D * (sum(weight * value) / sum(weight))"
     scores = base.selectExpr("customer_id", "base_score AS score")
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
@@ -173,11 +173,11 @@ def resolve_duplicate_customers(customers: DataFrame, links: DataFrame) -> DataF
     by_name = customers.select("customer_id", folded("name").alias("name")).dropna().join(links, "customer_id")
     matches = union_all(star_edges(members, "customer_id") for members in (by_mailbox, by_name))
     matched = connected_components(matches).toDF("customer_id", "person")
-    records = materialize(matched.join(customers.select("customer_id", "join_date"), "customer_id"))
+    records = matched.join(customers, "customer_id")
     people = records.groupBy("person").agg(
         F.min(F.struct("join_date", "customer_id"))["customer_id"].alias("oldest"), F.count("*").alias("records")
     )
-    return customers.join(skew_join(records, people, "person"), "customer_id", "left").selectExpr(
+    return customers.join(skew_join(matched, people, "person"), "customer_id", "left").selectExpr(
         "customer_id", "coalesce(oldest, customer_id) AS person_id", "coalesce(records, 1) AS record_count"
     )
 

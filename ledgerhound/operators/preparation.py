@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.seeded import derived_uuid, draw, token
@@ -69,13 +69,18 @@ def missing_accounts(customers: DataFrame, accounts: DataFrame, seed: int, null_
     kind = draw(seed, "account type", "customer_id") % len(ACCOUNT_TYPES)
     cents = draw(seed, "balance", "customer_id") % (highest - lowest + 1) + lowest
     return lacking.select(
-        derived_uuid(f"{seed}:account", "customer_id").alias("account_id"),
+        _fresh_id(accounts, f"{seed}:account", "customer_id").alias("account_id"),
         "customer_id",
         F.lit(list(ACCOUNT_TYPES))[kind].alias("account_type"),
         (cents * Decimal("0.01")).cast(MONEY).alias("balance"),
     )
 
 
+def _fresh_id(table: DataFrame, purpose: str, key: str) -> Column:
+    """The table's size is part of the id, so that a later run with the same seed never repeats one."""
+    return derived_uuid(purpose, table.select(F.count("*")).scalar(), key)
+
+
 def shuffled(rows: DataFrame, key: str, seed: int, purpose: str) -> tuple[DataFrame, int]:
     """Add each row's ``place``, from 0, in a random order, and count the rows.
 
@@ -145,7 +150,7 @@ def probe_transactions(tables: Tables, amounts: Sequence[Decimal | int], run_tim
         .agg(F.min_by("device_id", draw(seed, "probe device", "amount", "device_id")).alias("device_id"))
     )
     return payers.join(devices, "amount", "left").select(
-        derived_uuid(f"{seed}:probe:{run_time:%Y-%m-%d %H:%M:%S}", "amount").alias("transaction_id"),
+        _fresh_id(tables.bank_transactions, f"{seed}:probe", "amount").alias("transaction_id"),
         "account_id",
         "customer_id",
         "device_id",

@@ -9,6 +9,8 @@ from ledgerhound.functions.ratios import rate_at_least
 from ledgerhound.functions.times import week_start
 from ledgerhound.primitives.keyed import skew_join
 
+_MERGE_GROUPS = 256
+
 # A watchlist word takes 16 bytes with its number. Five devices in each keep false reports under 1%.
 _DEVICES_PER_WORD = 5
 _BITS_PER_DEVICE = 6
@@ -41,7 +43,7 @@ def weekly_customer_estimates(sketches: DataFrame) -> DataFrame:
     return weeks.where("alert_count IS NOT NULL")
 
 
-def amount_quantiles(transactions: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def amount_quantiles(transactions: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per merchant, the median, 90th and 99th percentile of its positive amounts, within ``rank_error``."""
     estimates = F.percentile_approx("amount", [0.5, 0.9, 0.99], ceil(1 / rank_error))
     return (
@@ -52,24 +54,24 @@ def amount_quantiles(transactions: DataFrame, rank_error: float = 0.0005) -> Dat
     )
 
 
-def flagged_heavy_hitters(transactions: DataFrame, min_share: float = 0.005) -> DataFrame:
+def flagged_heavy_hitters(transactions: DataFrame, min_share: float = 0.005, error: float = 0.0005) -> DataFrame:
     """The customers, devices and merchants that each hold ``min_share`` of all flagged transactions.
 
-    A frequent-items summary names at most ``2 / min_share`` candidates per dimension, and misses none. A
-    second scan counts just those, which removes the summary's false alarms and its error.
+    One scan feeds frequent-items sketches of a fixed size. They never count too low, so no such value is
+    missed, and too high by at most ``error`` of all flagged transactions.
     """
-    dimensions = ["customer_id", "device_id", "merchant"]
-    flagged = transactions.where("is_flagged").select(*dimensions)
-    candidates = flagged.freqItems(dimensions, min_share / 2).toDF(*dimensions)
-    candidates = candidates.unpivot([], dimensions, "dimension", "value").withColumn("value", F.explode("value"))
+    counters, most = ceil(3.5 / error), ceil(1 / (min_share - error))
+    values = transactions.where("is_flagged").unpivot([], ["customer_id", "device_id", "merchant"], "dimension", "value")
+    # Merged in two levels, or one task would receive the sketch of every input partition.
+    groups = values.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("dimension", "group")
+    partial = groups.agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.count("*").alias("rows"))
+    merged = partial.groupBy("dimension").agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("rows")
+    )
     return (
-        flagged.unpivot([], dimensions, "dimension", "value")
-        .join(F.broadcast(candidates), ["dimension", "value"], "left_semi")
-        .groupBy("dimension", "value")
-        .agg(F.count("*").alias("estimated_count"))
-        .withColumn("total", flagged.select(F.count("*")).scalar())
-        .where(rate_at_least("estimated_count", "total", min_share))
-        .drop("total")
+        merged.selectExpr("dimension", "rows", f"inline(approx_top_k_estimate(sketch, {most}))")
+        .where(F.isnotnull("item") & rate_at_least("count", "rows", min_share))
+        .selectExpr("dimension", "item AS value", "count AS estimated_count")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.errors import CheckFailed
+from ledgerhound.functions.tiers import is_high_amount
 from ledgerhound.operators import detection, reports
 from ledgerhound.operators.preparation import probe_transactions
 from ledgerhound.plans import loading, onboarding, publishing
@@ -29,7 +30,8 @@ def detect(change: Change, run_time: datetime, thresholds: Thresholds = THRESHOL
     """
     due = detection.due_transactions(change.bank_transactions, change.fraud_alerts, thresholds)
     if set_flags:
-        due = change.upsert(BANK_TRANSACTIONS.name, detection.flagged(due), "transaction_id")
+        high = is_high_amount(thresholds)
+        due = change.upsert(BANK_TRANSACTIONS.name, detection.flagged(due), "transaction_id", among=high)
     return change.append(FRAUD_ALERTS.name, detection.alerts_for(due, run_time, thresholds))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.operators.reports import VIEWS
-from ledgerhound.primitives.keyed import union_all
 from ledgerhound.schema import STORED, Table
 from ledgerhound.session import in_parallel
 from ledgerhound.sources.catalog import PublishedWarehouse
@@ -57,19 +56,15 @@ def view_totals(spark: SparkSession) -> DataFrame:
 
 def column_profile(warehouse: PublishedWarehouse) -> DataFrame:
     """Rows, nulls and different values of every published column, also for a table without rows."""
-
-    def cells(table: Table) -> DataFrame:
-        values = ", ".join(f"'{name}', {n}, string(`{name}`)" for n, name in enumerate(table.columns, 1))
-        return warehouse.published(table.name).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"stack({len(table.columns)}, {values}) AS (column_name, position, value)",
-        )
-
+    declared = [(table.name, name, n) for table in STORED for n, name in enumerate(table.columns, 1)]
+    # One scan per column: the files are columnar, and a task that sees a single column condenses it best.
+    scans = [f"SELECT '{t}', '{name}', {n}, string(`{name}`), 1 FROM {warehouse.namespace}.{t}" for t, name, n in declared]
+    blanks = ", ".join(f"('{table}', '{name}', {n}, NULL, 0)" for table, name, n in declared)
     column = ["table_name", "column_name", "position"]
-    declared = [f"('{t.name}', '{name}', {n}, NULL, 0)" for t in STORED for n, name in enumerate(t.columns, 1)]
-    counts = union_all(map(cells, STORED)).groupBy(*column, "value").count()
+    cells = warehouse.spark.sql(" UNION ALL ".join([*scans, f"VALUES {blanks}"])).toDF(*column, "value", "count")
     return (
-        counts.union(warehouse.spark.sql(f"VALUES {', '.join(declared)}"))
+        cells.groupBy(*column, "value")
+        .agg(F.sum("count").alias("count"))
         .groupBy(*column)
         .agg(
             F.sum("count").alias("row_count"),

@@ -5,11 +5,13 @@ node merges into the node of its neighbourhood with the lowest hash. The graph s
 per pass, so a chain of a million nodes takes about twenty passes, and each is cheaper than the last.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.primitives.keyed import skew_join
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import materialize, temporary_scratch
 
 
 def star_edges(members: DataFrame, node: str) -> DataFrame:
@@ -22,28 +24,27 @@ def star_edges(members: DataFrame, node: str) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for each end of the edges ``a, b``. A component is named after any one node."""
-    passes: list[DataFrame] = []
-    edges = materialize(edges)
-    while not passes or not edges.isEmpty():
-        passes.append(_merge_targets(edges, salt=len(passes)))
-        edges = materialize(_contracted(edges, passes[-1]))
-
-    # Folding from the last pass backwards keeps every join as small as that pass's graph.
-    components = passes.pop()
-    for merges in reversed(passes):
-        onward = components.toDF("component", "onward")
-        components = skew_join(merges, onward, "component", "left").select(
-            "node", F.coalesce("onward", "component").alias("component")
-        )
-    return components
+    with temporary_scratch(edges.sparkSession) as keep:
+        passes: list[DataFrame] = []
+        edges = materialize(edges)
+        while not passes or not edges.isEmpty():
+            passes.append(materialize(_merge_targets(edges, salt=len(passes))))
+            edges = materialize(_contracted(edges, passes[-1]))
+        # Folding from the last pass backwards keeps every join as small as that pass's graph.
+        return keep(reduce(_followed_through, reversed(passes)))
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    lower = F.least(*(F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("id")) for end in "ab"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
+    ranked = ", ".join(f"struct(xxhash64({salt}, {end}) AS rank, {end} AS id)" for end in "ab")
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked}) AS offer")
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 
+def _followed_through(later: DataFrame, merges: DataFrame) -> DataFrame:
+    followed = skew_join(merges, later.toDF("component", "onward"), "component", "left")
+    return followed.select("node", F.coalesce("onward", "component").alias("component"))
+
+
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end in "ab":
         edges = skew_join(edges, merges.toDF(end, f"new_{end}"), end)

@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.primitives.keyed import skew_join
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import materialize, temporary_scratch
 
 _ENDS = "inline(array(struct('a' AS side, a AS node), struct('b' AS side, b AS node)))"
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``side, node, degree, core`` for the ends of the distinct edges ``a, b``. Side is ``a`` or ``b``."""
-    edges = materialize(edges.withColumn("strand", F.monotonically_increasing_id()))
-    degrees = edges.selectExpr(_ENDS).groupBy("side", "node").agg(F.count("*").alias("degree"))
-    return degrees.join(_settled_estimates(_two_core(edges)), ["side", "node"], "left").fillna({"core": 1})
+    with temporary_scratch(edges.sparkSession) as keep:
+        edges = materialize(edges.withColumn("strand", F.monotonically_increasing_id()))
+        degrees = edges.selectExpr(_ENDS).groupBy("side", "node").agg(F.count("*").alias("degree"))
+        dense = _settled_estimates(_two_core(edges))
+        return keep(degrees.join(dense, ["side", "node"], "left").fillna({"core": 1}))
 
 
 def _two_core(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.primitives.keyed import mark_found, skew_join, union_all
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import materialize, materialize_all, temporary_scratch
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -17,19 +17,25 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a, b, length``, with positive lengths and each pair of nodes at most once.
     ``sources`` has the unique column ``node``.
     """
-    known = materialize(
-        sources.selectExpr("node", "struct(0L AS distance, node AS source) AS best", "true AS improved")
+    with temporary_scratch(edges.sparkSession) as keep:
+        known = sources.selectExpr("node", "struct(0L AS distance, node AS source) AS best", "true AS improved")
+        known, edges = materialize_all(known, edges)
+        arcs = _bridged_arcs(edges, known.select("node"))
+        while not known.where("improved").isEmpty():
+            known = materialize(_relaxed(known, arcs))
+        return keep(known.select("node", "best.*"))
+
+
+def _relaxed(known: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Offer the distances that have just improved to the nodes one arc away."""
+    news = known.where("improved").selectExpr("node AS far", "best")
+    offers = skew_join(arcs, news, "far").selectExpr(
+        "node", "struct(best.distance + length AS distance, best.source) AS best", "true AS improved"
     )
-    arcs = _bridged_arcs(edges, known.select("node"))
-    while not (news := known.where("improved")).isEmpty():
-        offers = skew_join(arcs, news.selectExpr("node AS far", "best"), "far").selectExpr(
-            "node", "struct(best.distance + length AS distance, best.source) AS best", "true AS improved"
-        )
-        # False sorts before true, so an offer that only equals what is known is no improvement.
-        candidates = known.withColumn("improved", F.lit(False)).unionByName(offers)
-        winners = candidates.groupBy("node").agg(F.min(F.struct("best", "improved")).alias("winner"))
-        known = materialize(winners.select("node", "winner.*"))
-    return known.select("node", "best.*")
+    # False sorts before true, so an offer that only equals what is known is no improvement.
+    candidates = known.withColumn("improved", F.lit(False)).unionByName(offers)
+    winners = candidates.groupBy("node").agg(F.min(F.struct("best", "improved")).alias("winner"))
+    return winners.select("node", "winner.*")
 
 
 def _bridged_arcs(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -38,7 +44,7 @@ def _bridged_arcs(edges: DataFrame, sources: DataFrame) -> DataFrame:
     While an arc is being extended, ``first`` is its first node after ``node`` and ``last`` its last node
     before ``far``. An inner node is one that a path can only pass through.
     """
-    arcs = materialize(edges).selectExpr(
+    arcs = edges.selectExpr(
         "inline(array(struct(a AS node, b AS far), struct(b AS node, a AS far)))", "bigint(length) AS length"
     )
     inner = arcs.groupBy("node").count().where("count = 2").join(sources, "node", "left_anti").select("node")

@@ -1,9 +1,11 @@
 """Running aggregates and row numbers without sorting all rows of a key in one task.
 
 The order is first cut into slices of about equal size. Each key's rows are then windowed slice by slice,
-and what the earlier slices add up to is carried in from a table with one row per key and slice.
+and what the earlier slices add up to is carried in from a table with one row per key and slice. Where the
+cuts fall only affects the balance of the work, never the result.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import inf
@@ -17,26 +19,40 @@ from ledgerhound.session import shuffle_partitions
 
 SLICE = "_slice"
 
+# Not 0 only in a slice whose rows are all tied. Those need no order, and can be dealt out at will.
+SALT = "_salt"
+
 _FEWEST_SLICES = 32
-_MOST_SLICES = 4096
+_MOST_SLICES = 8192
+_SAMPLES_PER_SLICE = 20
 
 
 def _slice_count(rows: DataFrame) -> int:
     return min(max(shuffle_partitions(rows.sparkSession), _FEWEST_SLICES), _MOST_SLICES)
 
 
-def slice_by_quantiles(rows: DataFrame, position: str) -> DataFrame:
-    """Cut a numeric, non-null ``position`` into slices at its quantiles. Reads that column once."""
+def slice_by_quantiles(rows: DataFrame, position: str, spread_ties_by: str | None = None) -> DataFrame:
+    """Cut a non-null, whole-number ``position`` at the quantiles of a sample whose size is fixed.
+
+    A single position that fills several slices is salted with the column ``spread_ties_by``.
+    """
     count = _slice_count(rows)
-    cuts = rows.approxQuantile(position, [step / count for step in range(1, count)], 0.5 / count)
-    splits = [-inf, *sorted(set(cuts or [0.0])), inf]
-    return Bucketizer(splits=splits, inputCol=position, outputCol=SLICE).transform(rows)
+    share = min(count * _SAMPLES_PER_SLICE / max(rows.count(), 1), 1.0)
+    sample = sorted(value for (value,) in rows.select(position).sample(share, seed=0).collect())
+    cuts = Counter(sample[:: max(len(sample) // count, 1)] or [0])
+    # Cuts are compared as doubles, which tell neighbouring whole numbers apart up to 2 ** 53.
+    crowded = [cut for cut, times in cuts.items() if spread_ties_by and times > 1 and abs(cut) < 2**53]
+    splits = sorted({-inf, inf, *map(float, cuts), *(cut + 1.0 for cut in crowded)})
+    salt = F.lit(0)
+    if crowded:
+        salt = F.when(F.col(position).isin(crowded), F.pmod(F.hash(spread_ties_by), count) + 1).otherwise(salt)
+    return Bucketizer(splits=splits, inputCol=position, outputCol=SLICE).transform(rows).withColumn(SALT, salt)
 
 
 def slice_by_draw(rows: DataFrame, position: str) -> DataFrame:
-    """Cut a ``position`` made by ``seeded.draw`` into slices. It is uniform, so no data has to be read."""
+    """Cut a ``position`` made by ``seeded.draw``. It is uniform, so no data has to be read."""
     width = 2**DRAW_BITS // _slice_count(rows) + 1
-    return rows.withColumn(SLICE, F.expr(f"`{position}` DIV {width}"))
+    return rows.selectExpr("*", f"`{position}` DIV {width} AS {SLICE}", f"0 AS {SALT}")
 
 
 def running(
@@ -50,27 +66,25 @@ def running(
 ) -> DataFrame:
     """Add sums and maxima over the rows with the same non-null keys, up to and including the row's ties.
 
-    ``order`` starts with the position on which the rows were sliced. With ``strict``, that whole number is
-    the only order column, and the row and its ties are left out. An empty sum is 0, an empty maximum null.
+    ``order`` starts with the position on which the rows were sliced. With ``strict`` it is the only order
+    column, and the row and its ties are left out. An empty sum is 0, an empty maximum null.
     """
-    sums, maxima = sums or {}, maxima or {}
-    measures = {name: (F.sum, value) for name, value in sums.items()}
-    measures |= {name: (F.max, value) for name, value in maxima.items()}
-    group = [*keys, SLICE]
-
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(*group).agg(
-        *(total(total(value)).over(earlier_slices).alias(f"_{name}") for name, (total, value) in measures.items())
-    )
-
-    end = -1 if strict else Window.currentRow
-    in_slice = Window.partitionBy(*group).orderBy(*order).rangeBetween(Window.unboundedPreceding, end)
-    results = {
-        name: F.zeroifnull(f"_{name}") + F.zeroifnull(F.sum(value).over(in_slice))
-        for name, value in sums.items()
-    }
-    results |= {name: F.greatest(f"_{name}", F.max(value).over(in_slice)) for name, value in maxima.items()}
-    return sliced.join(carried, group).withColumns(results).drop(*(f"_{name}" for name in measures))
+    measures = [(name, F.sum, value) for name, value in (sums or {}).items()]
+    measures += [(name, F.max, value) for name, value in (maxima or {}).items()]
+    group, tied = [*keys, SLICE, SALT], F.col(SALT) > 0
+    start, end = Window.unboundedPreceding, -1 if strict else Window.currentRow
+    slices = Window.partitionBy(*keys).orderBy(SLICE)
+    earlier_slices, slices_so_far = slices.rangeBetween(start, -1), slices.rangeBetween(start, end)
+    rows_so_far = Window.partitionBy(*group).orderBy(*order).rangeBetween(start, end)
+
+    carried, results = {}, {}
+    for name, total, value in measures:
+        of_slices = total(total(value))
+        carried[f"_{name}"] = F.when(tied, of_slices.over(slices_so_far)).otherwise(of_slices.over(earlier_slices))
+        parts = F.col(f"_{name}"), F.when(~tied, total(value).over(rows_so_far))
+        results[name] = F.greatest(*parts) if total is F.max else F.zeroifnull(parts[0]) + F.zeroifnull(parts[1])
+    carry = sliced.groupBy(*group).agg(*(column.alias(name) for name, column in carried.items()))
+    return sliced.join(carry, group).withColumns(results).drop(SLICE, SALT, *carried)
 
 
 def numbered(sliced: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -79,20 +93,4 @@ def numbered(sliced: DataFrame, order: Sequence[str], name: str) -> tuple[DataFr
     starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=0))
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[CAST({SLICE} AS int)]")
     place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return sliced.withColumn(name, start + place - 1).drop(SLICE), starts[-1]
-
-
-def totals_before(
-    events: DataFrame, probes: DataFrame, keys: Sequence[str], position: str, sums: Mapping[str, Column]
-) -> DataFrame:
-    """Add to each probe the sums over the events that have its keys and a strictly lower ``position``."""
-    measured = events.select(*keys, position, *(value.alias(name) for name, value in sums.items()))
-    timeline = measured.unionByName(probes.withColumn("_probe", F.lit(True)), allowMissingColumns=True)
-    totals = running(
-        slice_by_quantiles(timeline, position),
-        keys,
-        [position],
-        sums={name: F.col(name) for name in sums},
-        strict=True,
-    )
-    return totals.where("_probe").select(*probes.columns, *sums)
+    return sliced.withColumn(name, start + place - 1).drop(SLICE, SALT), starts[-1]

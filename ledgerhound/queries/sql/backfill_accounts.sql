@@ -1,5 +1,5 @@
 SELECT customer_id,
-       regexp_replace(md5('42:account:' || customer_id),
+       regexp_replace(md5(concat_ws(':', '42:account', (SELECT count(*) FROM accounts), customer_id)),
                       '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '\1-\2-3\3-8\4-\5') AS account_id,
        if(('0x' || left(md5(concat_ws(':', '42:account type', customer_id)), 15))::BIGINT % 2 = 0,
           'Savings', 'Checking') AS account_type,

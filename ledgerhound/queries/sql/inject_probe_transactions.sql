@@ -6,7 +6,7 @@ WITH payers AS (
         PARTITION BY amount ORDER BY md5(concat_ws(':', '42:probe account', amount, account_id))) = 1
 ),
 probes AS (
-    SELECT regexp_replace(md5('42:probe:2026-03-01 00:00:00:' || amount),
+    SELECT regexp_replace(md5(concat_ws(':', '42:probe', (SELECT count(*) FROM bank_transactions), amount)),
                           '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '\1-\2-3\3-8\4-\5') AS transaction_id,
            account_id, customer_id, device_id, amount, 'SeverityTestMerchant', 'SeverityCity',
            TIMESTAMP '2026-03-01 00:00:00', true, 'Inserted for severity test'

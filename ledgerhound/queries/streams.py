@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.operators.detection import flag_on_insert, raised_at
+from ledgerhound.operators.detection import flag_on_insert
 from ledgerhound.operators.validation import accepted
 from ledgerhound.plans.loading import outcomes_table
 from ledgerhound.queries.common import RUN_TIME, open_warehouse
@@ -32,11 +32,11 @@ def stream_alerts(
     files_per_batch: int | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Alert each high amount in the feed once, however late or often it comes; return this run's alerts."""
+    """Alert each high amount in the feed once, however late or often it comes; return the alerts raised."""
     warehouse = open_warehouse(spark, data_dir, output_dir, FRAUD_ALERTS)
     feed = Folder(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
     tables.start_alerts(feed, warehouse, clock=lambda: run_time).awaitTermination()
-    return warehouse.fraud_alerts.where(raised_at(run_time))
+    return warehouse.written_here(FRAUD_ALERTS.name)
 
 
 def stream_validated_ingest(

@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,11 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     a true size, where a checkpoint inherits an estimate that every join of a loop multiplies.
     """
     spark = into or rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    return _stored(spark, scratch_folder(spark), rows)
+
+
+def _stored(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -51,12 +55,15 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Put everything materialized inside the block in a new folder, and remove that folder afterwards."""
-    folder = scratch_folder(spark)
+def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Put everything materialized inside the block in a new folder, and remove that folder afterwards.
+
+    The block is given a function that materializes one result outside of it.
+    """
+    folder, keep = scratch_folder(spark), partial(_stored, spark, scratch_folder(spark))
     previous = _temporary_folder.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _temporary_folder.reset(previous)
         Files(spark, folder).remove_folder(folder)

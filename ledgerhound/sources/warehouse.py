@@ -17,7 +17,7 @@ from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.errors import SchemaMismatch, WriteConflict
@@ -57,6 +57,10 @@ class Snapshot(Tables):
             raise KeyError(f"{self.root} has no table {name}")
         return list(self._commit.folders[name])
 
+    def written_here(self, name: str) -> DataFrame:
+        """A table without the rows that are still in the files from which it was attached."""
+        return self._read(name, [folder for folder in self.folders(name) if folder.startswith(f"{self.root}/{name}/")])
+
     def note(self, name: str) -> Any:
         """A value that a job committed along with its tables, such as the last batch that it applied."""
         return self._commit.notes.get(name)
@@ -92,14 +96,18 @@ class Change(Snapshot):
         """Replace several tables side by side."""
         return dict(zip(tables, in_parallel(self.spark, lambda item: self.replace(*item), tables.items())))
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Add rows in place of those with the same key. Only folders that hold such a key are rewritten."""
-        earlier = self.folders(name)
+    def upsert(self, name: str, rows: DataFrame, key: str, among: Column | None = None) -> DataFrame:
+        """Add rows in place of those with the same key. Only folders that hold such a key are rewritten.
+
+        If every row to be replaced meets the condition ``among``, the others are copied without a shuffle.
+        """
+        earlier, exposed = self.folders(name), F.lit(True) if among is None else among.eqNullSafe(True)
         written = self.append(name, rows)
         keys = written.select(key)
-        if stale := self._folders_holding(name, earlier, keys):
-            keep = [folder for folder in self.folders(name) if folder not in stale]
-            self._write(name, self._read(name, stale).join(keys, key, "left_anti"), keep)
+        if stale := self._folders_holding(name, earlier, exposed, keys):
+            old = self._read(name, stale)
+            survivors = old.where(~exposed).unionByName(old.where(exposed).join(keys, key, "left_anti"))
+            self._write(name, survivors, keep=[folder for folder in self.folders(name) if folder not in stale])
         return written
 
     def register(self, name: str, columns: Mapping[str, str], folders: Sequence[str] = ()) -> None:
@@ -125,11 +133,11 @@ class Change(Snapshot):
         self.register(name, columns, [*keep, folder])
         return self._read(name, [folder])
 
-    def _folders_holding(self, name: str, folders: Sequence[str], keys: DataFrame) -> list[str]:
+    def _folders_holding(self, name: str, folders: Sequence[str], among: Column, keys: DataFrame) -> list[str]:
         if not folders:
             return []
         tagged = [self._read(name, [path]).withColumn("_folder", F.lit(n)) for n, path in enumerate(folders)]
-        hits = reduce(DataFrame.union, tagged).join(keys, keys.columns, "left_semi")
+        hits = reduce(DataFrame.union, tagged).where(among).join(keys, keys.columns, "left_semi")
         return [folders[number] for (number,) in hits.select("_folder").distinct().collect()]
 
 

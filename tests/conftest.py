@@ -16,8 +16,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The tests run thousands of tiny jobs. Large buffers and the JVM's optimising compiler never pay off.
+        "spark.driver.extraJavaOptions": "-Xmn384m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "256k",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),

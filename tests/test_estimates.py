@@ -55,6 +55,24 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
     assert not amounts_of
 
 
+@every_bank
+def test_heavy_hitters_are_all_found_and_closely_counted(spark, folder):
+    flagged = duck(folder).sql("SELECT customer_id, device_id, merchant FROM bank_transactions WHERE is_flagged").df()
+    exact = flagged.melt().value_counts().to_dict()
+    found = {(dimension, value): n for dimension, value, n in estimates.approx_flagged_heavy_hitters(spark, folder).collect()}
+    assert {key for key, n in exact.items() if n * 200 >= len(flagged)} <= set(found)
+    assert all(0 <= n - exact[key] <= 0.0005 * len(flagged) and n * 200 >= len(flagged) for key, n in found.items())
+
+
+def test_heavy_hitters_stand_out_among_more_values_than_a_sketch_holds(spark):
+    payer = "CASE WHEN id % 200 = 0 THEN 'on the line' WHEN id % 300 = 1 THEN 'below it' ELSE string(id) END"
+    rows = spark.range(300_000).selectExpr(
+        f"{payer} AS customer_id", "string(id) AS device_id", "string(NULL) AS merchant", "true AS is_flagged"
+    )
+    ((dimension, value, estimate),) = sketches.flagged_heavy_hitters(rows).collect()
+    assert (dimension, value) == ("customer_id", "on the line") and 1500 <= estimate <= 1650
+
+
 @every_bank
 def test_the_watchlist_stops_every_delivery_on_a_watched_device(spark, folder):
     deliveries = duck(folder).sql("""

@@ -31,7 +31,7 @@ def quality(scores, folder: str) -> float:
 
 
 def with_another_future(spark, folder: str, keep_days: int) -> Frames:
-    """The tables with all flags and later verdicts turned round, and ending ``keep_days`` after the cutoff."""
+    """The tables with all flags and later verdicts inverted, and ending ``keep_days`` after the cutoff."""
     tables = {name: Folder(spark, folder)[name] for name in TABLES}
     later = F.col("reviewed_at") >= timestamp_literal(TRAINING_CUTOFF)
     tables["review_outcomes"] = tables["review_outcomes"].withColumn("is_fraud", F.col("is_fraud") != later)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerhound.primitives import components, cores, distances
 from ledgerhound.primitives.keyed import mark_first, skew_join
-from ledgerhound.primitives.ordered import SLICE, numbered, running, slice_by_quantiles
+from ledgerhound.primitives.ordered import SALT, SLICE, numbered, running, slice_by_quantiles
 from ledgerhound.primitives.pairs import tiled_pairs
 from ledgerhound.primitives.timeline import close_successors, trailing_sums, with_session
+from ledgerhound.queries.network import dense_sharing_cores
 from ledgerhound.sources.scratch import materialize
 from tests import support
 from tests.support import assert_same_rows, rows_of
@@ -29,7 +30,7 @@ events = st.lists(st.tuples(st.sampled_from("aab"), st.integers(-60, 60), st.int
 @few_examples
 @given(events, st.booleans())
 def test_running_aggregates_carry_across_slices(spark, rows, strict):
-    sliced = slice_by_quantiles(spark.createDataFrame(rows, EVENT), "at")
+    sliced = slice_by_quantiles(spark.createDataFrame(rows, EVENT), "at", "id")
     result = running(sliced, ["key"], ["at"], sums={"sum": F.col("value")}, maxima={"max": F.col("value")}, strict=strict)
     before = {n: [v for _, k, t, v in rows if k == key and t <= at - strict] for n, key, at, _ in rows}
     assert_same_rows(result.select("id", "sum", "max"), [(n, sum(v), max(v, default=None)) for n, v in before.items()])
@@ -69,6 +70,16 @@ def test_a_burst_is_spread_over_slices_and_numbered_without_gaps(spark):
     assert total == 6000 and placed.where("place != id").isEmpty()
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_third_of_all_rows_at_one_instant_are_spread_and_stay_tied(spark, strict):
+    rows = spark.range(6000).selectExpr("id", "'hot' AS key", "if(id BETWEEN 2000 AND 3999, 2000, id) AS at")
+    sliced = slice_by_quantiles(rows, "at", "id")
+    assert max(row["count"] for row in sliced.groupBy(SLICE, SALT).count().collect()) < 6000 / 12
+    totals = running(sliced, ["key"], ["at"], sums={"rows": F.lit(1)}, maxima={"last": F.col("id")}, strict=strict)
+    expected = [(2000 if strict else 4000) if 2000 <= n < 4000 else n + (not strict) for n in range(6000)]
+    assert rows_of(totals, "id", "rows", "last") == [(n, k, k - 1 if k else None) for n, k in enumerate(expected)]
+
+
 def test_the_first_eligible_row_is_marked(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id DIV 2)) AS key", "id % 5 > 0 AS fit")
     marked = mark_first(rows, ["key"], "id", F.col("fit"), "first")
@@ -165,3 +176,11 @@ def test_core_numbers_with_a_long_chain_take_few_passes(spark, passes):
     edges |= {(300 + n, 300 + (n + step) % 30) for n in range(30) for step in (0, 1)}
     assert_same_rows(cores.core_numbers(spark.createDataFrame(sorted(edges), "a int, b int")), peeled(edges))
     assert len(passes) < 45
+
+
+@pytest.mark.parametrize("folder", ["sample_bank", "awkward_bank", "empty_bank"], indirect=True)
+def test_core_numbers_of_the_sharing_network(spark, folder):
+    known = "FROM customer_devices SEMI JOIN customers USING (customer_id) SEMI JOIN devices USING (device_id)"
+    labels = {"a": "Customer", "b": "Device"}
+    expected = [(labels[side], *rest) for side, *rest in peeled(support.duck(folder).sql(known).fetchall())]
+    assert_same_rows(dense_sharing_cores(spark, folder), expected)

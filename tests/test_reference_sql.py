@@ -1,21 +1,40 @@
-"""Every query that SQL can state returns what its SQL does."""
+"""Every query that SQL can state returns what its SQL does, by a plan that would also run at scale."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ledgerhound.cli import named_queries
 from ledgerhound.queries.common import reference_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
+
+BANKS = ["sample_bank", "awkward_bank", "empty_bank"]
 
-pytestmark = pytest.mark.parametrize("name", reference_sql())
+# These define tables and views under fixed names, so they have to take turns.
+CATALOG_USERS = {"publish_tables", "register_views", "publish_views_and_detect", "feed_to_alert_report"}
 
 
-def test_on_the_sample_bank(spark, sample_bank, name):
-    assert assert_matches_sql(named_queries()[name](spark, sample_bank), name, sample_bank) > 0
+def compare(spark, name: str, folder: str) -> tuple[int, str]:
+    result = named_queries()[name](spark, folder)
+    return assert_matches_sql(result, name, folder), plan_of(result)
 
 
-def test_on_awkward_rows(spark, awkward_bank, name):
-    assert assert_matches_sql(named_queries()[name](spark, awkward_bank), name, awkward_bank) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side: each alone keeps barely one core busy."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as together, ThreadPoolExecutor(1) as in_turn:
+        yield {
+            (case["name"], case["bank_name"]): (in_turn if case["name"] in CATALOG_USERS else together).submit(
+                compare, spark, case["name"], request.getfixturevalue(case["bank_name"])
+            )
+            for case in selected
+        }
 
 
-def test_on_empty_tables(spark, empty_bank, name):
-    assert_matches_sql(named_queries()[name](spark, empty_bank), name, empty_bank)
+@pytest.mark.parametrize("name", reference_sql())
+@pytest.mark.parametrize("bank_name", BANKS)
+def test_a_query_matches_its_sql(comparisons, bank_name, name):
+    rows, plan = comparisons[name, bank_name].result()
+    assert rows > 0 or bank_name == "empty_bank"
+    assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))

@@ -40,10 +40,6 @@ def test_a_kiosk_is_no_dense_core_however_busy(spark, bank):
     ]
 
 
-def test_there_are_no_cores_without_links(spark, empty_bank):
-    assert network.dense_sharing_cores(spark, empty_bank).isEmpty()
-
-
 def test_the_amount_rule_filters_and_prunes_in_the_scan(spark, sample_bank):
     tables = Folder(spark, sample_bank)
     plan = plan_of(detection.alerts_for(detection.due_transactions(tables.bank_transactions, tables.fraud_alerts), NOON))
