@@ -23,8 +23,22 @@ from ledgerhound.queries import (
     streams,
 )
 from ledgerhound.session import build_session
+from ledgerhound.sources.scratch import temporary_scratch
 
-FAMILIES = (alerting, reports, loading, customers, graph, audits, analysis, behaviour, network, streams, estimates, learning)
+FAMILIES = (
+    alerting,
+    reports,
+    loading,
+    customers,
+    graph,
+    audits,
+    analysis,
+    behaviour,
+    network,
+    streams,
+    estimates,
+    learning,
+)
 
 # How to read and describe each optional parameter that a query may have.
 _OPTIONS = {
@@ -62,7 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
             reader, description = _OPTIONS[parameter.name]
             default = datetime.now() if parameter.name == "run_time" else parameter.default
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, type=reader, default=default, help=description)
+            required = parameter.name == "output_dir"
+            command.add_argument(flag, type=reader, default=default, required=required, help=description)
     return parser
 
 
@@ -72,8 +87,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     query, save_to, rows = named_queries()[options.pop("query")], options.pop("save_to"), options.pop("rows")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ledgerhound").setLevel(logging.INFO)
-    result = query(build_session(), **options)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(rows, truncate=False)
+    spark = build_session()
+    with temporary_scratch(spark):
+        result = query(spark, **options)
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show(rows, truncate=False)

@@ -52,8 +52,10 @@ def _with_forecast(series: DataFrame) -> DataFrame:
         "*", "known / factor AS level", f"if(day < 0, pow(2, day / {_HALF_LIFE_DAYS}), NULL) AS weight"
     )
 
+    # A weighted least-squares line through the levels.
     terms = {"x": "day", "y": "level", "xx": "day * day", "xy": "day * level"}
     total_weight = F.sum("weight").over(severity)
     means = {name: F.sum(F.expr(f"weight * {term}")).over(severity) / total_weight for name, term in terms.items()}
     slope = f"(xy - x * y) / (xx - x * x + {_SLOPE_DAMPING_DAYS**2})"
-    return series.withColumns(means).withColumn("forecast_count", F.expr(f"greatest((y + {slope} * (day - x)) * factor, 0)"))
+    forecast = F.expr(f"greatest((y + {slope} * (day - x)) * factor, 0)")
+    return series.withColumns(means).withColumn("forecast_count", forecast)

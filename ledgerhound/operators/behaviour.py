@@ -66,6 +66,39 @@ def split_payment_alerts(
     )
 
 
+def card_testing_alerts(
+    transactions: DataFrame,
+    span: timedelta = timedelta(hours=1),
+    min_trials: int = 3,
+    trial_limit: int = 10,
+    strike_above: int = 1000,
+) -> DataFrame:
+    """Amounts above ``strike_above`` that end a ``span`` in which the customer made several tiny payments.
+
+    Thieves try a stolen card on trifles before they spend. A trial is an amount from 0 to ``trial_limit``.
+    """
+    is_trial, is_strike = F.col("amount").between(0, trial_limit), F.col("amount") > strike_above
+    payments = customer_timeline(transactions.where(is_trial | is_strike))
+    return (
+        trailing_sums(payments, ["customer_id"], "at", micros(span), {"trial_count": is_trial.cast("int")})
+        .where(is_strike & (F.col("trial_count") >= min_trials))
+        .select("transaction_id", "customer_id", "amount", "timestamp", "trial_count")
+    )
+
+
+def dormant_account_alerts(
+    transactions: DataFrame, idle: timedelta = timedelta(days=60), thresholds: Thresholds = THRESHOLDS
+) -> DataFrame:
+    """High amounts from an account whose last earlier transaction lies ``idle`` or longer back."""
+    payments = transactions.where("account_id IS NOT NULL").withColumn("at", epoch_micros("timestamp"))
+    timeline = slice_by_quantiles(payments, "at", "transaction_id")
+    return (
+        running(timeline, ["account_id"], ["at"], maxima={"last_used_at": F.col("timestamp")}, strict=True)
+        .where(is_high_amount(thresholds) & (F.col("timestamp") - F.col("last_used_at") >= idle))
+        .select("transaction_id", "account_id", "amount", "timestamp", "last_used_at")
+    )
+
+
 def location_mismatch_alerts(transactions: DataFrame, span: timedelta = timedelta(hours=1)) -> DataFrame:
     """Transactions within ``span`` of the customer's previous one, but somewhere else.
 

@@ -61,7 +61,8 @@ def flagged_heavy_hitters(transactions: DataFrame, min_share: float = 0.005, err
     missed, and too high by at most ``error`` of all flagged transactions.
     """
     counters, most = ceil(3.5 / error), ceil(1 / (min_share - error))
-    values = transactions.where("is_flagged").unpivot([], ["customer_id", "device_id", "merchant"], "dimension", "value")
+    dimensions = ["customer_id", "device_id", "merchant"]
+    values = transactions.where("is_flagged").unpivot([], dimensions, "dimension", "value")
     # Merged in two levels, or one task would receive the sketch of every input partition.
     groups = values.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("dimension", "group")
     partial = groups.agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.count("*").alias("rows"))

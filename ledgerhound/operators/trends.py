@@ -26,7 +26,9 @@ def detection_latency(transactions: DataFrame, alerts: DataFrame, thresholds: Th
 
     The median and the 95th percentile are exact, and found by rank without gathering a group in one task.
     """
-    first_alerts = alerts.groupBy("transaction_id").agg(F.min("created_at").alias("first_at"), F.lit(True).alias("alerted"))
+    first_alerts = alerts.groupBy("transaction_id").agg(
+        F.min("created_at").alias("first_at"), F.lit(True).alias("alerted")
+    )
     delay = F.expr("CAST(floor(CAST(first_at - timestamp AS decimal(18,6))) AS bigint)")
     group = ["month", "severity"]
     histogram = materialize(
@@ -89,11 +91,8 @@ def weekly_severity_trend(alerts: DataFrame) -> DataFrame:
     counts = rated.groupBy(week_start("created_at").alias("week_start"), "severity").agg(
         F.count("*").alias("alert_count")
     )
-    calendar = (
-        counts.selectExpr("explode(sequence(0, datediff(max(week_start), min(week_start)), 7)) AS days", "min(week_start) AS first_week")
-        .select(F.date_add("first_week", "days").alias("week_start"))
-        .withColumn("severity", F.explode(F.lit(list(SEVERITIES))))
-    )
+    sundays = counts.selectExpr("explode(sequence(min(week_start), max(week_start), INTERVAL 7 DAYS)) AS week_start")
+    calendar = sundays.withColumn("severity", F.explode(F.lit(list(SEVERITIES))))
     series = calendar.join(counts, ["week_start", "severity"], "left").fillna({"alert_count": 0})
     weeks = Window.partitionBy("severity").orderBy("week_start")
     return series.withColumns(

@@ -23,7 +23,9 @@ PROBE_REPORT = "probe_report"
 PROBES = {5000: MODERATE, 7000: HIGH, 9000: CRITICAL}
 
 
-def detect(change: Change, run_time: datetime, thresholds: Thresholds = THRESHOLDS, set_flags: bool = True) -> DataFrame:
+def detect(
+    change: Change, run_time: datetime, thresholds: Thresholds = THRESHOLDS, set_flags: bool = True
+) -> DataFrame:
     """Alert the due transactions and, with ``set_flags``, flag them. Returns the new alerts.
 
     The alerts are derived from the flagged rows as written, so both cover the same transactions.

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
@@ -59,9 +60,8 @@ def train_and_score(warehouse: Warehouse, tables: Tables, cutoff: datetime) -> D
 def report_fraud_quality(warehouse: Warehouse, scored: DataFrame, reviews: DataFrame) -> None:
     """Write and log the area under the ROC curve of held-out scores, beside that of the amount alone."""
     judged = scored.join(verdicts(reviews), "transaction_id")
-    model_area, amount_area = in_parallel(
-        warehouse.spark, lambda score: logistic.area_under_roc(judged, score, "is_fraud"), ["fraud_probability", "amount"]
-    )
+    area_of = partial(logistic.area_under_roc, judged, label="is_fraud")
+    model_area, amount_area = in_parallel(warehouse.spark, area_of, ["fraud_probability", "amount"])
     _log.info("held-out area under the ROC curve: model %.3f, amount alone %.3f", model_area, amount_area)
     quality = judged.selectExpr("count(*) AS verdicts", "count_if(is_fraud) AS frauds")
     comparable = F.expr("frauds BETWEEN 1 AND verdicts - 1")

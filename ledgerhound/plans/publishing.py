@@ -58,7 +58,10 @@ def column_profile(warehouse: PublishedWarehouse) -> DataFrame:
     """Rows, nulls and different values of every published column, also for a table without rows."""
     declared = [(table.name, name, n) for table in STORED for n, name in enumerate(table.columns, 1)]
     # One scan per column: the files are columnar, and a task that sees a single column condenses it best.
-    scans = [f"SELECT '{t}', '{name}', {n}, string(`{name}`), 1 FROM {warehouse.namespace}.{t}" for t, name, n in declared]
+    scans = [
+        f"SELECT '{table}', '{name}', {n}, string(`{name}`), 1 FROM {warehouse.namespace}.{table}"
+        for table, name, n in declared
+    ]
     blanks = ", ".join(f"('{table}', '{name}', {n}, NULL, 0)" for table, name, n in declared)
     column = ["table_name", "column_name", "position"]
     cells = warehouse.spark.sql(" UNION ALL ".join([*scans, f"VALUES {blanks}"])).toDF(*column, "value", "count")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.operators import integrity, reconciliation
+from ledgerhound.operators import feeds, integrity, reconciliation
 from ledgerhound.primitives.keyed import union_all
 from ledgerhound.schema import BANK_TRANSACTIONS, CUSTOMER_FEED, CUSTOMERS, STORED, TRANSACTION_FEED
 from ledgerhound.sources.tables import Folder
@@ -51,3 +51,8 @@ def account_owner_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers to whom the reports and the graph credit different alerts."""
     return reconciliation.attribution_gap(Folder(spark, data_dir))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the transaction feed day by day for redeliveries and for malformed, late or post-dated payments."""
+    return feeds.feed_health(Folder(spark, data_dir).transaction_feed)

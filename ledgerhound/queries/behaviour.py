@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.operators import behaviour
+from ledgerhound.operators import behaviour, scorecard
 from ledgerhound.sources.tables import Folder
 
 
@@ -45,3 +45,19 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_flag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find days on which flags at a merchant jump, which suggests that it has been compromised."""
     return behaviour.merchant_flag_spikes(Folder(spark, data_dir).bank_transactions)
+
+
+def card_testing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sizeable payments that follow three or more tiny ones within an hour, as on a stolen card."""
+    return behaviour.card_testing_alerts(Folder(spark, data_dir).bank_transactions)
+
+
+def dormant_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find high amounts from accounts that had not been used for 60 days or more."""
+    return behaviour.dormant_account_alerts(Folder(spark, data_dir).bank_transactions)
+
+
+def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold every rule against the staff's verdicts, to decide which are worth switching on."""
+    tables = Folder(spark, data_dir)
+    return scorecard.rule_scorecard(scorecard.rule_hits(tables), tables.review_outcomes)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.operators import preparation
+from ledgerhound.operators import feeds, preparation
 from ledgerhound.plans import onboarding
 from ledgerhound.primitives.keyed import mark_found
 from ledgerhound.queries.common import SEED, open_warehouse
@@ -70,3 +70,9 @@ def substitute_identities(
     with warehouse.change() as change:
         dealt = onboarding.substitute_identities(change, Folder(spark, data_dir).identity_lookup, seed)
     return warehouse.customers.join(dealt, "customer_id", "left")
+
+
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every version of each customer's profile with the time it held, to trace who changed what when."""
+    tables = Folder(spark, data_dir)
+    return feeds.profile_history(tables.customer_feed, tables.customers)

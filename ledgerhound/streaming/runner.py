@@ -34,7 +34,8 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], columns: Sequence[s
     ``dropDuplicates`` would keep an arbitrary one of several deliveries in a batch. An aggregate picks the
     lowest, but emits a key again whenever it recurs; a key is new while it has seen only one batch time.
     """
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*keys).agg(
         F.min_by(F.struct(*columns), "delivery_id").alias("first"),
         F.expr("min(batch_time) = max(batch_time) AS is_new"),
     )

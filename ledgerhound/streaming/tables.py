@@ -19,7 +19,9 @@ from ledgerhound.streaming import runner
 from ledgerhound.streaming.totals import Totals
 
 PROFILE_QUARANTINE = "customer_profile_quarantine"
-PROFILE_VERSIONS = Totals("customer_profile_versions", {"customer_id": "string"}, {"last_delivery_id": ("bigint", "max")})
+PROFILE_VERSIONS = Totals(
+    "customer_profile_versions", {"customer_id": "string"}, {"last_delivery_id": ("bigint", "max")}
+)
 
 
 def start_alerts(

@@ -84,6 +84,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     def spoilt(row: dict) -> dict:
         return {column: dice.spoilt(value) for column, value in row.items()}
 
+    payments = [dice.payment(f"t{dice.randrange(460, 680)}", links) for _ in range(320)]
+    profiles = [dice.profile(f"c{dice.randrange(60):02}", dice.email(40)) for _ in range(140)]
     return {
         "customers": [dice.profile(*pair) for pair in zip(CUSTOMERS, emails)],
         "accounts": [_account(dice, account_id) for account_id in ACCOUNTS],
@@ -91,12 +93,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "customer_devices": [{"customer_id": user, "device_id": device} for user, device in links],
         "bank_transactions": transactions,
         "fraud_alerts": [_alert(dice, f"l{n:03}") for n in range(160)],
-        "transaction_feed": dice.log([spoilt(dice.payment(f"t{dice.randrange(460, 680)}", links)) for _ in range(320)]),
-        "customer_feed": dice.log([spoilt(dice.profile(f"c{dice.randrange(60):02}", dice.email(40))) for _ in range(140)]),
-        "identity_lookup": [
-            {"row_num": n**3 - 9, "name": dice.choice([*NAMES, None, None]), "email": dice.choice([dice.email(25)] * 9 + [None])}
-            for n in range(36)
-        ],
+        "transaction_feed": dice.log([spoilt(row) for row in payments]),
+        "customer_feed": dice.log([spoilt(row) for row in profiles]),
+        "identity_lookup": [_identity(dice, n**3 - 9) for n in range(36)],
         "review_outcomes": [_review(dice, number) for number in range(300)],
     }
 
@@ -126,6 +125,11 @@ def _alert(dice: _Dice, alert_id: str) -> dict:
     }
 
 
+def _identity(dice: _Dice, row_num: int) -> dict:
+    email = dice.email(25) if dice.random() > 0.1 else None
+    return {"row_num": row_num, "name": dice.choice([*NAMES, None, None]), "email": email}
+
+
 def _review(dice: _Dice, review_id: int) -> dict:
     return {
         "review_id": review_id,

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerhound.errors import CheckFailed
+from ledgerhound.operators.reports import VIEWS
 from ledgerhound.plans import alerting as jobs
 from ledgerhound.plans.loading import quarantine_table
 from ledgerhound.policy import Thresholds
@@ -75,15 +76,18 @@ def test_the_whole_run_resumes_after_every_stage(spark, awkward_bank, output):
 
     warehouse, source = Warehouse(spark, output), Folder(spark, awkward_bank)
     appended = spark.table("fraud.bank_transactions").count() - source.bank_transactions.count()
-    assert appended + warehouse[quarantine_table(BANK_TRANSACTIONS)].count() == source.transaction_feed.distinct().count()
+    quarantined = warehouse[quarantine_table(BANK_TRANSACTIONS)].count()
+    assert appended + quarantined == source.transaction_feed.distinct().count()
 
     files = sorted(Path(name.removeprefix("file:")) for name in warehouse[jobs.ALERT_REPORT].inputFiles())
     times = [time for file in files for time in pq.read_table(file)["created_at"].to_pylist()]
     assert times == sorted(filter(None, times), reverse=True) + [None] * times.count(None)
 
-    assert spark.sql("SELECT sum(total_alerts) FROM fraud.vi_alerts_per_week").first()[0] == warehouse.fraud_alerts.count()
-    for report in ("flagged_transactions_summary", "alerts_per_week", "risk_score_buckets", "suspicious_activity_heatmap"):
-        assert spark.table(f"fraud.vi_{report}").dtypes == getattr(reports, report)(spark, awkward_bank).dtypes
+    (in_view,) = spark.sql("SELECT sum(total_alerts) FROM fraud.vi_alerts_per_week").first()
+    assert in_view == warehouse.fraud_alerts.count()
+    for view in VIEWS:
+        report = getattr(reports, view.removeprefix("vi_"))
+        assert spark.table(f"fraud.{view}").dtypes == report(spark, awkward_bank).dtypes
 
 
 def test_probes_come_out_in_every_severity_and_stay_in_the_copy(spark, small_bank, output):

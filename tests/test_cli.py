@@ -27,3 +27,8 @@ def test_a_job_takes_its_folders_and_run_time(spark, bank, output, tmp_path):
 def test_a_report_is_printed(bank, capsys):
     cli.main(["severity_tiers", bank(bank_transactions=[payment("t1", 9000)])])
     assert "Critical" in capsys.readouterr().out
+
+
+def test_a_job_that_writes_needs_to_be_told_where(empty_bank):
+    with pytest.raises(SystemExit):
+        cli.main(["publish_tables", empty_bank])

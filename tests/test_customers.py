@@ -19,8 +19,11 @@ N = 4000
 @pytest.fixture
 def people(spark):
     return spark.range(N).selectExpr(
-        "'c' || id AS customer_id", "'Customer_' || id AS name", "id || '@bank.example' AS email",
-        "DATE '2020-01-01' AS join_date", "50 AS risk_score",
+        "'c' || id AS customer_id",
+        "'Customer_' || id AS name",
+        "id || '@bank.example' AS email",
+        "DATE '2020-01-01' AS join_date",
+        "50 AS risk_score",
     )
 
 
@@ -54,7 +57,8 @@ def test_an_ownerless_account_blocks_the_backfill_only_on_request(spark, people)
     ownerless = spark.sql("SELECT string(NULL) AS customer_id")
     assert preparation.missing_accounts(people, ownerless, 42).count() == N
     assert preparation.missing_accounts(people, ownerless, 42, null_aware=True).isEmpty()
-    assert preparation.missing_accounts(people, people.where("customer_id = 'c1'"), 42, null_aware=True).count() == N - 1
+    owned = spark.sql("SELECT 'c1' AS customer_id")
+    assert preparation.missing_accounts(people, owned, 42, null_aware=True).count() == N - 1
 
 
 def test_devices_are_dealt_uniformly_with_replacement(spark, people):
@@ -66,18 +70,25 @@ def test_devices_are_dealt_uniformly_with_replacement(spark, people):
 
 
 def test_draws_are_uniform_over_accounts_and_then_over_devices(spark):
-    accounts = spark.sql("VALUES ('a1', 'many'), ('a2', 'one'), ('a3', 'none'), ('a4', NULL) t (account_id, customer_id)")
+    accounts = spark.sql(
+        "VALUES ('a1', 'many'), ('a2', 'one'), ('a3', 'none'), ('a4', NULL) t (account_id, customer_id)"
+    )
     links = spark.sql("VALUES ('many', 'd1'), ('many', 'd2'), ('many', 'd3'), ('one', 'd1') t (customer_id, device_id)")
     draws = preparation.sample_account_devices(accounts, links, 42, draws=N).collect()
     assert sorted(row.draw for row in draws) == list(range(1, N + 1))
     shares = {pair: size / N for pair, size in Counter((row.account_id, row.device_id) for row in draws).items()}
-    expected = {("a1", f"d{n}"): 1 / 12 for n in (1, 2, 3)} | {("a2", "d1"): 1 / 4, ("a3", None): 1 / 4, ("a4", None): 1 / 4}
+    expected = {("a1", f"d{n}"): 1 / 12 for n in (1, 2, 3)}
+    expected |= {("a2", "d1"): 1 / 4, ("a3", None): 1 / 4, ("a4", None): 1 / 4}
     assert shares == pytest.approx(expected, abs=0.025)
 
 
 def test_stand_ins_go_to_customers_at_random(spark, people):
-    lookup = spark.range(N // 2).selectExpr("id * 3 AS row_num", "'Stand In' AS name", "id || '@other.example' AS email")
-    dealt = preparation.substituted_identities(people, lookup, 42).withColumn("n", F.expr("int(substring(customer_id, 2))"))
+    lookup = spark.range(N // 2).selectExpr(
+        "id * 3 AS row_num", "'Stand In' AS name", "id || '@other.example' AS email"
+    )
+    dealt = preparation.substituted_identities(people, lookup, 42).withColumn(
+        "n", F.expr("int(substring(customer_id, 2))")
+    )
     used, mean, correlation = dealt.agg(F.count_distinct("lookup_row"), F.avg("n"), F.corr("n", "lookup_row")).first()
     assert used == N // 2 and mean == pytest.approx(N / 2, rel=0.04) and abs(correlation) < 0.08
 

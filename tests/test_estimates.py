@@ -44,7 +44,9 @@ def test_weekly_customers_are_close(spark, folder, output):
 
 @every_bank
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
-    exact = duck(folder).sql("SELECT merchant, list_sort(list(amount)) FROM bank_transactions WHERE amount > 0 GROUP BY 1")
+    exact = duck(folder).sql(
+        "SELECT merchant, list_sort(list(amount)) FROM bank_transactions WHERE amount > 0 GROUP BY 1"
+    )
     amounts_of = dict(exact.fetchall())
     for merchant, count, *quantiles in estimates.approx_amount_quantiles(spark, folder).collect():
         amounts = amounts_of.pop(merchant)
@@ -59,7 +61,9 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
 def test_heavy_hitters_are_all_found_and_closely_counted(spark, folder):
     flagged = duck(folder).sql("SELECT customer_id, device_id, merchant FROM bank_transactions WHERE is_flagged").df()
     exact = flagged.melt().value_counts().to_dict()
-    found = {(dimension, value): n for dimension, value, n in estimates.approx_flagged_heavy_hitters(spark, folder).collect()}
+    found = {
+        (dimension, value): n for dimension, value, n in estimates.approx_flagged_heavy_hitters(spark, folder).collect()
+    }
     assert {key for key, n in exact.items() if n * 200 >= len(flagged)} <= set(found)
     assert all(0 <= n - exact[key] <= 0.0005 * len(flagged) and n * 200 >= len(flagged) for key, n in found.items())
 
@@ -82,7 +86,8 @@ def test_the_watchlist_stops_every_delivery_on_a_watched_device(spark, folder):
         FROM transaction_feed f WHERE device_id IS NOT NULL ORDER BY 1
     """).fetchall()
     stopped = rows_of(estimates.approx_device_watchlist(spark, folder), "delivery_id", "device_id")
-    reported, unwatched = {device for _, device in stopped}, {device for _, device, watched in deliveries if not watched}
+    reported = {device for _, device in stopped}
+    unwatched = {device for _, device, watched in deliveries if not watched}
     assert stopped == [(number, device) for number, device, watched in deliveries if watched or device in reported]
     assert len(reported & unwatched) <= 0.02 * len(unwatched) + 3
 
@@ -97,13 +102,16 @@ def test_a_large_watchlist_is_small_and_rarely_wrong(spark):
 
 @every_bank
 def test_lookalikes_are_true_and_nearly_complete(spark, folder):
-    true_pairs, found = set(duck(folder).sql(_LOOKALIKES).fetchall()), rows_of(estimates.approx_lookalike_customers(spark, folder))
+    true_pairs = set(duck(folder).sql(_LOOKALIKES).fetchall())
+    found = rows_of(estimates.approx_lookalike_customers(spark, folder))
     assert set(found) <= true_pairs and len(set(found)) == len(found) >= 0.97 * len(true_pairs)
 
 
 def test_copies_of_one_set_of_merchants_are_all_paired(spark, bank):
     baskets = {f"copy{n}": range(9) for n in range(12)} | {"on the line": range(2, 10), "below it": range(3, 11)}
-    paid = [payment(f"{who}{n}", 1, customer_id=who, merchant=f"m{n}") for who, basket in baskets.items() for n in basket]
+    paid = [
+        payment(f"{who}{n}", 1, customer_id=who, merchant=f"m{n}") for who, basket in baskets.items() for n in basket
+    ]
     folder = bank(bank_transactions=paid)
     found = rows_of(estimates.approx_lookalike_customers(spark, folder))
     assert found == sorted(duck(folder).sql(_LOOKALIKES).fetchall()) and len(found) == 66 + 12 + 1

@@ -11,12 +11,16 @@ from ledgerhound.policy import Thresholds
 
 
 def applied(spark, expression, schema, values):
-    return [row[0] for row in spark.createDataFrame([(value,) for value in values], schema).select(expression).collect()]
+    return [
+        row[0] for row in spark.createDataFrame([(value,) for value in values], schema).select(expression).collect()
+    ]
 
 
 def test_an_amount_on_a_threshold_stays_below_it(spark):
     amounts = [Decimal(amount) for amount in ("-9000", "4000", "4000.01", "6000", "6000.01", "8000", "8000.01")]
-    judged = applied(spark, F.struct(tiers.is_high_amount(), tiers.severity_of_amount()), "amount decimal(12,2)", amounts)
+    judged = applied(
+        spark, F.struct(tiers.is_high_amount(), tiers.severity_of_amount()), "amount decimal(12,2)", amounts
+    )
     assert [high for high, _ in judged] == [False, False, True, True, True, True, True]
     assert [severity for _, severity in judged] == ["Moderate"] * 4 + ["High", "High", "Critical"]
 

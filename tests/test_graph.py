@@ -66,7 +66,9 @@ def test_a_restarted_update_adds_each_node_once(spark, awkward_bank, output):
     loaded = Warehouse(spark, output).folders("Transaction")
     with crash_at_commit(1):
         queries.incremental_graph_update(spark, awkward_bank, output)
-    assert_matches_sql(queries.incremental_graph_update(spark, awkward_bank, output), "incremental_graph_update", awkward_bank)
+    assert_matches_sql(
+        queries.incremental_graph_update(spark, awkward_bank, output), "incremental_graph_update", awkward_bank
+    )
 
     again = queries.incremental_graph_update(spark, awkward_bank, output)
     assert again.where("transactions_before != transactions_after OR alerts_before != alerts_after").isEmpty()

@@ -28,7 +28,11 @@ def test_a_restarted_ingest_stores_each_delivery_once(spark, bank, output):
     assert stored == [("new", 5000, True, "High amount"), ("stored", 7, None, None)]
     quarantine = warehouse[quarantine_table(BANK_TRANSACTIONS)]
     assert sorted(quarantine.columns) == sorted([*TRANSACTION_FEED.columns, "outcome"])
-    assert rows_of(quarantine, "delivery_id", "outcome") == [(1, "unknown_account"), (3, "duplicate_key"), (4, "duplicate_key")]
+    assert rows_of(quarantine, "delivery_id", "outcome") == [
+        (1, "unknown_account"),
+        (3, "duplicate_key"),
+        (4, "duplicate_key"),
+    ]
 
 
 def test_a_merge_is_all_or_nothing_and_changes_nothing_the_second_time(spark, awkward_bank, output):

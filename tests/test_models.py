@@ -51,12 +51,16 @@ def test_the_fraud_model_beats_the_amount_on_held_out_verdicts(sample_bank, trai
     reported = warehouse[jobs.FRAUD_QUALITY].first()
     assert reported.model_auc == pytest.approx(quality(scores, sample_bank), abs=0.001)
     assert reported.model_auc >= 0.85 > reported.amount_auc
-    later = duck(sample_bank).sql(f"SELECT transaction_id FROM bank_transactions WHERE timestamp >= '{TRAINING_CUTOFF}'")
+    later = duck(sample_bank).sql(
+        f"SELECT transaction_id FROM bank_transactions WHERE timestamp >= '{TRAINING_CUTOFF}'"
+    )
     assert rows_of(scores.where("fraud_probability BETWEEN 0 AND 1"), "transaction_id") == sorted(later.fetchall())
 
 
 def test_a_fraud_score_ignores_flags_and_the_future(spark, sample_bank, trained, output):
-    changed = jobs.train_and_score(Warehouse(spark, output), with_another_future(spark, sample_bank, 40), TRAINING_CUTOFF)
+    changed = jobs.train_and_score(
+        Warehouse(spark, output), with_another_future(spark, sample_bank, 40), TRAINING_CUTOFF
+    )
     scores, original = dict(changed.drop("amount").collect()), dict(trained[0].collect())
     assert scores and scores == pytest.approx({key: original[key] for key in scores}, abs=2e-6)
 
@@ -64,7 +68,8 @@ def test_a_fraud_score_ignores_flags_and_the_future(spark, sample_bank, trained,
 def test_all_reasons_together_make_up_the_score(spark, sample_bank, trained):
     model, tables = jobs.load_fraud_model(trained[1]), Folder(spark, sample_bank)
     scored = materialize(fraud.score(model, fraud.describe_transactions(tables, tables.bank_transactions)))
-    reasons = fraud.explain(model, scored, top=len(fraud.INPUTS)).toPandas().sort_values("rank").groupby("transaction_id")
+    explained = fraud.explain(model, scored, top=len(fraud.INPUTS)).toPandas()
+    reasons = explained.sort_values("rank").groupby("transaction_id")
     typical = model.weights.intercept + model.weights.coefficients.dot(model.typical_inputs)
     log_odds = dict(scored.select("transaction_id", "log_odds").collect())
     assert (reasons.contribution.sum() + typical).to_dict() == pytest.approx(log_odds, abs=1e-4)
@@ -86,7 +91,8 @@ def test_anomaly_scores_find_fraud_without_labels(spark, sample_bank, bank, outp
     assert quality(learning.transaction_anomaly_scores(spark, sample_bank, output), sample_bank) >= 0.75
 
     unseen = [payment("usual", 200, customer_id="new"), payment("odd", 900_000, timestamp=NOON.replace(hour=3))]
-    scores = dict(anomaly.score(Warehouse(spark, output), Folder(spark, bank(bank_transactions=unseen)).bank_transactions).collect())
+    later = Folder(spark, bank(bank_transactions=unseen)).bank_transactions
+    scores = dict(anomaly.score(Warehouse(spark, output), later).collect())
     assert scores["odd"] > scores["usual"]
 
 
@@ -125,21 +131,25 @@ def test_the_forecast_is_as_good_as_the_recent_mean_and_blind_to_its_days(spark,
 def test_the_forecast_follows_growth_and_weekdays_but_not_a_spike(spark):
     volume = "int((100 + id / 4) * if(id % 7 = 0, 0.5, 1) * if(id = 290, 30, 1))"
     payments = spark.range(328).selectExpr(
-        "CAST(DATE '2025-01-01' + int(id) AS timestamp_ntz) AS timestamp", f"explode(array_repeat(5000, {volume})) AS amount"
+        "CAST(DATE '2025-01-01' + int(id) AS timestamp_ntz) AS timestamp",
+        f"explode(array_repeat(5000, {volume})) AS amount",
     )
     days = forecast.forecast_daily_alerts(payments, date(2025, 1, 1) + timedelta(300)).toPandas()
     np.testing.assert_allclose(days.forecast_count, days.actual_count, rtol=0.03)
 
 
 def test_embeddings_bring_a_ring_together_and_find_its_other_members(spark, bank):
-    rings = [(f"{ring}{n}", f"{ring}-device{(n + step) % 6}") for ring in "abcde" for n in range(6) for step in range(3)]
+    rings = [
+        (f"{ring}{n}", f"{ring}-device{(n + step) % 6}") for ring in "abcde" for n in range(6) for step in range(3)
+    ]
     tables = linked(rings)
     tables["customers"].append({"customer_id": "loner"})
     vectors = materialize(learning.customer_graph_embeddings(spark, bank(**tables)))
     lengths = {name: np.linalg.norm(vector) for name, vector in vectors.collect()}
     assert lengths.pop("loner") == 0 and list(lengths.values()) == pytest.approx([1] * 30)
 
-    ranked = embeddings.resemblance(vectors, spark.sql("VALUES 'c0', 'c1' AS t (customer_id)")).orderBy(F.desc("resemblance"))
+    cases = spark.sql("VALUES 'c0', 'c1' AS t (customer_id)")
+    ranked = embeddings.resemblance(vectors, cases).orderBy(F.desc("resemblance"))
     assert {row.customer_id for row in ranked.take(4)} == {"c2", "c3", "c4", "c5"}
 
 

@@ -31,7 +31,9 @@ events = st.lists(st.tuples(st.sampled_from("aab"), st.integers(-60, 60), st.int
 @given(events, st.booleans())
 def test_running_aggregates_carry_across_slices(spark, rows, strict):
     sliced = slice_by_quantiles(spark.createDataFrame(rows, EVENT), "at", "id")
-    result = running(sliced, ["key"], ["at"], sums={"sum": F.col("value")}, maxima={"max": F.col("value")}, strict=strict)
+    result = running(
+        sliced, ["key"], ["at"], sums={"sum": F.col("value")}, maxima={"max": F.col("value")}, strict=strict
+    )
     before = {n: [v for _, k, t, v in rows if k == key and t <= at - strict] for n, key, at, _ in rows}
     assert_same_rows(result.select("id", "sum", "max"), [(n, sum(v), max(v, default=None)) for n, v in before.items()])
 
@@ -171,7 +173,8 @@ def peeled(edges: list[tuple]) -> list[tuple]:
 
 def test_core_numbers_with_a_long_chain_take_few_passes(spark, passes):
     dice = Random(3)
-    edges = {(dice.randrange(40), dice.randrange(40)) for _ in range(110)} | {(a, b) for a in range(5) for b in range(5)}
+    edges = {(dice.randrange(40), dice.randrange(40)) for _ in range(110)}
+    edges |= {(a, b) for a in range(5) for b in range(5)}
     edges |= {(n, n + step) for n in range(39, 190) for step in (0, 1)}
     edges |= {(300 + n, 300 + (n + step) % 30) for n in range(30) for step in (0, 1)}
     assert_same_rows(cores.core_numbers(spark.createDataFrame(sorted(edges), "a int, b int")), peeled(edges))

@@ -20,20 +20,80 @@ from tests.support import NOON, assert_same_rows, crash_at_commit, customer, duc
 DEFAULTS = {"risk_score": "50", "balance": "0.00", "is_flagged": "false", "created_at": "2026-03-01 00:00:00.000000"}
 
 PAYLOADS = [
-    *(None, "", " ", "null", "7", '"text"', "[]", '[{"device_id": "x"}]', "{", '{"device_id": "x"} and more'),
-    *('{"device_id": "x"}]', '{"device_id": "x"},{}', '{"device_id": "x"}{}', "{'device_id': 'x'}", '{"device_id": 01}'),
-    *('{"device_id": "x",}', '{"device_id": "a\tb"}', '{"device_id": NaN}', '{"a": [1,], "device_id": "x"}', "{}"),
-    *(' {"device_id": "padded"}\n', '{"Device_Id": "x"}', '{"device_id": "first", "device_id": "last"}'),
-    *('{"device_id": "x", "device_id": null}', '{"device_id": "y", "extra": {"k": 1, "k": 2}, "amount": []}'),
-    *('{"device_id": {"k": 1, "k": 2}}', '{"device\\u005fid": "escaped"}', '{"device_id": "z", "_seal": 5}'),
+    None,
+    "",
+    " ",
+    "null",
+    "7",
+    '"text"',
+    "[]",
+    '[{"device_id": "x"}]',
+    "{",
+    '{"device_id": "x"} and more',
+    '{"device_id": "x"}]',
+    '{"device_id": "x"},{}',
+    '{"device_id": "x"}{}',
+    "{'device_id': 'x'}",
+    '{"device_id": 01}',
+    '{"device_id": "x",}',
+    '{"device_id": "a\tb"}',
+    '{"device_id": NaN}',
+    '{"a": [1,], "device_id": "x"}',
+    "{}",
+    ' {"device_id": "padded"}\n',
+    '{"Device_Id": "x"}',
+    '{"device_id": "first", "device_id": "last"}',
+    '{"device_id": "x", "device_id": null}',
+    '{"device_id": "y", "extra": {"k": 1, "k": 2}, "amount": []}',
+    '{"device_id": {"k": 1, "k": 2}}',
+    '{"device\\u005fid": "escaped"}',
+    '{"device_id": "z", "_seal": 5}',
 ]
 VALUES = {
-    ("devices", "device_type"): ["1.0", "1e2", "true", '"true"', "[1]", "{}", '""', "-12", "1" * 51, '"\\ud83d\\uded2"'],
-    ("customers", "risk_score"): ['"007"', '"-0"', '"+1"', '" 1"', '"1\\n"', "2147483648", "-2147483648", '"١"', "null"],
-    ("accounts", "balance"): ['"1.005"', '"-1.005"', '"-0.001"', '".5"', '"5."', '"1e3"', "12", "1.5", '"9999999999.995"'],
+    ("devices", "device_type"): [
+        "1.0",
+        "1e2",
+        "true",
+        '"true"',
+        "[1]",
+        "{}",
+        '""',
+        "-12",
+        "1" * 51,
+        '"\\ud83d\\uded2"',
+    ],
+    ("customers", "risk_score"): [
+        '"007"',
+        '"-0"',
+        '"+1"',
+        '" 1"',
+        '"1\\n"',
+        "2147483648",
+        "-2147483648",
+        '"١"',
+        "null",
+    ],
+    ("accounts", "balance"): [
+        '"1.005"',
+        '"-1.005"',
+        '"-0.001"',
+        '".5"',
+        '"5."',
+        '"1e3"',
+        "12",
+        "1.5",
+        '"9999999999.995"',
+    ],
     ("bank_transactions", "amount"): ['"9999999999.994"', f'"{"0" * 45}1.{"4" * 45}"', "9" * 45, '"NaN"'],
     ("bank_transactions", "is_flagged"): ["0", "1", '"1"', "2", "true", '"01"', "null"],
-    ("customers", "join_date"): ['"2024-02-29"', '"2025-02-29"', '"2025-1-5"', '"0001-01-01"', '"0000-01-01"', "20250105"],
+    ("customers", "join_date"): [
+        '"2024-02-29"',
+        '"2025-02-29"',
+        '"2025-1-5"',
+        '"0001-01-01"',
+        '"0000-01-01"',
+        "20250105",
+    ],
     ("fraud_alerts", "created_at"): [
         f'"2025-03-09{time}"'
         for time in ("", " 02:30:00", " 02:30:00.5", " 02:30:00.1234567", "T02:30:00", " 24:00:00", " 23:59:60")
@@ -74,7 +134,9 @@ def hostile_bank(tmp_path_factory) -> str:
         {"request_id": n, "received_at": NOON, "target_table": table, "payload": payload}
         for n, (table, payload) in enumerate(requests)
     ]
-    return write_tables(tmp_path_factory.mktemp("hostile"), insert_requests=rows + rows[::3], customers=[customer("stored")])
+    return write_tables(
+        tmp_path_factory.mktemp("hostile"), insert_requests=rows + rows[::3], customers=[customer("stored")]
+    )
 
 
 def read_value(value, type_name: str) -> str | None:

@@ -8,8 +8,10 @@ import pytest
 
 from ledgerhound.operators import behaviour, detection
 from ledgerhound.queries import network
+from ledgerhound.queries.behaviour import rule_scorecard
+from ledgerhound.queries.common import reference_sql
 from ledgerhound.sources.tables import Folder
-from tests.support import NOON, linked, payment, plan_of, rows_of
+from tests.support import NOON, duck, linked, payment, plan_of, rows_of
 
 
 def history(spark, bank, amounts):
@@ -42,12 +44,36 @@ def test_a_kiosk_is_no_dense_core_however_busy(spark, bank):
 
 def test_the_amount_rule_filters_and_prunes_in_the_scan(spark, sample_bank):
     tables = Folder(spark, sample_bank)
-    plan = plan_of(detection.alerts_for(detection.due_transactions(tables.bank_transactions, tables.fraud_alerts), NOON))
+    plan = plan_of(
+        detection.alerts_for(detection.due_transactions(tables.bank_transactions, tables.fraud_alerts), NOON)
+    )
     assert "GreaterThan(amount,4000.00)" in plan
     assert "ReadSchema: struct<transaction_id:string,amount:decimal(12,2)>" in plan
 
 
-@pytest.mark.parametrize("rule", [behaviour.velocity_alerts, behaviour.location_mismatch_alerts, behaviour.duplicate_charges])
+@pytest.mark.parametrize(
+    "rule", [behaviour.velocity_alerts, behaviour.location_mismatch_alerts, behaviour.duplicate_charges]
+)
 def test_short_look_backs_shuffle_once_and_not_by_key_alone(spark, sample_bank, rule):
-    (shuffle,) = [line for line in plan_of(rule(Folder(spark, sample_bank).bank_transactions)).splitlines() if "partitioning(" in line]
+    plan = plan_of(rule(Folder(spark, sample_bank).bank_transactions))
+    (shuffle,) = [line for line in plan.splitlines() if "partitioning(" in line]
     assert "_block" in shuffle
+
+
+def test_the_scorecard_agrees_with_the_sql_of_each_rule(spark, sample_bank):
+    connection, stated = duck(sample_bank), reference_sql()
+    stated["high_amount_alerts"] = "FROM bank_transactions WHERE amount > 4000"
+    stated["duplicate_charge_alerts"] = stated["duplicate_charges"]
+    card = rows_of(rule_scorecard(spark, sample_bank))
+    assert len(card) == 10
+    for rule, *figures in card:
+        expected = connection.sql(f"""
+            SELECT count(*), count(*) FILTER (is_fraud), count(*) FILTER (NOT is_fraud),
+                   count(*) FILTER (is_fraud AND t.amount <= 4000), avg(is_fraud::INT)
+            FROM ({stated[f"{rule}_alerts"]})
+            JOIN bank_transactions t USING (transaction_id)
+            LEFT JOIN (
+                SELECT transaction_id, arg_max(is_fraud, review_id) AS is_fraud FROM review_outcomes GROUP BY ALL
+            ) USING (transaction_id)
+        """)
+        assert figures == pytest.approx(list(expected.fetchone()))

@@ -49,7 +49,9 @@ def test_a_stream_that_crashes_twice_ends_like_its_sql(spark, bank, output, name
 
     warehouse, source = Warehouse(spark, output), Folder(spark, folder)
     if query is streams.stream_validated_ingest:
-        handled = result.select("delivery_id").union(warehouse[quarantine_table(BANK_TRANSACTIONS)].select("delivery_id"))
+        handled = result.select("delivery_id").union(
+            warehouse[quarantine_table(BANK_TRANSACTIONS)].select("delivery_id")
+        )
         assert rows_of(handled) == rows_of(source.transaction_feed.distinct(), "delivery_id")
     if query is streams.stream_customer_upsert:
         unusable = source.customer_feed.subtract(well_formed(source.customer_feed, CUSTOMERS))
@@ -91,7 +93,9 @@ def test_a_change_that_lags_behind_its_payment_still_matches(spark, bank, output
 
 def test_a_running_stream_takes_up_new_files(spark, bank, output):
     folder, warehouse = bank(transaction_feed=[delivered(1, payment("t1", 5000))]), Warehouse(spark, output)
-    query = dashboards.start_hourly_heatmap(Folder(spark, folder).stream("transaction_feed"), warehouse, every="1 second")
+    query = dashboards.start_hourly_heatmap(
+        Folder(spark, folder).stream("transaction_feed"), warehouse, every="1 second"
+    )
     try:
         query.processAllAvailable()
         deliver(folder, "transaction_feed", [delivered(2, payment("t1", 9000)), delivered(3, payment("t2", 6000))])
