@@ -40,6 +40,7 @@ def _alerts_per_week(first_day: int = SUNDAY) -> str:
     """
 
 
+# The names under which SQL users know the four reports.
 VIEWS = {
     "vi_flagged_transactions_summary": _FLAGGED_TRANSACTIONS_SUMMARY,
     "vi_alerts_per_week": _alerts_per_week(),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.text import email_key
-from ledgerhound.primitives.keyed import mark_first, mark_found, matching
+from ledgerhound.primitives.keyed import mark_found, matching, skew_join
 from ledgerhound.schema import Table
 from ledgerhound.sources.tables import Tables
 
@@ -45,21 +45,19 @@ def judge_inserts(rows: DataFrame, table: Table, stored: Tables, position: str)
     """Add ``outcome``: the first rule of ``table`` that the row breaks, or ``accepted``.
 
     The rules apply in this order: required values, lengths, references, the primary key, the unique email.
-    Among rows that compete for a key, the one with the lowest ``position`` wins; that column is unique.
-    A rejected row takes nothing away from a later one.
+    Among rows that compete for a key, the one with the lowest ``position`` wins. Rows that share a position
+    are copies and get the same outcome.
+
+    Each check works on the few columns that it needs, and only its findings are joined back to the rows.
     """
     judged = rows.withColumn("outcome", column_fault(table, rows))
-    for reference in table.references:
-        judged = mark_found(judged, stored[reference.parent.name], reference.columns, "_found")
-        applies = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in reference.columns))
-        judged = _reject(judged, applies & ~F.col("_found"), reference.fault)
-
+    if table.references:
+        judged = _reject_orphans(judged, table, stored)
     key, existing = list(table.key), stored[table.name]
     judged = _reject_taken(judged, matching(existing, rows, key), key, position, DUPLICATE_KEY)
     if table.unique_email:
-        emails = existing.select(email_key().alias("_email")).distinct()
-        judged = judged.withColumn("_email", email_key())
-        judged = _reject_taken(judged, emails, ["_email"], position, DUPLICATE_EMAIL)
+        judged, existing = (frame.withColumn("_email", email_key()) for frame in (judged, existing))
+        judged = _reject_taken(judged, existing, ["_email"], position, DUPLICATE_EMAIL)
     return judged.select(*rows.columns, F.coalesce("outcome", F.lit(ACCEPTED)).alias("outcome"))
 
 
@@ -73,10 +71,27 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") != ACCEPTED)
 
 
-def _reject(judged: DataFrame, condition: Column, outcome: str) -> DataFrame:
-    return judged.withColumn("outcome", F.coalesce("outcome", F.when(condition, outcome)))
-
-
-def _reject_taken(judged: DataFrame, taken: DataFrame, key: list[str], position: str, outcome: str) -> DataFrame:
-    judged = mark_first(mark_found(judged, taken, key, "_found"), key, position, F.isnull("outcome"), "_first")
-    return _reject(judged, F.col("_found") | ~F.col("_first"), outcome)
+def _reject_orphans(judged: DataFrame, table: Table, stored: Tables) -> DataFrame:
+    columns = list(dict.fromkeys(column for reference in table.references for column in reference.columns))
+    pointers, faults = judged.select(*columns).distinct(), []
+    for reference in table.references:
+        pointers = mark_found(pointers, stored[reference.parent.name], reference.columns, reference.parent.name)
+        applies = " AND ".join(f"{column} IS NOT NULL" for column in reference.columns)
+        faults.append(F.when(F.expr(f"{applies} AND NOT {reference.parent.name}"), reference.fault))
+    # Inside a struct, nulls match each other.
+    together = F.struct(*columns).alias("_pointers")
+    broken = pointers.select(together, F.coalesce(*faults).alias("_fault")).where("_fault IS NOT NULL")
+    marked = skew_join(judged.select("*", together), broken, "_pointers", "left")
+    return marked.withColumn("outcome", F.coalesce("outcome", "_fault")).select(*judged.columns)
+
+
+def _reject_taken(judged: DataFrame, stored: DataFrame, key: list[str], position: str, outcome: str) -> DataFrame:
+    # A stored row claims its key without a position, and then no incoming row wins.
+    claims = judged.where("outcome IS NULL").select(*key, position).union(stored.select(*key, F.lit(None)))
+    contests = claims.groupBy(*key).agg(
+        F.count("*").alias("_claims"),
+        F.when(F.count(position) == F.count("*"), F.min(position)).alias("_winner"),
+    )
+    marked = skew_join(judged, contests.where("_claims > 1"), key, "left")
+    lost = F.isnotnull("_claims") & ~F.col(position).eqNullSafe(F.col("_winner"))
+    return marked.withColumn("outcome", F.coalesce("outcome", F.when(lost, outcome))).select(*judged.columns)

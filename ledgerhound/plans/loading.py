@@ -38,11 +38,10 @@ def quarantine_table(table: Table) -> str:
 
 
 def unrecorded(log: DataFrame, position: str, stored: Snapshot, record: str) -> DataFrame:
-    """One copy of each row of ``log`` whose position isn't yet in the table ``record``."""
-    rows = log.distinct()
+    """The rows of ``log`` whose position isn't yet in the table ``record``."""
     if record not in stored:
-        return rows
-    return rows.join(matching(stored[record], log, [position]), position, "left_anti")
+        return log
+    return log.join(matching(stored[record], log, [position]), position, "left_anti")
 
 
 def append_deliveries(change: Change, table: Table, feed: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
@@ -51,7 +50,7 @@ def append_deliveries(change: Change, table: Table, feed: DataFrame, thresholds:
     Transactions are flagged on the way in if their amount is high. Returns the deliveries with ``outcome``.
     """
     fresh = unrecorded(feed, "delivery_id", change, outcomes_table(table))
-    judged = change.append(outcomes_table(table), judge_inserts(fresh, table, change, "delivery_id"))
+    judged = change.append(outcomes_table(table), judge_inserts(fresh, table, change, "delivery_id").distinct())
     rows = flag_on_insert(accepted(judged), thresholds) if table == BANK_TRANSACTIONS else accepted(judged)
     change.append_all({table.name: rows.select(*table.columns), quarantine_table(table): rejected(judged)})
     return judged
@@ -86,7 +85,7 @@ def load_requests(warehouse: Warehouse, requests: DataFrame, run_time: datetime)
     and the rejection of a parent rejects the rows that need it.
     """
     with temporary_scratch(warehouse.spark), warehouse.change() as change:
-        fresh = unrecorded(requests, "request_id", change, REQUEST_OUTCOMES)
+        fresh = unrecorded(requests, "request_id", change, REQUEST_OUTCOMES).distinct()
         parsed = materialize(request_parsing.parse_requests(fresh, run_time))
         parsed = parsed.withColumn("fault", request_parsing.parse_fault())
         judged = _judge_requests(parsed.where("fault IS NULL"), change)

@@ -81,7 +81,8 @@ def onboard_customers(warehouse: Warehouse, feed: DataFrame, seed: int) -> Onboa
     with warehouse.change() as change:
         fresh = unrecorded(feed, "delivery_id", change, ONBOARDED_DELIVERIES)
         unseen = preparation.unseen_customers(fresh, change.customers)
-        written = change.append_all({CUSTOMERS.name: unseen, ONBOARDED_DELIVERIES: fresh.select("delivery_id")})
+        looked_at = fresh.select("delivery_id").distinct()
+        written = change.append_all({CUSTOMERS.name: unseen, ONBOARDED_DELIVERIES: looked_at})
         masked = _mask(change, seed)
         written |= change.append_all(
             {ACCOUNTS.name: _missing_accounts(change, seed), CUSTOMER_DEVICES.name: _spare_links(change, seed)}

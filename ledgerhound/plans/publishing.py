@@ -1,6 +1,6 @@
 """Making the stored tables and the reporting views available to SQL users."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +28,20 @@ _VIEW_TOTALS = """
 
 def publish_tables(warehouse: PublishedWarehouse, source: Folder, tables: Sequence[Table] = STORED) -> None:
     """Copy tables into the namespace in place of earlier versions. One wrong schema stops them all."""
-    names = [table.name for table in tables]
-    inputs = in_parallel(warehouse.spark, source.checked, names)
-    with warehouse.change() as change:
-        change.replace_all(dict(zip(names, inputs)))
+    _copy_in(warehouse, source.checked, tables)
 
 
 def publish_absent_tables(warehouse: PublishedWarehouse, source: Folder, tables: Sequence[Table] = STORED) -> None:
-    """Publish only the tables that the warehouse lacks, and so keep what later jobs added to the others."""
-    if absent := [table for table in tables if table.name not in warehouse]:
-        publish_tables(warehouse, source, absent)
+    """Publish the tables that aren't in the namespace yet, and keep whatever other jobs have done to them."""
+    if absent := [table for table in tables if not warehouse.is_published(table)]:
+        _copy_in(warehouse, lambda name: warehouse[name] if name in warehouse else source.checked(name), absent)
+
+
+def _copy_in(warehouse: PublishedWarehouse, read: Callable[[str], DataFrame], tables: Sequence[Table]) -> None:
+    names = [table.name for table in tables]
+    inputs = in_parallel(warehouse.spark, read, names)
+    with warehouse.change() as change:
+        change.replace_all(dict(zip(names, inputs)))
 
 
 def publish_views(warehouse: PublishedWarehouse) -> None:

@@ -3,11 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 4096
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -39,7 +37,7 @@ def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
 def mark_found(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: whether the row's keys occur in ``table``, where they are unique."""
     found = table.select(*keys, F.lit(True).alias(flag))
-    return skew_join(rows.drop(flag), found, keys, "left").withColumn(flag, F.isnotnull(flag))
+    return skew_join(rows, found, keys, "left").withColumn(flag, F.isnotnull(flag))
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: str) -> DataFrame:
@@ -56,18 +54,3 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the highest ``order``."""
     return _one_per_key(rows, keys, "max_by", order)
-
-
-def mark_first(
-    rows: DataFrame, keys: Sequence[Column | str], order: str, eligible: Column, flag: str
-) -> DataFrame:
-    """Add ``flag``: whether the row is eligible and has its key's lowest ``order``, which is unique.
-
-    Rows first compete in salted heats. Only the winners of the heats meet under the bare key; all other
-    rows stay spread out by their own ``order``.
-    """
-    for spread in (F.pmod(F.xxhash64(order), _SALTS), F.when(~F.col(flag), F.col(order))):
-        lowest = F.min(F.when(eligible, F.col(order))).over(Window.partitionBy(*keys, spread))
-        rows = rows.withColumn(flag, lowest.eqNullSafe(F.col(order)))
-        eligible = F.col(flag)
-    return rows

@@ -6,6 +6,7 @@ from importlib import resources
 from pyspark.sql import SparkSession
 
 from ledgerhound.schema import Table
+from ledgerhound.sources.catalog import reopen
 from ledgerhound.sources.scratch import scratch_folder
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Warehouse
@@ -16,7 +17,7 @@ SEED = 42
 
 def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: Table) -> Warehouse:
     """The warehouse in ``output_dir``, in which any of ``tables`` that is absent starts as the input."""
-    warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
+    warehouse = reopen(spark, output_dir or scratch_folder(spark))
     warehouse.attach(Folder(spark, data_dir), *tables)
     return warehouse
 

@@ -36,7 +36,7 @@ def stream_alerts(
     warehouse = open_warehouse(spark, data_dir, output_dir, FRAUD_ALERTS)
     feed = Folder(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
     tables.start_alerts(feed, warehouse, clock=lambda: run_time).awaitTermination()
-    return warehouse.written_here(FRAUD_ALERTS.name)
+    return warehouse[tables.STREAMED_ALERTS]
 
 
 def stream_validated_ingest(

@@ -50,6 +50,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def types(self) -> dict[str, str]:
+        return {field.name: field.type for field in self.fields}
+
     @property
     def parents(self) -> list["Table"]:
         return [reference.parent for reference in self.references]

@@ -1,10 +1,10 @@
 """A warehouse whose stored tables SQL users can query by name."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from ledgerhound.errors import SchemaMismatch
 from ledgerhound.schema import STORED, Table
@@ -12,9 +12,7 @@ from ledgerhound.sources.warehouse import Change, Warehouse
 
 NAMESPACE = "fraud"
 
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+_NAMESPACE_NOTE = "namespace"
 
 
 class PublishedWarehouse(Warehouse):
@@ -29,38 +27,50 @@ class PublishedWarehouse(Warehouse):
             raise ValueError(f"{namespace!r} is not a plain SQL name")
         super().__init__(spark, root)
         self.namespace = namespace
+        self._locations: dict[Table, str] = {}
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(f'{self.root}/_namespace')}")
-        self._publish(table for table in STORED if table.name in self)
+        self._update_catalog()
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        before = self._stored_folders()
         with super().change() as change:
+            change.set_note(_NAMESPACE_NOTE, self.namespace)
             yield change
-        self._publish(table for table, now in self._stored_folders().items() if now != before.get(table))
-
-    def published(self, name: str) -> DataFrame:
-        """A table or view of the namespace, as SQL users see it."""
-        return self.spark.table(f"{self.namespace}.{name}")
-
-    def _stored_folders(self) -> dict[Table, list[str]]:
-        return {table: self.folders(table.name) for table in STORED if table.name in self}
-
-    def _publish(self, tables: Iterable[Table]) -> None:
-        for table in tables:
-            name, location = f"{self.namespace}.{table.name}", _quoted(self._location(table))
-            if not self.spark.catalog.tableExists(name):
-                self.spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {location}")
-                continue
-            found = [(row.col_name, row.data_type) for row in self.spark.sql(f"DESCRIBE {name}").collect()]
-            if found != [(field.name, field.type) for field in table.fields]:
-                raise SchemaMismatch(f"the catalog already has a table {name} with other columns: {found}")
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-
-    def _location(self, table: Table) -> str:
-        """One path for all of a table's folders: a pattern, if there are several."""
-        parent, folders = f"{self.root}/{table.name}/", self.folders(table.name)
-        if not all(folder.startswith(parent) for folder in folders):
-            raise ValueError(f"{table.name} is attached from outside {self.root}; publish a copy of it")
-        names = ",".join(folder.removeprefix(parent) for folder in folders)
-        return parent + (names if len(folders) == 1 else f"{{{names}}}")
+        self._update_catalog()
+
+    def is_published(self, table: Table) -> bool:
+        """Whether the table is in the catalog. One that still leans on attached input files is not."""
+        return table.name in self and all(path.startswith(self._parent(table)) for path in self.folders(table.name))
+
+    def _parent(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/"
+
+    def _update_catalog(self) -> None:
+        for table in filter(self.is_published, STORED):
+            # A table has a single location, so several folders are given as a pattern.
+            names = [path.removeprefix(self._parent(table)) for path in self.folders(table.name)]
+            location = self._parent(table) + (names[0] if len(names) == 1 else "{" + ",".join(names) + "}")
+            if location != self._locations.get(table):
+                self._point(table, location)
+                self._locations[table] = location
+
+    def _point(self, table: Table, location: str) -> None:
+        name, sql = f"{self.namespace}.{table.name}", self.spark.sql
+        if not self.spark.catalog.tableExists(name):
+            sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {_quoted(location)}")
+            return
+        found = [(row.col_name, row.data_type) for row in sql(f"DESCRIBE {name}").collect()]
+        if found != list(table.types.items()):
+            raise SchemaMismatch(f"the catalog already has a table {name} with other columns: {found}")
+        sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+
+
+def reopen(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse under ``root``. If it was ever published, its catalog tables go on following it."""
+    warehouse = Warehouse(spark, root)
+    namespace = warehouse.note(_NAMESPACE_NOTE)
+    return PublishedWarehouse(spark, root, namespace) if namespace else warehouse
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

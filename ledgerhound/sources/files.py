@@ -16,6 +16,10 @@ class Files:
         """``path`` made absolute and given its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
     def last_match(self, pattern: str) -> str | None:
         """The last path, in name order, that fits a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))
@@ -37,7 +41,7 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._system.exists(target) and self._system.rename(draft, target)
+        return not self.exists(path) and self._system.rename(draft, target)
 
     def remove_folder(self, path: str) -> None:
         """Remove a folder that this run has made."""

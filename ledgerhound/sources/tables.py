@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.errors import SchemaMismatch
 from ledgerhound.schema import TABLES
+from ledgerhound.sources.files import Files
 
 
 class Tables(ABC):
@@ -42,14 +43,20 @@ class Folder(Tables):
         """Where a table lies."""
         return f"{self._location}/{name}.parquet"
 
+    def existing_path(self, name: str) -> str:
+        """Where a table lies, in a form that holds from any working directory. Raises if nothing is there."""
+        files = Files(self.spark, self._location)
+        if not files.exists(self.path(name)):
+            raise FileNotFoundError(f"there is no table at {self.path(name)}")
+        return files.qualified(self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name].ddl).parquet(self.path(name))
 
     def checked(self, name: str) -> DataFrame:
         """A table whose files have exactly the declared columns; a plain read fills gaps with nulls."""
-        table = TABLES[name]
         found = dict(self.spark.read.option("mergeSchema", True).parquet(self.path(name)).dtypes)
-        declared = {field.name: field.type for field in table.fields}
+        declared = TABLES[name].types
         if found != declared:
             raise SchemaMismatch(f"{name} is declared as {declared}, but {self.path(name)} holds {found}")
         return self[name]

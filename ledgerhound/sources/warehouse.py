@@ -57,10 +57,6 @@ class Snapshot(Tables):
             raise KeyError(f"{self.root} has no table {name}")
         return list(self._commit.folders[name])
 
-    def written_here(self, name: str) -> DataFrame:
-        """A table without the rows that are still in the files from which it was attached."""
-        return self._read(name, [folder for folder in self.folders(name) if folder.startswith(f"{self.root}/{name}/")])
-
     def note(self, name: str) -> Any:
         """A value that a job committed along with its tables, such as the last batch that it applied."""
         return self._commit.notes.get(name)
@@ -174,9 +170,7 @@ class Warehouse(Snapshot):
         if absent := [table for table in tables if table.name not in self]:
             with self.change() as change:
                 for table in absent:
-                    path = source.path(table.name)
-                    columns = {column.name: column.type for column in table.fields}
-                    change.register(table.name, columns, [Files(self.spark, path).qualified(path)])
+                    change.register(table.name, table.types, [source.existing_path(table.name)])
 
     def declare(self, tables: Mapping[str, Mapping[str, str]]) -> None:
         """Create absent tables, given by their column types, without any rows."""

@@ -18,6 +18,7 @@ from ledgerhound.sources.warehouse import Change, Warehouse
 from ledgerhound.streaming import runner
 from ledgerhound.streaming.totals import Totals
 
+STREAMED_ALERTS = "streamed_alerts"
 PROFILE_QUARANTINE = "customer_profile_quarantine"
 PROFILE_VERSIONS = Totals(
     "customer_profile_versions", {"customer_id": "string"}, {"last_delivery_id": ("bigint", "max")}
@@ -34,13 +35,16 @@ def start_alerts(
     """Append to ``fraud_alerts`` one alert per transaction, from its first delivery with a high amount.
 
     The alerts table is the only state, so an alert from staff or from a batch run also suppresses one here.
+    ``STREAMED_ALERTS`` holds a copy of those that this stream raised.
     """
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
         first = first_per_key(batch, ["transaction_id"], "delivery_id")
         due = due_transactions(first, matching(change.fraud_alerts, batch, ["transaction_id"]), thresholds)
-        change.append(FRAUD_ALERTS.name, alerts_for(due, clock(), thresholds))
+        raised = change.append(STREAMED_ALERTS, alerts_for(due, clock(), thresholds))
+        change.append(FRAUD_ALERTS.name, raised)
 
+    warehouse.declare({STREAMED_ALERTS: FRAUD_ALERTS.types})
     high = feed.where("transaction_id IS NOT NULL").where(is_high_amount(thresholds))
     return runner.start("alerts", high.select("delivery_id", "transaction_id", "amount"), warehouse, apply_batch, every)
 
@@ -71,5 +75,5 @@ def _upsert_profiles(change: Change, batch: DataFrame) -> None:
     newer = materialize(latest.where("last_delivery_id IS NULL OR last_delivery_id < delivery_id"))
     change.upsert(CUSTOMERS.name, newer.select(*CUSTOMERS.columns), "customer_id")
     PROFILE_VERSIONS.add(change, newer.selectExpr("customer_id", "delivery_id AS last_delivery_id"))
-    unusable = batch.where("outcome IS NOT NULL")
+    unusable = batch.where("outcome IS NOT NULL").distinct()
     change.append(PROFILE_QUARANTINE, unrecorded(unusable, "delivery_id", change, PROFILE_QUARANTINE))

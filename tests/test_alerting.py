@@ -12,12 +12,12 @@ from ledgerhound.operators.reports import VIEWS
 from ledgerhound.plans import alerting as jobs
 from ledgerhound.plans.loading import quarantine_table
 from ledgerhound.policy import Thresholds
-from ledgerhound.queries import alerting, reports
+from ledgerhound.queries import alerting, loading, reports, streams
 from ledgerhound.queries.common import RUN_TIME, open_warehouse
 from ledgerhound.schema import BANK_TRANSACTIONS, FRAUD_ALERTS
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, crash_at_commit, linked, payment, rows_of
+from tests.support import assert_matches_sql, crash_at_commit, delivered, linked, payment, rows_of
 
 BY_THE_RULE = "Flagged due to high transaction amount"
 
@@ -105,3 +105,23 @@ def test_a_probe_with_the_wrong_severity_fails_the_run(spark, small_bank, monkey
     monkeypatch.setitem(jobs.PROBES, 5000, "Critical")
     with pytest.raises(CheckFailed, match="probes"):
         alerting.severity_probe_run(spark, small_bank)
+
+
+def test_a_mistyped_input_folder_leaves_no_trace(spark, small_bank, output):
+    with pytest.raises(FileNotFoundError):
+        alerting.high_amount_alerts(spark, f"{small_bank}-mistyped", output)
+    assert alerting.high_amount_alerts(spark, small_bank, output).count() == 2
+
+
+def test_jobs_share_a_warehouse_before_and_after_it_is_published(spark, bank, output):
+    folder = bank(
+        bank_transactions=[payment("stored", 5000)],
+        fraud_alerts=[{"alert_id": "by staff"}],
+        transaction_feed=[delivered(1, payment("incoming", 9000))],
+    )
+    alerting.run_detection(spark, folder, output)
+    alerting.publish_views_and_detect(spark, folder, output)
+    assert rows_of(streams.stream_alerts(spark, folder, output), "transaction_id") == [("incoming",)]
+    loading.ingest_transactions(spark, folder, output)
+    assert spark.sql("SELECT sum(total_alerts) FROM fraud.vi_alerts_per_week").first()[0] == 3
+    assert rows_of(spark.table("fraud.bank_transactions"), "reason") == [(BY_THE_RULE,), ("High amount",)]

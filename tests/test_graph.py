@@ -9,6 +9,7 @@ from ledgerhound.errors import CheckFailed
 from ledgerhound.operators import charts, graph
 from ledgerhound.operators.graph import EDGES, NODES, Graph, StoredGraph
 from ledgerhound.plans.graph_store import export_graph
+from ledgerhound.policy import SEVERITIES
 from ledgerhound.queries import graph as queries
 from ledgerhound.sources.formats import CSV
 from ledgerhound.sources.tables import Folder, Frames
@@ -37,6 +38,20 @@ def namesakes(bank) -> str:
     )
 
 
+def test_three_separate_chains_give_one_path_each(spark, bank):
+    folder = bank(
+        **linked((f"c{n}", f"d{n}") for n in range(3)),
+        bank_transactions=[
+            payment(f"t{n}", 5000 + 2000 * n, device_id=f"d{n}", merchant=f"M{n}", location=f"L{n}") for n in range(3)
+        ],
+        fraud_alerts=[{"alert_id": f"l{n}", "transaction_id": f"t{n}", "severity": SEVERITIES[n]} for n in range(3)],
+    )
+    chains = Graph(Folder(spark, folder))
+    assert (graph.all_vertices(chains).count(), graph.all_edges(chains).count()) == (12, 9)
+    assert rows_of(graph.alert_paths(chains), "customer_id", "severity") == list(zip(["c0", "c1", "c2"], SEVERITIES))
+    assert rows_of(charts.merchant_location_matrix(chains)) == [("M0", 1, 0, 0), ("M1", 0, 1, 0), ("M2", 0, 0, 1)]
+
+
 def test_alerts_count_once_per_user_of_the_device(spark, namesakes):
     network = Graph(Folder(spark, namesakes))
     assert graph.alert_paths(network).count() == 5

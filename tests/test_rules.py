@@ -76,4 +76,4 @@ def test_the_scorecard_agrees_with_the_sql_of_each_rule(spark, sample_bank):
                 SELECT transaction_id, arg_max(is_fraud, review_id) AS is_fraud FROM review_outcomes GROUP BY ALL
             ) USING (transaction_id)
         """)
-        assert figures == pytest.approx(list(expected.fetchone()))
+        assert figures == pytest.approx(list(expected.fetchall()[0]))

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerhound.errors import SchemaMismatch, WriteConflict
+from ledgerhound.queries.alerting import publish_views_and_detect
 from ledgerhound.queries.reports import publish_tables
 from ledgerhound.schema import CUSTOMERS, STORED
 from ledgerhound.sources.catalog import PublishedWarehouse
@@ -116,3 +117,10 @@ def test_someone_elses_catalog_table_is_not_taken_over(spark, bank, output):
     with pytest.raises(SchemaMismatch), PublishedWarehouse(spark, output, "taken").change() as change:
         change.replace("customers", Folder(spark, bank()).customers)
     assert spark.table("taken.customers").columns == ["number"]
+
+
+def test_publishing_takes_over_from_a_warehouse_that_is_gone(spark, bank, output):
+    with temporary_scratch(spark):
+        publish_views_and_detect(spark, bank(customers=[customer("old")])).collect()
+    publish_views_and_detect(spark, bank(customers=[customer("new")]), output)
+    assert rows_of(spark.table("fraud.customers"), "customer_id") == [("new",)]
