@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.tiers import is_high_amount, risk_level
 from ledgerhound.functions.times import timestamp_literal
 from ledgerhound.models import logistic
-from ledgerhound.operators.graph import with_user_count
+from ledgerhound.operators.graph import user_counts
 from ledgerhound.operators.trends import verdicts
+from ledgerhound.primitives.keyed import skew_join
 from ledgerhound.sources.tables import Tables
 
 INPUTS = [
@@ -52,7 +53,7 @@ def describe_customers(tables: Tables, as_of: datetime) -> DataFrame:
         F.expr("count_if(amount BETWEEN 0 AND 10) AS tiny"),
         F.count_if("is_fraud").alias("frauds"),
     )
-    links = with_user_count(tables.customer_devices)
+    links = skew_join(tables.customer_devices, user_counts(tables.customer_devices), "device_id")
     sharing = links.groupBy("customer_id").agg(
         F.count("*").alias("devices"),
         F.expr("count_if(users > 1) AS shared_devices"),

@@ -11,7 +11,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.operators.graph import known_links, with_user_count
+from ledgerhound.operators.graph import known_links_with_users
 from ledgerhound.primitives.keyed import skew_join
 from ledgerhound.sources.scratch import materialize, materialize_all
 from ledgerhound.sources.tables import Tables
@@ -46,7 +46,7 @@ _COMPANY_WEIGHT = 2
 
 def customer_embeddings(tables: Tables, seed: int) -> DataFrame:
     """``customer_id, embedding``: a vector of length 1, or all zeros for a customer without any edge."""
-    links = materialize(with_user_count(known_links(tables)))
+    links = materialize(known_links_with_users(tables))
     payments = tables.bank_transactions.where("customer_id IS NOT NULL")
     position, traits = materialize_all(_position(payments, links, seed), _traits(payments, links))
     own = position.join(_standardised(traits), "customer_id")

@@ -64,10 +64,14 @@ def as_edges(rows: DataFrame, edge: Edge) -> DataFrame:
     return rows.selectExpr(f"{edge.start.key} AS src", f"{edge.end.key} AS dst")
 
 
+def _links_of_known_customers(tables: Tables) -> DataFrame:
+    return tables.customer_devices.join(tables.customers, "customer_id", "left_semi")
+
+
 def known_links(tables: Tables) -> DataFrame:
     """The rows of ``customer_devices`` whose customer and device both exist."""
-    with_customer = tables.customer_devices.join(tables.customers, "customer_id", "left_semi")
-    return skew_join(with_customer, tables.devices, "device_id", "left_semi").select("customer_id", "device_id")
+    links = skew_join(_links_of_known_customers(tables), tables.devices, "device_id", "left_semi")
+    return links.select("customer_id", "device_id")
 
 
 def user_counts(links: DataFrame) -> DataFrame:
@@ -75,9 +79,14 @@ def user_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("device_id").agg(F.count("*").alias("users"))
 
 
-def with_user_count(links: DataFrame) -> DataFrame:
-    """Add to each link the number of ``users`` of its device."""
-    return skew_join(links, user_counts(links), "device_id")
+def _known_user_counts(tables: Tables) -> DataFrame:
+    """Counted before the device is looked up: a kiosk's bare ids compress too well to be noticed as skew."""
+    return user_counts(_links_of_known_customers(tables)).join(tables.devices.select("device_id"), "device_id")
+
+
+def known_links_with_users(tables: Tables) -> DataFrame:
+    """The known links, each with the number of known ``users`` of its device."""
+    return skew_join(_links_of_known_customers(tables), _known_user_counts(tables), "device_id")
 
 
 class Graph:
@@ -102,6 +111,11 @@ class Graph:
         """``customer_id, device_id`` of every USES edge."""
         return self.edges(USES).toDF("customer_id", "device_id")
 
+    @cached_property
+    def users(self) -> DataFrame:
+        """``device_id, users``: the number of USES edges of every device that has any."""
+        return _known_user_counts(self._tables)
+
     @cached_property
     def alerted(self) -> DataFrame:
         """Each alert beside its transaction. Whether the device exists is left to the next join."""
@@ -118,6 +132,10 @@ class StoredGraph(Graph):
     def edges(self, edge: Edge) -> DataFrame:
         return self._tables[edge.label]
 
+    @cached_property
+    def users(self) -> DataFrame:
+        return user_counts(self.uses)
+
     @cached_property
     def alerted(self) -> DataFrame:
         """Every report starts from this join with the largest table, so it is computed only once."""
@@ -208,7 +226,7 @@ def _alerts_per_device(graph: Graph, *by: Column | str) -> DataFrame:
 def path_counts(graph: Graph, *by: Column | str) -> DataFrame:
     """The ``count`` of paths per value of ``by``, as alerts times users per device: no path is listed."""
     alerts = _alerts_per_device(graph, *by)
-    weighted = skew_join(alerts, user_counts(graph.uses), "device_id")
+    weighted = skew_join(alerts, graph.users, "device_id")
     return weighted.groupBy(*alerts.drop("device_id", "alerts").columns).agg(F.expr("sum(alerts * users) AS count"))
 
 

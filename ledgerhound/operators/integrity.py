@@ -81,5 +81,5 @@ def require_sound(tables: Tables, written: Iterable[tuple[Table, DataFrame]]) ->
 
 def require_empty(findings: DataFrame, problem: str) -> None:
     """Raise, with a few examples, unless there are no findings."""
-    if examples := findings.take(3):
+    if examples := findings.orderBy(*findings.columns).take(3):
         raise CheckFailed(f"{problem}, for example {[row.asDict() for row in examples]}")

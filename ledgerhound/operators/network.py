@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.text import folded, mailbox
 from ledgerhound.operators.detection import alert_counts, critically_alerted, with_alert_count
-from ledgerhound.operators.graph import CUSTOMER, DEVICE, known_links, with_user_count
+from ledgerhound.operators.graph import CUSTOMER, DEVICE, known_links, known_links_with_users
 from ledgerhound.operators.investigation import payer_activity
 from ledgerhound.primitives.components import connected_components, star_edges
 from ledgerhound.primitives.cores import core_numbers
@@ -129,7 +129,7 @@ def risk_propagation(tables: Tables, steps: int = 10, own_weight: float = 0.15)
     )
     # A private device only hands a customer's score back. So those who share nothing keep their score and
     # sit the steps out, and all private devices of a sharer act as one device that weighs more.
-    links = materialize(with_user_count(known_links(tables)))
+    links = materialize(known_links_with_users(tables))
     shared = links.where("users > 1").selectExpr("customer_id", "device_id", "1L AS weight")
     private = links.groupBy("customer_id").agg(
         F.expr("min(device_id) FILTER (WHERE users = 1) AS device_id"),
@@ -184,7 +184,7 @@ def resolve_duplicate_customers(customers: DataFrame, links: DataFrame) -> DataF
 
 def sharing_communities(tables: Tables, steps: int = 5) -> DataFrame:
     """Split the customers who share devices into communities, by label propagation through the devices."""
-    links = materialize(with_user_count(known_links(tables)).where("users > 1").drop("users"))
+    links = materialize(known_links_with_users(tables).where("users > 1").drop("users"))
     labels = links.selectExpr("customer_id", "customer_id AS label").distinct()
     for step in range(1, steps + 1):
         on_devices = _commonest_label(skew_join(links, labels, "customer_id"), "device_id")

@@ -13,6 +13,8 @@ from ledgerhound.functions.tiers import risk_level_sql
 from ledgerhound.functions.times import SUNDAY, calendar_week_sql
 from ledgerhound.sources.tables import Tables
 
+# Spark can't split a hot key on the optional side of an outer join. So a transaction without alerts is given
+# a blank one, and the join is an inner join.
 _FLAGGED_TRANSACTIONS_SUMMARY = """
     SELECT transaction_id, payment.customer_id, payer.name AS customer_name, payer.email, payer.risk_score,
            account_id, account.account_type, device_id, amount, merchant, location, `timestamp`, reason,
@@ -20,7 +22,13 @@ _FLAGGED_TRANSACTIONS_SUMMARY = """
     FROM (SELECT * FROM {bank_transactions} WHERE is_flagged) AS payment
     JOIN {customers} AS payer USING (customer_id)
     JOIN {accounts} AS account USING (account_id)
-    LEFT JOIN {fraud_alerts} AS alert USING (transaction_id)
+    JOIN (
+        SELECT transaction_id, severity, created_at FROM {fraud_alerts}
+        UNION ALL
+        SELECT transaction_id, NULL, NULL FROM {bank_transactions}
+        LEFT ANTI JOIN (SELECT DISTINCT transaction_id FROM {fraud_alerts}) USING (transaction_id)
+        WHERE is_flagged
+    ) AS alert USING (transaction_id)
 """
 
 _RISK_SCORE_BUCKETS = (

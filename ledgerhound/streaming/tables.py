@@ -40,7 +40,8 @@ def start_alerts(
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
         first = first_per_key(batch, ["transaction_id"], "delivery_id")
-        due = due_transactions(first, matching(change.fraud_alerts, batch, ["transaction_id"]), thresholds)
+        alerted = matching(change.fraud_alerts.select("transaction_id").distinct(), batch, ["transaction_id"])
+        due = due_transactions(first, alerted, thresholds)
         raised = change.append(STREAMED_ALERTS, alerts_for(due, clock(), thresholds))
         change.append(FRAUD_ALERTS.name, raised)
 
