@@ -44,13 +44,20 @@ def unrecorded(log: DataFrame, position: str, stored: Snapshot, record: str) ->
     return log.join(matching(stored[record], log, [position]), position, "left_anti")
 
 
-def append_deliveries(change: Change, table: Table, feed: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
+def append_deliveries(
+    change: Change, table: Table, feed: DataFrame, thresholds: Thresholds = THRESHOLDS, small_batch: bool = False
+) -> DataFrame:
     """Append the feed's new deliveries that keep the rules of ``table``, and quarantine the others.
 
     Transactions are flagged on the way in if their amount is high. Returns the deliveries with ``outcome``.
+    For a ``small_batch`` the parent tables are first narrowed to the rows that it refers to.
     """
+    stored = {table.name: change[table.name]}
+    for parent in table.parents:
+        stored[parent.name] = matching(change[parent.name], feed, parent.key) if small_batch else change[parent.name]
     fresh = unrecorded(feed, "delivery_id", change, outcomes_table(table))
-    judged = change.append(outcomes_table(table), judge_inserts(fresh, table, change, "delivery_id").distinct())
+    judged = judge_inserts(fresh, table, Frames(**stored), "delivery_id")
+    judged = change.append(outcomes_table(table), judged.distinct())
     rows = flag_on_insert(accepted(judged), thresholds) if table == BANK_TRANSACTIONS else accepted(judged)
     change.append_all({table.name: rows.select(*table.columns), quarantine_table(table): rejected(judged)})
     return judged

@@ -57,6 +57,8 @@ def stream_customer_upsert(
     warehouse = open_warehouse(spark, data_dir, output_dir, CUSTOMERS)
     feed = Folder(spark, data_dir).stream(CUSTOMER_FEED.name, files_per_batch)
     tables.start_customer_upsert(feed, warehouse).awaitTermination()
+    with warehouse.change() as change:
+        tables.merge_profiles(change)
     return warehouse.customers.join(tables.PROFILE_VERSIONS.read(warehouse), "customer_id", "left")
 
 

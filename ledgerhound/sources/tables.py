@@ -51,7 +51,9 @@ class Folder(Tables):
         return files.qualified(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].ddl).parquet(self.path(name))
+        rows = self.spark.read.schema(TABLES[name].ddl).parquet(self.path(name))
+        # Partition directories add columns, or move declared ones to the end.
+        return rows.selectExpr(*TABLES[name].columns)
 
     def checked(self, name: str) -> DataFrame:
         """A table whose files have exactly the declared columns; a plain read fills gaps with nulls."""

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from itertools import groupby
 from typing import Any
 from uuid import uuid4
 
@@ -67,7 +68,11 @@ class Snapshot(Tables):
             nulls = [f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
-        return reader.schema(", ".join(f"`{column}` {kind}" for column, kind in columns)).load(list(folders))
+        reader = reader.schema(", ".join(f"`{column}` {kind}" for column, kind in columns))
+        # Attached input is read apart from the rest, because it may be laid out in partition directories.
+        groups = groupby(folders, lambda folder: folder.startswith(f"{self.root}/{name}/"))
+        names = [f"`{column}`" for column, _ in columns]
+        return reduce(DataFrame.union, (reader.load(list(paths)).selectExpr(*names) for _, paths in groups))
 
 
 class Change(Snapshot):
@@ -106,6 +111,16 @@ class Change(Snapshot):
             self._write(name, survivors, keep=[folder for folder in self.folders(name) if folder not in stale])
         return written
 
+    def compact(self, name: str, newest: int) -> None:
+        """Merge a table's ``newest`` folders into one, if it has that many."""
+        folders = self.folders(name)
+        if len(folders) >= newest:
+            self._write(name, self._read(name, folders[-newest:]), keep=folders[:-newest])
+
+    def changed_since(self, earlier: Snapshot) -> list[str]:
+        """The tables whose folders differ from those in ``earlier``."""
+        return [name for name, now in self._commit.folders.items() if now != earlier._commit.folders.get(name)]
+
     def register(self, name: str, columns: Mapping[str, str], folders: Sequence[str] = ()) -> None:
         """Define a table by its column types and the folders, if any, that already hold its rows."""
         self._commit.columns[name] = dict(columns)
@@ -178,11 +193,3 @@ class Warehouse(Snapshot):
             with self.change() as change:
                 for name in absent:
                     change.register(name, tables[name])
-
-    def compact(self, name: str, keep_first: int = 0) -> None:
-        """Merge the folders that many small appends have left, apart from the ``keep_first`` oldest."""
-        folders = self.folders(name)
-        if len(folders) > keep_first + 1:
-            with self.change() as change:
-                change.register(name, self._commit.columns[name], folders[:keep_first])
-                change.append(name, self._read(name, folders[keep_first:]))

@@ -14,6 +14,9 @@ from ledgerhound.errors import CheckFailed
 from ledgerhound.sources.scratch import materialize, temporary_scratch
 from ledgerhound.sources.warehouse import Change, Warehouse
 
+# Each batch leaves a small folder in every table that it adds to. This many are merged into one, once.
+COMPACT_AFTER_BATCHES = 64
+
 # State that is never evicted has to live on the executors' disks, not on their heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,22 +62,22 @@ def start(
     A batch's number is committed with its writes, so a batch that Spark replays after a crash is skipped.
     With ``every``, such as ``"1 minute"``, the query keeps running; otherwise it ends once it has caught up.
     """
-    spark, progress = warehouse.spark, f"stream:{name}"
+    spark = warehouse.spark
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with temporary_scratch(spark):
             # Stored first, because a batch must be read exactly once for its state to be committed. It is
             # read back outside the stream's own session, in which adaptive execution is switched off.
             rows = materialize(batch, into=spark)
+            position = {"query": spark.sparkContext.getLocalProperty("sql.streaming.queryId"), "batch": number}
             warehouse.refresh()
-            query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            applied = warehouse.note(progress) or {"query": query, "batch": -1}
-            if applied["query"] != query or number - applied["batch"] not in (0, 1):
-                raise CheckFailed(f"the checkpoint of {name} doesn't belong to its tables, which are at {applied}")
-            if number > applied["batch"]:
+            if _is_due(position, warehouse.note(f"stream:{name}")):
                 with warehouse.change() as change:
                     apply_batch(change, rows)
-                    change.set_note(progress, {"query": query, "batch": number})
+                    change.set_note(f"stream:{name}", position)
+                    if (number + 1) % COMPACT_AFTER_BATCHES == 0:
+                        for table in change.changed_since(warehouse):
+                            change.compact(table, COMPACT_AFTER_BATCHES)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -82,6 +85,14 @@ def start(
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
 
 
+def _is_due(position: dict, applied: dict | None) -> bool:
+    """Whether a batch is the next one, and not a replay of the last. Anything else would count rows wrongly."""
+    applied = applied or {"query": position["query"], "batch": -1}
+    if position["query"] != applied["query"] or position["batch"] - applied["batch"] not in (0, 1):
+        raise CheckFailed(f"the stream's checkpoint is at {position}, but its tables are at {applied}")
+    return position != applied
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts. Those that the user has made are left alone."""

@@ -13,7 +13,6 @@ from ledgerhound.plans.loading import append_deliveries, outcomes_table, unrecor
 from ledgerhound.policy import THRESHOLDS, Thresholds
 from ledgerhound.primitives.keyed import first_per_key, last_per_key, matching
 from ledgerhound.schema import BANK_TRANSACTIONS, CUSTOMERS, FRAUD_ALERTS
-from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.warehouse import Change, Warehouse
 from ledgerhound.streaming import runner
 from ledgerhound.streaming.totals import Totals
@@ -24,6 +23,9 @@ PROFILE_VERSIONS = Totals(
     "customer_profile_versions", {"customer_id": "string"}, {"last_delivery_id": ("bigint", "max")}
 )
 
+_PENDING_PROFILES = "customer_profiles_pending"
+_PENDING_COLUMNS = {**CUSTOMERS.types, "delivery_id": "bigint"}
+
 
 def start_alerts(
     feed: DataFrame,
@@ -56,25 +58,49 @@ def start_ingest(
     """Append valid payments to ``bank_transactions`` and quarantine the rest, just as the batch load does."""
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        append_deliveries(change, BANK_TRANSACTIONS, batch, thresholds)
+        append_deliveries(change, BANK_TRANSACTIONS, batch, thresholds, small_batch=True)
 
     warehouse.declare({outcomes_table(BANK_TRANSACTIONS): {**dict(feed.dtypes), "outcome": "string"}})
     return runner.start("ingest", feed, warehouse, apply_batch, every)
 
 
-def start_customer_upsert(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert profiles into ``customers``. They may come in any order: the highest delivery id wins."""
+def start_customer_upsert(
+    feed: DataFrame, warehouse: Warehouse, batches_per_merge: int = 16, every: str | None = None
+) -> StreamingQuery:
+    """Upsert profiles into ``customers``. They may come in any order: the highest delivery id wins.
+
+    Changed profiles are scattered over the whole table, so a merge rewrites most of it. Batches therefore
+    only store their winners, which are merged after ``batches_per_merge`` batches or by ``merge_profiles``.
+    """
+
+    def apply_batch(change: Change, batch: DataFrame) -> None:
+        unusable = batch.where("outcome IS NOT NULL").distinct()
+        written = change.append_all(
+            {
+                _PENDING_PROFILES: _newer_profiles(batch.where("outcome IS NULL"), change[PROFILE_VERSIONS.name]),
+                PROFILE_QUARANTINE: unrecorded(unusable, "delivery_id", change, PROFILE_QUARANTINE),
+            }
+        )
+        PROFILE_VERSIONS.add(change, written[_PENDING_PROFILES].withColumnRenamed("delivery_id", "last_delivery_id"))
+        if len(change.folders(_PENDING_PROFILES)) >= batches_per_merge:
+            merge_profiles(change)
+
     PROFILE_VERSIONS.declare(warehouse)
+    warehouse.declare({_PENDING_PROFILES: _PENDING_COLUMNS})
     judged = feed.withColumn("outcome", column_fault(CUSTOMERS, feed))
-    return runner.start("customer_upsert", judged, warehouse, _upsert_profiles, every)
+    return runner.start("customer_upsert", judged, warehouse, apply_batch, every)
+
+
+def merge_profiles(change: Change) -> None:
+    """Bring ``customers`` up to date with the profiles that the stream has stored since the last merge."""
+    if change.folders(_PENDING_PROFILES):
+        latest = last_per_key(change[_PENDING_PROFILES], ["customer_id"], "delivery_id")
+        change.upsert(CUSTOMERS.name, latest.drop("delivery_id"), "customer_id")
+        change.register(_PENDING_PROFILES, _PENDING_COLUMNS)
 
 
-def _upsert_profiles(change: Change, batch: DataFrame) -> None:
-    key, usable = ["customer_id"], batch.where("outcome IS NULL")
-    applied = PROFILE_VERSIONS.fold(matching(change[PROFILE_VERSIONS.name], usable, key))
+def _newer_profiles(usable: DataFrame, versions: DataFrame) -> DataFrame:
+    key = ["customer_id"]
+    applied = PROFILE_VERSIONS.fold(matching(versions, usable, key))
     latest = last_per_key(usable, key, "delivery_id").join(applied, key, "left")
-    newer = materialize(latest.where("last_delivery_id IS NULL OR last_delivery_id < delivery_id"))
-    change.upsert(CUSTOMERS.name, newer.select(*CUSTOMERS.columns), "customer_id")
-    PROFILE_VERSIONS.add(change, newer.selectExpr("customer_id", "delivery_id AS last_delivery_id"))
-    unusable = batch.where("outcome IS NOT NULL").distinct()
-    change.append(PROFILE_QUARANTINE, unrecorded(unusable, "delivery_id", change, PROFILE_QUARANTINE))
+    return latest.where("last_delivery_id IS NULL OR last_delivery_id < delivery_id").select(*_PENDING_COLUMNS)

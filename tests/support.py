@@ -5,7 +5,6 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from io import StringIO
-from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -17,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.queries.common import reference_sql
 from ledgerhound.schema import MONEY, TABLES
-from ledgerhound.sources.files import Files
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -116,23 +114,6 @@ def area_under_roc(scores: Sequence[float], labels: Sequence[bool]) -> float:
     return (ranks[list(labels)].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
 
 
-@contextmanager
-def crash_at_commit(number: int, after: bool = False) -> Iterator[None]:
-    """Expect the block to die just before, or just ``after``, its ``number``-th commit."""
-    commits, create_text = count(1), Files.create_text
-
-    def crashing(files: Files, path: str, text: str) -> bool:
-        if next(commits) != number:
-            return create_text(files, path, text)
-        if after:
-            create_text(files, path, text)
-        raise RuntimeError("simulated crash")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(Files, "create_text", crashing)
-        yield
-
-
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -17,7 +17,8 @@ from ledgerhound.queries.common import RUN_TIME, open_warehouse
 from ledgerhound.schema import BANK_TRANSACTIONS, FRAUD_ALERTS
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, crash_at_commit, delivered, linked, payment, rows_of
+from tests.crashes import crash_at_commit
+from tests.support import assert_matches_sql, delivered, linked, payment, rows_of
 
 BY_THE_RULE = "Flagged due to high transaction amount"
 

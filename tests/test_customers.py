@@ -11,7 +11,8 @@ from ledgerhound.errors import CheckFailed
 from ledgerhound.operators import preparation
 from ledgerhound.queries import customers as queries
 from ledgerhound.sources.warehouse import Warehouse
-from tests.support import crash_at_commit, customer, delivered, rows_of
+from tests.crashes import crash_at_commit
+from tests.support import customer, delivered, rows_of
 
 N = 4000
 

@@ -14,7 +14,8 @@ from ledgerhound.queries import graph as queries
 from ledgerhound.sources.formats import CSV
 from ledgerhound.sources.tables import Folder, Frames
 from ledgerhound.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, crash_at_commit, customer, linked, payment, rows_of
+from tests.crashes import crash_at_commit
+from tests.support import assert_matches_sql, customer, linked, payment, rows_of
 
 
 @pytest.fixture

@@ -7,7 +7,8 @@ from ledgerhound.queries.common import open_warehouse
 from ledgerhound.schema import BANK_TRANSACTIONS, TRANSACTION_FEED
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, crash_at_commit, delivered, payment, rows_of
+from tests.crashes import crash_at_commit
+from tests.support import assert_matches_sql, delivered, payment, rows_of
 
 
 def test_a_restarted_ingest_stores_each_delivery_once(spark, bank, output):

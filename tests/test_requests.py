@@ -15,7 +15,8 @@ from ledgerhound.queries.loading import conform_schema, load_insert_requests
 from ledgerhound.schema import ACCOUNTS, FRAUD_ALERTS, MONEY, STORED, TABLES
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Warehouse
-from tests.support import NOON, assert_same_rows, crash_at_commit, customer, duck, rows_of, write_tables
+from tests.crashes import crash_at_commit
+from tests.support import NOON, assert_same_rows, customer, duck, rows_of, write_tables
 
 DEFAULTS = {"risk_score": "50", "balance": "0.00", "is_flagged": "false", "created_at": "2026-03-01 00:00:00.000000"}
 

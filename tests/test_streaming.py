@@ -11,23 +11,26 @@ from pyspark.errors import StreamingQueryException
 from ledgerhound.operators.validation import well_formed
 from ledgerhound.plans.loading import quarantine_table
 from ledgerhound.queries import streams
+from ledgerhound.queries.common import open_warehouse
 from ledgerhound.schema import BANK_TRANSACTIONS, CUSTOMERS
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Warehouse
-from ledgerhound.streaming import dashboards, tables, totals
+from ledgerhound.streaming import dashboards, runner, tables, totals
 from tests.awkward import awkward_tables
-from tests.support import NOON, assert_matches_sql, crash_at_commit, customer, delivered, payment, rows_of, write_rows
+from tests.crashes import crash_at_commit
+from tests.support import NOON, assert_matches_sql, customer, delivered, payment, rows_of, write_rows
 
 FEEDS = ("transaction_feed", "customer_feed")
 
 
 def deliver(folder: str, feed: str, rows: list[dict]) -> None:
-    """Add a file to a feed, with a later modification time than all files before it."""
+    """Add a whole file to a feed at once, with a later modification time than all files before it."""
     directory = Path(folder) / f"{feed}.parquet"
     times = [file.stat().st_mtime for file in directory.iterdir()]
-    path = directory / f"{len(times)}.parquet"
-    write_rows(path, feed, rows)
-    os.utime(path, (max(times) + 1, max(times) + 1))
+    hidden = directory / "_incoming"
+    write_rows(hidden, feed, rows)
+    os.utime(hidden, (max(times) + 1, max(times) + 1))
+    hidden.rename(directory / f"{len(times)}.parquet")
 
 
 @pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
@@ -74,11 +77,23 @@ def test_a_late_payment_joins_two_sessions(spark, bank, monkeypatch):
     ]
 
 
-def test_an_older_profile_never_undoes_a_newer_one(spark, bank):
+def test_an_older_profile_never_undoes_a_newer_one(spark, bank, output):
     folder = bank(customers=[customer("c1", risk_score=5)], customer_feed=[delivered(9, customer("c1", name="New"))])
     deliver(folder, "customer_feed", [delivered(2, customer("c1", name="Old", risk_score=80))])
-    table = streams.stream_customer_upsert(spark, folder, files_per_batch=1)
-    assert rows_of(table, "name", "risk_score", "last_delivery_id") == [("New", None, 9)]
+    warehouse, feed = open_warehouse(spark, folder, output, CUSTOMERS), Folder(spark, folder).stream("customer_feed", 1)
+    tables.start_customer_upsert(feed, warehouse, batches_per_merge=1).awaitTermination()
+    assert rows_of(warehouse.customers, "name", "risk_score") == [("New", None)]
+    assert rows_of(tables.PROFILE_VERSIONS.read(warehouse)) == [("c1", 9)]
+
+
+def test_the_folders_of_many_batches_are_merged(spark, bank, output, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_AFTER_BATCHES", 2)
+    folder = bank(fraud_alerts=[{"alert_id": "old"}], transaction_feed=[delivered(1, payment("t1", 5000))])
+    deliver(folder, "transaction_feed", [delivered(2, payment("t2", 5000))])
+    streams.stream_alerts(spark, folder, output, files_per_batch=1)
+    warehouse = Warehouse(spark, output)
+    assert warehouse.folders("fraud_alerts")[:-1] == [Folder(spark, folder).existing_path("fraud_alerts")]
+    assert rows_of(warehouse.fraud_alerts, "transaction_id") == [("t1",), ("t2",), (None,)]
 
 
 def test_a_change_that_lags_behind_its_payment_still_matches(spark, bank, output):

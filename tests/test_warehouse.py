@@ -60,7 +60,8 @@ def test_an_upsert_rewrites_only_the_folders_that_it_hits(spark, output):
     assert history in warehouse.folders("t") and recent not in warehouse.folders("t")
     assert rows_of(earlier) == [(n, "old") for n in (1, 2, 3, 4)]
 
-    warehouse.compact("t", keep_first=1)
+    with warehouse.change() as change:
+        change.compact("t", newest=2)
     assert rows_of(warehouse["t"]) == expected
     assert warehouse.folders("t")[:-1] == [history]
 
@@ -81,6 +82,16 @@ def test_attached_files_are_never_touched(spark, bank, output):
     assert contents == {path: path.read_bytes() for path in Path(source.path("customers")).iterdir()}
 
 
+def test_partitioned_input_can_be_attached_and_appended_to(spark, bank, output, tmp_path):
+    people = Folder(spark, bank(customers=[customer("c1")])).customers
+    people.selectExpr("*", "7 AS region").write.parquet(f"{tmp_path}/customers.parquet", partitionBy=["region", "name"])
+    source, warehouse = Folder(spark, str(tmp_path)), Warehouse(spark, output)
+    warehouse.attach(source, CUSTOMERS)
+    with warehouse.change() as change:
+        change.append("customers", source.customers)
+    assert rows_of(warehouse.customers) == rows_of(people) * 2
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_is_removed(spark):
     kept = materialize(numbers(spark, 1))
     with temporary_scratch(spark):
