@@ -23,6 +23,9 @@ def parse_requests(requests: DataFrame, run_time: datetime) -> DataFrame:
     ``origin`` is ``given``, ``null``, ``unreadable``, ``default`` or ``omitted``: a default fills an omitted
     column but never an explicit null. ``value`` is canonical text. ``cells`` is null if the target is
     unknown or the payload is no JSON object.
+
+    Also adds ``fault``, which is null if everything was readable, and the typed row in a struct named after
+    its table. Once stored, a table's requests can be read without those for the other tables.
     """
     tables = " ".join(
         f"WHEN '{table.name}' THEN array({', '.join(_raw_cell(field, run_time) for field in table.fields)})"
@@ -32,24 +35,14 @@ def parse_requests(requests: DataFrame, run_time: datetime) -> DataFrame:
     variants = F.from_json("payload", _struct_of("variant"), _STRICT_JSON)
     parsed = requests.withColumns({"texts": _field_texts(), "variants": variants})
     cells = F.transform(F.expr(f"CASE target_table {tables} END"), _read_cell)
-    return parsed.select(*requests.columns, F.when(F.isnotnull("texts"), cells).alias("cells"))
-
-
-def parse_fault() -> Column:
-    """Why a parsed request can't be turned into a typed row, or null if it can."""
-    known_table = F.col("target_table").isin([table.name for table in STORED])
-    return (
-        F.when(~F.coalesce(known_table, F.lit(False)), UNKNOWN_TABLE)
-        .when(F.isnull("cells"), MALFORMED)
-        .when(F.array_contains("cells.origin", "unreadable"), BAD_VALUE)
-    )
+    parsed = parsed.select(*requests.columns, F.when(F.isnotnull("texts"), cells).alias("cells"))
+    return parsed.withColumns({"fault": _parse_fault(), **{table.name: _typed_row(table) for table in STORED}})
 
 
 def typed_rows(parsed: DataFrame, table: Table) -> DataFrame:
     """``request_id`` and the declared columns of the requests for ``table``. Unreadable values are null."""
-    requests = parsed.where((F.col("target_table") == table.name) & F.isnotnull("cells"))
-    columns = [f"CAST(cells[{n}].value AS {field.type}) AS `{field.name}`" for n, field in enumerate(table.fields)]
-    return requests.selectExpr("request_id", *columns)
+    requests = parsed.where((F.col("target_table") == table.name) & ~F.col("fault").eqNullSafe(MALFORMED))
+    return requests.select("request_id", f"{table.name}.*")
 
 
 def cell_rows(parsed: DataFrame) -> DataFrame:
@@ -66,6 +59,20 @@ def conform(rows: DataFrame, table: Table, run_time: datetime) -> DataFrame:
     return rows.select(*(source(field).cast(field.type).alias(field.name) for field in table.fields))
 
 
+def _parse_fault() -> Column:
+    known_table = F.col("target_table").isin([table.name for table in STORED])
+    return (
+        F.when(~F.coalesce(known_table, F.lit(False)), UNKNOWN_TABLE)
+        .when(F.isnull("cells"), MALFORMED)
+        .when(F.array_contains("cells.origin", "unreadable"), BAD_VALUE)
+    )
+
+
+def _typed_row(table: Table) -> Column:
+    values = [f"CAST(cells[{n}].value AS {field.type}) AS `{field.name}`" for n, field in enumerate(table.fields)]
+    return F.expr(f"if(target_table = '{table.name}' AND cells IS NOT NULL, struct({', '.join(values)}), NULL)")
+
+
 def _struct_of(type_name: str, *more_names: str) -> str:
     return f"struct<{', '.join(f'`{name}`: {type_name}' for name in (*_FIELD_NAMES, *more_names))}>"
 

@@ -41,6 +41,11 @@ def well_formed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.where(column_fault(table, rows).isNull())
 
 
+def complete_payments(feed: DataFrame) -> DataFrame:
+    """The deliveries that have a transaction id, an amount and a timestamp, whatever their lengths."""
+    return feed.dropna(subset=["transaction_id", "amount", "timestamp"])
+
+
 def judge_inserts(rows: DataFrame, table: Table, stored: Tables, position: str) -> DataFrame:
     """Add ``outcome``: the first rule of ``table`` that the row breaks, or ``accepted``.
 

@@ -10,6 +10,7 @@ from ledgerhound.operators import graph as graphs
 from ledgerhound.operators.detection import alerts_for
 from ledgerhound.operators.graph import ALERT, CUSTOMER, DEVICE, EDGES, NODES, TRANSACTION, TRIGGERED, USED_IN, USES
 from ledgerhound.operators.integrity import require_empty
+from ledgerhound.operators.validation import complete_payments
 from ledgerhound.primitives.keyed import first_per_key, matching, union_all
 from ledgerhound.sources.formats import CSV
 from ledgerhound.sources.scratch import temporary_scratch
@@ -43,7 +44,7 @@ def extend_graph(store: Warehouse, feed: DataFrame, transactions: DataFrame, run
     A payment counts with its first usable delivery, unless it is among ``transactions`` or already a node.
     """
     key = ["transaction_id"]
-    complete = feed.dropna(subset=["transaction_id", "amount", "timestamp"])
+    complete = complete_payments(feed)
     payments = first_per_key(complete.join(store[DEVICE.label], "device_id", "left_semi"), key, "delivery_id")
     for known in (transactions, store[TRANSACTION.label]):
         payments = payments.join(matching(known, complete, key), key, "left_anti")

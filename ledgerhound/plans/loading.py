@@ -93,8 +93,7 @@ def load_requests(warehouse: Warehouse, requests: DataFrame, run_time: datetime)
     """
     with temporary_scratch(warehouse.spark), warehouse.change() as change:
         fresh = unrecorded(requests, "request_id", change, REQUEST_OUTCOMES).distinct()
-        parsed = materialize(request_parsing.parse_requests(fresh, run_time))
-        parsed = parsed.withColumn("fault", request_parsing.parse_fault())
+        parsed = materialize(request_parsing.parse_requests(fresh, run_time).drop("cells"))
         judged = _judge_requests(parsed.where("fault IS NULL"), change)
 
         broken_reference = [reference.fault for table in STORED for reference in table.references]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhound.errors import CheckFailed
+from ledgerhound.operators.validation import complete_payments
 from ledgerhound.sources.scratch import materialize, temporary_scratch
 from ledgerhound.sources.warehouse import Change, Warehouse
 
@@ -26,11 +27,6 @@ _STATE_SETTINGS = {
 }
 
 
-def complete_payments(feed: DataFrame) -> DataFrame:
-    """The deliveries that have a transaction id, an amount and a timestamp."""
-    return feed.dropna(subset=["transaction_id", "amount", "timestamp"])
-
-
 def first_deliveries(stream: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each key once, with the ``columns`` of its lowest ``delivery_id``, in the batch that first brings it.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerhound.functions.text import email_key
 from ledgerhound.functions.tiers import as_total, is_high_amount
 from ledgerhound.functions.times import epoch_micros, micros
+from ledgerhound.operators.validation import complete_payments
 from ledgerhound.policy import THRESHOLDS, Thresholds
 from ledgerhound.primitives.keyed import matching, skew_join
 from ledgerhound.primitives.ordered import running, slice_by_quantiles
@@ -109,7 +110,7 @@ def start_change_then_spend(
     sides = {TAKEOVER_SIGNALS: _TAKEOVER_COLUMNS, _EMAIL_CHANGES: _CHANGE_COLUMNS, _HIGH_PAYMENTS: _PAYMENT_COLUMNS}
     warehouse.declare({name: {c: _TAKEOVER_COLUMNS[c] for c in columns} for name, columns in sides.items()})
 
-    payments = runner.complete_payments(transaction_feed).select("delivery_id", *_PAYMENT_COLUMNS)
+    payments = complete_payments(transaction_feed).select("delivery_id", *_PAYMENT_COLUMNS)
     profiles = customer_feed.dropna(subset=["customer_id", "email"]).selectExpr(
         "delivery_id", "delivery_id AS change_delivery_id", "customer_id", "received_at AS changed_at", "email"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.times import timestamp_literal
 from ledgerhound.models import anomaly, embeddings, forecast, fraud, segments
 from ledgerhound.plans import learning as jobs
+from ledgerhound.policy import Thresholds
 from ledgerhound.queries import learning
 from ledgerhound.queries.learning import FIRST_FORECAST_DAY, TRAINING_CUTOFF
 from ledgerhound.schema import TABLES
@@ -167,3 +168,14 @@ def test_odd_input_gives_finite_scores(spark, query, folder, empty_bank):
     result = query(spark, folder).drop("risk_score").toPandas()
     assert folder == empty_bank or len(result) > 0
     assert result.notna().all(axis=None) and np.isfinite(result.select_dtypes("number")).all(axis=None)
+
+
+def test_at_high_volume_the_forecast_is_clearly_better_than_the_recent_mean(spark, large_bank):
+    payments, everything = Folder(spark, large_bank).bank_transactions, Thresholds(alert=0, high=150, critical=1500)
+    recent, coming = (
+        forecast.forecast_daily_alerts(payments, FIRST_FORECAST_DAY - timedelta(days), 28, everything).toPandas()
+        for days in (28, 0)
+    )
+    baseline = coming.severity.map(recent.groupby("severity").actual_count.mean())
+    errors = [(guess - coming.actual_count).abs().sum() for guess in (coming.forecast_count, baseline)]
+    assert coming.actual_count.sum() >= 5000 and errors[0] <= 0.8 * errors[1]
