@@ -106,3 +106,18 @@ def test_a_restarted_onboarding_adds_nothing_twice(spark, bank, output):
     assert rows_of(queries.onboard_customers(spark, folder, output), *shown) == [("c1", True, True, 1, 1)]
     assert rows_of(queries.onboard_customers(spark, folder, output), *shown) == [("c1", False, False, 1, 0)]
     assert rows_of(Warehouse(spark, output).customer_devices) == [("c1", "d1")]
+
+
+def test_backfilled_accounts_and_new_links_are_stored_so_a_rerun_adds_none(spark, bank, output):
+    folder = bank(customers=[customer("c1")], devices=[{"device_id": "d1"}])
+    for job in (queries.backfill_accounts, queries.assign_devices):
+        assert [job(spark, folder, output).count() for _ in range(2)] == [1, 0]
+    warehouse = Warehouse(spark, output)
+    assert rows_of(warehouse.accounts, "customer_id") == [("c1",)]
+    assert rows_of(warehouse.customer_devices) == [("c1", "d1")]
+
+
+def test_a_customer_who_lost_a_backfilled_account_gets_a_new_id(people):
+    first = preparation.missing_accounts(people, people.limit(0), 42)
+    second = preparation.missing_accounts(people, first.withColumn("customer_id", F.lit("someone else")), 42)
+    assert first.union(second).select("account_id").distinct().count() == 2 * N

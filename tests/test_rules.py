@@ -77,3 +77,16 @@ def test_the_scorecard_agrees_with_the_sql_of_each_rule(spark, sample_bank):
             ) USING (transaction_id)
         """)
         assert figures == pytest.approx(list(expected.fetchall()[0]))
+
+
+def test_a_long_burst_is_counted_whole(spark):
+    burst = spark.range(200_000).selectExpr(
+        "string(id) AS transaction_id",
+        "'c1' AS customer_id",
+        "CAST(3000 AS decimal(12,2)) AS amount",
+        "TIMESTAMP_NTZ '2025-06-02 11:59:00' + make_dt_interval(0, 0, 0, id / 1000) AS timestamp",
+    )
+    velocity = behaviour.velocity_alerts(burst).selectExpr("count(*)", "max(window_count)", "max(window_amount)")
+    assert velocity.first() == (199_996, 200_000, 600_000_000)
+    pieces = behaviour.split_payment_alerts(burst)
+    assert pieces.selectExpr("count(*)", "count(DISTINCT first_at)").first() == (199_998, 1)
