@@ -47,3 +47,20 @@ def rule_scorecard(hits: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count_if(F.col("is_fraud") & ~F.array_contains("rules", AMOUNT_RULE)).alias("caught_beyond_amount_rule"),
         F.avg(F.col("is_fraud").cast("int")).alias("precision"),
     )
+
+
+def review_queue(hits: DataFrame, transactions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The hits that have no verdict yet: those with the most rules first, and then the largest amounts."""
+    return (
+        hits.join(verdicts(reviews), "transaction_id", "left_anti")
+        .join(transactions, "transaction_id")
+        .select(
+            "transaction_id",
+            "customer_id",
+            "amount",
+            "timestamp",
+            F.size("rules").alias("rule_count"),
+            F.array_join("rules", ",").alias("rules"),
+        )
+        .orderBy(F.desc("rule_count"), F.desc("amount"), "transaction_id")
+    )

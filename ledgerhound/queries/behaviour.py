@@ -61,3 +61,9 @@ def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold every rule against the staff's verdicts, to decide which are worth switching on."""
     tables = Folder(spark, data_dir)
     return scorecard.rule_scorecard(scorecard.rule_hits(tables), tables.review_outcomes)
+
+
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give staff the transactions that trip any rule and lack a verdict, those that trip the most first."""
+    tables = Folder(spark, data_dir)
+    return scorecard.review_queue(scorecard.rule_hits(tables), tables.bank_transactions, tables.review_outcomes)

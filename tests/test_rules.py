@@ -8,7 +8,7 @@ import pytest
 
 from ledgerhound.operators import behaviour, detection
 from ledgerhound.queries import network
-from ledgerhound.queries.behaviour import rule_scorecard
+from ledgerhound.queries.behaviour import review_queue, rule_scorecard
 from ledgerhound.queries.common import reference_sql
 from ledgerhound.sources.tables import Folder
 from tests.support import NOON, duck, linked, payment, plan_of, rows_of
@@ -60,17 +60,37 @@ def test_short_look_backs_shuffle_once_and_not_by_key_alone(spark, sample_bank,
     assert "_block" in shuffle
 
 
+def sql_of_rules() -> dict[str, str]:
+    stated = reference_sql()
+    rules = {name.removesuffix("_alerts"): sql for name, sql in stated.items() if hasattr(behaviour, name)}
+    rules["duplicate_charge"] = rules.pop("duplicate_charges")
+    del rules["merchant_flag_spikes"]
+    return {"high_amount": "FROM bank_transactions WHERE amount > 4000", **rules}
+
+
+def test_the_review_queue_holds_every_unjudged_hit_in_order(spark, awkward_bank):
+    hits = " UNION ALL ".join(
+        f"SELECT transaction_id, '{name}' AS rule FROM ({sql})" for name, sql in sql_of_rules().items()
+    )
+    expected = duck(awkward_bank).sql(f"""
+        SELECT transaction_id, customer_id, amount, timestamp, count(*) AS rules, string_agg(rule, ',' ORDER BY rule)
+        FROM ({hits})
+        ANTI JOIN (FROM review_outcomes WHERE is_fraud IS NOT NULL) USING (transaction_id)
+        JOIN bank_transactions USING (transaction_id)
+        GROUP BY ALL ORDER BY rules DESC, amount DESC, transaction_id
+    """).fetchall()
+    assert expected and review_queue(spark, awkward_bank).collect() == expected
+
+
 def test_the_scorecard_agrees_with_the_sql_of_each_rule(spark, sample_bank):
-    connection, stated = duck(sample_bank), reference_sql()
-    stated["high_amount_alerts"] = "FROM bank_transactions WHERE amount > 4000"
-    stated["duplicate_charge_alerts"] = stated["duplicate_charges"]
+    connection, stated = duck(sample_bank), sql_of_rules()
     card = rows_of(rule_scorecard(spark, sample_bank))
     assert len(card) == 10
     for rule, *figures in card:
         expected = connection.sql(f"""
             SELECT count(*), count(*) FILTER (is_fraud), count(*) FILTER (NOT is_fraud),
                    count(*) FILTER (is_fraud AND t.amount <= 4000), avg(is_fraud::INT)
-            FROM ({stated[f"{rule}_alerts"]})
+            FROM ({stated[rule]})
             JOIN bank_transactions t USING (transaction_id)
             LEFT JOIN (
                 SELECT transaction_id, arg_max(is_fraud, review_id) AS is_fraud FROM review_outcomes GROUP BY ALL
