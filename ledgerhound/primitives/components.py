@@ -3,6 +3,8 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass every
 node merges into the node of its neighbourhood with the lowest hash. The graph shrinks by a constant factor
 per pass, so a chain of a million nodes takes about twenty passes, and each is cheaper than the last.
+
+The first pass ranks nodes by their id instead, which settles at once every star around its lowest node.
 """
 
 from functools import reduce
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.primitives.keyed import skew_join
-from ledgerhound.sources.scratch import materialize, temporary_scratch
+from ledgerhound.sources.scratch import materialize, materialize_counted, temporary_scratch
 
 
 def star_edges(members: DataFrame, node: str) -> DataFrame:
@@ -26,15 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for each end of the edges ``a, b``. A component is named after any one node."""
     with temporary_scratch(edges.sparkSession) as keep:
         passes: list[DataFrame] = []
-        edges = materialize(edges)
-        while not passes or not edges.isEmpty():
+        edges, left = materialize_counted(edges)
+        while left or not passes:
             passes.append(materialize(_merge_targets(edges, salt=len(passes))))
-            edges = materialize(_contracted(edges, passes[-1]))
+            edges, left = materialize_counted(_contracted(edges, passes[-1]))
         # Folding from the last pass backwards keeps every join as small as that pass's graph.
         return keep(reduce(_followed_through, reversed(passes)))
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
+    if salt == 0:
+        offers = edges.selectExpr("explode(array(a, b)) AS node", "least(a, b) AS offer")
+        return offers.groupBy("node").agg(F.min("offer").alias("component"))
     ranked = ", ".join(f"struct(xxhash64({salt}, {end}) AS rank, {end} AS id)" for end in "ab")
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked}) AS offer")
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))

@@ -33,12 +33,12 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
-        """Make a small text file appear whole, by a rename. Returns False if the name is taken."""
+    def create(self, path: str, content: bytes) -> bool:
+        """Make a small file appear whole, by a rename. Returns False if the name is taken."""
         draft, target = self._path(f"{path}.{uuid4().hex}.draft"), self._path(path)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.exists(path) and self._system.rename(draft, target)

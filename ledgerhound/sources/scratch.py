@@ -7,7 +7,8 @@ from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhound.session import in_parallel
 from ledgerhound.sources.files import Files
@@ -27,11 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder."""
+    return f"{shared_folder(spark)}/ledgerhound-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    parent = _temporary_folder.get()
-    parent = parent or f"{shared_folder(spark)}/ledgerhound-{spark.sparkContext.applicationId}"
-    return f"{parent}/{uuid4().hex}"
+    return f"{_temporary_folder.get() or application_folder(spark)}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
@@ -49,6 +53,13 @@ def _stored(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows``, and count them as they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize frames that don't depend on each other, side by side."""
     return in_parallel(frames[0].sparkSession, materialize, frames)

@@ -176,7 +176,7 @@ class Warehouse(Snapshot):
         commit.version += 1
         yield Change(self.spark, self.root, self._format, commit)
         path = f"{self.root}/_commits/{commit.version:010d}.json"
-        if not self._files.create_text(path, json.dumps(asdict(commit), indent=1)):
+        if not self._files.create(path, json.dumps(asdict(commit), indent=1).encode()):
             raise WriteConflict(f"another job has written {path}")
         self._commit = commit
 

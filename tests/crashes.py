@@ -12,15 +12,15 @@ from ledgerhound.sources.files import Files
 @contextmanager
 def crash_at_commit(number: int, after: bool = False) -> Iterator[None]:
     """Expect the block to die just before, or just ``after``, its ``number``-th commit."""
-    commits, create_text = count(1), Files.create_text
+    commits, create = count(1), Files.create
 
-    def crashing(files: Files, path: str, text: str) -> bool:
+    def crashing(files: Files, path: str, content: bytes) -> bool:
         if next(commits) != number:
-            return create_text(files, path, text)
+            return create(files, path, content)
         if after:
-            create_text(files, path, text)
+            create(files, path, content)
         raise RuntimeError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(Files, "create_text", crashing)
+        patch.setattr(Files, "create", crashing)
         yield
