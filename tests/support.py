@@ -1,10 +1,9 @@
 """Building input tables, and comparing results."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -104,9 +103,9 @@ def assert_matches_sql(actual: DataFrame, name: str, folder: str) -> int:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    assert plan.startswith("== Physical Plan ==")
+    return plan
 
 
 def area_under_roc(scores: Sequence[float], labels: Sequence[bool]) -> float:
