@@ -16,6 +16,10 @@ UNKNOWN_PARENT = "unknown_parent"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FIELD_NAMES = sorted({field.name for table in STORED for field in table.fields})
 
+# The JSON up to the next number of 500 characters or more, stepping over strings and shorter numbers.
+_UP_TO_LONG_NUMBER = r'''(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{0})[\d-][\d.eE+-]*+)*+)({0})'''
+_LONG_NUMBER = r"(?=[\d.eE+-]{{500}})-?(?:0|[1-9]\d*+){0}(?=[ \t\r\n]*+[,\]}}])"
+
 
 def parse_requests(requests: DataFrame, run_time: datetime) -> DataFrame:
     """Add ``cells``: one ``column_name, origin, value`` per declared column of the request's target table.
@@ -32,8 +36,9 @@ def parse_requests(requests: DataFrame, run_time: datetime) -> DataFrame:
         for table in STORED
     )
     # As text, 1.5 and "1.5" look alike, and so do null and an omitted field. As variants they differ.
-    variants = F.from_json("payload", _struct_of("variant"), _STRICT_JSON)
-    parsed = requests.withColumns({"texts": _field_texts(), "variants": variants})
+    variants = F.from_json("json", _struct_of("variant"), _STRICT_JSON)
+    parsed = requests.withColumn("json", _without_long_numbers())
+    parsed = parsed.withColumns({"texts": _field_texts(), "variants": variants})
     cells = F.transform(F.expr(f"CASE target_table {tables} END"), _read_cell)
     parsed = parsed.select(*requests.columns, F.when(F.isnotnull("texts"), cells).alias("cells"))
     return parsed.withColumns({"fault": _parse_fault(), **{table.name: _typed_row(table) for table in STORED}})
@@ -77,6 +82,17 @@ def _struct_of(type_name: str, *more_names: str) -> str:
     return f"struct<{', '.join(f'`{name}`: {type_name}' for name in (*_FIELD_NAMES, *more_names))}>"
 
 
+def _without_long_numbers() -> Column:
+    """The payload in a form with the same meaning, whose numbers all stay within the JSON parser's length limit.
+
+    A long whole number is read as its digits, so it is quoted. Any other is unreadable, and so is ``0.5``.
+    """
+    text = payload = F.col("payload")
+    for fraction, replacement in (("", '$1"$2"'), (r"(?:\.\d++)?+(?:[eE][+-]?\d++)?+", "$1 0.5")):
+        text = F.regexp_replace(text, _UP_TO_LONG_NUMBER.format(_LONG_NUMBER.format(fraction)), replacement)
+    return F.when(F.octet_length(payload) > 500, text).otherwise(payload)
+
+
 def _field_texts() -> Column:
     """The payload's declared fields as text, or null unless the payload is exactly one JSON object.
 
@@ -84,7 +100,7 @@ def _field_texts() -> Column:
     parsed as the first of two array elements, of which the second is a seal that it can't imitate.
     """
     seal = F.md5("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), "json", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     elements = F.from_json(sealed, f"array<{_struct_of('string', '_seal')}>", _STRICT_JSON)
     checked = F.transform(F.array(elements), lambda both: F.when(F.get(both, 1)["_seal"] == seal, both[0]))
     return checked[0]
