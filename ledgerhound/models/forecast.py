@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.tiers import is_high_amount, severity_of_amount
@@ -12,8 +12,12 @@ from ledgerhound.sources.scratch import materialize
 # A day's weight in the trend halves with every so many days of age.
 _HALF_LIFE_DAYS = 120
 
-# An attack on one merchant makes a day that won't recur. Counts are clipped at this quantile.
-_CLIP_QUANTILE = 0.99
+# A day without high amounts counts as 0. After this many of them in a row, the records are taken to have a gap.
+_LONGEST_LULL_DAYS = 28
+
+# An attack on one merchant makes a day that won't recur. The line is fitted again this often, each time with
+# less weight on the days that lie far from it.
+_REFITS = 3
 
 # A slope is only believed to the extent that the history spreads wider than this many days.
 _SLOPE_DAMPING_DAYS = 14
@@ -29,7 +33,9 @@ def forecast_daily_alerts(
         .agg(F.count("*").alias("actual_count"))
     )
     start, end = F.lit(first_day), F.lit(first_day + timedelta(days - 1))
-    calendar = counts.select(F.explode(F.sequence(F.least(F.min("date"), start), end)).alias("date"))
+    covered = counts.select(F.explode(F.sequence("date", F.date_add("date", _LONGEST_LULL_DAYS))).alias("date"))
+    coming = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.sequence(F.date_sub(start, 1), end)))
+    calendar = covered.where(F.col("date") < start).union(coming).distinct()
     series = (
         calendar.withColumn("severity", F.explode(F.lit(list(SEVERITIES))))
         .join(counts, ["date", "severity"], "left")
@@ -37,25 +43,29 @@ def forecast_daily_alerts(
         .withColumn("day", F.datediff("date", start))
         .withColumn("known", F.expr("if(day < 0, actual_count, NULL)"))
     )
-    return _with_forecast(series).where("day >= 0").select("date", "severity", "actual_count", "forecast_count")
+    # There is one row per day and severity, whatever the size of the data.
+    recency = F.expr(f"if(day < 0, pow(2, day / {_HALF_LIFE_DAYS}), NULL)")
+    fitted = _with_forecast(series.repartition(1), recency)
+    surprise = F.expr("abs(known - forecast_count) / (3 * sqrt(forecast_count + 1) + forecast_count / 4)")
+    for _ in range(_REFITS):
+        fitted = _with_forecast(fitted, recency / F.greatest(surprise, F.lit(1)) ** 2)
+    return fitted.where("day >= 0").select("date", "severity", "actual_count", "forecast_count")
 
 
-def _with_forecast(series: DataFrame) -> DataFrame:
-    """Only ``known`` is learned from. The windows hold one row per day, whatever the size of the data."""
+def _with_forecast(series: DataFrame, weight: Column) -> DataFrame:
+    """Add a ``forecast_count`` for every day. Only ``known`` is learned from, with the given ``weight``."""
     severity, weekday = Window.partitionBy("severity"), Window.partitionBy(F.dayofweek("date"))
-    ceiling = F.greatest(F.percentile("known", _CLIP_QUANTILE).over(severity), F.lit(1))
-    series = series.withColumn("known", F.when(F.isnotnull("known"), F.least("known", ceiling)))
-    series = series.withColumn("usual", F.when(F.isnotnull("known"), F.avg("known").over(severity)))
+
+    def total(term: str, window: WindowSpec) -> Column:
+        return F.sum(F.expr(f"weight * {term}")).over(window)
+
+    series = series.withColumn("weight", weight).withColumn("usual", total("known", severity) / total("1", severity))
     # The constant pulls the factor towards 1 while a weekday has seen only a few transactions.
-    factor = (F.sum("known").over(weekday) + 10) / (F.sum("usual").over(weekday) + 10)
-    series = series.withColumn("factor", F.coalesce(factor, F.lit(1.0))).selectExpr(
-        "*", "known / factor AS level", f"if(day < 0, pow(2, day / {_HALF_LIFE_DAYS}), NULL) AS weight"
-    )
+    series = series.withColumn("factor", (total("known", weekday) + 10) / (total("usual", weekday) + 10))
 
     # A weighted least-squares line through the levels.
-    terms = {"x": "day", "y": "level", "xx": "day * day", "xy": "day * level"}
-    total_weight = F.sum("weight").over(severity)
-    means = {name: F.sum(F.expr(f"weight * {term}")).over(severity) / total_weight for name, term in terms.items()}
+    terms = {"x": "day", "y": "known / factor", "xx": "day * day", "xy": "day * known / factor"}
+    means = {name: total(term, severity) / total("1", severity) for name, term in terms.items()}
     slope = f"(xy - x * y) / (xx - x * x + {_SLOPE_DAMPING_DAYS**2})"
     forecast = F.expr(f"greatest((y + {slope} * (day - x)) * factor, 0)")
     return series.withColumns(means).withColumn("forecast_count", forecast)
