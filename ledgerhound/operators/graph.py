@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.parsing import as_text
 from ledgerhound.functions.text import key_text
 from ledgerhound.primitives.keyed import mark_found, skew_join, union_all
+from ledgerhound.primitives.pairs import fan_out
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Tables
 
@@ -209,13 +210,13 @@ def dangling_ends(graph: Graph) -> DataFrame:
 def alert_paths(graph: Graph) -> DataFrame:
     """Every path from a customer to an alert. A device with m users and n alerts gives m times n rows."""
     users = graph.uses.join(graph.nodes(CUSTOMER), "customer_id").join(graph.nodes(DEVICE), "device_id")
-    paths = skew_join(graph.alerted, users, "device_id")
+    paths = fan_out(graph.alerted, users, "device_id", "customer_id")
     return paths.select(*(column for node in NODES for column in (node.key, *node.properties)))
 
 
 def alert_facts(graph: Graph) -> DataFrame:
     """What the charts show of each path: the alert's severity and time, and what was paid where."""
-    paths = skew_join(graph.alerted, graph.uses, "device_id")
+    paths = fan_out(graph.alerted, graph.uses, "device_id", "customer_id")
     return paths.select("severity", "created_at", "amount", "merchant", "location")
 
 

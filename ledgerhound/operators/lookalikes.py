@@ -10,29 +10,30 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.ratios import rate_at_least
 from ledgerhound.primitives.keyed import skew_join
-from ledgerhound.primitives.pairs import tiled_pairs
+from ledgerhound.primitives.pairs import fan_out, tiled_pairs
+from ledgerhound.session import shuffle_partitions
 from ledgerhound.sources.scratch import materialize
 
-# The similarity that popular merchants alone give to two unrelated customers.
-_CHANCE_SIMILARITY = 0.15
 
-
-def band_layout(sets: int, similarity: float, recall: float) -> tuple[int, int]:
-    """The number of bands and of hashes per band.
-
-    Bands lengthen with the number of sets, so that a set meets about one stranger per band however many
-    there are. Then there are enough bands to find a pair right at ``similarity`` with the odds ``recall``.
-    """
-    hashes = max(ceil(log(max(sets, 1)) / -log(_CHANCE_SIMILARITY)), 4)
-    agree = similarity**hashes
-    return (ceil(log(1 - recall) / log(1 - agree)) if agree < 1 else 1), hashes
+def band_count(band_length: int, similarity: float, recall: float) -> int:
+    """How many bands it takes to find a pair right at ``similarity`` with the odds ``recall``."""
+    agree = similarity**band_length
+    return ceil(log(1 - recall) / log(1 - agree)) if agree < 1 else 1
 
 
 def lookalike_customers(
-    transactions: DataFrame, similarity: float = 0.7, min_merchants: int = 8, recall: float = 0.995
+    transactions: DataFrame,
+    similarity: float = 0.7,
+    min_merchants: int = 8,
+    recall: float = 0.995,
+    band_length: int = 8,
 ) -> DataFrame:
     """Pairs of customers whose sets of merchants have at least the given Jaccard ``similarity``.
 
+    Whether a pair is found depends on its two sets and the parameters, never on the rest of the table. Longer
+    bands cost more hashing and spare checks: with 8 hashes in each, two strangers whom popular merchants make
+    15 percent alike meet in one band out of four million.
+
     Customers with equal sets are searched as one, so that a farm of copies doesn't flood every bucket.
     """
     purchases = materialize(transactions.select("customer_id", "merchant").dropna().distinct())
@@ -45,11 +46,11 @@ def lookalike_customers(
     sets = customers.groupBy("fingerprint", "size").agg(F.min("customer_id").alias("customer_id"))
     elements = materialize(skew_join(purchases, sets, "customer_id").drop("customer_id"))
 
-    bands, hashes = band_layout(customers.count(), similarity, recall)
-    similar = _verified(_candidates(elements, bands, hashes, similarity), elements, similarity)
+    bands = band_count(band_length, similarity, recall)
+    similar = _verified(_candidates(elements, bands, band_length, similarity), elements, similarity)
     for side in "ab":
         holders = customers.selectExpr(f"fingerprint AS set_{side}", f"customer_id AS {side}")
-        similar = skew_join(similar, holders, f"set_{side}")
+        similar = fan_out(similar, holders, f"set_{side}", side)
     alike = similar.selectExpr(
         "least(a, b) AS customer_a", "greatest(a, b) AS customer_b", "shared_merchants", "similarity"
     )
@@ -59,15 +60,14 @@ def lookalike_customers(
 
 def _candidates(elements: DataFrame, bands: int, hashes: int, similarity: float) -> DataFrame:
     """Pairs of sets that agree in a whole band and are close enough in size to be similar at all."""
-    minima = ", ".join(f"min(xxhash64(element, band, {n}))" for n in range(hashes))
-    buckets = (
-        elements.selectExpr("fingerprint", "size", "xxhash64(merchant) AS element")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("fingerprint", "size", "band")
-        .agg(F.expr(f"xxhash64(band, {minima}) AS bucket"))
+    # A set has at most one hash per merchant. It is shuffled once, and all its bands are computed where it lands.
+    sets = elements.repartition(shuffle_partitions(elements.sparkSession), "fingerprint").groupBy("fingerprint", "size")
+    minima = ", ".join(f"array_min(transform(members, member -> xxhash64(member, band, {n})))" for n in range(hashes))
+    buckets = sets.agg(F.collect_list(F.xxhash64("merchant")).alias("members")).selectExpr(
+        "fingerprint", "size", f"explode(transform(sequence(1, {bands}), band -> xxhash64(band, {minima}))) AS bucket"
     )
     return (
-        tiled_pairs(materialize(buckets.drop("band")), ["bucket"], "fingerprint")
+        tiled_pairs(materialize(buckets), ["bucket"], "fingerprint")
         .where(rate_at_least("least(a.size, b.size)", "greatest(a.size, b.size)", similarity))
         .selectExpr("a.fingerprint AS set_a", "b.fingerprint AS set_b", "a.size + b.size AS sizes")
         .distinct()
@@ -75,7 +75,7 @@ def _candidates(elements: DataFrame, bands: int, hashes: int, similarity: float)
 
 
 def _verified(candidates: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
-    """Intersections are counted by joins, so that no set has to fit into one row."""
+    """Intersections are counted by joins, so that no candidate has to carry two whole sets."""
     tried = skew_join(candidates, elements.selectExpr("fingerprint AS set_a", "merchant"), "set_a")
     return (
         tried.join(elements.selectExpr("fingerprint AS set_b", "merchant"), ["set_b", "merchant"])

@@ -2,6 +2,7 @@
 
 Passing distances from neighbour to neighbour takes one Spark job per step, which a long chain would turn
 into thousands. Chains are therefore bridged first, by pointer doubling, and then crossed in one step.
+Leaves are left out until the end, or they would make a junction of every node that they hang from.
 """
 
 from pyspark.sql import DataFrame
@@ -20,34 +21,46 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     with temporary_scratch(edges.sparkSession) as keep:
         known = sources.selectExpr("node", "struct(0L AS distance, node AS source) AS best", "true AS improved")
         known, edges = materialize_all(known, edges)
-        arcs = _bridged_arcs(edges, known.select("node"))
+        arcs = edges.selectExpr(
+            "inline(array(struct(a AS node, b AS far), struct(b AS node, a AS far)))", "bigint(length) AS length"
+        )
+        leaves = materialize(_of_degree(arcs, 1, known))
+        trunk = skew_join(skew_join(arcs, leaves, "node", "left_anti"), leaves.toDF("far"), "far", "left_anti")
+        bridged = _bridged_arcs(materialize(trunk), known)
         while not known.where("improved").isEmpty():
-            known = materialize(_relaxed(known, arcs))
-        return keep(known.select("node", "best.*"))
+            known = materialize(_relaxed(known, bridged))
+        to_leaves = skew_join(arcs, leaves, "node", "left_semi")
+        return keep(known.unionByName(_offers(known, to_leaves)).select("node", "best.*"))
 
 
-def _relaxed(known: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Offer the distances that have just improved to the nodes one arc away."""
-    news = known.where("improved").selectExpr("node AS far", "best")
-    offers = skew_join(arcs, news, "far").selectExpr(
+def _of_degree(arcs: DataFrame, degree: int, sources: DataFrame) -> DataFrame:
+    """The nodes with so many edges that aren't sources."""
+    nodes = arcs.groupBy("node").count().where(F.col("count") == degree)
+    return nodes.join(sources, "node", "left_anti").select("node")
+
+
+def _offers(known: DataFrame, arcs: DataFrame) -> DataFrame:
+    return skew_join(arcs, known.selectExpr("node AS far", "best"), "far").selectExpr(
         "node", "struct(best.distance + length AS distance, best.source) AS best", "true AS improved"
     )
+
+
+def _relaxed(known: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Offer the distances that have just improved to the nodes one arc away."""
+    offers = _offers(known.where("improved"), arcs)
     # False sorts before true, so an offer that only equals what is known is no improvement.
     candidates = known.withColumn("improved", F.lit(False)).unionByName(offers)
     winners = candidates.groupBy("node").agg(F.min(F.struct("best", "improved")).alias("winner"))
     return winners.select("node", "winner.*")
 
 
-def _bridged_arcs(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def _bridged_arcs(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """``node, far, length``: for each way out of a node, the first junction, dead end or source on it.
 
     While an arc is being extended, ``first`` is its first node after ``node`` and ``last`` its last node
     before ``far``. An inner node is one that a path can only pass through.
     """
-    arcs = edges.selectExpr(
-        "inline(array(struct(a AS node, b AS far), struct(b AS node, a AS far)))", "bigint(length) AS length"
-    )
-    inner = arcs.groupBy("node").count().where("count = 2").join(sources, "node", "left_anti").select("node")
+    inner = _of_degree(arcs, 2, sources)
     arcs = mark_found(arcs, inner, ["node"], "from_inner")
     arcs = mark_found(arcs, inner.toDF("far"), ["far"], "unfinished")
     arcs = materialize(arcs.withColumns({"first": F.col("far"), "last": F.col("node")}))

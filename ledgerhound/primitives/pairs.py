@@ -43,3 +43,17 @@ def tiled_pairs(rows: DataFrame, keys: Sequence[str], member: str, tile_size: in
         F.when(in_order, F.col("low")).otherwise(F.col("high")).alias("a"),
         F.when(in_order, F.col("high")).otherwise(F.col("low")).alias("b"),
     )
+
+
+def fan_out(rows: DataFrame, members: DataFrame, key: str, member: str, tile_size: int = 32) -> DataFrame:
+    """An inner join on ``key`` that spreads evenly even where both sides have many rows.
+
+    Spark splits a join by the size of its input, which says nothing of such an output. So a key's ``members`` are
+    hashed into tiles, and its ``rows`` go to each tile. No row then finds many more than ``tile_size`` partners.
+    """
+    sizes = members.groupBy(key).agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
+    rows, members = (skew_join(side, sizes.where("_tiles > 1"), key, "left") for side in (rows, members))
+    tiles = F.coalesce("_tiles", F.lit(1))
+    rows = rows.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("_tiles")
+    members = members.withColumn("_tile", F.pmod(F.xxhash64(member), tiles)).drop("_tiles")
+    return skew_join(rows, members, [key, "_tile"]).drop("_tile")

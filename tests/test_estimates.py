@@ -117,7 +117,16 @@ def test_copies_of_one_set_of_merchants_are_all_paired(spark, bank):
     assert found == sorted(duck(folder).sql(_LOOKALIKES).fetchall()) and len(found) == 66 + 12 + 1
 
 
-@pytest.mark.parametrize("sets", [0, 10**3, 10**6, 10**9])
-def test_bands_keep_their_recall_at_any_size(sets):
-    bands, hashes = lookalikes.band_layout(sets, 0.7, 0.99)
-    assert 1 - (1 - 0.7**hashes) ** bands >= 0.99 and sets * 0.15**hashes <= 1
+@pytest.mark.parametrize("band_length", [1, 4, 8, 12])
+def test_bands_of_any_length_keep_their_recall(band_length):
+    assert 1 - (1 - 0.7**band_length) ** lookalikes.band_count(band_length, 0.7, 0.99) >= 0.99
+
+
+def test_unrelated_customers_change_no_lookalike_pair(spark):
+    def pairs_among(customers: int) -> list[tuple]:
+        first = "if(id < 200, id DIV 2 * 100 + id % 2, id * 100)"
+        purchases = spark.range(customers).selectExpr("string(id)", f"explode(sequence({first}, {first} + 8))")
+        return rows_of(lookalikes.lookalike_customers(purchases.toDF("customer_id", "merchant"), recall=0.2))
+
+    few = pairs_among(200)
+    assert 20 < len(few) < 80 and pairs_among(20_000) == few

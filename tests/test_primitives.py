@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerhound.primitives import components, cores, distances
 from ledgerhound.primitives.keyed import skew_join
 from ledgerhound.primitives.ordered import SALT, SLICE, numbered, running, slice_by_quantiles
-from ledgerhound.primitives.pairs import tiled_pairs
+from ledgerhound.primitives.pairs import fan_out, tiled_pairs
 from ledgerhound.primitives.timeline import close_successors, trailing_sums, with_session
 from ledgerhound.queries.network import dense_sharing_cores
 from ledgerhound.sources.scratch import materialize
@@ -181,3 +181,25 @@ def test_core_numbers_of_the_sharing_network(spark, folder):
     labels = {"a": "Customer", "b": "Device"}
     expected = [(labels[side], *rest) for side, *rest in peeled(support.duck(folder).sql(known).fetchall())]
     assert_same_rows(dense_sharing_cores(spark, folder), expected)
+
+
+def test_a_long_chain_with_a_leaf_at_every_step_takes_few_passes(spark, monkeypatch):
+    passes = count()
+    monkeypatch.setattr(distances, "materialize", lambda rows: (next(passes), materialize(rows))[1])
+    edges = [(user, f"d{n}", 1) for n in range(500) for user in (f"c{n}", f"c{n + 1}", f"leaf{n}")]
+    edges = spark.createDataFrame(edges, "a string, b string, length int")
+    found = dict(rows_of(distances.nearest_sources(edges, spark.sql("SELECT 'c0' AS node")), "node", "distance"))
+    assert (len(found), found["c500"], found["leaf250"]) == (1501, 1000, 502) and next(passes) < 30
+
+
+def test_a_fan_out_from_one_key_spreads_over_many_tasks(spark):
+    rows, members = (spark.range(601).selectExpr("id DIV 600 AS key", f"id AS {name}") for name in ("row", "member"))
+    spread = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with support.settings(spark, spread):
+        joined = fan_out(rows, members, "key", "member").withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(joined) == len(joined.drop_duplicates(["row", "member"])) == 600 * 600 + 1
+    assert joined.task.value_counts().max() < len(joined) / 5
