@@ -69,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, query in named_queries().items():
         summary = inspect.getdoc(query)
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
-        command.add_argument("data_dir", help="the folder with the input tables")
+        command.add_argument("data_dir", help="the folder with the input tables, or the output of earlier jobs")
         command.add_argument("--save-to", help="a new folder for the whole result as Parquet")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:

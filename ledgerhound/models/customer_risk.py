@@ -70,11 +70,16 @@ def training_examples(tables: Tables, rehearsal: datetime, cutoff: datetime) ->
     return describe_customers(tables, rehearsal).join(defrauded, "customer_id", "left").fillna({"label": False})
 
 
-def learned_scores(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
+def average_log_odds(model: LogisticRegressionModel, described: DataFrame) -> float:
+    """The log of the described customers' mean odds of fraud. It is saved with the model, as its centre."""
+    scored = logistic.with_log_odds(model, described)
+    return scored.selectExpr("coalesce(ln(avg(exp(least(log_odds, 5)))), 0D)").first()[0]
+
+
+def learned_scores(model: LogisticRegressionModel, centre: float, described: DataFrame) -> DataFrame:
     """Each described customer's stored score beside the learned one, from 0 to 100, and its level."""
     scored = logistic.with_log_odds(model, described)
-    average = scored.selectExpr("ln(avg(exp(least(log_odds, 5))))").scalar()
-    points = F.round(50 + (F.col("log_odds") - average) * (_POINTS_PER_DOUBLING / log(2)))
+    points = F.round(50 + (F.col("log_odds") - centre) * (_POINTS_PER_DOUBLING / log(2)))
     learned = F.least(F.greatest(points, F.lit(0)), F.lit(100)).cast("int")
     return scored.select("customer_id", "risk_score", learned.alias("learned_score")).withColumn(
         "learned_level", risk_level("learned_score")

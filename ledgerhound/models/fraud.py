@@ -1,16 +1,16 @@
 """The probability that a transaction is fraud, learned from staff verdicts, and the reasons behind it.
 
 The model adds up its inputs, so a score splits exactly into the part that each reason contributes. No
-input looks at a flag, a later transaction, or the verdicts on the payer's own transactions.
+input looks at a flag, a later transaction, or a verdict on the transaction itself.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.times import epoch_micros
+from ledgerhound.functions.times import epoch_micros, month_start
 from ledgerhound.models import logistic
 from ledgerhound.operators.graph import user_counts
 from ledgerhound.primitives.keyed import mark_found, skew_join
@@ -44,7 +44,6 @@ INPUTS = {
 _EXPRESSIONS = [(reason, expression) for reason, group in INPUTS.items() for expression in group]
 
 _RECORDED = ["merchant", "location"]
-_FOLDS = 5
 _PRIOR_VERDICTS = 10
 
 
@@ -100,24 +99,25 @@ def describe_transactions(tables: Tables, wanted: DataFrame) -> DataFrame:
 def fraud_records(labelled: DataFrame) -> DataFrame:
     """``dimension, value, lifts``: the log of how much likelier fraud is at a merchant or location.
 
-    Customers are dealt into folds, and each fold has a lift of its own from the other folds' verdicts. A
-    transaction thus never sees its own label. Few verdicts give a lift near 0.
+    There is one ``month, lift`` for each month with verdicts there, from the transactions up to that month's end.
+    A transaction takes the last lift from before its own month. Few verdicts give a lift near 0.
     """
-    overall = labelled.selectExpr("(count_if(is_fraud) + 1) / (count(*) + 2)").scalar()
-    lifts = ", ".join(
-        f"ln((frauds[{n}] / overall + {_PRIOR_VERDICTS}) / (verdicts[{n}] + {_PRIOR_VERDICTS}))"
-        for n in range(_FOLDS)
-    )
+
+    def so_far(rows: DataFrame, *keys: str) -> DataFrame:
+        months = Window.partitionBy(*keys).orderBy("month")
+        return rows.groupBy(*keys, "month").agg(
+            F.sum(F.count_if("is_fraud")).over(months).alias("frauds"),
+            F.sum(F.count("*")).over(months).alias("verdicts"),
+        )
+
+    dated = labelled.withColumn("month", month_start("timestamp"))
+    overall = so_far(dated).selectExpr("month", "(frauds + 1) / (verdicts + 2) AS overall")
+    lift = f"ln((frauds / overall + {_PRIOR_VERDICTS}) / (verdicts + {_PRIOR_VERDICTS}))"
     return (
-        _with_fold(labelled)
-        .unpivot(["fold", "is_fraud"], _RECORDED, "dimension", "value")
+        so_far(dated.unpivot(["month", "is_fraud"], _RECORDED, "dimension", "value"), "dimension", "value")
+        .join(overall, "month")
         .groupBy("dimension", "value")
-        .agg(
-            F.array(*(F.expr(f"count_if(fold != {n} AND is_fraud)") for n in range(_FOLDS))).alias("frauds"),
-            F.array(*(F.expr(f"count_if(fold != {n})") for n in range(_FOLDS))).alias("verdicts"),
-        )
-        .withColumn("overall", overall)
-        .selectExpr("dimension", "value", f"array({lifts}) AS lifts")
+        .agg(F.expr(f"sort_array(collect_list(struct(month, {lift} AS lift))) AS lifts"))
     )
 
 
@@ -154,13 +154,10 @@ def explain(model: FraudModel, scored: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
-def _with_fold(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("fold", F.expr(f"int(pmod(xxhash64(coalesce(customer_id, transaction_id)), {_FOLDS}))"))
-
-
 def _with_inputs(described: DataFrame, records: DataFrame) -> DataFrame:
-    rows = _with_fold(described)
+    earlier = F.filter("lifts", lambda entry: entry.month < month_start("timestamp"))
+    rows, lift = described, F.try_element_at(earlier, F.lit(-1)).lift
     for name in _RECORDED:
         lifts = records.where(F.col("dimension") == name).selectExpr(f"value AS {name}", "lifts")
-        rows = rows.join(lifts, name, "left").withColumn(f"{name}_record", F.expr("lifts[fold]")).drop("lifts")
+        rows = rows.join(lifts, name, "left").withColumn(f"{name}_record", lift).drop("lifts")
     return rows.select(*described.columns, logistic.input_array(sql for _, sql in _EXPRESSIONS).alias("inputs"))

@@ -3,9 +3,10 @@
 One customer may pay a large share of all transactions, so no rule sorts a customer's history in one task.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.ratios import rate_at_least
@@ -15,7 +16,16 @@ from ledgerhound.functions.times import epoch_micros, micros
 from ledgerhound.policy import THRESHOLDS, Thresholds
 from ledgerhound.primitives.keyed import mark_found, skew_join
 from ledgerhound.primitives.ordered import running, slice_by_quantiles
-from ledgerhound.primitives.timeline import close_successors, trailing_sums
+from ledgerhound.primitives.timeline import block_start, close_successors, trailing_sums
+from ledgerhound.sources.scratch import materialize
+
+# The rules' usual settings.
+VELOCITY_SPAN, VELOCITY_COUNT = timedelta(minutes=10), 5
+SPLIT_SPAN, SPLIT_PIECES = timedelta(hours=24), 3
+TRIAL_SPAN, TRIALS, TRIAL_LIMIT, STRIKE_ABOVE = timedelta(hours=1), 3, 10, 1000
+TRAVEL_SPAN = timedelta(hours=1)
+IDLE_SPAN = timedelta(days=60)
+OUTLIER_HISTORY, OUTLIER_Z_SCORE = 10, 3.0
 
 
 def customer_timeline(transactions: DataFrame) -> DataFrame:
@@ -24,7 +34,7 @@ def customer_timeline(transactions: DataFrame) -> DataFrame:
 
 
 def velocity_alerts(
-    transactions: DataFrame, span: timedelta = timedelta(minutes=10), min_count: int = 5
+    transactions: DataFrame, span: timedelta = VELOCITY_SPAN, min_count: int = VELOCITY_COUNT
 ) -> DataFrame:
     """Transactions that make ``min_count`` or more by one customer within the ``span`` that they end."""
     payments = customer_timeline(transactions).select("transaction_id", "customer_id", "timestamp", "amount", "at")
@@ -36,19 +46,22 @@ def velocity_alerts(
     )
 
 
+def is_piece(thresholds: Thresholds = THRESHOLDS) -> Column:
+    """Whether a payment could be part of a split sum: more than half the alert threshold, but not past it."""
+    return ~is_high_amount(thresholds) & (F.col("amount") * 2 > thresholds.alert)
+
+
 def split_payment_alerts(
     transactions: DataFrame,
-    span: timedelta = timedelta(hours=24),
-    min_pieces: int = 3,
+    span: timedelta = SPLIT_SPAN,
+    min_pieces: int = SPLIT_PIECES,
     thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """Pieces that make ``min_pieces`` or more by one customer within the ``span`` that they end.
 
-    A piece is a payment of more than half the alert threshold that doesn't pass it. Each piece enters the
-    customer's running totals at its time and leaves them just after ``span`` has passed.
+    Each piece enters the customer's running totals at its time and leaves them just after ``span`` has passed.
     """
-    is_piece = ~is_high_amount(thresholds) & (F.col("amount") * 2 > thresholds.alert)
-    moves = customer_timeline(transactions.where(is_piece)).selectExpr(
+    moves = customer_timeline(transactions.where(is_piece(thresholds))).selectExpr(
         "transaction_id",
         "customer_id",
         "timestamp",
@@ -56,7 +69,7 @@ def split_payment_alerts(
     )
     sums = {"entered": F.col("enters"), "expired": 1 - F.col("enters"), "paid": F.col("amount")}
     timeline = slice_by_quantiles(moves, "at", "transaction_id")
-    pieces = running(timeline, ["customer_id"], ["at"], sums=sums).where("enters = 1")
+    pieces = materialize(running(timeline, ["customer_id"], ["at"], sums=sums).where("enters = 1"))
     # The oldest piece still inside the span is the one that all expired pieces precede.
     instants = pieces.groupBy("customer_id", "timestamp", "entered").count()
     oldest = instants.selectExpr("customer_id", "entered - count AS expired", "timestamp AS first_at")
@@ -68,10 +81,10 @@ def split_payment_alerts(
 
 def card_testing_alerts(
     transactions: DataFrame,
-    span: timedelta = timedelta(hours=1),
-    min_trials: int = 3,
-    trial_limit: int = 10,
-    strike_above: int = 1000,
+    span: timedelta = TRIAL_SPAN,
+    min_trials: int = TRIALS,
+    trial_limit: int = TRIAL_LIMIT,
+    strike_above: int = STRIKE_ABOVE,
 ) -> DataFrame:
     """Amounts above ``strike_above`` that end a ``span`` in which the customer made several tiny payments.
 
@@ -87,19 +100,30 @@ def card_testing_alerts(
 
 
 def dormant_account_alerts(
-    transactions: DataFrame, idle: timedelta = timedelta(days=60), thresholds: Thresholds = THRESHOLDS
+    transactions: DataFrame, idle: timedelta = IDLE_SPAN, thresholds: Thresholds = THRESHOLDS
 ) -> DataFrame:
     """High amounts from an account whose last earlier transaction lies ``idle`` or longer back."""
-    payments = transactions.where("account_id IS NOT NULL").withColumn("at", epoch_micros("timestamp"))
-    timeline = slice_by_quantiles(payments, "at", "transaction_id")
-    return (
-        running(timeline, ["account_id"], ["at"], maxima={"last_used_at": F.col("timestamp")}, strict=True)
-        .where(is_high_amount(thresholds) & (F.col("timestamp") - F.col("last_used_at") >= idle))
-        .select("transaction_id", "account_id", "amount", "timestamp", "last_used_at")
+    high = transactions.where(is_high_amount(thresholds))
+    stretches = transactions.where("account_id IS NOT NULL").groupBy("account_id", idle_block(idle))
+    woken = reawakenings(stretches.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")), idle)
+    return skew_join(high, woken, ["account_id", "timestamp"]).select(
+        "transaction_id", "account_id", "amount", "timestamp", "last_used_at"
     )
 
 
-def location_mismatch_alerts(transactions: DataFrame, span: timedelta = timedelta(hours=1)) -> DataFrame:
+def idle_block(idle: timedelta = IDLE_SPAN) -> Column:
+    """A payment's ``block`` of time, which is too short to hold a pause of ``idle``."""
+    return block_start(epoch_micros("timestamp"), max(micros(idle), 1)).alias("block")
+
+
+def reawakenings(blocks: DataFrame, idle: timedelta = IDLE_SPAN) -> DataFrame:
+    """``account_id, timestamp, last_used_at`` after each long pause, from the ``first`` and ``last`` use per block."""
+    last_used = F.lag("last").over(Window.partitionBy("account_id").orderBy("block")).alias("last_used_at")
+    uses = blocks.select("account_id", F.col("first").alias("timestamp"), last_used)
+    return uses.where(F.col("timestamp") - F.col("last_used_at") >= idle)
+
+
+def location_mismatch_alerts(transactions: DataFrame, span: timedelta = TRAVEL_SPAN) -> DataFrame:
     """Transactions within ``span`` of the customer's previous one, but somewhere else.
 
     Case and outer spaces don't make another location. Transactions without one are passed over.
@@ -119,34 +143,37 @@ def location_mismatch_alerts(transactions: DataFrame, span: timedelta = timedelt
     )
 
 
-def duplicate_charges(transactions: DataFrame, span: timedelta = timedelta(minutes=2)) -> DataFrame:
-    """Charges that repeat the account, merchant and amount of another charge at most ``span`` earlier."""
+def duplicate_charges(
+    transactions: DataFrame, span: timedelta = timedelta(minutes=2), keeping: Sequence[str] = ()
+) -> DataFrame:
+    """Charges that repeat the account, merchant and amount of one at most ``span`` earlier, ``keeping`` any columns."""
     same = ["account_id", "merchant", "amount"]
-    charges = transactions.where("account_id IS NOT NULL AND merchant IS NOT NULL AND amount > 0").select(
-        "transaction_id", *same, "timestamp", epoch_micros("timestamp").alias("at")
-    )
+    charges = transactions.where("account_id IS NOT NULL AND merchant IS NOT NULL AND amount > 0")
+    charges = charges.withColumn("at", epoch_micros("timestamp"))
     repeats = close_successors(charges, same, ["at", "transaction_id"], micros(span), ["transaction_id"])
     return repeats.selectExpr(
-        "transaction_id", "previous.transaction_id AS previous_transaction_id", *same, "timestamp"
+        "transaction_id", "previous.transaction_id AS previous_transaction_id", *same, "timestamp", *keeping
     )
 
 
-def flagged_location_alerts(
-    transactions: DataFrame, min_transactions: int = 20, factor: float = 1.5, thresholds: Thresholds = THRESHOLDS
-) -> DataFrame:
-    """High amounts in locations whose flagged rate is at least ``factor`` times that of all locations."""
+def flagged_location_alerts(transactions: DataFrame, thresholds: Thresholds = THRESHOLDS, **limits: float) -> DataFrame:
+    """High amounts in the locations that are ``hot_spots`` under the given ``limits``."""
     located = transactions.where("location IS NOT NULL")
     counts = located.groupBy("location").agg(F.count("*").alias("rows"), F.count_if("is_flagged").alias("flagged"))
+    return skew_join(located.where(is_high_amount(thresholds)), hot_spots(counts, **limits), "location").select(
+        "transaction_id", "location", "amount", "location_rate", "overall_rate"
+    )
+
+
+def hot_spots(counts: DataFrame, min_transactions: int = 20, factor: float = 1.5) -> DataFrame:
+    """Of ``location, rows, flagged``, those whose flagged rate is at least ``factor`` times that of all locations."""
     overall = counts.selectExpr("struct(sum(rows) AS rows, sum(flagged) AS flagged)").scalar()
-    hot_spots = (
+    return (
         counts.withColumn("overall", overall)
         .where((F.col("rows") >= min_transactions) & (F.col("flagged") > 0))
         .where(rate_at_least("flagged", "rows", factor, "overall.flagged", "overall.rows"))
         .selectExpr("location", "flagged / rows AS location_rate", "overall.flagged / overall.rows AS overall_rate")
     )
-    return skew_join(located.where(is_high_amount(thresholds)), hot_spots, "location").select(
-        "transaction_id", "location", "amount", "location_rate", "overall_rate"
-    )
 
 
 def new_device_alerts(transactions: DataFrame, links: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
@@ -165,31 +192,35 @@ def new_device_alerts(transactions: DataFrame, links: DataFrame, thresholds: Thr
     )
 
 
-def amount_outlier_alerts(transactions: DataFrame, min_history: int = 10, min_z_score: float = 3.0) -> DataFrame:
-    """Positive amounts more than ``min_z_score`` sample deviations above the customer's earlier ones.
+def amount_outlier_alerts(
+    transactions: DataFrame, min_history: int = OUTLIER_HISTORY, min_z_score: float = OUTLIER_Z_SCORE
+) -> DataFrame:
+    """Positive amounts more than ``min_z_score`` sample deviations above the customer's earlier ones."""
+    timeline = slice_by_quantiles(customer_timeline(transactions.where("amount > 0")), "at", "transaction_id")
+    history = running(timeline, ["customer_id"], ["at"], sums=spending_moments(), strict=True)
+    mean = "double(total) / n / 100 AS history_mean"
+    outliers = with_z_score(history, min_history).where(F.col("z_score") > min_z_score)
+    return outliers.selectExpr("transaction_id", "customer_id", "amount", "n AS history_count", mean, "z_score")
+
+
+def spending_moments() -> dict[str, Column]:
+    """What a positive amount adds to the sums ``n``, ``total`` and ``squares``, in exact cents."""
+    cents = F.expr("if(amount > 0, CAST(amount * 100 AS decimal(12,0)), NULL)")
+    return {"n": cents.isNotNull().cast("int"), "total": cents, "squares": cents * cents}
 
-    Sums are kept in exact cents, and squares are centred on the mean's whole part before they turn into
-    doubles. Large, nearly equal amounts therefore lose nothing to cancellation.
+
+def with_z_score(history: DataFrame, min_history: int = OUTLIER_HISTORY) -> DataFrame:
+    """Add the ``z_score`` of each positive amount that has enough earlier ``spending_moments``.
+
+    Squares are centred on the mean's whole part before they turn into doubles. Large, nearly equal amounts
+    therefore lose nothing to cancellation.
     """
-    payments = customer_timeline(transactions.where("amount > 0")).selectExpr(
-        "transaction_id", "customer_id", "amount", "at", "CAST(amount * 100 AS decimal(12,0)) AS cents"
-    )
-    sums = {"n": F.lit(1), "total": F.col("cents"), "squares": F.expr("cents * cents")}
-    timeline = slice_by_quantiles(payments, "at", "transaction_id")
-    history = running(timeline, ["customer_id"], ["at"], sums=sums, strict=True)
+    excess = spending_moments()["total"] - F.col("whole") - F.expr("try_divide(double(rest), n)")
+    z_score = F.try_divide(excess, F.expr("sqrt(try_divide(spread, n - 1))"))
     return (
-        history.where(F.col("n") >= max(min_history, 2))
-        .selectExpr("*", "total DIV nullif(n, 0) AS whole", "total % nullif(n, 0) AS rest")
+        history.selectExpr("*", "total DIV nullif(n, 0) AS whole", "total % nullif(n, 0) AS rest")
         .withColumn("spread", F.expr("double(squares - whole * (total + rest)) - pow(rest, 2) / nullif(n, 0)"))
-        .selectExpr(
-            "transaction_id",
-            "customer_id",
-            "amount",
-            "n AS history_count",
-            "double(total) / n / 100 AS history_mean",
-            "try_divide(cents - whole - try_divide(double(rest), n), sqrt(try_divide(spread, n - 1))) AS z_score",
-        )
-        .where(F.col("z_score") > min_z_score)
+        .withColumn("z_score", F.when(F.col("n") >= max(min_history, 2), z_score))
     )
 
 

@@ -1,5 +1,7 @@
 """The data behind the three alert charts. All count paths, so an alert weighs once per user of its device."""
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from ledgerhound.policy import SEVERITIES
 from ledgerhound.primitives.ordered import numbered, slice_by_draw
 from ledgerhound.sources.scratch import materialize
 
+_MOST_COLUMNS = 10_000
+
 
 def severity_counts(graph: Graph) -> DataFrame:
     """The bar chart: ``position, severity, count`` for the three severities in rising order, even if 0."""
@@ -52,5 +56,26 @@ def merchant_location_grid(graph: Graph) -> DataFrame:
 
 
 def merchant_location_matrix(graph: Graph, locations: list[str] | None = None) -> DataFrame:
-    """The heat map in the shape that plotting tools take: a row per merchant and a column per location."""
-    return heatmap_cells(graph).groupBy("merchant").pivot("location", locations).sum("alert_count").fillna(0)
+    """The heat map in the shape that plotting tools take: a row per merchant and a column per location.
+
+    Column names can't be blank or differ only in case, so such a location's name gets a number.
+    """
+    cells = materialize(heatmap_cells(graph))
+    if locations is None:
+        locations = sorted(name for (name,) in cells.select("location").distinct().take(_MOST_COLUMNS + 1))
+    if len(locations) > _MOST_COLUMNS:
+        raise ValueError(f"more than {_MOST_COLUMNS} locations don't make a table; use merchant_location_grid")
+    column = F.array_position(F.lit(locations).cast("array<string>"), F.col("location"))
+    numbered_cells = cells.withColumn("column", column).groupBy("merchant")
+    wide = numbered_cells.pivot("column", list(range(len(locations) + 1))).sum("alert_count").drop("0").fillna(0)
+    return wide.toDF(*_column_names(["merchant", *locations]))
+
+
+def _column_names(wanted: list[str]) -> list[str]:
+    names = {"": ""}
+    for text in wanted:
+        plain = text.replace("`", "'")
+        choices = chain([plain], (f"{plain}#{number}" for number in count(2)))
+        name = next(choice for choice in choices if choice.casefold() not in names)
+        names[name.casefold()] = name
+    return list(names.values())[1:]

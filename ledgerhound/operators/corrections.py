@@ -13,21 +13,28 @@ from ledgerhound.schema import BANK_TRANSACTIONS, PAYMENT_COLUMNS
 _KEY = ["transaction_id"]
 
 
-def changed_transactions(feed: DataFrame, stored: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
-    """The rows that the feed's latest usable deliveries add or alter, with ``action`` saying which.
+def latest_deliveries(feed: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Each transaction's latest usable delivery, unless ``applied`` has that ``delivery_id`` or a later one for it."""
+    latest = last_per_key(well_formed(feed, BANK_TRANSACTIONS), _KEY, "delivery_id")
+    if applied is None:
+        return latest
+    highest = matching(applied, feed, _KEY).groupBy(*_KEY).agg(F.max("delivery_id").alias("applied_id"))
+    return latest.join(highest, _KEY, "left").where("applied_id IS NULL OR applied_id < delivery_id").drop("applied_id")
+
+
+def merged_versions(deliveries: DataFrame, stored: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
+    """The rows that one delivery per transaction makes, with its ``delivery_id`` and any ``action``.
 
     An ``inserted`` row is flagged by its amount. An ``updated`` row keeps its flag and reason.
     """
-    usable = well_formed(feed, BANK_TRANSACTIONS)
-    latest = flag_on_insert(last_per_key(usable, _KEY, "delivery_id"), thresholds)
-    old = matching(stored, usable, _KEY).select(
-        "transaction_id",
-        F.struct(*PAYMENT_COLUMNS).alias("old_values"),
-        F.struct("is_flagged", "reason").alias("old_flag"),
-    )
-    differing = latest.join(old, _KEY, "left").where(~F.struct(*PAYMENT_COLUMNS).eqNullSafe(F.col("old_values")))
-    return differing.withColumn("flag", F.coalesce("old_flag", F.struct("is_flagged", "reason"))).select(
-        *PAYMENT_COLUMNS, "flag.*", F.expr("if(old_values IS NULL, 'inserted', 'updated') AS action")
+    values = F.struct(*PAYMENT_COLUMNS)
+    old = stored.select(*_KEY, values.alias("old_values"), F.struct("is_flagged", "reason").alias("old_flag"))
+    action = F.when(F.isnull("old_values"), "inserted").when(values != F.col("old_values"), "updated")
+    return (
+        flag_on_insert(deliveries, thresholds)
+        .join(old, _KEY, "left")
+        .withColumn("flag", F.coalesce("old_flag", F.struct("is_flagged", "reason")))
+        .select(*PAYMENT_COLUMNS, "flag.*", "delivery_id", action.alias("action"))
     )
 
 

@@ -1,5 +1,6 @@
 """The high-amount rule: which transactions are due an alert, and what they get."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from ledgerhound.functions.seeded import derived_uuid
 from ledgerhound.functions.tiers import alert_description, is_high_amount, severity_of_amount
 from ledgerhound.functions.times import timestamp_literal
 from ledgerhound.policy import CRITICAL, REASON_ON_DETECTION, REASON_ON_INSERT, THRESHOLDS, Thresholds
+from ledgerhound.primitives.keyed import union_all
 
 
 def with_severity(transactions: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
@@ -41,14 +43,30 @@ def due_transactions(
     return transactions.where(is_high_amount(thresholds)).join(alerted, "transaction_id", "left_anti")
 
 
-def alerts_for(transactions: DataFrame, run_time: datetime, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
-    """One ``fraud_alerts`` row per given transaction. Its id follows from the transaction's id alone."""
+def alerts_for(
+    transactions: DataFrame, run_time: datetime, thresholds: Thresholds = THRESHOLDS, keeping: Sequence[str] = ()
+) -> DataFrame:
+    """One ``fraud_alerts`` row per transaction, ``keeping`` any of its columns. The id follows from its id alone."""
     return transactions.select(
         _alert_id().alias("alert_id"),
         "transaction_id",
         severity_of_amount(thresholds).alias("severity"),
         alert_description().alias("description"),
         timestamp_literal(run_time).alias("created_at"),
+        *keeping,
+    )
+
+
+def rule_alerts(hits: Mapping[tuple[str, str], DataFrame], alerts: DataFrame, run_time: datetime) -> DataFrame:
+    """New ``fraud_alerts`` rows for the ``hits`` of each description and severity that lack such a description."""
+    wanted = union_all(
+        rows.select("transaction_id", F.lit(severity).alias("severity"), F.lit(description).alias("description"))
+        for (description, severity), rows in hits.items()
+    )
+    key = ["transaction_id", "description"]
+    stored = alerts.where(F.col("description").isin([description for description, _ in hits])).select(*key).distinct()
+    return wanted.join(stored, key, "left_anti").select(
+        derived_uuid("rule", *key).alias("alert_id"), *wanted.columns, timestamp_literal(run_time).alias("created_at")
     )
 
 

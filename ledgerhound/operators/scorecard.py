@@ -1,40 +1,101 @@
-"""All detection rules side by side: what each would send to staff, and how much of that is fraud."""
+"""All detection rules side by side: what each would send to staff, and how much of that is fraud.
 
-from pyspark.sql import DataFrame
+Run one by one, the ten rules would each read and order the transactions. Here they share that work: one set of
+windows for the short look-backs, one for the customers' histories, and one pass for all totals per key.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.text import folded
 from ledgerhound.functions.tiers import is_high_amount
-from ledgerhound.operators import behaviour
+from ledgerhound.functions.times import epoch_micros, micros
+from ledgerhound.operators import behaviour as rules
 from ledgerhound.operators.trends import verdicts
-from ledgerhound.primitives.keyed import union_all
-from ledgerhound.session import in_parallel
-from ledgerhound.sources.tables import Tables
+from ledgerhound.primitives.keyed import mark_found, union_all
+from ledgerhound.primitives.ordered import running, slice_by_quantiles
+from ledgerhound.primitives.timeline import LookBack
+from ledgerhound.sources.scratch import materialize
 
 AMOUNT_RULE = "high_amount"
 
+_SHOWN = ["transaction_id", "customer_id", "amount", "timestamp"]
+
+
+def rule_hits(transactions: DataFrame) -> DataFrame:
+    """``transaction_id, customer_id, amount, timestamp, rules`` of every transaction that a rule picks out."""
+    repeats = rules.duplicate_charges(transactions, keeping=["customer_id"])
+    hits = [_recent_hits(transactions), _history_hits(transactions), _hits(repeats, {"duplicate_charge": F.lit(True)})]
+    # A rule picks a transaction at most once, so no list is longer than the number of rules.
+    return union_all(hits).groupBy(*_SHOWN).agg(F.sort_array(F.collect_list("rule")).alias("rules"))
+
+
+def _hits(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    tripped = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in conditions.items())))
+    return rows.select(*_SHOWN, F.explode(tripped).alias("rule"))
+
 
-def rule_hits(tables: Tables) -> DataFrame:
-    """``transaction_id, rules`` of every transaction that at least one rule picks out."""
-    payments = tables.bank_transactions
-    rules = {
-        AMOUNT_RULE: lambda rows: rows.where(is_high_amount()),
-        "velocity": behaviour.velocity_alerts,
-        "split_payment": behaviour.split_payment_alerts,
-        "card_testing": behaviour.card_testing_alerts,
-        "location_mismatch": behaviour.location_mismatch_alerts,
-        "flagged_location": behaviour.flagged_location_alerts,
-        "new_device": lambda rows: behaviour.new_device_alerts(rows, tables.customer_devices),
-        "amount_outlier": behaviour.amount_outlier_alerts,
-        "duplicate_charge": behaviour.duplicate_charges,
-        "dormant_account": behaviour.dormant_account_alerts,
+def _recent_hits(transactions: DataFrame) -> DataFrame:
+    longest = max(rules.VELOCITY_SPAN, rules.TRIAL_SPAN, rules.TRAVEL_SPAN)
+    payments = rules.customer_timeline(transactions).withColumn("place", folded("location"))
+    look, amount = LookBack(payments, ["customer_id"], "at", micros(longest)), F.col("amount")
+    recent = {
+        "payments": look.total(F.lit(1), micros(rules.VELOCITY_SPAN)),
+        "trials": look.total(amount.between(0, rules.TRIAL_LIMIT).cast("int"), micros(rules.TRIAL_SPAN)),
+        "previous": look.previous(F.when(F.isnotnull("place"), F.struct("at", "place")), "transaction_id"),
     }
+    conditions = {
+        "velocity": F.col("payments") >= rules.VELOCITY_COUNT,
+        "card_testing": (amount > rules.STRIKE_ABOVE) & (F.col("trials") >= rules.TRIALS),
+        "location_mismatch": F.expr(f"place != previous.place AND at - previous.at <= {micros(rules.TRAVEL_SPAN)}"),
+    }
+    return _hits(look.rows_with(recent), conditions)
 
-    def hits_of(name: str) -> DataFrame:
-        return rules[name](payments).select("transaction_id", F.lit(name).alias("rule"))
 
-    hits = union_all(in_parallel(payments.sparkSession, hits_of, rules))
-    # A rule picks a transaction at most once, so no list is longer than the number of rules.
-    return hits.groupBy("transaction_id").agg(F.sort_array(F.collect_list("rule")).alias("rules"))
+def _history_hits(transactions: DataFrame) -> DataFrame:
+    # Histories leave out a row's own instant, so a piece enters its customer's count just before that.
+    steps = [(0, 0), (-1, 1), (micros(rules.SPLIT_SPAN), -1)]
+    instants = F.array(*(F.expr(f"struct(at + {delay} AS at, {step} AS step)") for delay, step in steps))
+    moves = transactions.withColumn("at", epoch_micros("timestamp")).select(
+        *transactions.columns,
+        # A payment without a customer is a history of its own.
+        F.expr("coalesce('c' || customer_id, 't' || transaction_id) AS payer"),
+        F.inline(F.slice(instants, 1, F.when(rules.is_piece(), 3).otherwise(1))),
+    )
+    moves = moves.withColumn("amount", F.expr("if(step = 0, amount, NULL)"))
+    sums = {"earlier": F.expr("int(step = 0)"), "pieces": F.col("step"), **rules.spending_moments()}
+    history = running(slice_by_quantiles(moves, "at", "transaction_id"), ["payer"], ["at"], sums=sums, strict=True)
+
+    high, outlier = is_high_amount(), F.col("z_score") > rules.OUTLIER_Z_SCORE
+    split = rules.is_piece() & (F.col("pieces") >= rules.SPLIT_PIECES)
+    conditions = {
+        AMOUNT_RULE: high,
+        "amount_outlier": outlier,
+        "split_payment": split,
+        "new_device": high & F.col("is_first_use") & (F.col("earlier") > 0),
+        "dormant_account": high & F.col("ends_a_pause"),
+        "flagged_location": high & F.col("in_hot_spot"),
+    }
+    return _hits(_with_context(rules.with_z_score(history).where(high | outlier | split), transactions), conditions)
+
+
+def _with_context(suspects: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add ``is_first_use`` of the device, ``ends_a_pause`` of the account and ``in_hot_spot``."""
+    device, account, place = groups = [["customer_id", "device_id"], ["account_id", "block"], ["location"]]
+    totals = ["min(timestamp) first", "max(timestamp) last", "count(*) rows", "count_if(is_flagged) flagged"]
+    grouped = transactions.select("*", rules.idle_block()).groupingSets(groups, *device, *account, *place)
+    summary = materialize(grouped.agg(*map(F.expr, totals)))
+    devices, accounts, places = (summary.dropna(subset=group) for group in groups)
+    marks = {
+        "is_first_use": (devices.withColumnRenamed("first", "timestamp"), [*device, "timestamp"]),
+        "ends_a_pause": (rules.reawakenings(accounts), ["account_id", "timestamp"]),
+        "in_hot_spot": (rules.hot_spots(places), place),
+    }
+    for flag, (table, keys) in marks.items():
+        suspects = mark_found(suspects, table, keys, flag)
+    return suspects
 
 
 def rule_scorecard(hits: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -49,18 +110,10 @@ def rule_scorecard(hits: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def review_queue(hits: DataFrame, transactions: DataFrame, reviews: DataFrame) -> DataFrame:
+def review_queue(hits: DataFrame, reviews: DataFrame) -> DataFrame:
     """The hits that have no verdict yet: those with the most rules first, and then the largest amounts."""
     return (
         hits.join(verdicts(reviews), "transaction_id", "left_anti")
-        .join(transactions, "transaction_id")
-        .select(
-            "transaction_id",
-            "customer_id",
-            "amount",
-            "timestamp",
-            F.size("rules").alias("rule_count"),
-            F.array_join("rules", ",").alias("rules"),
-        )
+        .select(*_SHOWN, F.size("rules").alias("rule_count"), F.array_join("rules", ",").alias("rules"))
         .orderBy(F.desc("rule_count"), F.desc("amount"), "transaction_id")
     )

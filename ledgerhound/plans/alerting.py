@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerhound.errors import CheckFailed
 from ledgerhound.functions.tiers import is_high_amount
-from ledgerhound.operators import detection, reports
+from ledgerhound.operators import behaviour, charts, detection, reports
+from ledgerhound.operators.investigation import customer_risk_profile
 from ledgerhound.operators.preparation import probe_transactions
-from ledgerhound.plans import loading, onboarding, publishing
-from ledgerhound.policy import CRITICAL, HIGH, MODERATE, THRESHOLDS, Thresholds
+from ledgerhound.plans import graph_store, loading, onboarding, publishing
+from ledgerhound.policy import CRITICAL, FLAGGED_LOCATION, HIGH, LOCATION_MISMATCH, MODERATE, THRESHOLDS, Thresholds
+from ledgerhound.primitives.keyed import skew_join
 from ledgerhound.schema import BANK_TRANSACTIONS, FRAUD_ALERTS
 from ledgerhound.sources.catalog import PublishedWarehouse
 from ledgerhound.sources.tables import Folder
@@ -18,6 +20,9 @@ from ledgerhound.sources.warehouse import Change, Warehouse
 
 ALERT_REPORT = "alert_report"
 PROBE_REPORT = "probe_report"
+RISK_PROFILE = "customer_risk_profile"
+HEATMAP_MATRIX = "heatmap_matrix"
+RULE_ALERTS = "stored_rule_alerts"
 
 # The amounts of the probe transactions, and the severity that each has to come out as.
 PROBES = {5000: MODERATE, 7000: HIGH, 9000: CRITICAL}
@@ -55,21 +60,65 @@ def detection_state(warehouse: Warehouse, raised: DataFrame) -> DataFrame:
     )
 
 
+def store_rule_alerts(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Detect, then alert location mismatches and high amounts in flagged locations, once each, all in one commit.
+
+    Detection goes first, because any alert would suppress the high-amount one. Returns the alerts that this job
+    has stored, in this run or an earlier one.
+    """
+    with warehouse.change() as change:
+        detected = detect(change, run_time)
+        payments = change.bank_transactions
+        hits = {
+            LOCATION_MISMATCH: behaviour.location_mismatch_alerts(payments),
+            FLAGGED_LOCATION: behaviour.flagged_location_alerts(payments),
+        }
+        ruled = change.append(FRAUD_ALERTS.name, detection.rule_alerts(hits, change.fraud_alerts, run_time))
+        change.append(RULE_ALERTS, detected.unionByName(ruled))
+    return warehouse[RULE_ALERTS]
+
+
 def feed_to_alert_report(warehouse: PublishedWarehouse, source: Folder, run_time: datetime) -> DataFrame:
-    """Publish the tables, ingest the feed, detect, recreate the views and write the alert report.
+    """Publish the tables with the feed ingested and detection run, recreate the views and write the alert report.
 
-    Each stage commits on its own and finds nothing left to do when it is repeated, so a run that stopped
-    is simply started again. ``is_new`` marks the alerts that the rule raised at ``run_time``.
+    A stage finds nothing left to do when it is repeated, so a run that stopped is simply started again.
+    ``is_new`` marks the alerts that the rule raised at ``run_time``.
     """
-    publishing.publish_absent_tables(warehouse, source)
-    loading.ingest(warehouse, BANK_TRANSACTIONS, source.transaction_feed)
-    run_detection(warehouse, run_time)
+
+    def ingest_and_detect(change: Change) -> None:
+        loading.append_deliveries(change, BANK_TRANSACTIONS, source.transaction_feed)
+        detect(change, run_time)
+
+    publishing.publish_absent_tables(warehouse, source, after=ingest_and_detect)
     publishing.publish_views(warehouse)
     with warehouse.change() as change:
         _write_report(change, ALERT_REPORT, detection.raised_at(run_time).alias("is_new"))
     return reports.newest_first(warehouse[ALERT_REPORT])
 
 
+def report_current_tables(warehouse: PublishedWarehouse, source: Folder, run_time: datetime) -> DataFrame:
+    """Run ``feed_to_alert_report``, then reload the graph and write the risk profile and the wide heat map.
+
+    Returns, per customer, the alerts that they paid for and those that their devices lead to, and how many of
+    each were raised at ``run_time``.
+    """
+    feed_to_alert_report(warehouse, source, run_time)
+    graph = graph_store.refresh_graph(warehouse, warehouse)
+    with warehouse.change() as change:
+        change.replace_all(
+            {RISK_PROFILE: customer_risk_profile(change), HEATMAP_MATRIX: charts.merchant_location_matrix(graph)}
+        )
+    paid = warehouse[ALERT_REPORT].groupBy("customer_id").agg(F.count_if("is_new").alias("new_alerts"))
+    per_device = graph.alerted.groupBy("device_id").agg(
+        F.count("*").alias("alerts"), F.count_if(detection.raised_at(run_time)).alias("new")
+    )
+    reached = skew_join(graph.uses, per_device, "device_id").groupBy("customer_id")
+    paths = reached.agg(F.sum("alerts").alias("path_count"), F.sum("new").alias("new_paths"))
+    shown = "transaction_count flagged_count alert_count new_alerts worst_severity path_count new_paths".split()
+    profile = warehouse[RISK_PROFILE].join(paid, "customer_id", "left").join(paths, "customer_id", "left")
+    return profile.select("customer_id", *shown).fillna(0)
+
+
 def severity_probe_run(copy: Warehouse, lookup: DataFrame, run_time: datetime, seed: int) -> DataFrame:
     """Prove on a ``copy`` of the tables that each severity is raised, and return the alert report.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.times import timestamp_literal
-from ledgerhound.models import anomaly, customer_risk, fraud, logistic, segments
+from ledgerhound.models import anomaly, customer_risk, drift, fraud, logistic, segments
 from ledgerhound.operators.trends import verdicts
 from ledgerhound.session import in_parallel
 from ledgerhound.sources.scratch import materialize, materialize_all
@@ -21,25 +21,27 @@ FRAUD_RECORDS = "fraud_model_records"
 FRAUD_TYPICAL_INPUTS = "fraud_model_typical_inputs"
 FRAUD_QUALITY = "fraud_model_quality"
 CUSTOMER_RISK_WEIGHTS = "customer_risk_model"
+CUSTOMER_RISK_CENTRE = "customer_risk_model_centre"
 SEGMENTATION = "customer_segmentation"
 
 _log = logging.getLogger(__name__)
 
 
-def train_fraud_model(warehouse: Warehouse, tables: Tables, cutoff: datetime) -> DataFrame:
-    """Train on the transactions and reviews before ``cutoff``. Returns the later transactions, described."""
+def train_fraud_model(warehouse: Warehouse, tables: Tables, cutoff: datetime, with_earlier: bool = False) -> DataFrame:
+    """Train on the transactions and reviews before ``cutoff``. Returns the later transactions, or all, described."""
     moment = timestamp_literal(cutoff)
     known = verdicts(tables.review_outcomes.where(F.col("reviewed_at") < moment))
     is_later = F.col("timestamp") >= moment
     payments = tables.bank_transactions.drop("is_flagged", "reason").join(known, "transaction_id", "left")
-    described = materialize(fraud.describe_transactions(tables, payments.where(is_later | F.isnotnull("is_fraud"))))
+    wanted = is_later | F.lit(with_earlier)
+    described = materialize(fraud.describe_transactions(tables, payments.where(wanted | F.isnotnull("is_fraud"))))
 
-    labelled = described.where(~is_later)
+    labelled = described.where(~is_later & F.isnotnull("is_fraud"))
     with warehouse.change() as change:
         model = fraud.train(labelled, change.replace(FRAUD_RECORDS, fraud.fraud_records(labelled)))
         _save_weights(change, FRAUD_WEIGHTS, model.weights)
         change.set_note(FRAUD_TYPICAL_INPUTS, model.typical_inputs)
-    return described.where(is_later).drop("is_fraud")
+    return described.where(wanted).drop("is_fraud")
 
 
 def load_fraud_model(warehouse: Warehouse) -> fraud.FraudModel:
@@ -57,6 +59,14 @@ def train_and_score(warehouse: Warehouse, tables: Tables, cutoff: datetime) -> D
     return scored
 
 
+def score_drift(warehouse: Warehouse, tables: Tables, cutoff: datetime) -> DataFrame:
+    """Train up to ``cutoff``, and compare each later month's scores with those of all earlier transactions."""
+    described = train_fraud_model(warehouse, tables, cutoff, with_earlier=True)
+    scored = fraud.score(load_fraud_model(warehouse), described)
+    scored = materialize(scored.selectExpr("transaction_id", "timestamp", "fraud_probability AS score"))
+    return drift.monthly_drift(scored, verdicts(tables.review_outcomes), cutoff)
+
+
 def report_fraud_quality(warehouse: Warehouse, scored: DataFrame, reviews: DataFrame) -> None:
     """Write and log the area under the ROC curve of held-out scores, beside that of the amount alone."""
     judged = scored.join(verdicts(reviews), "transaction_id")
@@ -78,9 +88,17 @@ def refit_risk_scores(
         customer_risk.training_examples(tables, cutoff - horizon, cutoff),
         customer_risk.describe_customers(tables, cutoff),
     )
+    weights = logistic.fit(examples, len(customer_risk.INPUTS))
     with warehouse.change() as change:
-        _save_weights(change, CUSTOMER_RISK_WEIGHTS, logistic.fit(examples, len(customer_risk.INPUTS)))
-    return customer_risk.learned_scores(LogisticRegressionModel.load(warehouse.note(CUSTOMER_RISK_WEIGHTS)), current)
+        _save_weights(change, CUSTOMER_RISK_WEIGHTS, weights)
+        change.set_note(CUSTOMER_RISK_CENTRE, customer_risk.average_log_odds(weights, current))
+    return score_customers(warehouse, current)
+
+
+def score_customers(warehouse: Warehouse, described: DataFrame) -> DataFrame:
+    """Score any described customers with the risk model that was committed last."""
+    weights = LogisticRegressionModel.load(warehouse.note(CUSTOMER_RISK_WEIGHTS))
+    return customer_risk.learned_scores(weights, warehouse.note(CUSTOMER_RISK_CENTRE), described)
 
 
 def fit_anomaly_model(warehouse: Warehouse, transactions: DataFrame) -> None:

@@ -1,10 +1,11 @@
 """Loading the incoming logs into the stored tables.
 
 A load records the outcome of every log position in the same commit as the rows themselves. Positions that
-are on record are skipped, so a redelivery or a rerun neither appends nor quarantines anything twice.
+are on record aren't written again, so a redelivery or a rerun neither appends nor quarantines anything twice.
+They are still reported: with their recorded fault, or as ``duplicate_key`` if they were accepted before.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from graphlib import TopologicalSorter
 
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.operators import requests as request_parsing
-from ledgerhound.operators.corrections import changed_transactions
+from ledgerhound.operators.corrections import latest_deliveries, merged_versions
 from ledgerhound.operators.detection import flag_on_insert
-from ledgerhound.operators.validation import accepted, judge_inserts, rejected
+from ledgerhound.operators.validation import ACCEPTED, DUPLICATE_KEY, accepted, judge_inserts, rejected
 from ledgerhound.policy import THRESHOLDS, Thresholds
 from ledgerhound.primitives.keyed import matching, union_all
 from ledgerhound.schema import BANK_TRANSACTIONS, STORED, Table
@@ -25,6 +26,10 @@ from ledgerhound.sources.warehouse import Change, Snapshot, Warehouse
 
 REQUEST_OUTCOMES = "insert_request_outcomes"
 REQUEST_QUARANTINE = "insert_request_quarantine"
+RELEASED = "bank_transactions_released"
+MERGED_DELIVERIES = "bank_transactions_merged_deliveries"
+
+_KEY = ["transaction_id"]
 
 
 def outcomes_table(table: Table) -> str:
@@ -37,11 +42,17 @@ def quarantine_table(table: Table) -> str:
     return f"{table.name}_quarantine"
 
 
+def since(record: DataFrame, log: DataFrame, position: str) -> DataFrame:
+    """The ``record`` from the lowest position in ``log`` on. Parquet skips the files that hold only older ones."""
+    (lowest,) = log.agg(F.min(position)).first()
+    return record.where(F.col(position) >= F.lit(lowest))
+
+
 def unrecorded(log: DataFrame, position: str, stored: Snapshot, record: str) -> DataFrame:
     """The rows of ``log`` whose position isn't yet in the table ``record``."""
     if record not in stored:
         return log
-    return log.join(matching(stored[record], log, [position]), position, "left_anti")
+    return log.join(matching(since(stored[record], log, position), log, [position]), position, "left_anti")
 
 
 def append_deliveries(
@@ -64,16 +75,50 @@ def append_deliveries(
 
 
 def ingest(warehouse: Warehouse, table: Table, feed: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
-    """Run ``append_deliveries`` as a job of its own."""
+    """Run ``append_deliveries`` as a job of its own. Returns every delivery of the feed with its ``outcome``."""
+    before = warehouse.snapshot()
     with warehouse.change() as change:
-        return append_deliveries(change, table, feed, thresholds)
+        judged = append_deliveries(change, table, feed, thresholds)
+    return _with_recorded(judged, feed, "delivery_id", before, outcomes_table(table))
+
+
+def _with_recorded(judged: DataFrame, log: DataFrame, position: str, before: Snapshot, record: str) -> DataFrame:
+    if record not in before:
+        return judged
+    return judged.unionByName(matching(before[record], log, [position]).replace(ACCEPTED, DUPLICATE_KEY, "outcome"))
+
+
+def release_quarantine(
+    warehouse: Warehouse, feeds: Mapping[Table, DataFrame], thresholds: Thresholds = THRESHOLDS
+) -> DataFrame:
+    """Load the ``feeds`` of parent tables in order, then judge all quarantined payments again, in one commit.
+
+    Returns every delivery that was ever quarantined, with its ``first_outcome`` and its ``outcome`` now.
+    """
+    table, quarantine = BANK_TRANSACTIONS, quarantine_table(BANK_TRANSACTIONS)
+    with temporary_scratch(warehouse.spark), warehouse.change() as change:
+        for parent, feed in feeds.items():
+            append_deliveries(change, parent, feed)
+        judged = materialize(judge_inserts(change[quarantine].drop("outcome"), table, change, "delivery_id"))
+        released = flag_on_insert(accepted(judged), thresholds).select(*table.columns)
+        change.append_all({table.name: released, RELEASED: accepted(judged)})
+        change.replace(quarantine, rejected(judged))
+    first = rejected(warehouse[outcomes_table(table)]).selectExpr("delivery_id", "outcome AS first_outcome")
+    return warehouse[quarantine].unionByName(warehouse[RELEASED]).join(first, "delivery_id")
 
 
 def merge_corrections(warehouse: Warehouse, feed: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
-    """Upsert each transaction's latest usable delivery. Returns ``transaction_id, action`` of the changes."""
-    changed = materialize(changed_transactions(feed, warehouse.bank_transactions, thresholds))
+    """Upsert each transaction's latest usable delivery. Returns ``transaction_id, action`` of the changes.
+
+    The winning delivery ids are stored, so that an older one which comes again later can't undo a correction.
+    """
+    applied = warehouse[MERGED_DELIVERIES] if MERGED_DELIVERIES in warehouse else None
+    latest = latest_deliveries(feed, applied)
+    versions = materialize(merged_versions(latest, matching(warehouse.bank_transactions, feed, _KEY), thresholds))
+    changed = versions.where("action IS NOT NULL")
     with warehouse.change() as change:
-        change.upsert(BANK_TRANSACTIONS.name, changed.drop("action"), "transaction_id")
+        change.upsert(BANK_TRANSACTIONS.name, changed.select(*BANK_TRANSACTIONS.columns), "transaction_id")
+        change.append(MERGED_DELIVERIES, versions.select("transaction_id", "delivery_id"))
     return changed.select("transaction_id", "action")
 
 
@@ -86,11 +131,12 @@ def conform_requests(warehouse: Warehouse, requests: DataFrame, run_time: dateti
 
 
 def load_requests(warehouse: Warehouse, requests: DataFrame, run_time: datetime) -> DataFrame:
-    """Load single-row inserts into all six tables. Returns the ``outcome`` of each new request.
+    """Load single-row inserts into all six tables. Returns the ``outcome`` of each request.
 
     Parents are loaded before their children. A row may therefore arrive before the row that it refers to,
     and the rejection of a parent rejects the rows that need it.
     """
+    before = warehouse.snapshot()
     with temporary_scratch(warehouse.spark), warehouse.change() as change:
         fresh = unrecorded(requests, "request_id", change, REQUEST_OUTCOMES).distinct()
         parsed = materialize(request_parsing.parse_requests(fresh, run_time).drop("cells"))
@@ -109,7 +155,7 @@ def load_requests(warehouse: Warehouse, requests: DataFrame, run_time: datetime)
                 **{table.name: accepted(rows).select(*table.columns) for table, rows in judged.items()},
             }
         )
-    return written[REQUEST_OUTCOMES]
+    return _with_recorded(written[REQUEST_OUTCOMES], requests, "request_id", before, REQUEST_OUTCOMES)
 
 
 def _judge_requests(readable: DataFrame, stored: Snapshot) -> dict[Table, DataFrame]:

@@ -10,6 +10,7 @@ from ledgerhound.schema import STORED, Table
 from ledgerhound.session import in_parallel
 from ledgerhound.sources.catalog import PublishedWarehouse
 from ledgerhound.sources.tables import Folder
+from ledgerhound.sources.warehouse import Change
 
 _VIEW_TOTALS = """
     SELECT 'vi_alerts_per_week' AS view_name, string(year) AS key_1, string(week) AS key_2,
@@ -28,20 +29,35 @@ _VIEW_TOTALS = """
 
 def publish_tables(warehouse: PublishedWarehouse, source: Folder, tables: Sequence[Table] = STORED) -> None:
     """Copy tables into the namespace in place of earlier versions. One wrong schema stops them all."""
-    _copy_in(warehouse, source.checked, tables)
-
-
-def publish_absent_tables(warehouse: PublishedWarehouse, source: Folder, tables: Sequence[Table] = STORED) -> None:
-    """Publish the tables that aren't in the namespace yet, and keep whatever other jobs have done to them."""
-    if absent := [table for table in tables if not warehouse.is_published(table)]:
-        _copy_in(warehouse, lambda name: warehouse[name] if name in warehouse else source.checked(name), absent)
+    _check_schemas(source, tables)
+    with warehouse.change() as change:
+        for table in tables:
+            change.attach(source, table)
+        in_parallel(warehouse.spark, change.copy_in, [table.name for table in tables])
+
+
+def publish_absent_tables(
+    warehouse: PublishedWarehouse,
+    source: Folder,
+    tables: Sequence[Table] = STORED,
+    after: Callable[[Change], object] | None = None,
+) -> None:
+    """Publish the tables that aren't in the namespace yet, and keep whatever other jobs have done to them.
+
+    The input is copied ``after`` any work in the same commit, so the rows that this rewrites aren't written twice.
+    """
+    absent = [table for table in tables if table.name not in warehouse]
+    _check_schemas(source, absent)
+    with warehouse.change() as change:
+        for table in absent:
+            change.attach(source, table)
+        if after:
+            after(change)
+        in_parallel(warehouse.spark, change.copy_in, [table.name for table in tables])
 
 
-def _copy_in(warehouse: PublishedWarehouse, read: Callable[[str], DataFrame], tables: Sequence[Table]) -> None:
-    names = [table.name for table in tables]
-    inputs = in_parallel(warehouse.spark, read, names)
-    with warehouse.change() as change:
-        change.replace_all(dict(zip(names, inputs)))
+def _check_schemas(source: Folder, tables: Sequence[Table]) -> None:
+    in_parallel(source.spark, source.checked, [table.name for table in tables])
 
 
 def publish_views(warehouse: PublishedWarehouse) -> None:

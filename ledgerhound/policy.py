@@ -10,6 +10,10 @@ MODERATE, HIGH, CRITICAL = SEVERITIES = ("Moderate", "High", "Critical")
 DESCRIPTION_START = "Transaction of $"
 DESCRIPTION_END = " flagged for review"
 
+# The description and severity of the alerts that the two location rules store.
+LOCATION_MISMATCH = ("Location mismatch", MODERATE)
+FLAGGED_LOCATION = ("High amount + flagged location", CRITICAL)
+
 # The reasons stored beside a transaction's flag.
 REASON_ON_INSERT = "High amount"
 REASON_ON_DETECTION = "Flagged due to high transaction amount"

@@ -20,34 +20,45 @@ def block_start(position: Column | str, width: int) -> Column:
     return position - F.pmod(position, width)
 
 
-def _in_overlapping_blocks(rows: DataFrame, position: str, span: int) -> tuple[DataFrame, Column]:
-    """Put each row in its block, and a copy in the next one if rows there can look back to it.
+class LookBack:
+    """Rows in overlapping blocks of time, where any number of look-backs of up to ``span`` share one shuffle.
 
-    Also returns the condition that tells the original from the copy.
+    Each row is put in its block, and a copy in the next one if rows there can look back to it.
     """
-    width = max(span, 1) * _SPANS_PER_BLOCK
-    own, reached = block_start(position, width), block_start(F.col(position) + span, width)
-    blocks = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
-    return rows.withColumn(_BLOCK, F.explode(blocks)), F.col(_BLOCK) == own
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], position: str, span: int):
+        width = max(span, 1) * _SPANS_PER_BLOCK
+        own, reached = block_start(position, width), block_start(F.col(position) + span, width)
+        blocks = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
+        self._rows, self._is_original = rows.withColumn(_BLOCK, F.explode(blocks)), F.col(_BLOCK) == own
+        self._blocks, self._position = Window.partitionBy(*keys, _BLOCK), position
+
+    def total(self, value: Column, span: int) -> Column:
+        """The sum over the key's rows from ``span`` before the row up to the row, both ends included.
+
+        Spark adds up a sliding frame afresh for each row, which is quadratic in a burst. The difference of
+        two growing frames is linear.
+        """
+        ordered = self._blocks.orderBy(self._position)
+        so_far, expired = (ordered.rangeBetween(Window.unboundedPreceding, end) for end in (0, -span - 1))
+        return F.sum(value).over(so_far) - F.coalesce(F.sum(value).over(expired), F.lit(0))
+
+    def previous(self, value: Column, *tie_breakers: str) -> Column:
+        """The last ``value`` before the row that isn't null. It may lie further back than the span."""
+        before = self._blocks.orderBy(self._position, *tie_breakers).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(before)
+
+    def rows_with(self, columns: Mapping[str, Column]) -> DataFrame:
+        """The original rows, with columns made of totals and previous values."""
+        return self._rows.withColumns(dict(columns)).where(self._is_original).drop(_BLOCK)
 
 
 def trailing_sums(
     rows: DataFrame, keys: Sequence[str], position: str, span: int, sums: Mapping[str, Column]
 ) -> DataFrame:
-    """Add sums over the key's rows from ``span`` before the row up to the row, both ends included.
-
-    Spark adds up a sliding frame afresh for each row, which is quadratic in a burst. The difference of
-    two growing frames is linear.
-    """
-    blocks, is_original = _in_overlapping_blocks(rows, position, span)
-    ordered = Window.partitionBy(*keys, _BLOCK).orderBy(position)
-    so_far = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    expired = ordered.rangeBetween(Window.unboundedPreceding, -span - 1)
-    totals = {
-        name: F.sum(value).over(so_far) - F.coalesce(F.sum(value).over(expired), F.lit(0))
-        for name, value in sums.items()
-    }
-    return blocks.withColumns(totals).where(is_original).drop(_BLOCK)
+    """Add sums over the key's rows from ``span`` before the row up to the row, both ends included."""
+    look = LookBack(rows, keys, position, span)
+    return look.rows_with({name: look.total(value, span) for name, value in sums.items()})
 
 
 def close_successors(
@@ -57,14 +68,10 @@ def close_successors(
 
     ``order`` is the position, followed by whatever breaks its ties.
     """
-    position = order[0]
-    blocks, is_original = _in_overlapping_blocks(rows, position, span)
-    previous = F.lag(F.struct(position, *columns)).over(Window.partitionBy(*keys, _BLOCK).orderBy(*order))
-    return (
-        blocks.withColumn("previous", previous)
-        .where(is_original & (F.col(position) - F.col(f"previous.{position}") <= span))
-        .drop(_BLOCK)
-    )
+    position, *tie_breakers = order
+    look = LookBack(rows, keys, position, span)
+    paired = look.rows_with({"previous": look.previous(F.struct(position, *columns), *tie_breakers)})
+    return paired.where(F.col(position) - F.col(f"previous.{position}") <= span)
 
 
 def with_session(rows: DataFrame, keys: Sequence[str], first: str, last: str, pause: int) -> DataFrame:

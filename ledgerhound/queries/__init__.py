@@ -2,6 +2,7 @@
 
 The input folder is never changed. A job that writes takes an ``output_dir`` for its warehouse; given the same
 one again, it carries on from what is there. Without one it uses a new folder under ``spark.checkpoint.dir``.
+A warehouse can also be given in place of the input folder, to report on the tables as the jobs have left them.
 
 Where SQL can state what a query returns, ``sql/<name>.sql`` does so in DuckDB's dialect, in the plainest way
 rather than the fastest. The tests compare each query with it.

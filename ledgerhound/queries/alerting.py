@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.operators import detection, preparation
 from ledgerhound.plans import alerting, publishing
-from ledgerhound.queries.common import RUN_TIME, SEED, open_warehouse
+from ledgerhound.queries.common import RUN_TIME, SEED, current_tables, open_warehouse
 from ledgerhound.schema import ACCOUNTS, BANK_TRANSACTIONS, CUSTOMER_DEVICES, CUSTOMERS, FRAUD_ALERTS
 from ledgerhound.sources.catalog import PublishedWarehouse
 from ledgerhound.sources.scratch import scratch_folder
-from ledgerhound.sources.tables import Folder
+from ledgerhound.sources.warehouse import Warehouse
 
 
 def severity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every transaction with the severity tier of its amount."""
-    return detection.with_severity(Folder(spark, data_dir).bank_transactions.select("transaction_id", "amount"))
+    return detection.with_severity(current_tables(spark, data_dir).bank_transactions.select("transaction_id", "amount"))
 
 
 def high_amount_alerts(
@@ -28,7 +28,7 @@ def high_amount_alerts(
 
 def mark_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the transactions as the next detection run would flag them, without writing anything."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return detection.mark_flagged(tables.bank_transactions, tables.fraud_alerts)
 
 
@@ -46,7 +46,7 @@ def publish_views_and_detect(
     """Recreate the four reporting views, run detection, and return the totals that the views then show."""
     warehouse = PublishedWarehouse(spark, output_dir or scratch_folder(spark))
     viewed = (CUSTOMERS, ACCOUNTS, BANK_TRANSACTIONS, FRAUD_ALERTS)
-    publishing.publish_absent_tables(warehouse, Folder(spark, data_dir), viewed)
+    publishing.publish_absent_tables(warehouse, current_tables(spark, data_dir), viewed)
     publishing.publish_views(warehouse)
     alerting.run_detection(warehouse, run_time)
     return publishing.view_totals(spark)
@@ -57,14 +57,30 @@ def feed_to_alert_report(
 ) -> DataFrame:
     """Publish the tables, ingest the feed, detect, recreate the views, and write and return the report."""
     warehouse = PublishedWarehouse(spark, output_dir or scratch_folder(spark))
-    return alerting.feed_to_alert_report(warehouse, Folder(spark, data_dir), run_time)
+    return alerting.feed_to_alert_report(warehouse, current_tables(spark, data_dir), run_time)
+
+
+def report_current_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Ingest and detect, then load the graph and write the reports from the new tables; sum up each customer."""
+    warehouse = PublishedWarehouse(spark, output_dir or scratch_folder(spark))
+    return alerting.report_current_tables(warehouse, current_tables(spark, data_dir), run_time)
+
+
+def store_rule_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run detection, then store an alert for each location mismatch and each high amount in a flagged location."""
+    warehouse = open_warehouse(spark, data_dir, output_dir, BANK_TRANSACTIONS, FRAUD_ALERTS)
+    return alerting.store_rule_alerts(warehouse, run_time)
 
 
 def inject_probe_transactions(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, seed: int = SEED
 ) -> DataFrame:
     """Preview the transactions with one probe per severity added, each on a randomly drawn account."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     probes = preparation.probe_transactions(tables, list(alerting.PROBES), run_time, seed)
     return tables.bank_transactions.unionByName(probes)
 
@@ -78,5 +94,7 @@ def severity_probe_run(
 ) -> DataFrame:
     """Verify detection on a copy with stand-in identities and one probe per severity; return its alerts."""
     needed = (CUSTOMERS, ACCOUNTS, CUSTOMER_DEVICES, BANK_TRANSACTIONS, FRAUD_ALERTS)
-    copy = open_warehouse(spark, data_dir, output_dir and f"{output_dir}/probe_copy", *needed)
-    return alerting.severity_probe_run(copy, Folder(spark, data_dir).identity_lookup, run_time, seed)
+    tables = current_tables(spark, data_dir, output_dir)
+    copy = Warehouse(spark, f"{output_dir or scratch_folder(spark)}/probe_copies/{run_time:%Y%m%dT%H%M%S.%f}-{seed}")
+    copy.attach(tables, *needed)
+    return alerting.severity_probe_run(copy, tables.identity_lookup, run_time, seed)

@@ -2,65 +2,70 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.operators import investigation, trends
-from ledgerhound.sources.tables import Folder
+from ledgerhound.operators import backlog, investigation, trends
+from ledgerhound.queries.common import current_tables
 
 
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each customer in one row: risk level, accounts, devices, spending and alerts."""
-    return investigation.customer_risk_profile(Folder(spark, data_dir))
+    return investigation.customer_risk_profile(current_tables(spark, data_dir))
 
 
 def risk_level_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the risk levels against the alerts that their customers raise, by year of joining."""
-    return investigation.risk_level_alert_rates(Folder(spark, data_dir))
+    return investigation.risk_level_alert_rates(current_tables(spark, data_dir))
 
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle each customer's alerts into cases, which more than 72 quiet hours keep apart."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return investigation.alert_cases(tables.fraud_alerts, tables.bank_transactions)
 
 
 def activity_around_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the payer of each alerted transaction paid in the 24 hours before and after it."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return investigation.activity_around_alerts(tables.fraud_alerts, tables.bank_transactions)
 
 
 def risk_score_at_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each incoming payment the risk score that its customer had when it was made."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return investigation.risk_score_at_transaction(tables.transaction_feed, tables.customer_feed, tables.customers)
 
 
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per month and severity, how long high amounts wait for their first alert."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return trends.detection_latency(tables.bank_transactions, tables.fraud_alerts)
 
 
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track day by day how many alerted transactions await a verdict, their amount and the oldest of them."""
+    return backlog.review_backlog(current_tables(spark, data_dir))
+
+
 def flagged_amount_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total flagged transactions by every combination of month, merchant and location."""
-    return trends.flagged_amount_cube(Folder(spark, data_dir).bank_transactions)
+    return trends.flagged_amount_cube(current_tables(spark, data_dir).bank_transactions)
 
 
 def weekly_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart alerts per severity week by week, without gaps, with their change and moving average."""
-    return trends.weekly_severity_trend(Folder(spark, data_dir).fraud_alerts)
+    return trends.weekly_severity_trend(current_tables(spark, data_dir).fraud_alerts)
 
 
 def top_merchants_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each location's three merchants with the largest flagged amount."""
-    return trends.top_merchants_per_location(Folder(spark, data_dir).bank_transactions)
+    return trends.top_merchants_per_location(current_tables(spark, data_dir).bank_transactions)
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh alert volume against confirmed fraud caught, for thresholds from 1000 to 10000."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return trends.threshold_backtest(tables.bank_transactions, tables.review_outcomes)
 
 
 def flagged_pattern_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose rules: mixes of merchant, location, device type and account type that attract flags."""
-    return trends.flagged_pattern_rules(Folder(spark, data_dir))
+    return trends.flagged_pattern_rules(current_tables(spark, data_dir))

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.operators import feeds, integrity, reconciliation
 from ledgerhound.primitives.keyed import union_all
+from ledgerhound.queries.common import current_tables
 from ledgerhound.schema import BANK_TRANSACTIONS, CUSTOMER_FEED, CUSTOMERS, STORED, TRANSACTION_FEED
-from ledgerhound.sources.tables import Folder
 
 _FEEDS = {CUSTOMERS: CUSTOMER_FEED.name, BANK_TRANSACTIONS: TRANSACTION_FEED.name}
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the primary keys and emails that would be doubled if both feeds were appended unchecked."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     rows = {table: tables[table.name] for table in STORED}
     for table, feed in _FEEDS.items():
         rows[table] = rows[table].unionByName(tables[feed], allowMissingColumns=True)
@@ -21,38 +21,38 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the references between the stored tables that point to nothing."""
-    return integrity.foreign_key_violations(Folder(spark, data_dir))
+    return integrity.foreign_key_violations(current_tables(spark, data_dir))
 
 
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find missing values and over-long text in the two feeds."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return union_all(integrity.column_violations(tables[feed], table, feed) for table, feed in _FEEDS.items())
 
 
 def alert_flag_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find transactions whose amount, flag and alerts tell different stories."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return reconciliation.flag_findings(tables.bank_transactions, tables.fraud_alerts)
 
 
 def alert_severity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find alerts whose severity or quoted amount is out of step with their transaction."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return reconciliation.outdated_alerts(tables.fraud_alerts, tables.bank_transactions)
 
 
 def account_owner_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers who pay from other people's accounts."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return reconciliation.account_owner_mismatch(tables.bank_transactions, tables.accounts, tables.customer_devices)
 
 
 def attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers to whom the reports and the graph credit different alerts."""
-    return reconciliation.attribution_gap(Folder(spark, data_dir))
+    return reconciliation.attribution_gap(current_tables(spark, data_dir))
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the transaction feed day by day for redeliveries and for malformed, late or post-dated payments."""
-    return feeds.feed_health(Folder(spark, data_dir).transaction_feed)
+    return feeds.feed_health(current_tables(spark, data_dir).transaction_feed)

@@ -3,67 +3,67 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.operators import behaviour, scorecard
-from ledgerhound.sources.tables import Folder
+from ledgerhound.queries.common import current_tables
 
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find a customer's fifth and later payments within ten minutes."""
-    return behaviour.velocity_alerts(Folder(spark, data_dir).bank_transactions)
+    return behaviour.velocity_alerts(current_tables(spark, data_dir).bank_transactions)
 
 
 def split_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find large sums paid within a day in three or more pieces that each stay under the threshold."""
-    return behaviour.split_payment_alerts(Folder(spark, data_dir).bank_transactions)
+    return behaviour.split_payment_alerts(current_tables(spark, data_dir).bank_transactions)
 
 
 def location_mismatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers who pay in two places within an hour."""
-    return behaviour.location_mismatch_alerts(Folder(spark, data_dir).bank_transactions)
+    return behaviour.location_mismatch_alerts(current_tables(spark, data_dir).bank_transactions)
 
 
 def flagged_location_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find high amounts in locations where flags are at least half as common again as overall."""
-    return behaviour.flagged_location_alerts(Folder(spark, data_dir).bank_transactions)
+    return behaviour.flagged_location_alerts(current_tables(spark, data_dir).bank_transactions)
 
 
 def new_device_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find high amounts that an established customer pays from a device for the first time."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return behaviour.new_device_alerts(tables.bank_transactions, tables.customer_devices)
 
 
 def amount_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find amounts more than three standard deviations above what the customer paid before."""
-    return behaviour.amount_outlier_alerts(Folder(spark, data_dir).bank_transactions)
+    return behaviour.amount_outlier_alerts(current_tables(spark, data_dir).bank_transactions)
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find charges that come again under a new id within two minutes."""
-    return behaviour.duplicate_charges(Folder(spark, data_dir).bank_transactions)
+    return behaviour.duplicate_charges(current_tables(spark, data_dir).bank_transactions)
 
 
 def merchant_flag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find days on which flags at a merchant jump, which suggests that it has been compromised."""
-    return behaviour.merchant_flag_spikes(Folder(spark, data_dir).bank_transactions)
+    return behaviour.merchant_flag_spikes(current_tables(spark, data_dir).bank_transactions)
 
 
 def card_testing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sizeable payments that follow three or more tiny ones within an hour, as on a stolen card."""
-    return behaviour.card_testing_alerts(Folder(spark, data_dir).bank_transactions)
+    return behaviour.card_testing_alerts(current_tables(spark, data_dir).bank_transactions)
 
 
 def dormant_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find high amounts from accounts that had not been used for 60 days or more."""
-    return behaviour.dormant_account_alerts(Folder(spark, data_dir).bank_transactions)
+    return behaviour.dormant_account_alerts(current_tables(spark, data_dir).bank_transactions)
 
 
 def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold every rule against the staff's verdicts, to decide which are worth switching on."""
-    tables = Folder(spark, data_dir)
-    return scorecard.rule_scorecard(scorecard.rule_hits(tables), tables.review_outcomes)
+    tables = current_tables(spark, data_dir)
+    return scorecard.rule_scorecard(scorecard.rule_hits(tables.bank_transactions), tables.review_outcomes)
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give staff the transactions that trip any rule and lack a verdict, those that trip the most first."""
-    tables = Folder(spark, data_dir)
-    return scorecard.review_queue(scorecard.rule_hits(tables), tables.bank_transactions, tables.review_outcomes)
+    tables = current_tables(spark, data_dir)
+    return scorecard.review_queue(scorecard.rule_hits(tables.bank_transactions), tables.review_outcomes)

@@ -9,16 +9,22 @@ from ledgerhound.schema import Table
 from ledgerhound.sources.catalog import reopen
 from ledgerhound.sources.scratch import scratch_folder
 from ledgerhound.sources.tables import Folder
-from ledgerhound.sources.warehouse import Warehouse
+from ledgerhound.sources.warehouse import Current, Warehouse, open_tables
 
 RUN_TIME = datetime(2026, 3, 1)
 SEED = 42
 
 
+def current_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Folder:
+    """The tables in ``data_dir``, which may be a job's output, as any jobs on ``output_dir`` have left them."""
+    tables = open_tables(spark, data_dir)
+    return Current(tables, Warehouse(spark, output_dir).snapshot()) if output_dir else tables
+
+
 def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: Table) -> Warehouse:
     """The warehouse in ``output_dir``, in which any of ``tables`` that is absent starts as the input."""
     warehouse = reopen(spark, output_dir or scratch_folder(spark))
-    warehouse.attach(Folder(spark, data_dir), *tables)
+    warehouse.attach(open_tables(spark, data_dir), *tables)
     return warehouse
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerhound.operators import feeds, preparation
 from ledgerhound.plans import onboarding
 from ledgerhound.primitives.keyed import mark_found
-from ledgerhound.queries.common import SEED, open_warehouse
+from ledgerhound.queries.common import SEED, current_tables, open_warehouse
 from ledgerhound.schema import ACCOUNTS, CUSTOMER_DEVICES, CUSTOMERS, DEVICES
-from ledgerhound.sources.tables import Folder
 
 
 def onboard_customers(
@@ -15,7 +14,7 @@ def onboard_customers(
 ) -> DataFrame:
     """Add unseen customers, mask placeholders, open missing accounts and link spare devices in one run."""
     warehouse = open_warehouse(spark, data_dir, output_dir, CUSTOMERS, ACCOUNTS, DEVICES, CUSTOMER_DEVICES)
-    run = onboarding.onboard_customers(warehouse, Folder(spark, data_dir).customer_feed, seed)
+    run = onboarding.onboard_customers(warehouse, current_tables(spark, data_dir).customer_feed, seed)
     return run.per_customer(warehouse)
 
 
@@ -24,7 +23,7 @@ def insert_new_customers(spark: SparkSession, data_dir: str, output_dir: str | N
     warehouse = open_warehouse(spark, data_dir, output_dir, CUSTOMERS)
     earlier = warehouse.customers
     with warehouse.change() as change:
-        added = onboarding.add_customers(change, Folder(spark, data_dir).customer_feed)
+        added = onboarding.add_customers(change, current_tables(spark, data_dir).customer_feed)
     return earlier.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true"))
 
 
@@ -58,7 +57,7 @@ def assign_devices(
 
 def sample_account_devices(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Draw as many accounts as there are, with replacement, each with its owner and one of their devices."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return preparation.sample_account_devices(tables.accounts, tables.customer_devices, seed)
 
 
@@ -68,11 +67,11 @@ def substitute_identities(
     """Deal stand-in names and emails to customers at random, and return the table with ``lookup_row``."""
     warehouse = open_warehouse(spark, data_dir, output_dir, CUSTOMERS)
     with warehouse.change() as change:
-        dealt = onboarding.substitute_identities(change, Folder(spark, data_dir).identity_lookup, seed)
+        dealt = onboarding.substitute_identities(change, current_tables(spark, data_dir).identity_lookup, seed)
     return warehouse.customers.join(dealt, "customer_id", "left")
 
 
 def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version of each customer's profile with the time it held, to trace who changed what when."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return feeds.profile_history(tables.customer_feed, tables.customers)

@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.operators import lookalikes, sketches
 from ledgerhound.plans import summaries
-from ledgerhound.queries.common import open_warehouse
-from ledgerhound.sources.tables import Folder
+from ledgerhound.queries.common import current_tables, open_warehouse
 
 
 def approx_weekly_alerted_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each week's alerted customers, and estimate them per week and per four weeks."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    return sketches.weekly_customer_estimates(summaries.store_weekly_sketches(warehouse, Folder(spark, data_dir)))
+    tables = current_tables(spark, data_dir, output_dir)
+    return sketches.weekly_customer_estimates(summaries.store_weekly_sketches(warehouse, tables))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each merchant's median, 90th and 99th percentile amount, to set thresholds per merchant."""
-    return sketches.amount_quantiles(Folder(spark, data_dir).bank_transactions)
+    return sketches.amount_quantiles(current_tables(spark, data_dir).bank_transactions)
 
 
 def approx_flagged_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, in bounded memory, the customers, devices and merchants with 0.5% or more of all flags."""
-    return sketches.flagged_heavy_hitters(Folder(spark, data_dir).bank_transactions)
+    return sketches.flagged_heavy_hitters(current_tables(spark, data_dir).bank_transactions)
 
 
 def approx_device_watchlist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a compact watchlist of devices with Critical alerts, and return the deliveries that it stops."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir, output_dir)
     watchlist = summaries.store_watchlist(open_warehouse(spark, data_dir, output_dir), tables)
     deliveries = tables.transaction_feed.select("delivery_id", "transaction_id", "device_id", "amount")
     return sketches.on_watchlist(deliveries, watchlist).distinct()
@@ -34,4 +34,4 @@ def approx_device_watchlist(spark: SparkSession, data_dir: str, output_dir: str
 
 def approx_lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers who buy from nearly the same merchants, as identities with one operator do."""
-    return lookalikes.lookalike_customers(Folder(spark, data_dir).bank_transactions)
+    return lookalikes.lookalike_customers(current_tables(spark, data_dir).bank_transactions)

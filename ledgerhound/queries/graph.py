@@ -7,71 +7,75 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerhound.operators import charts, graph
 from ledgerhound.operators.graph import TRANSACTION, Graph, StoredGraph
 from ledgerhound.plans import graph_store
-from ledgerhound.queries.common import RUN_TIME, open_warehouse
+from ledgerhound.queries.common import RUN_TIME, current_tables, open_warehouse
 from ledgerhound.sources.scratch import scratch_folder
-from ledgerhound.sources.tables import Folder
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customer, device, transaction and alert nodes with their properties."""
-    return graph.all_vertices(Graph(Folder(spark, data_dir)))
+    return graph.all_vertices(Graph(current_tables(spark, data_dir)))
 
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the USES, USED_IN and TRIGGERED edges."""
-    return graph.all_edges(Graph(Folder(spark, data_dir)))
+    return graph.all_edges(Graph(current_tables(spark, data_dir)))
 
 
 def graph_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which links, transactions and alerts don't make it into the graph, and why."""
-    return graph.load_losses(Folder(spark, data_dir))
+    return graph.load_losses(current_tables(spark, data_dir))
 
 
 def alert_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each alert back through its transaction and device to every user of that device."""
-    return graph.alert_paths(Graph(Folder(spark, data_dir)))
+    return graph.alert_paths(Graph(current_tables(spark, data_dir)))
 
 
 def alert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the severity, time, amount, merchant and location of every path from a customer to an alert."""
-    return graph.alert_facts(Graph(Folder(spark, data_dir)))
+    return graph.alert_facts(Graph(current_tables(spark, data_dir)))
 
 
 def most_flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the five customer names whose devices lead to the most alerts."""
-    return graph.most_flagged_customers(Graph(Folder(spark, data_dir)))
+    return graph.most_flagged_customers(Graph(current_tables(spark, data_dir)))
 
 
 def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the alerts in the graph per severity."""
-    return graph.alert_distribution(Graph(Folder(spark, data_dir)))
+    return graph.alert_distribution(Graph(current_tables(spark, data_dir)))
 
 
 def severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the paths to Moderate, High and Critical alerts, for a bar chart."""
-    return charts.severity_counts(Graph(Folder(spark, data_dir)))
+    return charts.severity_counts(Graph(current_tables(spark, data_dir)))
 
 
 def daily_alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the paths to alerts per day, for a line chart."""
-    return charts.daily_alert_trend(Graph(Folder(spark, data_dir)))
+    return charts.daily_alert_trend(Graph(current_tables(spark, data_dir)))
 
 
 def merchant_location_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the paths to alerts in every cell of the merchant by location grid, for a heat map."""
-    return charts.merchant_location_grid(Graph(Folder(spark, data_dir)))
+    return charts.merchant_location_grid(Graph(current_tables(spark, data_dir)))
+
+
+def merchant_location_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the same heat map wide, with a row per merchant and a column per location."""
+    return charts.merchant_location_matrix(Graph(current_tables(spark, data_dir)))
 
 
 def refresh_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored graph by a fresh load, and return its size per kind of node and edge."""
     store = open_warehouse(spark, data_dir, output_dir)
-    return graph.element_counts(graph_store.refresh_graph(store, Folder(spark, data_dir)))
+    return graph.element_counts(graph_store.refresh_graph(store, current_tables(spark, data_dir, output_dir)))
 
 
 def graph_load_and_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reload the stored graph, then write and return its top customers, severities and three charts."""
     store = open_warehouse(spark, data_dir, output_dir)
-    graph_store.refresh_graph(store, Folder(spark, data_dir))
+    graph_store.refresh_graph(store, current_tables(spark, data_dir, output_dir))
     return graph_store.write_reports(store)
 
 
@@ -79,7 +83,7 @@ def incremental_graph_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Add the feed to the stored graph without a reload; return what each device reaches before and after."""
-    store, tables = open_warehouse(spark, data_dir, output_dir), Folder(spark, data_dir)
+    store, tables = open_warehouse(spark, data_dir, output_dir), current_tables(spark, data_dir, output_dir)
     if TRANSACTION.label not in store:
         graph_store.refresh_graph(store, tables, with_customers=False)
     before = StoredGraph(store.snapshot())
@@ -90,4 +94,5 @@ def incremental_graph_update(
 def graph_file_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the graph as CSV files for a bulk import, and return every property as read back from them."""
     folder = f"{output_dir or scratch_folder(spark)}/graph_export"
-    return graph.property_values(graph_store.export_graph(spark, Graph(Folder(spark, data_dir)), folder))
+    tables = current_tables(spark, data_dir, output_dir)
+    return graph.property_values(graph_store.export_graph(spark, Graph(tables), folder))

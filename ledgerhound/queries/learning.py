@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerhound.models import anomaly, embeddings, forecast, fraud
 from ledgerhound.operators.trends import verdicts
 from ledgerhound.plans import learning
-from ledgerhound.queries.common import SEED, open_warehouse
+from ledgerhound.queries.common import SEED, current_tables, open_warehouse
 from ledgerhound.sources.scratch import materialize
-from ledgerhound.sources.tables import Folder
 
 TRAINING_CUTOFF = datetime(2025, 9, 1)
 FIRST_FORECAST_DAY = date(2025, 12, 4)
@@ -20,7 +19,7 @@ def fraud_probability_model(
 ) -> DataFrame:
     """Learn from the verdicts before the cutoff, and give each later transaction a probability of fraud."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    scored = learning.train_and_score(warehouse, Folder(spark, data_dir), cutoff)
+    scored = learning.train_and_score(warehouse, current_tables(spark, data_dir, output_dir), cutoff)
     return scored.select("transaction_id", "fraud_probability")
 
 
@@ -29,21 +28,31 @@ def fraud_score_explanations(
 ) -> DataFrame:
     """Give the three weightiest reasons for the learned score of each transaction after the cutoff."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    later = learning.train_fraud_model(warehouse, Folder(spark, data_dir), cutoff)
+    later = learning.train_fraud_model(warehouse, current_tables(spark, data_dir, output_dir), cutoff)
     model = learning.load_fraud_model(warehouse)
     return fraud.explain(model, fraud.score(model, later))
 
 
+def fraud_score_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Compare each month's learned fraud scores with those of training, to tell when to retrain."""
+    tables = current_tables(spark, data_dir, output_dir)
+    return learning.score_drift(open_warehouse(spark, data_dir, output_dir), tables, cutoff)
+
+
 def refit_risk_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Set a risk score learned from behaviour and confirmed fraud beside each customer's stored one."""
-    return learning.refit_risk_scores(open_warehouse(spark, data_dir, output_dir), Folder(spark, data_dir), cutoff)
+    tables = current_tables(spark, data_dir, output_dir)
+    return learning.refit_risk_scores(open_warehouse(spark, data_dir, output_dir), tables, cutoff)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn without labels what is usual, overall and per customer, and score every transaction by it."""
-    warehouse, transactions = open_warehouse(spark, data_dir, output_dir), Folder(spark, data_dir).bank_transactions
+    tables = current_tables(spark, data_dir, output_dir)
+    warehouse, transactions = open_warehouse(spark, data_dir, output_dir), tables.bank_transactions
     learning.fit_anomaly_model(warehouse, transactions)
     return anomaly.score(warehouse, transactions)
 
@@ -52,22 +61,23 @@ def customer_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Sort paying customers into six peer groups by how often, how much and when they pay."""
-    return learning.segment_customers(open_warehouse(spark, data_dir, output_dir), Folder(spark, data_dir), seed)
+    tables = current_tables(spark, data_dir, output_dir)
+    return learning.segment_customers(open_warehouse(spark, data_dir, output_dir), tables, seed)
 
 
 def alert_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
     """Forecast four weeks of daily high amounts per severity, beside the true counts, to plan staffing."""
-    return forecast.forecast_daily_alerts(Folder(spark, data_dir).bank_transactions, first_day)
+    return forecast.forecast_daily_alerts(current_tables(spark, data_dir).bank_transactions, first_day)
 
 
 def customer_graph_embeddings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Give each customer a vector that lies close to those with like devices, merchants and locations."""
-    return embeddings.customer_embeddings(Folder(spark, data_dir), seed)
+    return embeddings.customer_embeddings(current_tables(spark, data_dir), seed)
 
 
 def known_fraud_resemblance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Score each customer without confirmed fraud by how much their vector resembles those who have some."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     confirmed = tables.bank_transactions.join(verdicts(tables.review_outcomes).where("is_fraud"), "transaction_id")
     vectors = materialize(embeddings.customer_embeddings(tables, seed))
     return embeddings.resemblance(vectors, confirmed.select("customer_id").distinct())

@@ -7,24 +7,42 @@ from pyspark.sql import functions as F
 
 from ledgerhound.operators.detection import flag_on_insert
 from ledgerhound.operators.validation import ACCEPTED
-from ledgerhound.plans import heatmap, loading
-from ledgerhound.queries.common import RUN_TIME, open_warehouse
-from ledgerhound.schema import BANK_TRANSACTIONS, CUSTOMERS, STORED
-from ledgerhound.sources.tables import Folder
+from ledgerhound.plans import heatmap, loading, repair
+from ledgerhound.queries.common import RUN_TIME, current_tables, open_warehouse
+from ledgerhound.schema import ACCOUNTS, BANK_TRANSACTIONS, CUSTOMER_DEVICES, CUSTOMERS, DEVICES, STORED
+from ledgerhound.sources.scratch import scratch_folder
+from ledgerhound.sources.warehouse import Warehouse
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the feed's valid payments, flag high amounts and quarantine the rest; return each outcome."""
     warehouse = open_warehouse(spark, data_dir, output_dir, BANK_TRANSACTIONS, *BANK_TRANSACTIONS.parents)
-    judged = loading.ingest(warehouse, BANK_TRANSACTIONS, Folder(spark, data_dir).transaction_feed)
+    judged = loading.ingest(warehouse, BANK_TRANSACTIONS, current_tables(spark, data_dir).transaction_feed)
     stored = [F.when(F.col("outcome") == ACCEPTED, F.col(name)).alias(name) for name in ("is_flagged", "reason")]
     return flag_on_insert(judged).select("delivery_id", "transaction_id", "amount", "outcome", *stored)
 
 
+def release_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the feed, load the accounts, devices and links that came since, and judge the quarantine again."""
+    warehouse = open_warehouse(spark, data_dir, output_dir, BANK_TRANSACTIONS, *BANK_TRANSACTIONS.parents)
+    source = current_tables(spark, data_dir)
+    loading.ingest(warehouse, BANK_TRANSACTIONS, source.transaction_feed)
+    awaited = {ACCOUNTS: source.account_feed, DEVICES: source.device_feed, CUSTOMER_DEVICES: source.link_feed}
+    judged = flag_on_insert(loading.release_quarantine(warehouse, awaited))
+    flag = F.when(F.col("outcome") == ACCEPTED, F.col("is_flagged")).alias("is_flagged")
+    return judged.select("delivery_id", "transaction_id", "amount", "first_outcome", "outcome", flag)
+
+
+def quarantine_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a copy of the tables in which all references hold, under ``repaired``; list the rows set aside."""
+    copy = Warehouse(spark, f"{output_dir or scratch_folder(spark)}/repaired")
+    return repair.quarantine_orphans(copy, current_tables(spark, data_dir, output_dir))
+
+
 def validated_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the customer feed under the table's rules, and return why each sign-up got in or not."""
     warehouse = open_warehouse(spark, data_dir, output_dir, CUSTOMERS)
-    judged = loading.ingest(warehouse, CUSTOMERS, Folder(spark, data_dir).customer_feed)
+    judged = loading.ingest(warehouse, CUSTOMERS, current_tables(spark, data_dir).customer_feed)
     return judged.select("delivery_id", "customer_id", "email", "outcome")
 
 
@@ -33,7 +51,7 @@ def conform_schema(
 ) -> DataFrame:
     """Write raw inserts under their table's types and defaults, and return how each value was read."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    return loading.conform_requests(warehouse, Folder(spark, data_dir).insert_requests, run_time)
+    return loading.conform_requests(warehouse, current_tables(spark, data_dir).insert_requests, run_time)
 
 
 def load_insert_requests(
@@ -41,13 +59,13 @@ def load_insert_requests(
 ) -> DataFrame:
     """Load raw inserts into all six tables, rejecting bad ones singly; return each request's outcome."""
     warehouse = open_warehouse(spark, data_dir, output_dir, *STORED)
-    return loading.load_requests(warehouse, Folder(spark, data_dir).insert_requests, run_time)
+    return loading.load_requests(warehouse, current_tables(spark, data_dir).insert_requests, run_time)
 
 
 def merge_transaction_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed's latest version of each payment, and return the table with what befell each row."""
     warehouse = open_warehouse(spark, data_dir, output_dir, BANK_TRANSACTIONS)
-    actions = loading.merge_corrections(warehouse, Folder(spark, data_dir).transaction_feed)
+    actions = loading.merge_corrections(warehouse, current_tables(spark, data_dir).transaction_feed)
     return warehouse.bank_transactions.join(actions, "transaction_id", "left").fillna({"action": "unchanged"})
 
 
@@ -57,6 +75,6 @@ def incremental_heatmap_refresh(
     """Update a stored heatmap from the feed batch by batch, and return its counts before and after."""
     warehouse = open_warehouse(spark, data_dir, output_dir, BANK_TRANSACTIONS)
     heatmap.start_heatmap(warehouse)
-    for batch in heatmap.in_batches(Folder(spark, data_dir).transaction_feed, batches):
+    for batch in heatmap.in_batches(current_tables(spark, data_dir).transaction_feed, batches):
         heatmap.apply_batch(warehouse, batch)
     return warehouse[heatmap.HEATMAP]

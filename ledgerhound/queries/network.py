@@ -3,45 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.operators import network
-from ledgerhound.sources.tables import Folder
+from ledgerhound.queries.common import current_tables
 
 
 def shared_device_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers who have devices in common, in pairs, with the alerts on those devices."""
-    return network.shared_device_pairs(Folder(spark, data_dir))
+    return network.shared_device_pairs(current_tables(spark, data_dir))
 
 
 def shared_address_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the network addresses that several customers use, with the payments and alerts behind each."""
-    return network.shared_address_exposure(Folder(spark, data_dir))
+    return network.shared_address_exposure(current_tables(spark, data_dir))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers into rings that chains of shared devices hold together, with each ring's alerts."""
-    return network.fraud_rings(Folder(spark, data_dir))
+    return network.fraud_rings(current_tables(spark, data_dir))
 
 
 def hops_to_critical_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the shared devices between each customer and the nearest payer of a Critical alert."""
-    return network.hops_to_critical_alert(Folder(spark, data_dir))
+    return network.hops_to_critical_alert(current_tables(spark, data_dir))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers by their own alert rate and by that of the people they share devices with."""
-    return network.risk_propagation(Folder(spark, data_dir))
+    return network.risk_propagation(current_tables(spark, data_dir))
 
 
 def dense_sharing_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give customers and devices their core number, which is high only in tightly knit groups."""
-    return network.dense_sharing_cores(Folder(spark, data_dir))
+    return network.dense_sharing_cores(current_tables(spark, data_dir))
 
 
 def sharing_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break sprawling device-sharing networks into communities that one investigation can cover."""
-    return network.sharing_communities(Folder(spark, data_dir))
+    return network.sharing_communities(current_tables(spark, data_dir))
 
 
 def resolve_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which customer ids belong to one person. A common name alone is not enough."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return network.resolve_duplicate_customers(tables.customers, tables.customer_devices)

@@ -4,45 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.operators import reports
 from ledgerhound.plans import publishing
+from ledgerhound.queries.common import current_tables
 from ledgerhound.sources.catalog import PublishedWarehouse
 from ledgerhound.sources.scratch import scratch_folder
-from ledgerhound.sources.tables import Folder
 
 
 def publish_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the six stored tables in the namespace ``fraud``, and return a profile of each column."""
     warehouse = PublishedWarehouse(spark, output_dir or scratch_folder(spark))
-    publishing.publish_tables(warehouse, Folder(spark, data_dir))
+    publishing.publish_tables(warehouse, current_tables(spark, data_dir))
     return publishing.column_profile(warehouse)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the four views over the input files to this session's SQL, and return the totals they show."""
-    reports.register_views(Folder(spark, data_dir))
+    reports.register_views(current_tables(spark, data_dir))
     return publishing.view_totals(spark)
 
 
 def flagged_transactions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List flagged transactions with their payer, their account and any alerts."""
-    return reports.flagged_transactions_summary(Folder(spark, data_dir))
+    return reports.flagged_transactions_summary(current_tables(spark, data_dir))
 
 
 def alerts_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count alerts per calendar year and week, with weeks starting on 1 January and on Sundays."""
-    return reports.alerts_per_week(Folder(spark, data_dir))
+    return reports.alerts_per_week(current_tables(spark, data_dir))
 
 
 def risk_score_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers of low, medium and high risk."""
-    return reports.risk_score_buckets(Folder(spark, data_dir))
+    return reports.risk_score_buckets(current_tables(spark, data_dir))
 
 
 def suspicious_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where flags gather, as a count per merchant and location."""
-    return reports.suspicious_activity_heatmap(Folder(spark, data_dir))
+    return reports.suspicious_activity_heatmap(current_tables(spark, data_dir))
 
 
 def alert_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all alerts with their transaction and its payer, newest first."""
-    tables = Folder(spark, data_dir)
+    tables = current_tables(spark, data_dir)
     return reports.alert_details(tables.fraud_alerts, tables.bank_transactions, tables.customers)

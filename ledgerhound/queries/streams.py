@@ -2,16 +2,18 @@
 
 A feed is a directory to which files are added in delivery order. By default a batch takes all new files;
 ``files_per_batch`` makes batches smaller. Run again with the same ``output_dir``, a job takes up new files.
+A job stops with an error if files come out of order in a way that could change its result.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhound.operators.detection import flag_on_insert
-from ledgerhound.operators.validation import accepted
+from ledgerhound.operators.validation import ACCEPTED, accepted
 from ledgerhound.plans.loading import outcomes_table
-from ledgerhound.queries.common import RUN_TIME, open_warehouse
+from ledgerhound.queries.common import RUN_TIME, current_tables, open_warehouse
 from ledgerhound.schema import (
     BANK_TRANSACTIONS,
     CUSTOMER_DEVICES,
@@ -19,9 +21,9 @@ from ledgerhound.schema import (
     CUSTOMERS,
     DEVICES,
     FRAUD_ALERTS,
+    STORED,
     TRANSACTION_FEED,
 )
-from ledgerhound.sources.tables import Folder
 from ledgerhound.streaming import dashboards, signals, tables
 
 
@@ -34,9 +36,9 @@ def stream_alerts(
 ) -> DataFrame:
     """Alert each high amount in the feed once, however late or often it comes; return the alerts raised."""
     warehouse = open_warehouse(spark, data_dir, output_dir, FRAUD_ALERTS)
-    feed = Folder(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
+    feed = current_tables(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
     tables.start_alerts(feed, warehouse, clock=lambda: run_time).awaitTermination()
-    return warehouse[tables.STREAMED_ALERTS]
+    return warehouse[tables.STREAMED_ALERTS].drop("delivery_id")
 
 
 def stream_validated_ingest(
@@ -44,21 +46,38 @@ def stream_validated_ingest(
 ) -> DataFrame:
     """Append the feed's valid payments and quarantine the others; return the appended rows."""
     warehouse = open_warehouse(spark, data_dir, output_dir, BANK_TRANSACTIONS, *BANK_TRANSACTIONS.parents)
-    feed = Folder(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
+    feed = current_tables(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
     tables.start_ingest(feed, warehouse).awaitTermination()
     appended = flag_on_insert(accepted(warehouse[outcomes_table(BANK_TRANSACTIONS)]))
     return appended.select(*BANK_TRANSACTIONS.columns, "delivery_id")
 
 
+def stream_ingest_and_detect(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Append valid payments together with their alerts, in one stream; return what became of each delivery."""
+    warehouse = open_warehouse(spark, data_dir, output_dir, *STORED)
+    feed = current_tables(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
+    tables.start_ingest(feed, warehouse, alert_clock=lambda: run_time).awaitTermination()
+    got_in = F.col("outcome") == ACCEPTED
+    stored = [F.when(got_in, F.col(name)).alias(name) for name in ("is_flagged", "reason")]
+    judged = flag_on_insert(warehouse[outcomes_table(BANK_TRANSACTIONS)])
+    deliveries = judged.select("delivery_id", "transaction_id", "amount", got_in.alias("accepted"), *stored)
+    alerts = warehouse[tables.STREAMED_ALERTS].select("delivery_id", "alert_id", "severity", "description")
+    return deliveries.join(alerts, "delivery_id", "left")
+
+
 def stream_customer_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Apply sign-ups and changed profiles to the customers table; return it with each winning delivery."""
     warehouse = open_warehouse(spark, data_dir, output_dir, CUSTOMERS)
-    feed = Folder(spark, data_dir).stream(CUSTOMER_FEED.name, files_per_batch)
+    feed = current_tables(spark, data_dir).stream(CUSTOMER_FEED.name, files_per_batch)
     tables.start_customer_upsert(feed, warehouse).awaitTermination()
-    with warehouse.change() as change:
-        tables.merge_profiles(change)
     return warehouse.customers.join(tables.PROFILE_VERSIONS.read(warehouse), "customer_id", "left")
 
 
@@ -67,7 +86,7 @@ def stream_hourly_heatmap(
 ) -> DataFrame:
     """Keep the number and sum of high amounts per hour, merchant and location up to date."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    feed = Folder(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
+    feed = current_tables(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
     dashboards.start_hourly_heatmap(feed, warehouse).awaitTermination()
     return dashboards.HOURLY_HEATMAP.read(warehouse)
 
@@ -77,7 +96,7 @@ def stream_device_attribution(
 ) -> DataFrame:
     """Keep count of the high amounts that are paid, by anyone, on each customer's devices."""
     warehouse = open_warehouse(spark, data_dir, output_dir, CUSTOMERS, DEVICES, CUSTOMER_DEVICES)
-    feed = Folder(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
+    feed = current_tables(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
     dashboards.start_device_attribution(feed, warehouse).awaitTermination()
     names = warehouse.customers.select("customer_id", "name")
     return names.join(dashboards.DEVICE_ATTRIBUTION.read(warehouse), "customer_id")
@@ -88,7 +107,7 @@ def stream_device_sessions(
 ) -> DataFrame:
     """Keep each device's payments grouped into sessions that 30 idle minutes end."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    feed = Folder(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
+    feed = current_tables(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
     dashboards.start_device_sessions(feed, warehouse).awaitTermination()
     return dashboards.device_sessions(warehouse)
 
@@ -98,7 +117,7 @@ def stream_daily_limit_crossings(
 ) -> DataFrame:
     """Signal the payment with which a customer's spending for a day passes 8000."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    feed = Folder(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
+    feed = current_tables(spark, data_dir).stream(TRANSACTION_FEED.name, files_per_batch)
     signals.start_daily_limit_crossings(feed, warehouse).awaitTermination()
     return warehouse[signals.LIMIT_CROSSINGS]
 
@@ -107,7 +126,7 @@ def stream_change_then_spend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Signal a likely account takeover: a changed email, and a high amount within the next 24 hours."""
-    warehouse, source = open_warehouse(spark, data_dir, output_dir, CUSTOMERS), Folder(spark, data_dir)
+    warehouse, source = open_warehouse(spark, data_dir, output_dir, CUSTOMERS), current_tables(spark, data_dir)
     feeds = [source.stream(feed.name, files_per_batch) for feed in (TRANSACTION_FEED, CUSTOMER_FEED)]
     signals.start_change_then_spend(*feeds, warehouse).awaitTermination()
     return warehouse[signals.TAKEOVER_SIGNALS]

@@ -154,6 +154,12 @@ TRANSACTION_FEED = Table("transaction_feed", ("delivery_id",), (*_DELIVERY_FIELD
 
 CUSTOMER_FEED = Table("customer_feed", ("delivery_id",), (*_DELIVERY_FIELDS, *CUSTOMERS.fields))
 
+ACCOUNT_FEED = Table("account_feed", ("delivery_id",), (*_DELIVERY_FIELDS, *ACCOUNTS.fields))
+
+DEVICE_FEED = Table("device_feed", ("delivery_id",), (*_DELIVERY_FIELDS, *DEVICES.fields))
+
+LINK_FEED = Table("link_feed", ("delivery_id",), (*_DELIVERY_FIELDS, *CUSTOMER_DEVICES.fields))
+
 INSERT_REQUESTS = Table(
     "insert_requests",
     key=("request_id",),
@@ -185,7 +191,6 @@ REVIEW_OUTCOMES = Table(
 # The six stored tables, parents before the tables that refer to them.
 STORED = (CUSTOMERS, ACCOUNTS, DEVICES, CUSTOMER_DEVICES, BANK_TRANSACTIONS, FRAUD_ALERTS)
 
-TABLES = {
-    table.name: table
-    for table in (*STORED, TRANSACTION_FEED, CUSTOMER_FEED, INSERT_REQUESTS, IDENTITY_LOOKUP, REVIEW_OUTCOMES)
-}
+_FEEDS = (TRANSACTION_FEED, CUSTOMER_FEED, ACCOUNT_FEED, DEVICE_FEED, LINK_FEED)
+
+TABLES = {table.name: table for table in (*STORED, *_FEEDS, INSERT_REQUESTS, IDENTITY_LOOKUP, REVIEW_OUTCOMES)}

@@ -3,11 +3,12 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
 from ledgerhound.errors import SchemaMismatch
-from ledgerhound.schema import STORED, Table
+from ledgerhound.schema import NOW, STORED, Field, Table
 from ledgerhound.sources.warehouse import Change, Warehouse
 
 NAMESPACE = "fraud"
@@ -40,7 +41,7 @@ class PublishedWarehouse(Warehouse):
 
     def is_published(self, table: Table) -> bool:
         """Whether the table is in the catalog. One that still leans on attached input files is not."""
-        return table.name in self and all(path.startswith(self._parent(table)) for path in self.folders(table.name))
+        return table.name in self and not self.attached(table.name)
 
     def _parent(self, table: Table) -> str:
         return f"{self.root}/{table.name}/"
@@ -57,9 +58,12 @@ class PublishedWarehouse(Warehouse):
     def _point(self, table: Table, location: str) -> None:
         name, sql = f"{self.namespace}.{table.name}", self.spark.sql
         if not self.spark.catalog.tableExists(name):
-            sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {_quoted(location)}")
+            columns = ", ".join(map(_declaration, table.fields))
+            options = f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(location)}"
+            sql(f"CREATE TABLE {name} ({columns}) USING parquet {options}")
             return
-        found = [(row.col_name, row.data_type) for row in sql(f"DESCRIBE {name}").collect()]
+        described = takewhile(lambda row: row.col_name, sql(f"DESCRIBE {name}").collect())
+        found = [(row.col_name, row.data_type) for row in described]
         if found != list(table.types.items()):
             raise SchemaMismatch(f"the catalog already has a table {name} with other columns: {found}")
         sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
@@ -72,5 +76,12 @@ def reopen(spark: SparkSession, root: str) -> Warehouse:
     return PublishedWarehouse(spark, root, namespace) if namespace else warehouse
 
 
+def _declaration(field: Field) -> str:
+    """A column with its default. Lengths are left to the loads, because stored rows need not keep them."""
+    if field.default is None:
+        return f"`{field.name}` {field.type}"
+    return f"`{field.name}` {field.type} DEFAULT {'localtimestamp()' if field.default == NOW else field.default}"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

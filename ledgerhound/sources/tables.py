@@ -37,18 +37,18 @@ class Folder(Tables):
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._location = str(location).rstrip("/")
+        self.location = str(location).rstrip("/")
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self._location}/{name}.parquet"
+        return f"{self.location}/{name}.parquet"
 
-    def existing_path(self, name: str) -> str:
+    def existing_paths(self, name: str) -> list[str]:
         """Where a table lies, in a form that holds from any working directory. Raises if nothing is there."""
-        files = Files(self.spark, self._location)
+        files = Files(self.spark, self.location)
         if not files.exists(self.path(name)):
             raise FileNotFoundError(f"there is no table at {self.path(name)}")
-        return files.qualified(self.path(name))
+        return [files.qualified(self.path(name))]
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(TABLES[name].ddl).parquet(self.path(name))
@@ -69,4 +69,4 @@ class Folder(Tables):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a directory; as a pattern in braces it may also be a single file.
-        return reader.parquet(f"{self._location}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.location}/{{{name}.parquet}}")

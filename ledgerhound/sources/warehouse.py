@@ -6,28 +6,36 @@ the old tables and afterwards the new ones, never a mix. Nothing is overwritten
 
     <root>/_commits/0000000007.json
     <root>/<table>/<folder>/part-*.parquet
+
+An update rewrites only the files that hold a changed row. In place of their folder, the commit then lists what
+is left of it. Transactions are laid out by month when they are copied, which keeps files and lists apart by age.
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import reduce
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.errors import SchemaMismatch, WriteConflict
-from ledgerhound.schema import Table
+from ledgerhound.functions.times import month_start
+from ledgerhound.schema import BANK_TRANSACTIONS, Table
 from ledgerhound.session import in_parallel
 from ledgerhound.sources.files import Files
 from ledgerhound.sources.formats import PARQUET, FileFormat
 from ledgerhound.sources.tables import Folder, Tables
 
+_INPUT_NOTE = "input"
+
 
 @dataclass
 class _Commit:
@@ -53,26 +61,37 @@ class Snapshot(Tables):
         return self._read(name, self.folders(name))
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's rows."""
+        """The folders, and single files, that hold a table's rows."""
         if name not in self:
             raise KeyError(f"{self.root} has no table {name}")
         return list(self._commit.folders[name])
 
+    def attached(self, name: str) -> list[str]:
+        """Those of a table's folders that lie outside the warehouse."""
+        return [path for path in self.folders(name) if not path.startswith(f"{self.root}/{name}/")]
+
     def note(self, name: str) -> Any:
         """A value that a job committed along with its tables, such as the last batch that it applied."""
         return self._commit.notes.get(name)
 
-    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def _read(self, name: str, folders: Sequence[str], *more: str) -> DataFrame:
         columns = self._commit.columns[name].items()
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
-        reader = reader.schema(", ".join(f"`{column}` {kind}" for column, kind in columns))
-        # Attached input is read apart from the rest, because it may be laid out in partition directories.
-        groups = groupby(folders, lambda folder: folder.startswith(f"{self.root}/{name}/"))
-        names = [f"`{column}`" for column, _ in columns]
-        return reduce(DataFrame.union, (reader.load(list(paths)).selectExpr(*names) for _, paths in groups))
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in columns)
+
+        def input_table(path: str) -> str | None:
+            found = re.match(rf".*/{re.escape(name)}\.parquet(?=/|$)", path)
+            return found and found[0]
+
+        def load(base: str | None, paths: list[str]) -> DataFrame:
+            # Only attached input can have declared columns in the names of its directories.
+            layout = {"recursiveFileLookup": True} if not base else {} if paths == [base] else {"basePath": base}
+            rows = self.spark.read.load(paths, self._format.name, schema, **self._format.read_options, **layout)
+            return rows.selectExpr(*(f"`{column}`" for column, _ in columns), *more)
+
+        return reduce(DataFrame.union, (load(base, list(paths)) for base, paths in groupby(folders, input_table)))
 
 
 class Change(Snapshot):
@@ -87,7 +106,7 @@ class Change(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole of a table."""
-        return self._write(name, rows, keep=[])
+        return self._write(name, rows, keep=[], history=True)
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Append to several tables side by side."""
@@ -98,19 +117,30 @@ class Change(Snapshot):
         return dict(zip(tables, in_parallel(self.spark, lambda item: self.replace(*item), tables.items())))
 
     def upsert(self, name: str, rows: DataFrame, key: str, among: Column | None = None) -> DataFrame:
-        """Add rows in place of those with the same key. Only folders that hold such a key are rewritten.
+        """Add rows in place of those with the same key. Only files that hold such a key are rewritten.
 
         If every row to be replaced meets the condition ``among``, the others are copied without a shuffle.
         """
         earlier, exposed = self.folders(name), F.lit(True) if among is None else among.eqNullSafe(True)
         written = self.append(name, rows)
-        keys = written.select(key)
-        if stale := self._folders_holding(name, earlier, exposed, keys):
+        keys, latest = written.select(key), self.folders(name)[-1]
+        if stale := self._files_holding(name, earlier, exposed, keys):
             old = self._read(name, stale)
             survivors = old.where(~exposed).unionByName(old.where(exposed).join(keys, key, "left_anti"))
-            self._write(name, survivors, keep=[folder for folder in self.folders(name) if folder not in stale])
+            self._write(name, survivors, keep=[*self._without(name, earlier, stale), latest], history=True)
         return written
 
+    def copy_in(self, name: str) -> None:
+        """Copy what is still attached of a table into the warehouse."""
+        if outside := self.attached(name):
+            inside = sorted(set(self.folders(name)) - set(outside))
+            self._write(name, self._read(name, outside), keep=inside, history=True)
+
+    def attach(self, source: Folder, table: Table) -> None:
+        """Make the files in ``source``, which are never changed, the whole of a table."""
+        self.register(table.name, table.types, source.existing_paths(table.name))
+        self.set_note(_INPUT_NOTE, Files(self.spark, source.location).qualified(source.location))
+
     def compact(self, name: str, newest: int) -> None:
         """Merge a table's ``newest`` folders into one, if it has that many."""
         folders = self.folders(name)
@@ -134,22 +164,44 @@ class Change(Snapshot):
         """An unused path below the warehouse's folder for ``name``."""
         return f"{self.root}/{name}/{self._commit.version}-{uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, keep: Sequence[str], history: bool = False) -> DataFrame:
         columns = self._commit.columns[name] if keep else dict(rows.dtypes)
         if dict(rows.dtypes) != columns:
             raise SchemaMismatch(f"{name} has the columns {columns}, but the new rows have {rows.dtypes}")
-        folder = self.new_folder(name)
-        writer = rows.selectExpr(*(f"`{column}`" for column in columns)).write
+        folder, rows = self.new_folder(name), rows.selectExpr(*(f"`{column}`" for column in columns))
+        writer = rows.write
+        if history and name == BANK_TRANSACTIONS.name:
+            writer = rows.withColumn("month", month_start("timestamp")).write.partitionBy("month")
         writer.format(self._format.name).options(**self._format.write_options).save(folder)
         self.register(name, columns, [*keep, folder])
         return self._read(name, [folder])
 
-    def _folders_holding(self, name: str, folders: Sequence[str], among: Column, keys: DataFrame) -> list[str]:
+    def _files_holding(self, name: str, folders: Sequence[str], among: Column, keys: DataFrame) -> list[str]:
         if not folders:
             return []
-        tagged = [self._read(name, [path]).withColumn("_folder", F.lit(n)) for n, path in enumerate(folders)]
-        hits = reduce(DataFrame.union, tagged).where(among).join(keys, keys.columns, "left_semi")
-        return [folders[number] for (number,) in hits.select("_folder").distinct().collect()]
+        rows = self._read(name, folders, "_metadata.file_path AS _file").where(among)
+        hits = rows.join(keys, keys.columns, "left_semi").select("_file").distinct()
+        return sorted(_location(file) for (file,) in hits.collect())
+
+    def _without(self, name: str, folders: Sequence[str], files: Sequence[str]) -> Iterator[str]:
+        """What is left of ``folders`` when ``files`` go, as the fewest folders and files that say so."""
+        touched = {path for file in files for path in _lineage(file)}
+        for folder in folders:
+            if folder not in touched:
+                yield folder
+                continue
+            lineages = (_lineage(_location(file)) for file in self._read(name, [folder]).inputFiles())
+            yield from sorted({next((path for path in line if path not in touched), "") for line in lineages} - {""})
+
+
+def _location(uri: str) -> str:
+    """A file's URI in the form in which commits list paths."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def _lineage(file: str) -> Iterator[str]:
+    """The folders above a file, from the top, and then the file."""
+    return accumulate(file.split("/"), "{}/{}".format)
 
 
 class Warehouse(Snapshot):
@@ -185,7 +237,7 @@ class Warehouse(Snapshot):
         if absent := [table for table in tables if table.name not in self]:
             with self.change() as change:
                 for table in absent:
-                    change.register(table.name, table.types, [source.existing_path(table.name)])
+                    change.attach(source, table)
 
     def declare(self, tables: Mapping[str, Mapping[str, str]]) -> None:
         """Create absent tables, given by their column types, without any rows."""
@@ -193,3 +245,26 @@ class Warehouse(Snapshot):
             with self.change() as change:
                 for name in absent:
                     change.register(name, tables[name])
+
+
+class Current(Folder):
+    """The tables of ``source`` as jobs have left them: each one that ``written`` holds is read from there."""
+
+    def __init__(self, source: Folder, written: Snapshot):
+        super().__init__(source.spark, source.location)
+        self._source, self._written = source, written
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return (self._written if name in self._written else self._source)[name]
+
+    def existing_paths(self, name: str) -> list[str]:
+        return self._written.folders(name) if name in self._written else self._source.existing_paths(name)
+
+    def checked(self, name: str) -> DataFrame:
+        return self._written[name] if name in self._written else self._source.checked(name)
+
+
+def open_tables(spark: SparkSession, location: str) -> Folder:
+    """The tables of an input folder, or those of a warehouse together with the rest of the input it came from."""
+    written = Warehouse(spark, location).snapshot()
+    return Current(Folder(spark, written.note(_INPUT_NOTE) or location), written)

@@ -18,6 +18,8 @@ from ledgerhound.sources.warehouse import Change, Warehouse
 # Each batch leaves a small folder in every table that it adds to. This many are merged into one, once.
 COMPACT_AFTER_BATCHES = 64
 
+OUT_OF_ORDER = "the files of the feed have come out of delivery order"
+
 # State that is never evicted has to live on the executors' disks, not on their heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,14 +33,27 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], columns: Sequence[s
     """Each key once, with the ``columns`` of its lowest ``delivery_id``, in the batch that first brings it.
 
     ``dropDuplicates`` would keep an arbitrary one of several deliveries in a batch. An aggregate picks the
-    lowest, but emits a key again whenever it recurs; a key is new while it has seen only one batch time.
+    lowest, but emits a key again whenever it recurs; a key is new while it has seen only one batch time. If a
+    later batch brings a lower delivery of a key, the wrong one has been counted, and the stream fails.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy(*keys).agg(
         F.min_by(F.struct(*columns), "delivery_id").alias("first"),
         F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        F.expr("min(batch_time) = min(struct(delivery_id, batch_time)).batch_time AS in_order"),
     )
-    return seen.where("is_new").select(*keys, "first.*")
+    is_new = F.when(F.col("in_order"), F.col("is_new")).otherwise(F.raise_error(OUT_OF_ORDER))
+    return seen.where(is_new).select(*keys, "first.*")
+
+
+def require_rising(change: Change, name: str, deliveries: DataFrame) -> None:
+    """Fail unless the new ``deliveries`` all follow those that the stream ``name`` has applied so far."""
+    lowest, highest = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    if lowest is not None:
+        applied = change.note(f"highest_delivery:{name}")
+        if applied is not None and lowest < applied:
+            raise CheckFailed(f"{OUT_OF_ORDER}: {lowest} is new, but {applied} has been applied")
+        change.set_note(f"highest_delivery:{name}", highest)
 
 
 def counted_payments(feed: DataFrame, columns: Sequence[str]) -> DataFrame:

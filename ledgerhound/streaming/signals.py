@@ -60,6 +60,7 @@ def start_daily_limit_crossings(
     day = list(_DAILY_SPEND.keys)
 
     def apply_batch(change: Change, payments: DataFrame) -> None:
+        runner.require_rising(change, LIMIT_CROSSINGS, payments)
         earlier = _DAILY_SPEND.fold(matching(change[_DAILY_SPEND.name], payments, day))
         sums = {"batch_payments": F.lit(1), "batch_spent": F.col("amount")}
         in_order = running(slice_by_quantiles(payments, "delivery_id"), day, ["delivery_id"], sums=sums)

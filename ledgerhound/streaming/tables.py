@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhound.functions.tiers import is_high_amount
 from ledgerhound.operators.detection import alerts_for, due_transactions
-from ledgerhound.operators.validation import column_fault
-from ledgerhound.plans.loading import append_deliveries, outcomes_table, unrecorded
+from ledgerhound.operators.integrity import require_empty
+from ledgerhound.operators.validation import accepted, column_fault
+from ledgerhound.plans.loading import append_deliveries, outcomes_table, since, unrecorded
 from ledgerhound.policy import THRESHOLDS, Thresholds
 from ledgerhound.primitives.keyed import first_per_key, last_per_key, matching
 from ledgerhound.schema import BANK_TRANSACTIONS, CUSTOMERS, FRAUD_ALERTS
+from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.warehouse import Change, Warehouse
 from ledgerhound.streaming import runner
 from ledgerhound.streaming.totals import Totals
@@ -23,8 +25,7 @@ PROFILE_VERSIONS = Totals(
     "customer_profile_versions", {"customer_id": "string"}, {"last_delivery_id": ("bigint", "max")}
 )
 
-_PENDING_PROFILES = "customer_profiles_pending"
-_PENDING_COLUMNS = {**CUSTOMERS.types, "delivery_id": "bigint"}
+_STREAMED_COLUMNS = {**FRAUD_ALERTS.types, "delivery_id": "bigint"}
 
 
 def start_alerts(
@@ -37,70 +38,72 @@ def start_alerts(
     """Append to ``fraud_alerts`` one alert per transaction, from its first delivery with a high amount.
 
     The alerts table is the only state, so an alert from staff or from a batch run also suppresses one here.
-    ``STREAMED_ALERTS`` holds a copy of those that this stream raised.
+    ``STREAMED_ALERTS`` holds a copy of those that a stream raised, each with its delivery.
     """
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
         first = first_per_key(batch, ["transaction_id"], "delivery_id")
-        alerted = matching(change.fraud_alerts.select("transaction_id").distinct(), batch, ["transaction_id"])
-        due = due_transactions(first, alerted, thresholds)
-        raised = change.append(STREAMED_ALERTS, alerts_for(due, clock(), thresholds))
-        change.append(FRAUD_ALERTS.name, raised)
+        if change.folders(STREAMED_ALERTS):
+            raised = since(change[STREAMED_ALERTS], batch, "delivery_id").withColumnRenamed("delivery_id", "used")
+            require_empty(first.join(raised, "transaction_id").where("delivery_id < used"), runner.OUT_OF_ORDER)
+        _raise_alerts(change, first, clock(), thresholds)
 
-    warehouse.declare({STREAMED_ALERTS: FRAUD_ALERTS.types})
+    warehouse.declare({STREAMED_ALERTS: _STREAMED_COLUMNS})
     high = feed.where("transaction_id IS NOT NULL").where(is_high_amount(thresholds))
     return runner.start("alerts", high.select("delivery_id", "transaction_id", "amount"), warehouse, apply_batch, every)
 
 
 def start_ingest(
-    feed: DataFrame, warehouse: Warehouse, thresholds: Thresholds = THRESHOLDS, every: str | None = None
+    feed: DataFrame,
+    warehouse: Warehouse,
+    thresholds: Thresholds = THRESHOLDS,
+    every: str | None = None,
+    alert_clock: Callable[[], datetime] | None = None,
 ) -> StreamingQuery:
-    """Append valid payments to ``bank_transactions`` and quarantine the rest, just as the batch load does."""
+    """Append valid payments to ``bank_transactions`` and quarantine the rest, just as the batch load does.
+
+    With an ``alert_clock``, high amounts are alerted in the same commit, so no reader sees one without its alert.
+    """
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        append_deliveries(change, BANK_TRANSACTIONS, batch, thresholds, small_batch=True)
+        judged = append_deliveries(change, BANK_TRANSACTIONS, batch, thresholds, small_batch=True)
+        runner.require_rising(change, "ingest", judged)
+        if alert_clock:
+            _raise_alerts(change, accepted(judged).where(is_high_amount(thresholds)), alert_clock(), thresholds)
 
-    warehouse.declare({outcomes_table(BANK_TRANSACTIONS): {**dict(feed.dtypes), "outcome": "string"}})
+    outcomes = {**dict(feed.dtypes), "outcome": "string"}
+    warehouse.declare({outcomes_table(BANK_TRANSACTIONS): outcomes, STREAMED_ALERTS: _STREAMED_COLUMNS})
     return runner.start("ingest", feed, warehouse, apply_batch, every)
 
 
-def start_customer_upsert(
-    feed: DataFrame, warehouse: Warehouse, batches_per_merge: int = 16, every: str | None = None
-) -> StreamingQuery:
+def _raise_alerts(change: Change, payments: DataFrame, run_time: datetime, thresholds: Thresholds) -> None:
+    alerted = matching(change.fraud_alerts, payments, ["transaction_id"])
+    due = due_transactions(payments, alerted, thresholds)
+    raised = change.append(STREAMED_ALERTS, alerts_for(due, run_time, thresholds, keeping=["delivery_id"]))
+    change.append(FRAUD_ALERTS.name, raised.drop("delivery_id"))
+
+
+def start_customer_upsert(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert profiles into ``customers``. They may come in any order: the highest delivery id wins.
 
-    Changed profiles are scattered over the whole table, so a merge rewrites most of it. Batches therefore
-    only store their winners, which are merged after ``batches_per_merge`` batches or by ``merge_profiles``.
+    Readers see each batch as soon as it is committed. It rewrites the files that hold one of its customers, so
+    a longer interval ``every`` trades freshness for less writing.
     """
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
         unusable = batch.where("outcome IS NOT NULL").distinct()
-        written = change.append_all(
-            {
-                _PENDING_PROFILES: _newer_profiles(batch.where("outcome IS NULL"), change[PROFILE_VERSIONS.name]),
-                PROFILE_QUARANTINE: unrecorded(unusable, "delivery_id", change, PROFILE_QUARANTINE),
-            }
-        )
-        PROFILE_VERSIONS.add(change, written[_PENDING_PROFILES].withColumnRenamed("delivery_id", "last_delivery_id"))
-        if len(change.folders(_PENDING_PROFILES)) >= batches_per_merge:
-            merge_profiles(change)
+        change.append(PROFILE_QUARANTINE, unrecorded(unusable, "delivery_id", change, PROFILE_QUARANTINE))
+        newer = materialize(_newer_profiles(batch.where("outcome IS NULL"), change[PROFILE_VERSIONS.name]))
+        change.upsert(CUSTOMERS.name, newer.select(*CUSTOMERS.columns), "customer_id")
+        PROFILE_VERSIONS.add(change, newer.selectExpr("customer_id", "delivery_id AS last_delivery_id"))
 
     PROFILE_VERSIONS.declare(warehouse)
-    warehouse.declare({_PENDING_PROFILES: _PENDING_COLUMNS})
     judged = feed.withColumn("outcome", column_fault(CUSTOMERS, feed))
     return runner.start("customer_upsert", judged, warehouse, apply_batch, every)
 
 
-def merge_profiles(change: Change) -> None:
-    """Bring ``customers`` up to date with the profiles that the stream has stored since the last merge."""
-    if change.folders(_PENDING_PROFILES):
-        latest = last_per_key(change[_PENDING_PROFILES], ["customer_id"], "delivery_id")
-        change.upsert(CUSTOMERS.name, latest.drop("delivery_id"), "customer_id")
-        change.register(_PENDING_PROFILES, _PENDING_COLUMNS)
-
-
 def _newer_profiles(usable: DataFrame, versions: DataFrame) -> DataFrame:
     key = ["customer_id"]
     applied = PROFILE_VERSIONS.fold(matching(versions, usable, key))
     latest = last_per_key(usable, key, "delivery_id").join(applied, key, "left")
-    return latest.where("last_delivery_id IS NULL OR last_delivery_id < delivery_id").select(*_PENDING_COLUMNS)
+    return latest.where("last_delivery_id IS NULL OR last_delivery_id < delivery_id")

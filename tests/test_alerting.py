@@ -12,9 +12,9 @@ from ledgerhound.operators.reports import VIEWS
 from ledgerhound.plans import alerting as jobs
 from ledgerhound.plans.loading import quarantine_table
 from ledgerhound.policy import Thresholds
-from ledgerhound.queries import alerting, loading, reports, streams
+from ledgerhound.queries import alerting, analysis, graph, loading, reports, streams
 from ledgerhound.queries.common import RUN_TIME, open_warehouse
-from ledgerhound.schema import BANK_TRANSACTIONS, FRAUD_ALERTS
+from ledgerhound.schema import BANK_TRANSACTIONS, FRAUD_ALERTS, STORED
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Warehouse
 from tests.crashes import crash_at_commit
@@ -70,8 +70,8 @@ def test_detection_takes_other_thresholds(spark, small_bank, output):
 
 
 def test_the_whole_run_resumes_after_every_stage(spark, awkward_bank, output):
-    for stage in (1, 1, 2):
-        with crash_at_commit(stage, after=True):
+    for stage, after in ((1, False), (1, True), (2, True)):
+        with crash_at_commit(stage, after):
             alerting.feed_to_alert_report(spark, awkward_bank, output)
     assert_matches_sql(alerting.feed_to_alert_report(spark, awkward_bank, output), "feed_to_alert_report", awkward_bank)
 
@@ -92,8 +92,9 @@ def test_the_whole_run_resumes_after_every_stage(spark, awkward_bank, output):
 
 
 def test_probes_come_out_in_every_severity_and_stay_in_the_copy(spark, small_bank, output):
-    for _ in range(2):
-        probes = alerting.severity_probe_run(spark, small_bank, output).where("is_probe")
+    for run_time in (RUN_TIME, RUN_TIME, RUN_TIME + timedelta(1)):
+        probes = alerting.severity_probe_run(spark, small_bank, output, run_time).where("is_probe")
+        assert rows_of(probes, "created_at") == [(run_time,)] * 3
         assert rows_of(probes, "amount", "severity", "customer_name") == [
             (5000, "Moderate", "Stand In"),
             (7000, "High", "Stand In"),
@@ -126,3 +127,50 @@ def test_jobs_share_a_warehouse_before_and_after_it_is_published(spark, bank, ou
     loading.ingest_transactions(spark, folder, output)
     assert spark.sql("SELECT sum(total_alerts) FROM fraud.vi_alerts_per_week").first()[0] == 3
     assert rows_of(spark.table("fraud.bank_transactions"), "reason") == [(BY_THE_RULE,), ("High amount",)]
+
+
+def test_reports_by_name_show_what_jobs_have_written(spark, bank, output):
+    incoming = payment("incoming", 9000, customer_id="c1", device_id="d1")
+    folder = bank(**linked([("c1", "d1")]), transaction_feed=[delivered(1, incoming)])
+    loading.ingest_transactions(spark, folder, output)
+    alerting.run_detection(spark, folder, output)
+    assert rows_of(reports.alert_details(spark, output), "transaction_id") == [("incoming",)]
+    assert rows_of(analysis.customer_risk_profile(spark, output), "worst_severity") == [("Critical",)]
+    assert ("Alert", 1) in rows_of(graph.refresh_graph(spark, folder, output), "element", "total")
+    assert rows_of(analysis.review_backlog(spark, output), "open_count") == [(0,), (0,), (1,)]
+
+
+def test_rule_alerts_are_stored_once_and_after_detection(spark, bank, output):
+    paid = [payment(f"t{n}", 3000 * n, customer_id="c1", location=f"Town {n}") for n in (0, 1, 2)]
+    known = {"alert_id": "l1", "transaction_id": "t1", "description": "Location mismatch"}
+    folder = bank(bank_transactions=paid, fraud_alerts=[known])
+    with crash_at_commit(2, after=True):
+        alerting.store_rule_alerts(spark, folder, output)
+    assert rows_of(alerting.store_rule_alerts(spark, folder, output), "transaction_id", "description") == [
+        ("t2", "Location mismatch"),
+        ("t2", "Transaction of $6000.00 flagged for review"),
+    ]
+    assert sum(row.total_alerts for row in reports.alerts_per_week(spark, output).collect()) == 3
+
+
+def test_the_joint_report_writes_history_once_and_declares_defaults(spark, bank, output):
+    places = ["Leeds", "leeds", "", "merchant", "St. `Ives"]
+    paid = [payment(f"t{n}", 5000, device_id="d1", merchant="M", location=place) for n, place in enumerate(places)]
+    folder = bank(**linked([("c1", "d1")]), bank_transactions=[*paid, payment("untouched", 1)])
+    alerting.report_current_tables(spark, folder, output)
+    assert sum(pq.read_metadata(file).num_rows for file in Path(output, "bank_transactions").rglob("*.parquet")) == 6
+
+    [wide] = Warehouse(spark, output)[jobs.HEATMAP_MATRIX].collect()
+    assert wide.asDict() == {"merchant": "M", **dict.fromkeys(["#2", "Leeds", "leeds#2", "merchant#2", "St. 'Ives"], 1)}
+    defaults = [
+        (field.name, field.metadata["CURRENT_DEFAULT"])
+        for table in STORED
+        for field in spark.table(f"fraud.{table.name}").schema
+        if "CURRENT_DEFAULT" in field.metadata
+    ]
+    assert defaults == [
+        ("risk_score", "50"),
+        ("balance", "0.00"),
+        ("is_flagged", "false"),
+        ("created_at", "localtimestamp()"),
+    ]

@@ -1,14 +1,17 @@
 """What the feed loads write, and that repeating them changes nothing."""
 
+import pytest
+
 from ledgerhound.plans import heatmap
 from ledgerhound.plans.loading import quarantine_table
+from ledgerhound.plans.repair import orphans_table
 from ledgerhound.queries import loading
 from ledgerhound.queries.common import open_warehouse
 from ledgerhound.schema import BANK_TRANSACTIONS, TRANSACTION_FEED
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Warehouse
 from tests.crashes import crash_at_commit
-from tests.support import assert_matches_sql, delivered, payment, rows_of
+from tests.support import NOON, assert_matches_sql, customer, delivered, payment, rows_of
 
 
 def test_a_restarted_ingest_stores_each_delivery_once(spark, bank, output):
@@ -21,8 +24,9 @@ def test_a_restarted_ingest_stores_each_delivery_once(spark, bank, output):
     folder = bank(bank_transactions=[payment("stored", 7)], transaction_feed=feed)
     with crash_at_commit(2):
         loading.ingest_transactions(spark, folder, output)
-    assert loading.ingest_transactions(spark, folder, output).count() == 4
-    assert loading.ingest_transactions(spark, folder, output).isEmpty()
+    for second in ("accepted", "duplicate_key"):
+        outcomes = rows_of(loading.ingest_transactions(spark, folder, output), "delivery_id", "outcome")
+        assert outcomes == [(1, "unknown_account"), (2, second), (3, "duplicate_key"), (4, "duplicate_key")]
 
     warehouse = Warehouse(spark, output)
     stored = rows_of(warehouse.bank_transactions, "transaction_id", "amount", "is_flagged", "reason")
@@ -53,3 +57,64 @@ def test_heatmap_batches_may_repeat_or_come_out_of_order(spark, awkward_bank, ou
     for number in (0, 2, 1, 2):
         heatmap.apply_batch(warehouse, batches[number])
     assert_matches_sql(warehouse[heatmap.HEATMAP], "incremental_heatmap_refresh", awkward_bank)
+
+
+def test_a_correction_rewrites_only_its_month_and_an_older_delivery_cannot_undo_it(spark, bank, output):
+    def paid(month: int, amount: int) -> dict:
+        return payment(f"t{month}", amount, timestamp=NOON.replace(month=month))
+
+    def files_after(*feed: dict) -> set[str]:
+        folder = bank(bank_transactions=[paid(month, 100) for month in range(1, 7)], transaction_feed=feed)
+        loading.merge_transaction_corrections(spark, folder, output)
+        return set(Warehouse(spark, output).bank_transactions.inputFiles())
+
+    before = files_after(delivered(1, paid(6, 100)), delivered(2, paid(6, 200)))
+    after = files_after(delivered(1, paid(6, 100)), delivered(3, paid(2, 300)))
+    assert ["month=2025-02-01" in file for file in before - after] == [True]
+    amounts = rows_of(Warehouse(spark, output).bank_transactions, "transaction_id", "amount")
+    assert amounts == [("t1", 100), ("t2", 300), ("t3", 100), ("t4", 100), ("t5", 100), ("t6", 200)]
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_restarted_release_lets_in_what_was_waiting_once(spark, bank, output, after):
+    feed = [
+        payment("blocked", 1, account_id="late"),
+        payment("blocked", 2),
+        payment("freed", 5000, account_id="late", customer_id="c1", device_id="d1"),
+        payment("unlinked", 4, customer_id="c1", device_id="d2"),
+    ]
+    folder = bank(
+        customers=[customer("c1")],
+        transaction_feed=[delivered(*numbered) for numbered in enumerate(feed)],
+        account_feed=[delivered(1, {"account_id": "late", "account_type": "Savings"})],
+        device_feed=[delivered(n, {"device_id": f"d{n}"}) for n in (1, 2)],
+        link_feed=[delivered(1, {"customer_id": "c1", "device_id": "d1"})],
+    )
+    with crash_at_commit(3, after):
+        loading.release_quarantine(spark, folder, output)
+    assert rows_of(loading.release_quarantine(spark, folder, output)) == [
+        (0, "blocked", 1, "unknown_account", "duplicate_key", None),
+        (2, "freed", 5000, "unknown_account", "accepted", True),
+        (3, "unlinked", 4, "unknown_device", "unlinked_device", None),
+    ]
+    warehouse = Warehouse(spark, output)
+    assert rows_of(warehouse.bank_transactions, "amount", "reason") == [(2, None), (5000, "High amount")]
+    assert rows_of(warehouse[quarantine_table(BANK_TRANSACTIONS)], "delivery_id") == [(0,), (3,)]
+
+
+def test_orphans_take_their_dependants_along_and_the_copy_is_sound(spark, bank, output):
+    folder = bank(
+        accounts=[{"account_id": "a1", "customer_id": "gone"}, {"account_id": "ownerless"}],
+        bank_transactions=[payment("t1", 1, account_id="a1", reason="Note"), payment("t2", 1, account_id="ownerless")],
+        fraud_alerts=[{"alert_id": f"l{n}", "transaction_id": f"t{n}"} for n in (1, 2, 3)],
+    )
+    assert rows_of(loading.quarantine_orphans(spark, folder, output)) == [
+        ("accounts", "a1", "unknown_parent"),
+        ("bank_transactions", "t1", "removed_parent"),
+        ("fraud_alerts", "l1", "removed_parent"),
+        ("fraud_alerts", "l3", "unknown_parent"),
+    ]
+    copy = Warehouse(spark, f"{output}/repaired")
+    both = copy.bank_transactions.unionByName(copy[orphans_table(BANK_TRANSACTIONS)].drop("orphan_reason"))
+    assert rows_of(both) == rows_of(Folder(spark, folder).bank_transactions)
+    assert loading.quarantine_orphans(spark, copy.root).isEmpty()

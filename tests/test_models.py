@@ -1,5 +1,6 @@
 """Held-out quality of the learned jobs, and that none of them peeks at what it must not see."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.times import timestamp_literal
-from ledgerhound.models import anomaly, embeddings, forecast, fraud, segments
+from ledgerhound.models import anomaly, customer_risk, drift, embeddings, forecast, fraud, segments
 from ledgerhound.plans import learning as jobs
 from ledgerhound.policy import Thresholds
 from ledgerhound.queries import learning
@@ -179,3 +180,53 @@ def test_at_high_volume_the_forecast_is_clearly_better_than_the_recent_mean(spar
     baseline = coming.severity.map(recent.groupby("severity").actual_count.mean())
     errors = [(guess - coming.actual_count).abs().sum() for guess in (coming.forecast_count, baseline)]
     assert coming.actual_count.sum() >= 5000 and errors[0] <= 0.8 * errors[1]
+
+
+def test_a_stray_old_row_hardly_moves_the_forecast(spark, large_bank):
+    payments = Folder(spark, large_bank).bank_transactions.select("timestamp", "amount")
+    strays = spark.sql("VALUES (TIMESTAMP_NTZ '1900-01-01', 5000), (TIMESTAMP_NTZ '1970-01-01', 9000)")
+    usual, disturbed = (
+        forecast.forecast_daily_alerts(rows, FIRST_FORECAST_DAY).toPandas().sort_values(["date", "severity"])
+        for rows in (payments, payments.union(strays))
+    )
+    np.testing.assert_allclose(disturbed.forecast_count, usual.forecast_count, rtol=1e-6)
+
+
+def test_later_training_verdicts_change_no_earlier_inputs(spark, sample_bank, trained):
+    model, tables, border = jobs.load_fraud_model(trained[1]), Folder(spark, sample_bank), "timestamp >= '2025-04-15'"
+    described = materialize(fraud.describe_transactions(tables, tables.bank_transactions))
+
+    def inputs(verdict: str) -> list[list[tuple]]:
+        records = fraud.fraud_records(described.withColumn("is_fraud", F.expr(verdict)))
+        scored = fraud.score(replace(model, records=records), described)
+        return [rows_of(scored.where(side), "transaction_id", "inputs") for side in (f"NOT {border}", border)]
+
+    (earlier, later), (earlier_again, later_again) = inputs("amount > 4000"), inputs(f"(amount > 4000) != ({border})")
+    assert earlier == earlier_again and later != later_again
+
+
+def test_a_customer_scores_the_same_alone_as_in_the_table(spark, sample_bank, output):
+    riskiest = learning.refit_risk_scores(spark, sample_bank, output).orderBy(F.desc("learned_score")).first()
+    described = customer_risk.describe_customers(Folder(spark, sample_bank), TRAINING_CUTOFF)
+    alone = described.where(F.col("customer_id") == riskiest.customer_id)
+    assert jobs.score_customers(Warehouse(spark, output), alone).collect() == [riskiest]
+
+
+def test_a_month_whose_scores_have_shifted_calls_for_retraining(spark):
+    scored = spark.range(300).selectExpr(
+        "string(id) AS transaction_id",
+        "CAST(add_months(DATE '2025-08-15', int(id DIV 100)) AS timestamp_ntz) AS timestamp",
+        "if(id < 200, (id % 100 + 1) / 100, 0.95D) AS score",
+    )
+    verdicts = spark.sql("SELECT '250' AS transaction_id, true AS is_fraud")
+    rows = rows_of(drift.monthly_drift(scored, verdicts, TRAINING_CUTOFF))
+    shift = 9 * (-10 / 105) * np.log(0.5 / 10.5) + 90 / 105 * np.log(100.5 / 10.5)
+    assert rows[:10] == [(date(2025, 9, 1), n, n / 10, 10, 100, 10, 100, 0, 0, False) for n in range(1, 11)]
+    assert rows[19:] == [(date(2025, 10, 1), 10, 1, 10, 100, 100, 100, 1, pytest.approx(shift), True)]
+
+
+def test_later_fraud_gathers_in_the_top_bands(spark, sample_bank):
+    bands = learning.fraud_score_drift(spark, sample_bank).toPandas()
+    assert len(bands) == 40 and bands[bands.band >= 9].fraud_count.sum() >= bands.fraud_count.sum() / 2 >= 25
+    assert bands.training_total[0] + bands.month_count.sum() == Folder(spark, sample_bank).bank_transactions.count()
+    np.testing.assert_allclose(bands.training_count / bands.training_total, 0.1, atol=0.01)

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what its SQL does, by a plan that would also run at scale."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
 
@@ -11,16 +12,40 @@ from tests.support import assert_matches_sql, plan_of
 BANKS = ["sample_bank", "awkward_bank", "empty_bank"]
 
 # These define tables and views under fixed names, so they have to take turns.
-CATALOG_USERS = {"publish_tables", "register_views", "publish_views_and_detect", "feed_to_alert_report"}
+CATALOG_USERS = {
+    "publish_tables",
+    "register_views",
+    "publish_views_and_detect",
+    "feed_to_alert_report",
+    "report_current_tables",
+}
+
+_written_plans: ContextVar[list[str]] = ContextVar("written_plans")
 
 
 def compare(spark, name: str, folder: str) -> tuple[int, str]:
+    """The number of matching rows, and the plans of the result and of what a batch job wrote on the way to it."""
+    _written_plans.set(plans := [])
     result = named_queries()[name](spark, folder)
-    return assert_matches_sql(result, name, folder), plan_of(result)
+    return assert_matches_sql(result, name, folder), "\n".join([plan_of(result), *plans])
+
+
+@pytest.fixture(scope="module")
+def watched_writes(spark):
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def noting_the_plan(rows):
+        _written_plans.get([]).append(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(noting_the_plan))
+        yield
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
+def comparisons(request, spark, watched_writes):
     """The selected comparisons, started side by side: each alone keeps barely one core busy."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(5) as together, ThreadPoolExecutor(1) as in_turn:

@@ -49,6 +49,9 @@ PAYLOADS = [
     '{"device_id": {"k": 1, "k": 2}}',
     '{"device\\u005fid": "escaped"}',
     '{"device_id": "z", "_seal": 5}',
+    f'{{"device_id": {"7" * 4000}, "a\\"1": [-{"7" * 4000} , 1.{"7" * 4000}, "{"7" * 4000},"]}}',
+    f'{{{"7" * 4000}: 1, "device_id": "x"}}',
+    f'{{"device_id": 0{"7" * 4000}}}',
 ]
 VALUES = {
     ("devices", "device_type"): [
@@ -61,6 +64,8 @@ VALUES = {
         '""',
         "-12",
         "1" * 51,
+        "1" * 4000,
+        "1" * 4000 + "e1",
         '"\\ud83d\\uded2"',
     ],
     ("customers", "risk_score"): [
@@ -251,7 +256,8 @@ def test_a_restarted_load_adds_nothing_twice(spark, hostile_bank, output):
     with crash_at_commit(2, after=True):
         load_insert_requests(spark, hostile_bank, output)
     before = Warehouse(spark, output)
-    assert load_insert_requests(spark, hostile_bank, output).isEmpty()
+    again = [(*key, why.replace("accepted", "duplicate_key")) for *key, why in outcomes_row_by_row(hostile_bank)]
+    assert_same_rows(load_insert_requests(spark, hostile_bank, output), again)
     for name in [REQUEST_QUARANTINE, *(table.name for table in STORED)]:
         assert Warehouse(spark, output)[name].count() == before[name].count()
 

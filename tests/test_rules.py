@@ -11,7 +11,7 @@ from ledgerhound.queries import network
 from ledgerhound.queries.behaviour import review_queue, rule_scorecard
 from ledgerhound.queries.common import reference_sql
 from ledgerhound.sources.tables import Folder
-from tests.support import NOON, duck, linked, payment, plan_of, rows_of
+from tests.support import NOON, duck, linked, payment, plan_of, plan_of, rows_of
 
 
 def history(spark, bank, amounts):
@@ -110,3 +110,7 @@ def test_a_long_burst_is_counted_whole(spark):
     assert velocity.first() == (199_996, 200_000, 600_000_000)
     pieces = behaviour.split_payment_alerts(burst)
     assert pieces.selectExpr("count(*)", "count(DISTINCT first_at)").first() == (199_998, 1)
+
+
+def test_the_rules_share_their_scans(spark, sample_bank):
+    assert plan_of(review_queue(spark, sample_bank)).count("bank_transactions.parquet]") == 4

@@ -81,7 +81,7 @@ def test_an_older_profile_never_undoes_a_newer_one(spark, bank, output):
     folder = bank(customers=[customer("c1", risk_score=5)], customer_feed=[delivered(9, customer("c1", name="New"))])
     deliver(folder, "customer_feed", [delivered(2, customer("c1", name="Old", risk_score=80))])
     warehouse, feed = open_warehouse(spark, folder, output, CUSTOMERS), Folder(spark, folder).stream("customer_feed", 1)
-    tables.start_customer_upsert(feed, warehouse, batches_per_merge=1).awaitTermination()
+    tables.start_customer_upsert(feed, warehouse).awaitTermination()
     assert rows_of(warehouse.customers, "name", "risk_score") == [("New", None)]
     assert rows_of(tables.PROFILE_VERSIONS.read(warehouse)) == [("c1", 9)]
 
@@ -92,7 +92,7 @@ def test_the_folders_of_many_batches_are_merged(spark, bank, output, monkeypatch
     deliver(folder, "transaction_feed", [delivered(2, payment("t2", 5000))])
     streams.stream_alerts(spark, folder, output, files_per_batch=1)
     warehouse = Warehouse(spark, output)
-    assert warehouse.folders("fraud_alerts")[:-1] == [Folder(spark, folder).existing_path("fraud_alerts")]
+    assert warehouse.folders("fraud_alerts")[:-1] == Folder(spark, folder).existing_paths("fraud_alerts")
     assert rows_of(warehouse.fraud_alerts, "transaction_id") == [("t1",), ("t2",), (None,)]
 
 
@@ -128,3 +128,30 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_count_again(spark, bank, o
     copytree(f"{output}/_commits", tmp_path / "restored" / "_commits")
     with pytest.raises(StreamingQueryException, match="checkpoint"):
         streams.stream_hourly_heatmap(spark, folder, str(tmp_path / "restored"))
+
+
+def test_a_running_upsert_shows_a_change_after_one_batch(spark, bank, output):
+    folder = bank(customers=[customer("c1")], customer_feed=[delivered(1, customer("c1", name="New"))])
+    warehouse, feed = open_warehouse(spark, folder, output, CUSTOMERS), Folder(spark, folder).stream("customer_feed")
+    query = tables.start_customer_upsert(feed, warehouse, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(Warehouse(spark, output).customers, "name") == [("New",)]
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize(
+    "query, late_id",
+    [
+        (streams.stream_daily_limit_crossings, "t2"),
+        (streams.stream_validated_ingest, "t2"),
+        (streams.stream_hourly_heatmap, "t1"),
+        (streams.stream_alerts, "t1"),
+    ],
+)
+def test_files_out_of_delivery_order_stop_a_stream(spark, bank, query, late_id):
+    folder = bank(transaction_feed=[delivered(2, payment("t1", 5000, customer_id="c1"))])
+    deliver(folder, "transaction_feed", [delivered(1, payment(late_id, 7000, customer_id="c1"))])
+    with pytest.raises(StreamingQueryException, match=runner.OUT_OF_ORDER):
+        query(spark, folder, files_per_batch=1)

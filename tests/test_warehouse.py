@@ -92,6 +92,18 @@ def test_partitioned_input_can_be_attached_and_appended_to(spark, bank, output,
     assert rows_of(warehouse.customers) == rows_of(people) * 2
 
 
+def test_an_upsert_leaves_the_other_partitions_of_its_input_attached(spark, bank, output, tmp_path):
+    names = ["A: b", "A: b", "50% c/d"]
+    people = Folder(spark, bank(customers=[customer(f"c{n}", name=name) for n, name in enumerate(names)])).customers
+    people.write.parquet(f"{tmp_path}/in put/customers.parquet", partitionBy="name")
+    warehouse = Warehouse(spark, output)
+    warehouse.attach(Folder(spark, f"{tmp_path}/in put"), CUSTOMERS)
+    with warehouse.change() as change:
+        change.upsert("customers", people.where("customer_id = 'c0'"), "customer_id")
+    assert rows_of(warehouse.customers) == rows_of(people)
+    assert [Path(path).name for path in warehouse.attached("customers")] == ["name=50%25 c%2Fd"]
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_is_removed(spark):
     kept = materialize(numbers(spark, 1))
     with temporary_scratch(spark):
