@@ -66,7 +66,8 @@ def close_fingerprints(fingerprinted: DataFrame, radius: int = 3, blocks: int =
 
     different = fingerprinted.select("fingerprint").dropna().distinct()
     keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
-    tables = different.select(F.posexplode(keys).alias("table", "key"), "fingerprint")
+    # Spark's size estimate overlooks the explosion, and would have all tables broadcast.
+    tables = different.select(F.posexplode(keys).alias("table", "key"), "fingerprint").hint("merge")
     a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
     first_table = F.coalesce(*(F.when(a.bitwiseXOR(b).bitwiseAND(mask) == 0, n) for n, mask in enumerate(masks)))
     return (
