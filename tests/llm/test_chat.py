@@ -14,7 +14,7 @@ from tests.llm.corpus import CLASHING, LONG_TEXT, plain_ids, tokenizer_path
 from tests.support import rows_of
 
 TEMPLATE = ChatTemplate(["<|endoftext|>"])
-FRAGMENTS = ["[INST]", "[/INST]", "</s>", "<s>", "[ROLE]", "[TURN]", "<|endoftext|>", "[", "<", "\\", "/s>", "INST]", "a", "\n"]
+FRAGMENTS = "[INST] [/INST] </s> <s> [ROLE] [TURN] <|endoftext|> [ < \\ /s> INST] a \n".split(" ")
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
@@ -36,7 +36,7 @@ def test_no_text_breaks_out_of_its_turn(turns):
 
 
 def test_a_tree_shows_each_conversation_as_if_it_stood_alone(spark):
-    said = [["Hi", "Hello", "Two?", "Yes"], ["Hi", "Hello", "Three?", "No"], ["Hi", "Hey"], ["Hi", "Hello"], ["Hi", "Hey"]]
+    said = [["Hi", "Hello", "Two?", "Yes"], ["Hi", "Hello", "Three?", "No"], ["Hi", "Hello"], *[["Hi", "Hey"]] * 2]
     [tree] = build_chat_trees(dialogues(spark, said)).collect()
     assert len(tree.nodes) == 7 and sorted(node.weight for node in tree.nodes) == [1, 1, 1, 1, 2, 3, 5]
     assert [node.start for node in tree.nodes] + [len(tree.token_ids)] == [0] + [node.end for node in tree.nodes]
@@ -56,8 +56,10 @@ def test_a_tree_shows_each_conversation_as_if_it_stood_alone(spark):
 def test_a_common_opening_is_spread_over_bounded_trees(spark):
     said = [["Hello there", f"Answer {n if n % 2 else 0}"] for n in range(400)]
     trees = build_chat_trees(dialogues(spark, said), max_tokens=200, max_conversations=50, learn_closing=True)
-    assert all(tokens <= 200 and size <= 50 for tokens, size in rows_of(trees, F.size("token_ids"), F.size("conversations")))
-    assert rows_of(read_chat_trees(trees), "conv_id", "loss_text") == [(n, f"{texts[1]}</s>") for n, texts in enumerate(said)]
+    sizes = rows_of(trees, F.size("token_ids"), F.size("conversations"))
+    assert all(tokens <= 200 and conversations <= 50 for tokens, conversations in sizes)
+    learned = rows_of(read_chat_trees(trees), "conv_id", "loss_text")
+    assert learned == [(n, f"{answer}</s>") for n, (_, answer) in enumerate(said)]
 
 
 def test_awkward_turns_are_read_back(spark):
@@ -82,5 +84,6 @@ def test_the_sample_makes_the_round_trip(spark, sample_corpus):
     for conv_id, _, role, text in rows_of(turns, "conv_id", "turn", "role", "text"):
         expected[conv_id].append((role, text))
     assert rows_of(read_chat_trees(build_chat_trees(turns)), "conv_id", "turns", "loss_text") == [
-        (conv_id, said, "".join(text for role, text in said if role == "assistant")) for conv_id, said in expected.items()
+        (conv_id, said, "".join(text for role, text in said if role == "assistant"))
+        for conv_id, said in expected.items()
     ]

@@ -55,7 +55,8 @@ def test_a_sample_keeps_its_bounds_and_favours_rare_labels(spark):
 
 
 def test_unseen_misspellings_are_toxic(toxicity_model):
-    misspelt = [insulting(word, 1000 + n) for n, word in enumerate(["grobblewitt", "GROBBLEW1T!", "snarfhead5", "xsnarfhead"])]
+    disguises = ["grobblewitt", "GROBBLEW1T!", "snarfhead5", "xsnarfhead"]
+    misspelt = [insulting(word, 1000 + n) for n, word in enumerate(disguises)]
     assert toxicity_model.score(pa.array(misspelt)).min() >= queries.TOXIC_FROM
     assert toxicity_model.score(pa.array([prose(30, n) for n in range(2000, 2050)])).max() < queries.TOXIC_FROM
 
@@ -95,7 +96,8 @@ def test_language_probabilities_are_calibrated_on_short_texts(language_model):
 def test_the_l1_penalty_thins_out_the_weights(spark):
     rows = [(prose(40, n, letters=letters), name) for name, letters in ALPHABETS.items() for n in range(20)]
     examples = spark.createDataFrame(rows, "text string, lang string")
-    assert 0 < len(fit_languages(examples, l1=1).weights.values) < len(fit_languages(examples, l1=0).weights.values) / 10
+    dense, sparse = (len(fit_languages(examples, l1=penalty).weights.values) for penalty in (0, 1))
+    assert 0 < sparse < dense / 10
 
 
 def test_awkward_rows_get_a_language(spark, language_model):
@@ -107,14 +109,15 @@ def test_awkward_rows_get_a_language(spark, language_model):
 
 
 def test_unwanted_languages_go_in_one_pass(spark, language_model):
-    docs = documents(spark, [(n, prose(20, 0, letters=letters)) for n, letters in enumerate(ALPHABETS.values())] + [(9, "?")])
+    docs = documents(spark, enumerate([*(prose(20, 0, letters=letters) for letters in ALPHABETS.values()), "?"]))
     kept = keep_languages(docs, language_model, wanted=["north", "east"])
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(0,), (2,)]
     assert plan_of(kept).count(") ArrowEvalPython") == 1
 
 
 def test_a_model_without_languages_rejects_only_letterless_texts(spark):
-    model, docs = fit_languages(spark.createDataFrame([], "text string, lang string")), documents(spark, [(1, "a"), (2, "1")])
+    model = fit_languages(spark.createDataFrame([], "text string, lang string"))
+    docs = documents(spark, [(1, "a"), (2, "1")])
     assert rows_of(identify_languages(docs, model)) == [(1, "und", 0), (2, "und", 0)]
     assert rows_of(keep_languages(docs, model), "doc_id") == [(1,)]
 

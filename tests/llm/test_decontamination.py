@@ -19,7 +19,8 @@ def benchmark(spark):
 def test_hits_are_mapped_to_the_original_text(spark, benchmark, monkeypatch, automaton_characters):
     monkeypatch.setattr(decontamination, "AUTOMATON_CHARACTERS", automaton_characters)
     quoted = "IS  the boiling-point of água at sea level in degrees on\nthe usual"
-    texts = [f"🙂 é: {quoted} (One, hundred)", QUESTION[:55], "someone hundredfold", "No id", QUESTION.replace("á", "Á")]
+    texts = [f"🙂 é: {quoted} (One, hundred)", QUESTION[:55], "someone hundredfold", "No id"]
+    texts.append(QUESTION.replace("á", "Á"))
     assert rows_of(find_contamination(documents(spark, enumerate(texts)), benchmark)) == [
         (0, 18, 16, ["10", "9"], [(5, len(texts[0]) - 1)], True),
         (1, 12, 0, [], [], False),

@@ -40,7 +40,8 @@ def test_only_the_first_document_keeps_a_passage(spark):
 
 def test_a_patchwork_of_known_phrases_and_a_repeat_within_a_document_stay(spark):
     text = prose(200, "patchwork").split()
-    rows = [(n, " ".join(text[n : n + 28])) for n in range(180)] + [(200, " ".join(text)), (201, f"{prose(80, 1)} " * 3)]
+    rows = [(n, " ".join(text[n : n + 28])) for n in range(180)]
+    rows += [(200, " ".join(text)), (201, f"{prose(80, 1)} " * 3)]
     assert rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "text") == rows
 
 
@@ -62,7 +63,8 @@ def test_whole_rows_are_edited_once_and_emptied_ones_go(spark):
 def test_the_sample_loses_its_repeats_and_nothing_else(spark, sample_corpus):
     texts = rows_of(queries.read_table(spark, sample_corpus, "documents"), "doc_id", "text")
     earlier, least = set(), 50 - EDGE_WORDS
-    for (_, old), (_, new, _, spans) in zip(texts, rows_of(queries.repeated_passages(spark, sample_corpus)), strict=True):
+    results = rows_of(queries.repeated_passages(spark, sample_corpus))
+    for (_, old), (_, new, _, spans) in zip(texts, results, strict=True):
         words = old.split()
         runs = [hash(tuple(words[n : n + least])) for n in range(len(words) - least + 1)]
         passages = [hash(tuple(words[n : n + 50])) for n in range(len(words) - 49)]

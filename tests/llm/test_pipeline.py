@@ -23,7 +23,8 @@ def corpus(spark, tmp_path):
         lang = F.when(F.col("doc_id") != 5, "xx")
         docs = documents(spark, rows).withColumns({"lang": lang, "n_chars": F.length("text").cast("long")})
         docs.write.parquet(str(tmp_path / "documents.parquet"))
-        spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+        benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+        benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
         return str(tmp_path)
 
     return write
