@@ -29,7 +29,8 @@ def distance(a: int, b: int) -> int:
 def clustered() -> list[int]:
     choose = random.Random(0)
     centres = [choose.getrandbits(64) for _ in range(6)] * 40
-    return [signed(centre ^ sum(1 << bit for bit in choose.sample(range(64), choose.randrange(4)))) for centre in centres]
+    flips = [sum(1 << bit for bit in choose.sample(range(64), choose.randrange(4))) for _ in centres]
+    return [signed(centre ^ flipped) for centre, flipped in zip(centres, flips)]
 
 
 def test_awkward_rows_get_the_fingerprint_that_their_terms_vote_for(spark):
