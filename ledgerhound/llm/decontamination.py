@@ -17,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.llm.workers import id_and_text, on_texts, plain_text, utf8
+from ledgerhound.llm.workers import BATCH_BYTES, id_and_text, on_texts, plain_text, utf8
 
 MOST_BENCHMARK_BYTES = 256 << 20
 
 # An automaton takes about 50 bytes per character of its windows.
 AUTOMATON_CHARACTERS = 4_000_000
 
-_BATCH_BYTES = 32 << 20
+# Automata that take turns are rebuilt for each batch, which only a large one makes up for.
+_BATCH_BYTES_IN_TURNS = 32 << 20
+
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _SEPARATORS = bytes(code for code in range(0x80) if not _WORD.match(chr(code)))
 _NORMALISE = bytes.maketrans(
@@ -74,8 +76,10 @@ def _findings(benchmark: DataFrame, window: int) -> Column:
     if (size or 0) > MOST_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {size} bytes; give it in parts of at most {MOST_BENCHMARK_BYTES}")
     rows = dict.fromkeys((item_id, text.encode()) for item_id, text in items.collect())
-    shared = benchmark.sparkSession.sparkContext.broadcast(list(_parts(tuple(rows), window)))
-    return on_texts("text", lambda texts: _scanned(texts, shared.value, window), _FINDINGS, _BATCH_BYTES)
+    parts = list(_parts(tuple(rows), window))
+    shared = benchmark.sparkSession.sparkContext.broadcast(parts)
+    batch_bytes = BATCH_BYTES if len(parts) == 1 else _BATCH_BYTES_IN_TURNS
+    return on_texts("text", lambda texts: _scanned(texts, shared.value, window), _FINDINGS, batch_bytes)
 
 
 def _parts(items: _Items, window: int) -> Iterator[_Items]:

@@ -119,7 +119,7 @@ class _SegmentCache:
     """
 
     SLOT_BITS = 21
-    MOST_IDS = 12_000_000
+    MOST_IDS = 8_000_000
     _MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
     _SLOT = np.dtype([("head", "u8"), ("tail", "u8"), ("size", "i4"), ("entry", "i4")])
 

@@ -24,6 +24,8 @@ from ledgerhound.sources.scratch import materialize
 
 CHUNK_WORDS = 8
 
+_BATCH_BYTES = 4 << 20
+
 # The hash has 16 bits and moves on by two for each byte, so it forgets a byte after eight more.
 _GEAR = scrambled(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _GEAR_BYTES = 8
@@ -139,7 +141,7 @@ def _edited(docs: DataFrame, passage_words: int) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_digests(batch[part], least_words) for part in balanced(batch["text"], 16 << 20))
+            yield from (_digests(batch[part], least_words) for part in balanced(batch["text"], _BATCH_BYTES))
 
     def edit(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         pairs = zip(utf8(texts), repeats.to_numpy(zero_copy_only=False))
