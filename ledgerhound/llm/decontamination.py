@@ -9,7 +9,6 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.llm.workers import BATCH_BYTES, id_and_text, on_texts, plain_text, utf8
+from ledgerhound.llm.workers import BATCH_BYTES, id_and_text, kept_between_tasks, on_texts, plain_text, utf8
 
 MOST_BENCHMARK_BYTES = 256 << 20
 
@@ -98,7 +97,7 @@ def _spaced(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _automaton(items: _Items, window: int) -> ahocorasick.Automaton:
     owners = defaultdict(set)
     for item_id, text in items:

@@ -7,7 +7,6 @@ seen lately go to the tokenizer. The ids are exactly those of the whole text, wi
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -19,7 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerhound.llm.hashing import combined
-from ledgerhound.llm.workers import BATCH_BYTES, balanced, flat_bytes
+from ledgerhound.llm.workers import BATCH_BYTES, balanced, flat_bytes, kept_between_tasks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -213,7 +212,7 @@ class Encoder:
             yield self._cache.entries(segments[batch])
 
 
-@lru_cache(maxsize=2)
+@kept_between_tasks
 def _encoder(suffix: str, definition: bytes) -> Encoder:
     return Encoder(suffix, definition)
 

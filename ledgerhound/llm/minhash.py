@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from ledgerhound.llm.hashing import combined, shingle_hashes, words_of
 from ledgerhound.llm.joins import broadcast_if_small
-from ledgerhound.llm.workers import id_and_text, map_batches, on_texts, utf8
+from ledgerhound.llm.workers import id_and_text, kept_between_tasks, map_batches, on_texts, utf8
 from ledgerhound.primitives.components import connected_components, star_edges
 from ledgerhound.primitives.keyed import skew_join
 from ledgerhound.sources.scratch import materialize, materialize_counted, temporary_scratch
@@ -97,7 +97,7 @@ def signature(shingles: np.ndarray, length: int) -> np.ndarray:
     return lowest
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _permutations(length: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view whose row n holds what each shift of the second makes of n."""
     random = np.random.RandomState(0)

@@ -1,10 +1,12 @@
 """Running NumPy and Arrow code inside Spark tasks, on batches of bounded size."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 from importlib import resources
 from io import BytesIO
 from itertools import pairwise
 from threading import Lock
+from typing import Any, TypeVar
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -19,11 +21,14 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from ledgerhound.sources.files import Files
 from ledgerhound.sources.scratch import application_folder
 
+T = TypeVar("T")
+
 BATCH_BYTES = 1 << 20
 
 _LIBRARY = __package__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
+_resident: dict[tuple, Any] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -49,6 +54,27 @@ def _zipped_modules() -> bytes:
     return content.getvalue()
 
 
+def kept_between_tasks(build: Callable[..., T]) -> Callable[..., T]:
+    """Keep a large result for the worker's next tasks. All such functions share one place, so jobs don't pile up."""
+
+    @wraps(build)
+    def kept(*arguments) -> T:
+        key = (build, *arguments)
+        if key not in _resident:
+            _resident.clear()
+            _release_memory()
+            _resident[key] = build(*arguments)
+        return _resident[key]
+
+    return kept
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. The allocators would otherwise hold on to their highest mark."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def plain_text(text: Column | str = "text") -> Column:
     """A text as the operators see it: null is empty, and broken UTF-8 becomes the replacement character."""
     column = F.col(text) if isinstance(text, str) else text
@@ -93,6 +119,7 @@ def on_texts(
 
     def in_batches(texts: pa.Array) -> pa.Array:
         results = [compute(texts[batch]) for batch in balanced(texts, batch_bytes)]
+        _release_memory()
         return pa.chunked_array(results, returns).combine_chunks()
 
     return arrow_function(in_batches, returns)(plain_text(text))
@@ -102,5 +129,10 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema
 ) -> DataFrame:
     """Stream each partition through ``transform``, which yields batches of ``schema``."""
+
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        _release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(transform, from_arrow_schema(schema))
+    return rows.mapInArrow(releasing, from_arrow_schema(schema))
