@@ -25,6 +25,11 @@ T = TypeVar("T")
 
 BATCH_BYTES = 1 << 20
 
+# Spark sends Python 10,000 rows at a time, which for texts is tens of megabytes. The JVM holds such a batch
+# twice outside its heap, and the worker once more.
+TRANSFER_BYTES = 4 << 20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LIBRARY = __package__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -42,6 +47,16 @@ def ship_library(spark: SparkSession) -> None:
             _supplied.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library and, unless the user has set a limit, send Python ``TRANSFER_BYTES`` at a time.
+
+    Spark reads the limit when a query runs, not when it is built, so it has to stay set in the session.
+    """
+    ship_library(spark)
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def _zipped_modules() -> bytes:
     content, pending = BytesIO(), [(_LIBRARY, resources.files(_LIBRARY))]
     with ZipFile(content, "w") as archive:
@@ -106,9 +121,22 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def arrow_function(compute: Callable[..., pa.Array], returns: pa.DataType) -> Callable[..., Column]:
-    """A column function that ``compute`` evaluates on Arrow arrays."""
-    ship_library(SparkSession.active())
+def _gathered(transfers: Iterator[pa.Array], least_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive arrays joined until they hold ``least_bytes``."""
+    held, size = [], 0
+    for texts in transfers:
+        held.append(texts)
+        size += texts.nbytes
+        if size >= least_bytes:
+            yield pa.concat_arrays(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
+def arrow_function(compute: Callable, returns: pa.DataType) -> Callable[..., Column]:
+    """A column function that ``compute`` evaluates on Arrow arrays or, if its type hints say so, a stream of them."""
+    _prepare(SparkSession.active())
     return F.arrow_udf(compute, from_arrow_type(returns))
 
 
@@ -122,7 +150,11 @@ def on_texts(
         _release_memory()
         return pa.chunked_array(results, returns).combine_chunks()
 
-    return arrow_function(in_batches, returns)(plain_text(text))
+    def in_large_batches(transfers: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(compute, _gathered(transfers, batch_bytes))
+        _release_memory()
+
+    return arrow_function(in_batches if batch_bytes <= TRANSFER_BYTES else in_large_batches, returns)(plain_text(text))
 
 
 def map_batches(
@@ -134,5 +166,5 @@ def map_batches(
         yield from transform(batches)
         _release_memory()
 
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(releasing, from_arrow_schema(schema))
