@@ -5,15 +5,16 @@ On the rest, each node repeatedly takes the h-index of its neighbours' estimates
 degree to the core number (Lü, Zhou, Zhang and Stanley, Nature Communications 7, 2016).
 """
 
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.primitives.keyed import skew_join
-from ledgerhound.sources.scratch import materialize, temporary_scratch
+from ledgerhound.primitives.keyed import matching, skew_join, union_all
+from ledgerhound.sources.scratch import materialize, materialize_counted, temporary_scratch
 
 _ENDS = "inline(array(struct('a' AS side, a AS node), struct('b' AS side, b AS node)))"
+_FOLD_AFTER_PASSES = 16
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -53,13 +54,30 @@ def _two_core(edges: DataFrame) -> DataFrame:
 
 
 def _settled_estimates(edges: DataFrame) -> DataFrame:
-    """``side, node, core``. Estimates only fall, so they have settled once their sum stays the same."""
-    side_a = edges.groupBy("a").agg(F.count("*").alias("core"))
-    previous = -1
-    while (total := side_a.agg(F.sum("core")).first()[0]) != previous:
-        side_a, previous = materialize(_h_index(edges, _h_index(edges, side_a, "b"), "a")), total
-    side_b = _h_index(edges, side_a, "b")
-    return side_a.selectExpr("'a' AS side", "a AS node", "core").union(side_b.selectExpr("'b'", "b", "core"))
+    """``side, node, core``. The sides take turns until no estimate falls any more.
+
+    After each side's first turn, a pass revisits only the neighbours of the nodes that have just fallen. It adds
+    those that fall in turn to their side's log, in which a node's lowest entry counts.
+    """
+    logs = {side: [materialize(edges.groupBy(side).agg(F.count("*").alias("core")))] for side in "ab"}
+    for turn, (side, other) in enumerate(cycle(["ba", "ab"])):
+        around = edges if turn < 2 else materialize(matching(edges, matching(edges, logs[other][-1], [other]), [side]))
+        own, theirs = (_lowest(matching(union_all(logs[end]), around, [end]), end) for end in (side, other))
+        revised = _h_index(around, theirs, side).join(own.toDF(side, "before"), side)
+        fallen, falls = materialize_counted(revised.where("core < before").drop("before"))
+        if turn and not falls:
+            break
+        if len(logs[side]) > _FOLD_AFTER_PASSES:
+            logs[side] = [materialize(_lowest(union_all(logs[side]), side))]
+        logs[side].append(fallen)
+    return union_all(
+        _lowest(union_all(log), side).selectExpr(f"'{side}' AS side", f"{side} AS node", "core")
+        for side, log in logs.items()
+    )
+
+
+def _lowest(estimates: DataFrame, side: str) -> DataFrame:
+    return estimates.groupBy(side).agg(F.min("core").alias("core"))
 
 
 def _h_index(edges: DataFrame, neighbours: DataFrame, side: str) -> DataFrame:

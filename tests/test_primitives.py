@@ -175,6 +175,17 @@ def test_core_numbers_with_a_long_chain_take_few_passes(spark, passes):
     assert len(passes) < 45
 
 
+def test_later_core_passes_leave_settled_groups_alone(spark, monkeypatch):
+    revisited, h_index = [], cores._h_index
+    monkeypatch.setattr(cores, "_FOLD_AFTER_PASSES", 1)
+    monkeypatch.setattr(cores, "_h_index", lambda *given: (revisited.append(given[0].count()), h_index(*given))[1])
+    settled = {(a, b) for a in range(100, 120) for b in range(100, 120)}
+    unravelling = {(n, n + step) for n in range(7) for step in range(3)}
+    edges = settled | unravelling
+    assert_same_rows(cores.core_numbers(spark.createDataFrame(sorted(edges), "a int, b int")), peeled(edges))
+    assert len(revisited) > 3 and max(revisited[2:]) < len(unravelling)
+
+
 @pytest.mark.parametrize("folder", ["sample_bank", "awkward_bank", "empty_bank"], indirect=True)
 def test_core_numbers_of_the_sharing_network(spark, folder):
     known = "FROM customer_devices SEMI JOIN customers USING (customer_id) SEMI JOIN devices USING (device_id)"
