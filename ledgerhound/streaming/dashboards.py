@@ -13,6 +13,7 @@ from ledgerhound.policy import THRESHOLDS, Thresholds
 from ledgerhound.primitives.keyed import matching, skew_join
 from ledgerhound.primitives.timeline import block_start, with_session
 from ledgerhound.schema import MONEY_TOTAL
+from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Frames, Tables
 from ledgerhound.sources.warehouse import Change, Warehouse
 from ledgerhound.streaming import runner
@@ -108,7 +109,7 @@ def start_device_sessions(
 ) -> StreamingQuery:
     """Keep each device's payments grouped into sessions, which a ``pause`` or more brings to an end.
 
-    A late payment may join two sessions. So a batch rebuilds the sessions of the devices that it touches,
+    A late payment may join two sessions. So a batch rebuilds the sessions next to its payments, and no others,
     from stored summaries, and writes only those that differ. ``device_sessions`` reads the result.
     """
     width = micros(pause)
@@ -121,10 +122,13 @@ def start_device_sessions(
             "payments": F.lit(1),
             "high": is_high_amount(thresholds).cast("int"),
         }
-        _SESSION_PARTS.add(change, payments.withColumns(part))
-        rebuilt = _sessions_of(matching(change[_SESSION_PARTS.name], payments, ["device_id"]), width)
-        former = matching(change[_SESSIONS.name], payments, ["device_id"]).withColumn("weight", -F.col("weight"))
-        _SESSIONS.add(change, rebuilt.withColumn("weight", F.lit(1)).unionByName(former))
+        parts = payments.withColumns(part)
+        _SESSION_PARTS.add(change, parts)
+        blocks = parts.select("device_id", "block").distinct()
+        former = materialize(_SESSIONS.fold(_sessions_near(change[_SESSIONS.name], blocks, width)))
+        affected = matching(change[_SESSION_PARTS.name], blocks.union(_blocks_of(former, width)), blocks.columns)
+        rebuilt = _sessions_of(affected, width).withColumn("weight", F.lit(1))
+        _SESSIONS.add(change, rebuilt.unionByName(former.withColumn("weight", -F.col("weight"))))
 
     _SESSION_PARTS.declare(warehouse)
     _SESSIONS.declare(warehouse)
@@ -137,6 +141,19 @@ def device_sessions(tables: Tables) -> DataFrame:
     return _SESSIONS.read(tables).drop("weight")
 
 
+def _sessions_near(sessions: DataFrame, blocks: DataFrame, pause: int) -> DataFrame:
+    """The sessions that a payment in one of the ``blocks`` could fall into or extend."""
+    in_reach = F.col("block").between(epoch_micros("started_at") - 2 * pause, epoch_micros("ended_at") + pause)
+    same_device = F.col("device") == F.col("device_id")
+    return sessions.join(blocks.toDF("device", "block"), same_device & in_reach, "left_semi")
+
+
+def _blocks_of(sessions: DataFrame, pause: int) -> DataFrame:
+    """``device_id, block`` for all that the sessions cover. No block belongs to two of them."""
+    first, last = (block_start(epoch_micros(end), pause) for end in ("started_at", "ended_at"))
+    return sessions.select("device_id", F.explode(F.sequence(first, last, F.lit(pause))).alias("block"))
+
+
 def _sessions_of(parts: DataFrame, pause: int) -> DataFrame:
     timed = parts.withColumns({"first": epoch_micros("first_at"), "last": epoch_micros("last_at")})
     sessions = with_session(timed, ["device_id"], "first", "last", pause).groupBy("device_id", "session")

@@ -77,6 +77,20 @@ def test_a_late_payment_joins_two_sessions(spark, bank, monkeypatch):
     ]
 
 
+def test_a_batch_rebuilds_only_the_sessions_next_to_its_payments(spark, bank, monkeypatch):
+    rebuilt, build = [], dashboards._sessions_of
+    monkeypatch.setattr(dashboards, "_sessions_of", lambda *given: (rebuilt.append(given[0].count()), build(*given))[1])
+    minutes = [*range(0, 6000, 300), 320, 340, 271]
+    feed = [
+        delivered(n, payment(f"t{n}", 10, device_id="d1", timestamp=NOON + timedelta(minutes=minute)))
+        for n, minute in enumerate(minutes)
+    ]
+    folder = bank(transaction_feed=feed[:-1])
+    deliver(folder, "transaction_feed", feed[-1:])
+    sessions = streams.stream_device_sessions(spark, folder, files_per_batch=1)
+    assert assert_matches_sql(sessions, "stream_device_sessions", folder) == 20 and rebuilt == [21, 3]
+
+
 def test_an_older_profile_never_undoes_a_newer_one(spark, bank, output):
     folder = bank(customers=[customer("c1", risk_score=5)], customer_feed=[delivered(9, customer("c1", name="New"))])
     deliver(folder, "customer_feed", [delivered(2, customer("c1", name="Old", risk_score=80))])
