@@ -27,13 +27,29 @@ def star_edges(members: DataFrame, node: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for each end of the edges ``a, b``. A component is named after any one node."""
     with temporary_scratch(edges.sparkSession) as keep:
-        passes: list[DataFrame] = []
-        edges, left = materialize_counted(edges)
-        while left or not passes:
-            passes.append(materialize(_merge_targets(edges, salt=len(passes))))
-            edges, left = materialize_counted(_contracted(edges, passes[-1]))
-        # Folding from the last pass backwards keeps every join as small as that pass's graph.
-        return keep(reduce(_followed_through, reversed(passes)))
+        return keep(_components(materialize(edges)))
+
+
+def joined_components(components: DataFrame, bridges: DataFrame) -> DataFrame:
+    """``components`` after adding ``bridges``: edges ``a, b`` whose ends are names of components, or new nodes.
+
+    Only the bridges are contracted, so a few late edges don't send the whole graph through the passes again.
+    """
+    with temporary_scratch(bridges.sparkSession) as keep:
+        bridges, count = materialize_counted(bridges)
+        if not count:
+            return components
+        merged = materialize(_components(bridges))
+        return keep(_followed_through(merged, components).union(merged.join(components, "node", "left_anti")))
+
+
+def _components(stored_edges: DataFrame) -> DataFrame:
+    edges, left, passes = stored_edges, None, []
+    while left != 0:
+        passes.append(materialize(_merge_targets(edges, salt=len(passes))))
+        edges, left = materialize_counted(_contracted(edges, passes[-1]))
+    # Folding from the last pass backwards keeps every join as small as that pass's graph.
+    return reduce(_followed_through, reversed(passes))
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:

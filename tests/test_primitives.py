@@ -144,6 +144,15 @@ def test_components_of_a_long_chain_take_few_passes(spark, passes):
     assert len(passes) < 30
 
 
+def test_late_edges_join_components_and_bring_in_new_nodes(spark):
+    known = spark.createDataFrame([(1, 2), (2, 2), (3, 3), (4, 3), (5, 5), (6, 5)], "node int, component int")
+    bridges = spark.createDataFrame([(2, 7), (7, 3), (7, 3), (8, 9)], "a int, b int")
+    joined = components.joined_components(known, bridges).groupBy("component").agg(F.collect_list("node"))
+    found = sorted(sorted(nodes) for name, nodes in joined.collect() if name in nodes)
+    assert found == [[1, 2, 3, 4, 7], [5, 6], [8, 9]]
+    assert rows_of(components.joined_components(known, bridges.limit(0))) == rows_of(known)
+
+
 def test_distances_along_a_long_chain_take_few_passes(spark, passes):
     edges, sources = [(a, b, 1 + (a * b) % 2) for a, b in tangle(2)], [3, 50, 51, 340, 350, 404, 999]
     nearest = distances.nearest_sources(
