@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from ledgerhound.llm.hashing import combined, shingle_hashes, words_of
 from ledgerhound.llm.joins import broadcast_if_small
 from ledgerhound.llm.workers import id_and_text, kept_between_tasks, map_batches, on_texts, utf8
-from ledgerhound.primitives.components import connected_components, star_edges
+from ledgerhound.primitives.components import connected_components, joined_components, star_edges
 from ledgerhound.primitives.keyed import skew_join
 from ledgerhound.sources.scratch import materialize, materialize_counted, temporary_scratch
 
@@ -33,7 +33,6 @@ _UNIVERSE_BITS = 20
 _BLOCK_SHINGLES = 512
 
 _SKETCH = pa.struct([("digest", pa.binary()), ("n_shingles", pa.int64()), ("buckets", pa.list_(pa.int64()))])
-_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -62,20 +61,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     document, with the links of all their texts. Other columns are ignored.
     """
     with temporary_scratch(docs.sparkSession) as keep:
-        texts = id_and_text(docs)
-        sketch = on_texts("text", lambda batch: _sketches(batch, similarity), _SKETCH)
-        sketched = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
-        groups = _linked(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL"), texts, similarity)
-        lowest = groups.groupBy("component").agg(F.min("doc_id").alias("lowest"))
-        named = sketched.join(skew_join(groups, lowest, "component"), "doc_id", "left")
-        named = named.selectExpr("doc_id", "n_shingles", "coalesce(lowest, doc_id) AS component_id")
-        return keep(named.withColumn("kept", F.expr("doc_id <=> component_id")))
+        return keep(_grouped(docs, similarity))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, that ``near_duplicate_groups`` keeps. Of a repeated id and text one stays."""
-    verdicts = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
-    affected = materialize(verdicts.where("NOT kept OR count > 1"))
+    with temporary_scratch(docs.sparkSession) as keep:
+        verdicts = _grouped(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+        affected = keep(verdicts.where("NOT kept OR count > 1"))
     repeated = affected.where("kept").select("doc_id")
 
     def restricted(ids: DataFrame, how: str) -> DataFrame:
@@ -124,6 +117,18 @@ def _sketches(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, fields=list(_SKETCH))
 
 
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``near_duplicate_groups``, as a plan over intermediate results."""
+    texts = id_and_text(docs)
+    sketch = on_texts("text", lambda batch: _sketches(batch, similarity), _SKETCH)
+    sketched = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
+    groups = _linked(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL"), texts, similarity)
+    lowest = groups.groupBy("component").agg(F.min("doc_id").alias("lowest"))
+    named = sketched.join(skew_join(groups, lowest, "component"), "doc_id", "left")
+    named = named.selectExpr("doc_id", "n_shingles", "coalesce(lowest, doc_id) AS component_id")
+    return named.withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
 def _linked(sketched: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, component`` for the documents that have a link."""
     originals = sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
@@ -131,8 +136,8 @@ def _linked(sketched: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     members = materialize(skew_join(banded, buckets.where("size > 1"), "bucket").where("doc_id != pivot"))
 
-    spokes = materialize(members.selectExpr("pivot AS a", "doc_id AS b").distinct())
-    suspects = broadcast_if_small(spokes.selectExpr("explode(array(a, b)) AS doc_id").distinct())
+    spokes = members.selectExpr("pivot AS a", "doc_id AS b").distinct()
+    suspects = broadcast_if_small(members.selectExpr("explode(array(pivot, doc_id)) AS doc_id").distinct())
     texts = materialize(texts.join(suspects, "doc_id", "left_semi"))
     copies = star_edges(sketched.select("digest", "doc_id"), "doc_id")
     groups = connected_components(copies.union(_confirmed(spokes, texts, similarity))).toDF("doc_id", "component")
@@ -141,14 +146,14 @@ def _linked(sketched: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     unsettled, count = materialize_counted(_in_mixed_buckets(members.where("size > 2"), groups))
     if count:
         candidates = _prefix_candidates(texts.join(unsettled, "doc_id"), similarity)
-        links, count = materialize_counted(_confirmed(candidates, texts, similarity))
-        if count:
-            groups = connected_components(groups.toDF("a", "b").union(links)).toDF("doc_id", "component")
+        bridges = _confirmed(candidates, texts, similarity).selectExpr("component_a AS a", "component_b AS b")
+        groups = joined_components(groups.toDF("node", "component"), bridges).toDF("doc_id", "component")
     return groups
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a, b`` that are similar enough by their real shingles, not by hashes of them."""
+    """The pairs ``a, b`` that are similar enough by their real shingles, not by hashes. All columns are ids."""
+    ids = pa.schema(dict.fromkeys(pairs.columns, pa.int64()))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=2)
@@ -162,11 +167,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
         for batch in batches:
             verdicts = [similar(shingles(a), shingles(b)) for a, b in zip(utf8(batch["text_a"]), utf8(batch["text_b"]))]
-            yield batch.select(["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
+            yield batch.select(ids.names).filter(pa.array(verdicts, pa.bool_()))
 
     for end in "ba":
         pairs = skew_join(pairs, texts.toDF(end, f"text_{end}"), end)
-    return map_batches(pairs, check, _LINKS)
+    return map_batches(pairs, check, ids)
 
 
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -178,7 +183,7 @@ def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _prefix_candidates(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs ``a, b`` from different components, among them all that are similar enough."""
+    """Pairs ``a, b`` with their different ``component_a, component_b``, among them all that are similar enough."""
     percent = similarity.percent
     prefixes = materialize(_shared_shingles(unsettled, similarity).where(f"100 * rest >= {percent} * size"))
     # The smaller text of a pair has less to spare, so its prefix is shorter.
@@ -193,7 +198,8 @@ def _prefix_candidates(unsettled: DataFrame, similarity: Similarity) -> DataFram
         skew_join(*sides, ["shingle", "usual"])
         .where("small.component != large.component AND (small.size, small.doc_id) < (large.size, large.doc_id)")
         .where(f"{100 + percent} * least(small.rest, large.rest) >= {percent} * (small.size + large.size)")
-        .selectExpr("small.doc_id AS a", "large.doc_id AS b")
+        .select("small.doc_id", "large.doc_id", "small.component", "large.component")
+        .toDF("a", "b", "component_a", "component_b")
         .distinct()
     )
 
@@ -219,7 +225,7 @@ def _shared_shingles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
         .where("owners > 1")
     )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("texts"), "shingle")
-    return skew_join(postings, materialize(spread), "shingle").select(
+    return skew_join(postings, spread, "shingle").select(
         *postings.columns,
         (F.col("component") == F.col("top")).alias("usual"),
         F.row_number().over(commonest_first).cast("long").alias("rest"),
