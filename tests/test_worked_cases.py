@@ -4,8 +4,8 @@ from datetime import date, timedelta
 
 import pytest
 
-from ledgerhound.queries import analysis, audits, network
-from tests.support import NOON, customer, delivered, linked, payment, rows_of
+from ledgerhound.queries import analysis, audits, behaviour, graph, network
+from tests.support import NOON, assert_same_rows, customer, delivered, linked, payment, rows_of
 
 TICK, HOUR, DAY = timedelta(microseconds=1), timedelta(hours=1), timedelta(days=1)
 
@@ -142,3 +142,202 @@ def test_the_three_audits(spark, bank):
         ("customer_feed", "name_max_length", "c", 1),
         ("transaction_feed", "transaction_id_not_null", None, 2),
     ]
+
+
+def test_paying_from_another_persons_account(spark, bank):
+    paid = [("a", "b", 10, True), ("a", "b", -3, None), ("a", "c", 5, False), ("a", "a", 1, True), (None, "b", 1, True)]
+    folder = bank(
+        **linked([("a", "d1"), ("b", "d1"), ("a", "d2"), ("b", "d2"), ("c", "d3")]),
+        accounts=[{"account_id": f"of {owner}", "customer_id": owner} for owner in "abc"],
+        bank_transactions=[
+            payment(f"t{n}", amount, customer_id=payer, account_id=f"of {owner}", is_flagged=flag)
+            for n, (payer, owner, amount, flag) in enumerate(paid)
+        ],
+    )
+    assert rows_of(audits.account_owner_mismatch(spark, folder)) == [
+        ("a", "of b", "b", 2, 1, 7, True),
+        ("a", "of c", "c", 1, 0, 5, False),
+    ]
+
+
+def test_the_first_disagreement_of_amount_flag_and_alerts_is_named(spark, bank):
+    paid = [("4000.01", None), (1, False), (1, True), (4000, True), (5000, True), (5000, True), (4000, False)]
+    folder = bank(
+        bank_transactions=[payment(f"t{n}", amount, is_flagged=flag) for n, (amount, flag) in enumerate(paid)],
+        fraud_alerts=alerts(*((f"t{n}", None) for n in (1, 1, 3, 3, 4, 4, 5, 9))),
+    )
+    assert rows_of(audits.alert_flag_reconciliation(spark, folder), "transaction_id", "alert_count", "finding") == [
+        ("t0", 0, "missed"),
+        ("t1", 2, "alerted_not_flagged"),
+        ("t2", 0, "flagged_not_alerted"),
+        ("t3", 2, "alerted_not_high"),
+        ("t4", 2, "several_alerts"),
+    ]
+
+
+def test_only_an_exact_description_quotes_an_amount(spark, bank):
+    quoting = "Transaction of ${} flagged for review".format
+    written = [
+        ("High", quoting("8000.00")),
+        ("High", quoting("7000.00")),
+        ("High", quoting("7000.00") + "\n"),
+        ("High", quoting("7000.0")),
+        ("High ", None),
+        (None, quoting("08000.00")),
+    ]
+    raised = [
+        {"alert_id": f"l{n}", "transaction_id": "t", "severity": severity, "description": description}
+        for n, (severity, description) in enumerate(written)
+    ]
+    folder = bank(bank_transactions=[payment("t", 8000)], fraud_alerts=raised)
+    assert rows_of(audits.alert_severity_audit(spark, folder)) == [
+        ("l1", "t", 8000, 7000, "High", "High"),
+        ("l4", "t", 8000, None, "High ", "High"),
+        ("l5", "t", 8000, 8000, None, "High"),
+    ]
+
+
+def test_the_cube_tells_a_missing_merchant_from_a_total(spark, bank):
+    paid = [(1, "Kiosk", "c", True), (2, None, "c", True), (4, None, None, True), (8, "Kiosk", "d", None)]
+    rows = [payment(f"t{n}", n, merchant=shop, customer_id=payer, is_flagged=flag) for n, shop, payer, flag in paid]
+    cube = rows_of(analysis.flagged_amount_cube(spark, bank(bank_transactions=rows)))
+    assert len(cube) == 12 and [row for row in cube if row[0] in (3, 5)] == [
+        (3, date(2025, 6, 1), None, None, 3, 7, 1),
+        (5, None, "Kiosk", None, 1, 1, 1),
+        (5, None, None, None, 2, 6, 1),
+    ]
+
+
+def partly_flagged(column: str, shares: dict[str | None, tuple[int, int]]) -> list[dict]:
+    """For each value of ``column``, so many flagged payments out of so many. Only the last is a high amount."""
+    return [
+        payment(f"{value} {n}", 4000 + (n == total - 1), is_flagged=n < flagged, **{column: value})
+        for value, (flagged, total) in shares.items()
+        for n in range(total)
+    ]
+
+
+def test_a_location_is_flagged_from_twenty_payments_at_half_again_the_rate(spark, bank):
+    paid = partly_flagged("location", {"Port": (6, 20), "Hamlet": (14, 19), "City": (0, 61), None: (30, 30)})
+    found = behaviour.flagged_location_alerts(spark, bank(bank_transactions=paid))
+    assert_same_rows(found, [("Port 19", "Port", 4001, 0.3, 0.2)])
+
+
+def test_a_pattern_needs_five_flags_and_half_again_the_rate(spark, bank):
+    paid = partly_flagged("merchant", {"Kiosk": (6, 20), "Stall": (4, 4), "Mall": (5, 71), None: (5, 5)})
+    found = analysis.flagged_pattern_rules(spark, bank(bank_transactions=paid))
+    assert_same_rows(found, [("Kiosk", None, None, None, 20, 6, 1.5)])
+
+
+def test_a_device_is_new_to_all_payments_of_its_first_instant(spark, bank):
+    paid = [("d1", 0, 5000), (None, 1, 1), ("d2", 2, 5000), ("d2", 2, 6000), ("d2", 3, 5000), ("d3", 4, 7000)]
+    rows = [
+        payment(f"t{n}", amount, customer_id="c", device_id=device, timestamp=NOON + ticks * TICK)
+        for n, (device, ticks, amount) in enumerate(paid)
+    ]
+    assert rows_of(behaviour.new_device_alerts(spark, bank(**linked([("c", "d3")]), bank_transactions=rows))) == [
+        ("t2", "c", "d2", 5000, 2, False),
+        ("t3", "c", "d2", 6000, 2, False),
+        ("t5", "c", "d3", 7000, 5, True),
+    ]
+
+
+def test_a_payment_with_two_alerts_counts_once_in_its_risk_level(spark, bank):
+    folder = bank(
+        customers=[customer(name, risk_score=score) for name, score in zip("abcd", (49, 50, 75, None))],
+        bank_transactions=[payment(f"t{n}", 1, customer_id=payer) for n, payer in enumerate("bbbcdx")],
+        fraud_alerts=alerts(("t0", None), ("t0", None), ("t1", None), ("t5", None)),
+    )
+    assert rows_of(analysis.risk_level_alert_rates(spark, folder)) == [
+        ("High Risk", 2020, 1, 0, 1, 0, 0.0),
+        ("Low Risk", 2020, 1, 0, 0, 0, None),
+        ("Medium Risk", 2020, 2, 1, 4, 2, 0.5),
+    ]
+
+
+def test_an_address_is_shared_whatever_its_case_and_outer_spaces(spark, bank):
+    addresses = ["2001:DB8::A ", "2001:db8::a", " 2001:db8::a", "Unknown", "192.0.2.1"]
+    folder = bank(
+        **linked([("a", "d0"), ("b", "d0"), ("a", "d1"), ("a", "d3"), ("b", "d3"), ("a", "d4")])
+        | {"devices": [{"device_id": f"d{n}", "ip_address": address} for n, address in enumerate(addresses)]},
+        bank_transactions=[payment("t0", 1, device_id="d0"), payment("t2", 1, device_id="d2")],
+        fraud_alerts=alerts(("t0", None), ("t0", None), ("t2", None)),
+    )
+    assert rows_of(network.shared_address_exposure(spark, folder)) == [("2001:db8::a", 3, 2, 2, 3)]
+
+
+def test_an_amount_on_a_threshold_is_missed_by_it(spark, bank):
+    reviews = [("t1000", False), ("t1000", True), ("t1000", None), ("t1500", False), ("t2000", True), ("gone", True)]
+    folder = bank(
+        bank_transactions=[payment(f"t{amount}", amount) for amount in (1000, 1500, 1501, 2000)],
+        review_outcomes=[{"review_id": n, "transaction_id": t, "is_fraud": bad} for n, (t, bad) in enumerate(reviews)],
+    )
+    assert rows_of(analysis.threshold_backtest(spark, folder)) == [
+        (1000, 3, 1, 1, 1, 0.5, 0.5),
+        (1500, 2, 1, 0, 1, 1.0, 0.5),
+        *((threshold, 0, 0, 0, 2, None, 0.0) for threshold in range(2000, 10001, 500)),
+    ]
+
+
+def test_tied_merchants_are_ranked_by_code_point(spark, bank):
+    paid = [("a", 5, True), ("B", 5, True), ("c", 4, True), ("c", 4, True), ("d", 1, True), ("a", 99, None)]
+    rows = [
+        payment(f"t{n}", amount, merchant=shop, location="Port", is_flagged=flag)
+        for n, (shop, amount, flag) in enumerate(paid)
+    ]
+    assert rows_of(analysis.top_merchants_per_location(spark, bank(bank_transactions=rows))) == [
+        ("Port", 1, "c", 8, 2, 1.0),
+        ("Port", 2, "B", 5, 1, 1.0),
+        ("Port", 3, "a", 5, 1, 0.5),
+    ]
+
+
+def test_a_week_without_alerts_counts_in_the_moving_average(spark, bank):
+    raised = [(5, "High"), (5, "High"), (6, "High"), (28, "Critical"), (70, "high")]
+    folder = bank(fraud_alerts=alerts(*((None, days * DAY, severity) for days, severity in raised)))
+    trend = rows_of(analysis.weekly_severity_trend(spark, folder))
+    assert len(trend) == 15 and [(week.day, *figures) for week, severity, *figures in trend if severity == "High"] == [
+        (1, 2, None, 2.0),
+        (8, 1, -1, 1.5),
+        (15, 0, -1, 1.0),
+        (22, 0, 0, 0.75),
+        (29, 0, 0, 0.25),
+    ]
+
+
+@pytest.fixture
+def chain_of_three(bank) -> str:
+    """a shares two devices with b, and b one with c. The device that c shares with d isn't on record."""
+    tables = linked([("a", "d1"), ("a", "d2"), ("b", "d1"), ("b", "d2"), ("b", "d3"), ("c", "d3"), ("d", "d4")])
+    tables["customer_devices"] += [{"customer_id": user, "device_id": "gone"} for user in "cd"]
+    paid = [("a", "d1"), ("c", "gone"), ("d", "d3"), ("b", None)]
+    return bank(
+        **tables,
+        bank_transactions=[payment(f"t{who}", 1, customer_id=who, device_id=device) for who, device in paid],
+        fraud_alerts=alerts(
+            ("ta", None, "Critical"), ("ta", None), ("tc", None, "Critical"), ("td", None), ("tx", None), (None, None)
+        ),
+    )
+
+
+def test_pairs_and_rings_count_the_alerts_on_their_devices(spark, chain_of_three):
+    pairs = network.shared_device_pairs(spark, chain_of_three)
+    assert_same_rows(pairs, [("a", "b", 2, 2 / 3, 2), ("b", "c", 1, 1 / 3, 1)])
+    assert rows_of(network.fraud_rings(spark, chain_of_three)) == [(member, "a", 3, 3, 3) for member in "abc"]
+
+
+def test_of_two_equally_near_sources_the_smaller_is_named(spark, chain_of_three):
+    hops = rows_of(network.hops_to_critical_alert(spark, chain_of_three))
+    assert hops == [("a", 0, "a"), ("b", 1, "a"), ("c", 0, "c"), ("d", None, None)]
+
+
+def test_an_alert_is_lost_with_its_payment(spark, chain_of_three):
+    assert rows_of(graph.graph_load_losses(spark, chain_of_three)) == [
+        ("bank_transactions", "tb", "null_device"),
+        ("bank_transactions", "tc", "unknown_device"),
+        ("customer_devices", "c|gone", "unknown_device"),
+        ("customer_devices", "d|gone", "unknown_device"),
+        ("fraud_alerts", "l2", "skipped_transaction"),
+        ("fraud_alerts", "l4", "unknown_transaction"),
+        ("fraud_alerts", "l5", "null_transaction"),
+    ]
