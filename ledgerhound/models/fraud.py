@@ -70,7 +70,7 @@ def describe_transactions(tables: Tables, wanted: DataFrame) -> DataFrame:
         # In whole thousandths, whose sums don't depend on the order of adding.
         F.expr("bigint(1000 * log1p(abs(amount))) AS size"),
     )
-    timeline = slice_by_quantiles(payments, "at", "transaction_id")
+    timeline = slice_by_quantiles(payments, "at", "transaction_id", per="customer_id")
     history = running(
         timeline,
         ["customer_id"],

@@ -68,7 +68,7 @@ def split_payment_alerts(
         f"stack(2, at, 1, amount, at + {micros(span)} + 1, 0, -amount) AS (at, enters, amount)",
     )
     sums = {"entered": F.col("enters"), "expired": 1 - F.col("enters"), "paid": F.col("amount")}
-    timeline = slice_by_quantiles(moves, "at", "transaction_id")
+    timeline = slice_by_quantiles(moves, "at", "transaction_id", per="customer_id")
     pieces = materialize(running(timeline, ["customer_id"], ["at"], sums=sums).where("enters = 1"))
     # The oldest piece still inside the span is the one that all expired pieces precede.
     instants = pieces.groupBy("customer_id", "timestamp", "entered").count()
@@ -182,7 +182,7 @@ def new_device_alerts(transactions: DataFrame, links: DataFrame, thresholds: Thr
     first_uses = payments.where("device_id IS NOT NULL").groupBy(*pair).agg(F.min("at").alias("at"))
     # Only high amounts carry their columns along the timeline; every other payment is just counted.
     details = F.when(is_high_amount(thresholds), F.struct("transaction_id", "device_id", "amount"))
-    timeline = slice_by_quantiles(payments.withColumn("details", details), "at", "transaction_id")
+    timeline = slice_by_quantiles(payments.withColumn("details", details), "at", "transaction_id", per="customer_id")
     counted = running(timeline, ["customer_id"], ["at"], sums={"earlier_transactions": F.lit(1)}, strict=True)
     established = counted.where("details IS NOT NULL AND earlier_transactions > 0").select(
         "customer_id", "at", "earlier_transactions", "details.*"
@@ -196,7 +196,8 @@ def amount_outlier_alerts(
     transactions: DataFrame, min_history: int = OUTLIER_HISTORY, min_z_score: float = OUTLIER_Z_SCORE
 ) -> DataFrame:
     """Positive amounts more than ``min_z_score`` sample deviations above the customer's earlier ones."""
-    timeline = slice_by_quantiles(customer_timeline(transactions.where("amount > 0")), "at", "transaction_id")
+    purchases = customer_timeline(transactions.where("amount > 0"))
+    timeline = slice_by_quantiles(purchases, "at", "transaction_id", per="customer_id")
     history = running(timeline, ["customer_id"], ["at"], sums=spending_moments(), strict=True)
     mean = "double(total) / n / 100 AS history_mean"
     outliers = with_z_score(history, min_history).where(F.col("z_score") > min_z_score)

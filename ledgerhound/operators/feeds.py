@@ -37,7 +37,7 @@ def profile_history(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """
     versions = materialize(well_formed(feed, CUSTOMERS).distinct())
     # Read backwards, a version's successor is the greatest of the entries before it.
-    backwards = slice_by_quantiles(versions.withColumn("age", F.bitwise_not("delivery_id")), "age")
+    backwards = slice_by_quantiles(versions.withColumn("age", F.bitwise_not("delivery_id")), "age", per="customer_id")
     delivered = running(
         backwards, ["customer_id"], ["age"], maxima={"next": F.struct("age", "received_at")}, strict=True
     ).selectExpr(*CUSTOMERS.columns, "delivery_id", "received_at AS valid_from", "next.received_at AS valid_to")

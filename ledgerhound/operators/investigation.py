@@ -133,7 +133,8 @@ def activity_around_alerts(
         "customer_id",
         f"stack(4, at - {width}, -1, 0, at, 1, 0, at + 1, 0, -1, at + {width} + 1, 0, 1) AS (at, before, after)",
     )
-    timeline = slice_by_quantiles(payments.unionByName(ends, allowMissingColumns=True), "at", "transaction_id")
+    moments = payments.unionByName(ends, allowMissingColumns=True)
+    timeline = slice_by_quantiles(moments, "at", "transaction_id", per="customer_id")
     sums = {"payments": F.isnotnull("amount").cast("int"), "paid": F.col("amount")}
     totals = running(timeline, ["customer_id"], ["at"], sums=sums, strict=True).where("amount IS NULL")
     figures = totals.groupBy("transaction_id", "customer_id").agg(
@@ -158,7 +159,8 @@ def risk_score_at_transaction(transaction_feed: DataFrame, customer_feed: DataFr
         epoch_micros("received_at").alias("at"),
         F.struct("received_at", "delivery_id", "risk_score").alias("profile"),
     )
-    timeline = slice_by_quantiles(payments.unionByName(profiles, allowMissingColumns=True), "at", "delivery_id")
+    moments = payments.unionByName(profiles, allowMissingColumns=True)
+    timeline = slice_by_quantiles(moments, "at", "delivery_id", per="customer_id")
     as_of = running(timeline.distinct(), ["customer_id"], ["at"], maxima={"latest": F.col("profile")})
     stored = customers.select("customer_id", F.struct("risk_score").alias("stored"))
     return (

@@ -66,7 +66,8 @@ def _history_hits(transactions: DataFrame) -> DataFrame:
     )
     moves = moves.withColumn("amount", F.expr("if(step = 0, amount, NULL)"))
     sums = {"earlier": F.expr("int(step = 0)"), "pieces": F.col("step"), **rules.spending_moments()}
-    history = running(slice_by_quantiles(moves, "at", "transaction_id"), ["payer"], ["at"], sums=sums, strict=True)
+    sliced = slice_by_quantiles(moves, "at", "transaction_id", per="payer")
+    history = running(sliced, ["payer"], ["at"], sums=sums, strict=True)
 
     high, outlier = is_high_amount(), F.col("z_score") > rules.OUTLIER_Z_SCORE
     split = rules.is_piece() & (F.col("pieces") >= rules.SPLIT_PIECES)

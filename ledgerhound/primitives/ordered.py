@@ -1,8 +1,9 @@
 """Running aggregates and row numbers without sorting all rows of a key in one task.
 
 The order is first cut into slices of about equal size. Each key's rows are then windowed slice by slice,
-and what the earlier slices add up to is carried in from a table with one row per key and slice. Where the
-cuts fall only affects the balance of the work, never the result.
+and what the earlier slices add up to is carried in from a table with one row per key and slice. A key with few
+rows can stay whole, and then needs nothing carried. Where the cuts fall and which keys stay whole only affects
+the balance of the work, never the result.
 """
 
 from collections import Counter
@@ -22,31 +23,48 @@ SLICE = "_slice"
 # Not 0 only in a slice whose rows are all tied. Those need no order, and can be dealt out at will.
 SALT = "_salt"
 
+# The slice of all rows whose key is not cut.
+WHOLE = -1
+
 _FEWEST_SLICES = 32
 _MOST_SLICES = 8192
 _SAMPLES_PER_SLICE = 20
 
+# A key that would fill a slice is sampled less often than this once in 60,000 times.
+_SAMPLES_OF_A_HEAVY_KEY = 5
+
 
 def _slice_count(rows: DataFrame) -> int:
     return min(max(shuffle_partitions(rows.sparkSession), _FEWEST_SLICES), _MOST_SLICES)
 
 
-def slice_by_quantiles(rows: DataFrame, position: str, spread_ties_by: str | None = None) -> DataFrame:
+def slice_by_quantiles(
+    rows: DataFrame, position: str, spread_ties_by: str | None = None, per: str | None = None
+) -> DataFrame:
     """Cut a non-null, whole-number ``position`` at the quantiles of a sample whose size is fixed.
 
-    A single position that fills several slices is salted with the column ``spread_ties_by``.
+    A single position that fills several slices is salted with the column ``spread_ties_by``. With ``per``, which
+    has to be among the keys of ``running``, only the values of that column that are common in the sample are cut.
     """
     count = _slice_count(rows)
     share = min(count * _SAMPLES_PER_SLICE / max(rows.count(), 1), 1.0)
-    sample = sorted(value for (value,) in rows.select(position).sample(share, seed=0).collect())
-    cuts = Counter(sample[:: max(len(sample) // count, 1)] or [0])
+    key = F.xxhash64(per) if per else F.lit(0)
+    sample = rows.select(position, key).sample(share, seed=0).collect()
+    cuts = Counter(sorted(value for value, _ in sample)[:: max(len(sample) // count, 1)] or [0])
     # Cuts are compared as doubles, which tell neighbouring whole numbers apart up to 2 ** 53.
     crowded = [cut for cut, times in cuts.items() if spread_ties_by and times > 1 and abs(cut) < 2**53]
     splits = sorted({-inf, inf, *map(float, cuts), *(cut + 1.0 for cut in crowded)})
     salt = F.lit(0)
     if crowded:
         salt = F.when(F.col(position).isin(crowded), F.pmod(F.hash(spread_ties_by), count) + 1).otherwise(salt)
-    return Bucketizer(splits=splits, inputCol=position, outputCol=SLICE).transform(rows).withColumn(SALT, salt)
+    sliced = Bucketizer(splits=splits, inputCol=position, outputCol=SLICE).transform(rows)
+    if not per:
+        return sliced.withColumn(SALT, salt)
+    sampled = Counter(hashed for _, hashed in sample)
+    heavy = key.isin([hashed for hashed, times in sampled.items() if times >= _SAMPLES_OF_A_HEAVY_KEY])
+    return sliced.withColumns(
+        {SLICE: F.when(heavy, F.col(SLICE)).otherwise(WHOLE), SALT: F.when(heavy, salt).otherwise(0)}
+    )
 
 
 def slice_by_draw(rows: DataFrame, position: str) -> DataFrame:
@@ -83,8 +101,10 @@ def running(
         carried[f"_{name}"] = F.when(tied, of_slices.over(slices_so_far)).otherwise(of_slices.over(earlier_slices))
         parts = F.col(f"_{name}"), F.when(~tied, total(value).over(rows_so_far))
         results[name] = F.greatest(*parts) if total is F.max else F.zeroifnull(parts[0]) + F.zeroifnull(parts[1])
-    carry = sliced.groupBy(*group).agg(*(column.alias(name) for name, column in carried.items()))
-    return sliced.join(carry, group).withColumns(results).drop(SLICE, SALT, *carried)
+    keyed = sliced.dropna(subset=list(keys))
+    cut = keyed.where(F.col(SLICE) != WHOLE)
+    carry = cut.groupBy(*group).agg(*(column.alias(name) for name, column in carried.items()))
+    return keyed.join(carry, group, "left").withColumns(results).drop(SLICE, SALT, *carried)
 
 
 def numbered(sliced: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

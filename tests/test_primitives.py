@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.primitives import components, cores, distances
 from ledgerhound.primitives.keyed import skew_join
-from ledgerhound.primitives.ordered import SALT, SLICE, numbered, running, slice_by_quantiles
+from ledgerhound.primitives.ordered import SALT, SLICE, WHOLE, numbered, running, slice_by_quantiles
 from ledgerhound.primitives.pairs import fan_out, tiled_pairs
 from ledgerhound.primitives.timeline import close_successors, trailing_sums, with_session
 from ledgerhound.queries.network import dense_sharing_cores
@@ -82,6 +82,19 @@ def test_a_third_of_all_rows_at_one_instant_are_spread_and_stay_tied(spark, stri
     assert rows_of(totals, "id", "rows", "last") == [(n, k, k - 1 if k else None) for n, k in enumerate(expected)]
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_only_heavy_keys_are_cut_and_totals_are_those_of_a_plain_window(spark, strict):
+    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id > 9 THEN string(id % 1999) END AS key"
+    rows = spark.range(6000).selectExpr("id", key, "if(id BETWEEN 1000 AND 3999, 1000, id) AS at")
+    sliced = slice_by_quantiles(rows, "at", "id", per="key")
+    assert rows_of(sliced.where(F.col(SLICE) != WHOLE).groupBy("key").count()) == [("hot", 2000)]
+    assert max(row["count"] for row in sliced.groupBy("key", SLICE, SALT).count().collect()) < 2000 / 12
+    totals = running(sliced, ["key"], ["at"], sums={"sum": F.col("id")}, maxima={"max": F.col("id")}, strict=strict)
+    so_far = f"OVER (PARTITION BY key ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND {int(strict)} PRECEDING)"
+    plain = rows.dropna().selectExpr("id", f"coalesce(sum(id) {so_far}, 0)", f"max(id) {so_far}")
+    assert rows_of(totals, "id", "sum", "max") == rows_of(plain)
+
+
 def test_a_hot_key_is_split_even_beside_an_aggregate(spark):
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
