@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +29,13 @@ def fit(examples: DataFrame, width: int, penalty: float = 0.01) -> LogisticRegre
 
 
 def with_log_odds(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """Add the ``log_odds`` that the model gives to each row's ``inputs``."""
-    scored = model.transform(rows.withColumn("features", array_to_vector("inputs")))
-    return scored.select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
+    """Add the ``log_odds`` that the model gives to each row's ``inputs``.
+
+    Only the weights go to the tasks. A model that was just fitted holds its session, which can't always be sent.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    terms = [f"double('{weight}') * inputs[{n}]" for n, weight in weights]
+    return rows.withColumn("log_odds", F.expr(" + ".join(terms)) + model.intercept)
 
 
 def area_under_roc(rows: DataFrame, score: str, label: str) -> float:

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.times import timestamp_literal
-from ledgerhound.models import anomaly, customer_risk, drift, embeddings, forecast, fraud, segments
+from ledgerhound.models import anomaly, customer_risk, drift, embeddings, forecast, fraud, logistic, segments
 from ledgerhound.plans import learning as jobs
 from ledgerhound.policy import Thresholds
 from ledgerhound.queries import learning
 from ledgerhound.queries.learning import FIRST_FORECAST_DAY, TRAINING_CUTOFF
 from ledgerhound.schema import TABLES
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import materialize, materialize_counted
 from ledgerhound.sources.tables import Folder, Frames
 from ledgerhound.sources.warehouse import Warehouse
 from tests.support import NOON, area_under_roc, duck, linked, payment, rows_of
@@ -230,3 +230,10 @@ def test_later_fraud_gathers_in_the_top_bands(spark, sample_bank):
     assert len(bands) == 40 and bands[bands.band >= 9].fraud_count.sum() >= bands.fraud_count.sum() / 2 >= 25
     assert bands.training_total[0] + bands.month_count.sum() == Folder(spark, sample_bank).bank_transactions.count()
     np.testing.assert_allclose(bands.training_count / bands.training_total, 0.1, atol=0.01)
+
+
+def test_a_model_just_fitted_scores_in_a_session_that_has_observed_a_write(spark):
+    examples, _ = materialize_counted(spark.range(20).selectExpr("array(id / 10, id % 3) AS inputs", "id > 8 AS label"))
+    model = logistic.fit(examples, 2)
+    inputs, log_odds = zip(*logistic.with_log_odds(model, examples).select("inputs", "log_odds").collect())
+    np.testing.assert_allclose(log_odds, np.array(inputs) @ model.coefficients.toArray() + model.intercept)
