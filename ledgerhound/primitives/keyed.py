@@ -2,10 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has at most 2 ** 20 words of 64 bits. With ten million keys, about one other row in 20 gets through.
+_ADDRESS_BITS = 20
+_BITS_PER_KEY = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -25,13 +30,43 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.withColumns(fresh).join(right.withColumns(fresh), keys, how).withColumns(fresh)
 
 
+def sift(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a large table without a shuffle: the part that ``rows`` may refer to, and the part they surely don't.
+
+    The keys of ``rows`` are broadcast as a Bloom filter of bounded size. The fuller it is, the more strays end up
+    in the first part. Equal keys always land in the same part, in whichever table.
+    """
+    if table.select(*keys).dtypes != rows.select(*keys).dtypes:
+        # Equal values of different types hash differently.
+        return table, table.limit(0)
+    hashed = F.xxhash64(*keys).alias("_hash")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    address = f"shiftrightunsigned(_hash, {64 - _ADDRESS_BITS}) AS _word", f"{bits} AS _bits"
+    words = rows.select(hashed).selectExpr(*address).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    probed = table.select("*", hashed).selectExpr("*", *address).join(F.broadcast(words), "_word", "left")
+    passes = F.expr("(coalesce(_set, 0L) & _bits) = _bits")
+    possible, rest = (probed.where(side).drop("_hash", "_word", "_bits", "_set") for side in (passes, ~passes))
+    return possible, rest
+
+
+def candidates(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All of a large table that an inner join with ``rows`` needs, and few other rows, without a shuffle."""
+    return sift(table, rows, keys)[0]
+
+
+def sparse_join(table: DataFrame, rows: DataFrame, keys: Sequence[str], how: Literal["left", "left_anti"]) -> DataFrame:
+    """A join from a large table in which few rows find a partner. Most of the others pass by the shuffle."""
+    possible, rest = sift(table, rows, keys)
+    return possible.join(rows, list(keys), how).unionByName(rest, allowMissingColumns=True)
+
+
 def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The part of a large table that ``rows`` refer to.
 
-    An outer or anti join from a small batch to a large table shuffles the table. Narrowed first, the table
-    is only scanned, because Spark broadcasts the batch's keys while they are few.
+    An outer or anti join from a batch to a large table shuffles the table. Narrowed first, the table is only
+    scanned, also when the batch's keys are too many to broadcast.
     """
-    return skew_join(table, rows.select(*keys).distinct(), keys, "left_semi")
+    return skew_join(candidates(table, rows, keys), rows.select(*keys).distinct(), keys, "left_semi")
 
 
 def mark_found(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerhound.operators.detection import flag_on_insert
 from ledgerhound.operators.validation import ACCEPTED
 from ledgerhound.plans import heatmap, loading, repair
+from ledgerhound.primitives.keyed import sparse_join
 from ledgerhound.queries.common import RUN_TIME, current_tables, open_warehouse
 from ledgerhound.schema import ACCOUNTS, BANK_TRANSACTIONS, CUSTOMER_DEVICES, CUSTOMERS, DEVICES, STORED
 from ledgerhound.sources.scratch import scratch_folder
@@ -66,7 +67,7 @@ def merge_transaction_corrections(spark: SparkSession, data_dir: str, output_dir
     """Upsert the feed's latest version of each payment, and return the table with what befell each row."""
     warehouse = open_warehouse(spark, data_dir, output_dir, BANK_TRANSACTIONS)
     actions = loading.merge_corrections(warehouse, current_tables(spark, data_dir).transaction_feed)
-    return warehouse.bank_transactions.join(actions, "transaction_id", "left").fillna({"action": "unchanged"})
+    return sparse_join(warehouse.bank_transactions, actions, ["transaction_id"], "left").fillna({"action": "unchanged"})
 
 
 def incremental_heatmap_refresh(

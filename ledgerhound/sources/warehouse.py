@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.errors import SchemaMismatch, WriteConflict
 from ledgerhound.functions.times import month_start
+from ledgerhound.primitives.keyed import candidates, sparse_join
 from ledgerhound.schema import BANK_TRANSACTIONS, Table
 from ledgerhound.session import in_parallel
 from ledgerhound.sources.files import Files
@@ -126,7 +127,7 @@ class Change(Snapshot):
         keys, latest = written.select(key), self.folders(name)[-1]
         if stale := self._files_holding(name, earlier, exposed, keys):
             old = self._read(name, stale)
-            survivors = old.where(~exposed).unionByName(old.where(exposed).join(keys, key, "left_anti"))
+            survivors = old.where(~exposed).unionByName(sparse_join(old.where(exposed), keys, [key], "left_anti"))
             self._write(name, survivors, keep=[*self._without(name, earlier, stale), latest], history=True)
         return written
 
@@ -180,7 +181,7 @@ class Change(Snapshot):
         if not folders:
             return []
         rows = self._read(name, folders, "_metadata.file_path AS _file").where(among)
-        hits = rows.join(keys, keys.columns, "left_semi").select("_file").distinct()
+        hits = candidates(rows, keys, keys.columns).join(keys, keys.columns, "left_semi").select("_file").distinct()
         return sorted(_location(file) for (file,) in hits.collect())
 
     def _without(self, name: str, folders: Sequence[str], files: Sequence[str]) -> Iterator[str]:
