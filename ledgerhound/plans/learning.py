@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.times import timestamp_literal
 from ledgerhound.models import anomaly, customer_risk, drift, fraud, logistic, segments
 from ledgerhound.operators.trends import verdicts
+from ledgerhound.primitives.keyed import candidates, sift
 from ledgerhound.session import in_parallel
 from ledgerhound.sources.scratch import materialize, materialize_all
 from ledgerhound.sources.tables import Tables
@@ -30,18 +31,22 @@ _log = logging.getLogger(__name__)
 def train_fraud_model(warehouse: Warehouse, tables: Tables, cutoff: datetime, with_earlier: bool = False) -> DataFrame:
     """Train on the transactions and reviews before ``cutoff``. Returns the later transactions, or all, described."""
     moment = timestamp_literal(cutoff)
-    known = verdicts(tables.review_outcomes.where(F.col("reviewed_at") < moment))
+    reviews, key = tables.review_outcomes.where(F.col("reviewed_at") < moment), ["transaction_id"]
     is_later = F.col("timestamp") >= moment
-    payments = tables.bank_transactions.drop("is_flagged", "reason").join(known, "transaction_id", "left")
-    wanted = is_later | F.lit(with_earlier)
-    described = materialize(fraud.describe_transactions(tables, payments.where(wanted | F.isnotnull("is_fraud"))))
-
-    labelled = described.where(~is_later & F.isnotnull("is_fraud"))
+    payments = tables.bank_transactions.drop("is_flagged", "reason")
+    wanted, others = payments, payments.limit(0)
+    if not with_earlier:
+        reviewed, others = sift(payments.where(~is_later), reviews, key)
+        wanted = payments.where(is_later).unionByName(reviewed)
+    described = materialize(fraud.without_parties(fraud.describe_transactions(tables, wanted, others)))
+
+    labelled = candidates(described.where(~is_later), reviews, key).join(verdicts(reviews), key)
+    labelled = materialize(labelled.drop(*key))
     with warehouse.change() as change:
         model = fraud.train(labelled, change.replace(FRAUD_RECORDS, fraud.fraud_records(labelled)))
         _save_weights(change, FRAUD_WEIGHTS, model.weights)
         change.set_note(FRAUD_TYPICAL_INPUTS, model.typical_inputs)
-    return described.where(wanted).drop("is_fraud")
+    return described if with_earlier else described.where(is_later)
 
 
 def load_fraud_model(warehouse: Warehouse) -> fraud.FraudModel:

@@ -7,7 +7,7 @@ the balance of the work, never the result.
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from math import inf
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.seeded import DRAW_BITS
 from ledgerhound.session import shuffle_partitions
+from ledgerhound.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -80,15 +81,41 @@ def running(
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    sums_by: Mapping[str, Mapping[str, Column]] | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Add sums and maxima over the rows with the same non-null keys, up to and including the row's ties.
 
     ``order`` starts with the position on which the rows were sliced. With ``strict`` it is the only order
     column, and the row and its ties are left out. An empty sum is 0, an empty maximum null.
+
+    ``sums_by`` gives, per further non-null column, sums over the rows that also share its value. They need no
+    shuffle of their own while the totals that they carry between slices are few enough to broadcast.
     """
     measures = [(name, F.sum, value) for name, value in (sums or {}).items()]
     measures += [(name, F.max, value) for name, value in (maxima or {}).items()]
+    rows = keyed = sliced.dropna(subset=list(keys))
+    subtotals = {}
+    for column, parts in (sums_by or {}).items():
+        finer = [(name, F.sum, value) for name, value in parts.items()]
+        carry, results = _carry_and_results(keyed, [*keys, column], order, finer, strict)
+        rows = rows.join(materialize(carry), [*keys, column, SLICE, SALT], "left")
+        subtotals |= results
+    carry, totals = _carry_and_results(keyed, keys, order, measures, strict)
+    rows = rows.join(carry, [*keys, SLICE, SALT], "left").withColumns(totals)
+    if subtotals:
+        rows = rows.withColumns(subtotals)
+    return rows.drop(SLICE, SALT, *(f"_{name}" for name in totals | subtotals))
+
+
+def _carry_and_results(
+    keyed: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Sequence[tuple[str, Callable[[Column], Column], Column]],
+    strict: bool,
+) -> tuple[DataFrame, dict[str, Column]]:
+    """What each slice takes over from the earlier ones, and the measures of rows that are joined to that."""
     group, tied = [*keys, SLICE, SALT], F.col(SALT) > 0
     start, end = Window.unboundedPreceding, -1 if strict else Window.currentRow
     slices = Window.partitionBy(*keys).orderBy(SLICE)
@@ -101,10 +128,8 @@ def running(
         carried[f"_{name}"] = F.when(tied, of_slices.over(slices_so_far)).otherwise(of_slices.over(earlier_slices))
         parts = F.col(f"_{name}"), F.when(~tied, total(value).over(rows_so_far))
         results[name] = F.greatest(*parts) if total is F.max else F.zeroifnull(parts[0]) + F.zeroifnull(parts[1])
-    keyed = sliced.dropna(subset=list(keys))
     cut = keyed.where(F.col(SLICE) != WHOLE)
-    carry = cut.groupBy(*group).agg(*(column.alias(name) for name, column in carried.items()))
-    return keyed.join(carry, group, "left").withColumns(results).drop(SLICE, SALT, *carried)
+    return cut.groupBy(*group).agg(*(column.alias(name) for name, column in carried.items())), results
 
 
 def numbered(sliced: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

@@ -11,7 +11,9 @@ from tempfile import mkdtemp
 import pytest
 
 from ledgerhound.cli import named_queries
+from ledgerhound.models import fraud
 from ledgerhound.primitives import keyed
+from ledgerhound.sources.tables import Folder
 from tests.support import NOON, assert_matches_sql, delivered, linked, payment, rows_of, settings, write_tables
 
 PAYMENTS, CUSTOMERS, ID_LENGTH = 12_000, 601, 64
@@ -84,3 +86,27 @@ def test_a_key_filter_changes_no_join_however_full_it_is(spark, monkeypatch, add
 def test_a_merge_does_not_shuffle_the_rows_that_it_leaves_alone(spark, busy_bank):
     name = "merge_transaction_corrections"
     assert_matches_sql(run_within(spark, name, busy_bank, times=0.5), name, busy_bank)
+
+
+def test_drift_does_not_shuffle_the_transactions_for_each_lookup(spark, busy_bank):
+    bands = run_within(spark, "fraud_score_drift", busy_bank, times=3).toPandas()
+    assert bands.training_total[0] + bands.month_count.sum() == PAYMENTS
+
+
+def test_a_history_counts_the_same_payers_earlier_payments_wanted_or_not(spark, bank):
+    payers, places = ["c1", "c1", "", None], ["here", "there", None]
+    payments = [
+        payment(f"t{n}", n, customer_id=payers[n % 4], location=places[n % 3], timestamp=NOON + timedelta(n // 9))
+        for n in range(180)
+    ]
+
+    def expected(row: dict) -> tuple:
+        if row["customer_id"] is None:
+            return row["transaction_id"], None, None, None
+        past = [p for p in payments if p["customer_id"] == row["customer_id"] and p["timestamp"] < row["timestamp"]]
+        return row["transaction_id"], row["customer_id"], len(past), sum(p["location"] == row["location"] for p in past)
+
+    tables = Folder(spark, bank(bank_transactions=payments))
+    described = fraud.describe_transactions(tables, tables.bank_transactions.where("amount % 5 = 0"))
+    found = rows_of(described, "transaction_id", "customer_id", "history", "visits")
+    assert found == sorted(map(expected, payments[::5]))
