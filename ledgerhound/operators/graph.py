@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.parsing import as_text
 from ledgerhound.functions.text import key_text
-from ledgerhound.primitives.keyed import mark_found, skew_join, union_all
+from ledgerhound.primitives.keyed import candidates, mark_found, skew_join, sparse_join, union_all
 from ledgerhound.primitives.pairs import fan_out
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Tables
@@ -90,6 +90,10 @@ def known_links_with_users(tables: Tables) -> DataFrame:
     return skew_join(_links_of_known_customers(tables), _known_user_counts(tables), "device_id")
 
 
+def _beside_transactions(alerts: DataFrame, transactions: DataFrame) -> DataFrame:
+    return alerts.join(candidates(transactions, alerts, ["transaction_id"]), "transaction_id")
+
+
 class Graph:
     """The graph as the stored tables imply it."""
 
@@ -101,7 +105,19 @@ class Graph:
         if node in (CUSTOMER, DEVICE):
             return as_nodes(self._tables.customers if node == CUSTOMER else self._tables.devices, node)
         rows = self._tables.bank_transactions if node == TRANSACTION else self.alerted
-        return as_nodes(rows.join(self._tables.devices.select("device_id"), "device_id"), node)
+        return as_nodes(self._on_devices(rows), node)
+
+    def _on_devices(self, payments: DataFrame) -> DataFrame:
+        """The inner join with the devices, made by looking up only the exceptions."""
+        marked = sparse_join(payments.where("device_id IS NOT NULL"), self._irregular_devices, ["device_id"], "left")
+        return marked.withColumn("_copy", F.expr("explode(array_repeat(0, int(coalesce(listed, 1))))"))
+
+    @cached_property
+    def _irregular_devices(self) -> DataFrame:
+        """``device_id, listed`` of the devices that aren't listed exactly once, the unknown ones among them."""
+        used = self._tables.bank_transactions.selectExpr("device_id", "0 AS listed")
+        mentions = used.union(self._tables.devices.selectExpr("device_id", "1 AS listed")).dropna()
+        return materialize(mentions.groupBy("device_id").agg(F.sum("listed").alias("listed")).where("listed != 1"))
 
     def edges(self, edge: Edge) -> DataFrame:
         """``src, dst`` of the edges of one kind."""
@@ -121,7 +137,7 @@ class Graph:
     def alerted(self) -> DataFrame:
         """Each alert beside its transaction. Whether the device exists is left to the next join."""
         alerts = as_nodes(self._tables.fraud_alerts, ALERT)
-        return alerts.join(as_nodes(self._tables.bank_transactions, TRANSACTION), "transaction_id")
+        return _beside_transactions(alerts, as_nodes(self._tables.bank_transactions, TRANSACTION))
 
 
 class StoredGraph(Graph):
@@ -140,7 +156,7 @@ class StoredGraph(Graph):
     @cached_property
     def alerted(self) -> DataFrame:
         """Every report starts from this join with the largest table, so it is computed only once."""
-        return materialize(self.nodes(ALERT).join(self.nodes(TRANSACTION), "transaction_id"))
+        return materialize(_beside_transactions(self.nodes(ALERT), self.nodes(TRANSACTION)))
 
 
 def all_vertices(graph: Graph) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerhound.functions.times import epoch_micros, micros
 from ledgerhound.operators.behaviour import customer_timeline
 from ledgerhound.operators.detection import with_alert_count
 from ledgerhound.policy import CRITICAL, SEVERITIES
-from ledgerhound.primitives.keyed import skew_join
+from ledgerhound.primitives.keyed import skew_join, sparse_join
 from ledgerhound.primitives.ordered import running, slice_by_quantiles
 from ledgerhound.primitives.timeline import with_session
 from ledgerhound.sources.scratch import materialize
@@ -27,7 +27,7 @@ def customer_risk_profile(tables: Tables) -> DataFrame:
         F.count("*").alias("alerts"), F.max(F.array_position(severities, F.col("severity"))).alias("gravity")
     )
     spending = (
-        tables.bank_transactions.join(alerts, "transaction_id", "left")
+        sparse_join(tables.bank_transactions, alerts, ["transaction_id"], "left")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("transaction_count"),

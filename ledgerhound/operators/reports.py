@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.tiers import risk_level_sql
 from ledgerhound.functions.times import SUNDAY, calendar_week_sql
+from ledgerhound.primitives.keyed import candidates
 from ledgerhound.sources.tables import Tables
 
 _FLAGGED_TRANSACTIONS_SUMMARY = """
@@ -85,7 +86,7 @@ def alert_details(alerts: DataFrame, transactions: DataFrame, customers: DataFra
     payments = transactions.select("transaction_id", "customer_id", "amount", "timestamp")
     payers = customers.selectExpr("customer_id", "name AS customer_name", "email AS customer_email")
     return (
-        alerts.join(payments, "transaction_id")
+        alerts.join(candidates(payments, alerts, ["transaction_id"]), "transaction_id")
         .join(payers, "customer_id")
         .select(*alerts.columns, *payers.columns, "amount", "timestamp")
         .transform(newest_first)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.text import email_key
-from ledgerhound.primitives.keyed import mark_found, matching, skew_join
+from ledgerhound.primitives.keyed import mark_found, matching, sparse_join
 from ledgerhound.schema import Table
+from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Tables
 
 ACCEPTED = "accepted"
@@ -86,7 +87,7 @@ def _reject_orphans(judged: DataFrame, table: Table, stored: Tables) -> DataFram
     # Inside a struct, nulls match each other.
     together = F.struct(*columns).alias("_pointers")
     broken = pointers.select(together, F.coalesce(*faults).alias("_fault")).where("_fault IS NOT NULL")
-    marked = skew_join(judged.select("*", together), broken, "_pointers", "left")
+    marked = sparse_join(judged.select("*", together), materialize(broken), ["_pointers"], "left")
     return marked.withColumn("outcome", F.coalesce("outcome", "_fault")).select(*judged.columns)
 
 
@@ -97,6 +98,6 @@ def _reject_taken(judged: DataFrame, stored: DataFrame, key: list[str], position
         F.count("*").alias("_claims"),
         F.when(F.count(position) == F.count("*"), F.min(position)).alias("_winner"),
     )
-    marked = skew_join(judged, contests.where("_claims > 1"), key, "left")
+    marked = sparse_join(judged, materialize(contests.where("_claims > 1")), key, "left")
     lost = F.isnotnull("_claims") & ~F.col(position).eqNullSafe(F.col("_winner"))
     return marked.withColumn("outcome", F.coalesce("outcome", F.when(lost, outcome))).select(*judged.columns)

@@ -67,8 +67,9 @@ def append_deliveries(
     for parent in table.parents:
         stored[parent.name] = matching(change[parent.name], feed, parent.key) if small_batch else change[parent.name]
     fresh = unrecorded(feed, "delivery_id", change, outcomes_table(table))
-    judged = judge_inserts(fresh, table, Frames(**stored), "delivery_id")
-    judged = change.append(outcomes_table(table), judged.distinct())
+    with temporary_scratch(change.spark):
+        judged = judge_inserts(fresh, table, Frames(**stored), "delivery_id")
+        judged = change.append(outcomes_table(table), judged.distinct())
     rows = flag_on_insert(accepted(judged), thresholds) if table == BANK_TRANSACTIONS else accepted(judged)
     change.append_all({table.name: rows.select(*table.columns), quarantine_table(table): rejected(judged)})
     return judged

@@ -14,7 +14,8 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
 
 
-PARQUET = FileFormat("parquet")
+# Most bytes are random hexadecimal ids, which Zstandard packs and Snappy doesn't.
+PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
 
 _CSV_DIALECT = {
     "header": "true",

@@ -12,6 +12,7 @@ import pytest
 
 from ledgerhound.cli import named_queries
 from ledgerhound.models import fraud
+from ledgerhound.operators.graph import USED_IN, Graph
 from ledgerhound.primitives import keyed
 from ledgerhound.sources.tables import Folder
 from tests.support import NOON, assert_matches_sql, delivered, linked, payment, rows_of, settings, write_tables
@@ -110,3 +111,15 @@ def test_a_history_counts_the_same_payers_earlier_payments_wanted_or_not(spark,
     described = fraud.describe_transactions(tables, tables.bank_transactions.where("amount % 5 = 0"))
     found = rows_of(described, "transaction_id", "customer_id", "history", "visits")
     assert found == sorted(map(expected, payments[::5]))
+
+
+def test_reports_do_not_shuffle_the_transactions_without_alerts(spark, busy_bank):
+    name = "report_current_tables"
+    assert_matches_sql(run_within(spark, name, busy_bank, times=2), name, busy_bank)
+
+
+def test_a_payment_has_an_edge_for_each_listing_of_its_device(spark, bank):
+    payments = [payment(f"t{n}", 1, device_id=name) for n, name in enumerate(["once", "twice", "never", None])]
+    devices = [{"device_id": name} for name in ("once", "twice", "twice", "unused", None)]
+    edges = Graph(Folder(spark, bank(bank_transactions=payments, devices=devices))).edges(USED_IN)
+    assert rows_of(edges) == [("once", "t0"), ("twice", "t1"), ("twice", "t1")]
