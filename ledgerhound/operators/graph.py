@@ -215,9 +215,10 @@ def dangling_ends(graph: Graph) -> DataFrame:
     """``relationship, id`` for each end of an edge that is no node. A sound graph has none."""
     return union_all(
         graph.edges(edge)
-        .selectExpr(f"{end} AS id", f"'{edge.label}' AS relationship")
+        .selectExpr(f"{end} AS id")
         .distinct()
         .join(graph.nodes(node).selectExpr(f"{node.key} AS id"), "id", "left_anti")
+        .withColumn("relationship", F.lit(edge.label))
         for edge in EDGES
         for end, node in (("src", edge.start), ("dst", edge.end))
     )

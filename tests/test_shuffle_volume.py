@@ -123,3 +123,8 @@ def test_a_payment_has_an_edge_for_each_listing_of_its_device(spark, bank):
     devices = [{"device_id": name} for name in ("once", "twice", "twice", "unused", None)]
     edges = Graph(Folder(spark, bank(bank_transactions=payments, devices=devices))).edges(USED_IN)
     assert rows_of(edges) == [("once", "t0"), ("twice", "t1"), ("twice", "t1")]
+
+
+def test_an_export_shuffles_little_more_than_the_ids_that_it_checks(spark, busy_bank):
+    name = "graph_file_export"
+    assert_matches_sql(run_within(spark, name, busy_bank, times=0.95), name, busy_bank)
