@@ -268,13 +268,14 @@ def growth_per_device(before: Graph, after: Graph) -> DataFrame:
 
 
 def _reach(graph: Graph, suffix: str) -> DataFrame:
+    alerted = _beside_transactions(
+        graph.edges(TRIGGERED).toDF("transaction_id", "alert_id"),
+        graph.edges(USED_IN).toDF("device_id", "transaction_id"),
+    )
     steps = [
         graph.nodes(DEVICE).selectExpr("device_id", "0 AS transactions", "0 AS alerts"),
         graph.edges(USED_IN).selectExpr("src AS device_id", "1 AS transactions", "0 AS alerts"),
-        graph.edges(TRIGGERED)
-        .toDF("transaction_id", "alert_id")
-        .join(graph.edges(USED_IN).toDF("device_id", "transaction_id"), "transaction_id")
-        .selectExpr("device_id", "0 AS transactions", "1 AS alerts"),
+        alerted.selectExpr("device_id", "0 AS transactions", "1 AS alerts"),
     ]
     totals = [F.sum(name).alias(f"{name}_{suffix}") for name in ("transactions", "alerts")]
     return union_all(steps).groupBy("device_id").agg(*totals)

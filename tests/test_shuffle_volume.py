@@ -128,3 +128,8 @@ def test_a_payment_has_an_edge_for_each_listing_of_its_device(spark, bank):
 def test_an_export_shuffles_little_more_than_the_ids_that_it_checks(spark, busy_bank):
     name = "graph_file_export"
     assert_matches_sql(run_within(spark, name, busy_bank, times=0.95), name, busy_bank)
+
+
+def test_a_graph_update_does_not_shuffle_all_stored_edges(spark, busy_bank):
+    name = "incremental_graph_update"
+    assert_matches_sql(run_within(spark, name, busy_bank, times=0.6), name, busy_bank)
