@@ -8,7 +8,8 @@ blended with everyone's, so that a short history or none at all still gives a sc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.primitives.keyed import skew_join
+from ledgerhound.primitives.keyed import sift, skew_join
+from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Tables
 
 SHARES = "anomaly_shares"
@@ -22,6 +23,9 @@ _PERSONAL_DIMENSIONS = ["location", "device_id"]
 # Everyone's behaviour weighs as much as this many of a customer's own payments.
 _PRIOR_PAYMENTS = 2
 
+# A customer with up to this many locations and devices has them all looked up in one row.
+_HABITS_PER_ROW = 128
+
 # A new merchant or device is an everyday event, and says less than its likelihood alone would claim.
 _WEIGHTS = {"hour": 1.0, "size_band": 0.5, "merchant": 0.1, "location": 1.0, "device_id": 0.25}
 
@@ -56,20 +60,48 @@ def fit(transactions: DataFrame) -> dict[str, DataFrame]:
 
 def score(model: Tables, transactions: DataFrame) -> DataFrame:
     """``transaction_id, anomaly_score`` for any transactions, seen in fitting or not."""
-    rows = _parts(transactions).join(model[CUSTOMER_SIZES], "customer_id", "left")
-    for name in _OVERALL_DIMENSIONS:
-        rows = skew_join(rows, _counts(model[SHARES], name), name, "left")
-    for name in _PERSONAL_DIMENSIONS:
-        rows = skew_join(rows, _counts(model[CUSTOMER_HABITS], name), ["customer_id", name], "left")
-    rows = rows.fillna(0).withColumn("everyone", model[OVERALL].fillna(0).select(F.struct("*")).scalar())
+    rows = _with_counts(_parts(transactions), model[SHARES], _OVERALL_DIMENSIONS)
+    rows = _with_customer(rows, model[CUSTOMER_SIZES], model[CUSTOMER_HABITS])
+    rows = rows.fillna(0, ["size", "payments", "mean", "variance"])
+    rows = rows.withColumn("everyone", model[OVERALL].fillna(0).select(F.struct("*")).scalar())
 
     total = _size_surprise()
     for name, weight in _WEIGHTS.items():
         population = "everyone.payments" if name in _OVERALL_DIMENSIONS else "payments"
-        total += F.expr(f"if({name} IS NULL, 0, {weight} * ln(({population} + 1) / ({name}_count + 1)))")
+        total += F.expr(f"if({name}_count IS NULL, 0, {weight} * ln(({population} + 1) / ({name}_count + 1)))")
     return rows.select("transaction_id", total.alias("anomaly_score"))
 
 
+def _with_customer(rows: DataFrame, sizes: DataFrame, habits: DataFrame) -> DataFrame:
+    """Add the payer's sizes and habits in one join, or in one each if their habits are too many for a row."""
+    key = ["customer_id"]
+    varied = materialize(habits.groupBy(*key).count().where(F.col("count") > _HABITS_PER_ROW))
+    (varied_rows, rows), (varied_sizes, sizes), (varied_habits, habits) = (
+        sift(table, varied, key) for table in (rows, sizes, habits)
+    )
+    singly = _with_counts(skew_join(varied_rows, varied_sizes, key, "left"), varied_habits, _PERSONAL_DIMENSIONS, *key)
+
+    maps = [
+        F.expr(f"map_from_entries(collect_list(struct(value, count)) FILTER (WHERE dimension = '{name}')) AS {name}s")
+        for name in _PERSONAL_DIMENSIONS
+    ]
+    rows = skew_join(rows, sizes.join(habits.groupBy(*key).agg(*maps), key, "left"), key, "left")
+    for name in _PERSONAL_DIMENSIONS:
+        rows = _counted(rows, name, F.try_element_at(f"{name}s", name)).drop(f"{name}s")
+    return rows.unionByName(singly)
+
+
+def _with_counts(rows: DataFrame, table: DataFrame, dimensions: list[str], *keys: str) -> DataFrame:
+    for name in dimensions:
+        rows = _counted(skew_join(rows, _counts(table, name), [*keys, name], "left"), name, F.col(f"{name}_count"))
+    return rows
+
+
+def _counted(rows: DataFrame, dimension: str, count: Column) -> DataFrame:
+    """Put a value's count in its place: 0 for a value never seen, and null for no value."""
+    return rows.withColumn(f"{dimension}_count", F.when(F.isnotnull(dimension), F.zeroifnull(count))).drop(dimension)
+
+
 def _counts(table: DataFrame, dimension: str) -> DataFrame:
     counts = table.where(F.col("dimension") == dimension).drop("dimension")
     return counts.withColumnsRenamed({"value": dimension, "count": f"{dimension}_count"})

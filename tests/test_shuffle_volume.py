@@ -11,7 +11,7 @@ from tempfile import mkdtemp
 import pytest
 
 from ledgerhound.cli import named_queries
-from ledgerhound.models import fraud
+from ledgerhound.models import anomaly, fraud
 from ledgerhound.operators.graph import USED_IN, Graph
 from ledgerhound.primitives import keyed
 from ledgerhound.sources.tables import Folder
@@ -133,3 +133,19 @@ def test_an_export_shuffles_little_more_than_the_ids_that_it_checks(spark, busy_
 def test_a_graph_update_does_not_shuffle_all_stored_edges(spark, busy_bank):
     name = "incremental_graph_update"
     assert_matches_sql(run_within(spark, name, busy_bank, times=0.6), name, busy_bank)
+
+
+def test_anomaly_scores_look_up_a_customer_in_one_shuffle(spark, busy_bank):
+    assert run_within(spark, "transaction_anomaly_scores", busy_bank, times=1.2).count() == PAYMENTS
+
+
+def test_customers_with_many_habits_get_the_same_anomaly_scores(spark, bank, monkeypatch):
+    payers, devices = ["settled", "roaming", None], ["d1", None, "d1", "d2"]
+    payments = [
+        payment(f"t{n}", n, customer_id=payers[n % 3], location=f"L{n % 3 * n % 7}", device_id=devices[n % 4])
+        for n in range(60)
+    ]
+    query, folder = named_queries()["transaction_anomaly_scores"], bank(bank_transactions=payments)
+    packed = rows_of(query(spark, folder))
+    monkeypatch.setattr(anomaly, "_HABITS_PER_ROW", 3)
+    assert len(packed) == 60 and rows_of(query(spark, folder)) == packed
