@@ -149,3 +149,9 @@ def test_customers_with_many_habits_get_the_same_anomaly_scores(spark, bank, mon
     packed = rows_of(query(spark, folder))
     monkeypatch.setattr(anomaly, "_HABITS_PER_ROW", 3)
     assert len(packed) == 60 and rows_of(query(spark, folder)) == packed
+
+
+def test_fraud_scores_shuffle_the_history_once(spark, busy_bank):
+    scores = run_within(spark, "fraud_probability_model", busy_bank, times=1.5)
+    later = Folder(spark, busy_bank).bank_transactions.where("timestamp >= '2025-09-01'")
+    assert rows_of(scores, "transaction_id") == rows_of(later, "transaction_id")
