@@ -32,9 +32,10 @@ _PROBE = "It's one of the  12 345 tests, e.g. in New York.\nÉté 漢字 (a) \n
 def safe_boundaries(data: np.ndarray, separators: bytes) -> np.ndarray:
     """For each place in UTF-8 ``data`` and its end, whether one of ``separators`` is between visible characters."""
     # White space beyond ASCII is two bytes that start with C2, or three with E1 9A, E2 80, E2 81 or E3 80.
+    # SentencePiece also takes U+2581, which starts with E2 96, for a space.
     blank = np.concatenate([data <= 0x20, np.ones(2, bool)])
     short, long = np.flatnonzero(data == 0xC2), np.flatnonzero(data - np.uint8(0xE1) < 3)
-    long = long[np.isin(data[long + 1], (0x80, 0x81, 0x9A))]
+    long = long[np.isin(data[long + 1], (0x80, 0x81, 0x96, 0x9A))]
     blank[np.concatenate([short, short + 1, long, long + 2])] = True
     safe = np.zeros(len(data) + 1, bool)
     for separator in separators:

@@ -61,3 +61,9 @@ def test_the_sample_is_counted_in_one_pass(spark, sample_corpus):
     texts = rows_of(queries.read_table(spark, sample_corpus, "documents"), "doc_id", "text")
     assert rows_of(counts, "doc_id", "n_tokens") == [(n, len(plain_ids(text))) for n, text in texts]
     assert "Exchange" not in plan_of(counts)
+
+
+def test_a_text_is_not_split_beside_the_piece_models_own_space_mark():
+    encoder, library = encoder_and_library("piece_bpe_32k.model")
+    text = "\u2581 漢"
+    assert encoder.encode(pa.array([text]))[0].tolist() == library(text)
