@@ -155,3 +155,9 @@ def test_fraud_scores_shuffle_the_history_once(spark, busy_bank):
     scores = run_within(spark, "fraud_probability_model", busy_bank, times=1.5)
     later = Folder(spark, busy_bank).bank_transactions.where("timestamp >= '2025-09-01'")
     assert rows_of(scores, "transaction_id") == rows_of(later, "transaction_id")
+
+
+def test_explanations_shuffle_the_history_once(spark, busy_bank):
+    reasons = run_within(spark, "fraud_score_explanations", busy_bank, times=1.3)
+    later = Folder(spark, busy_bank).bank_transactions.where("timestamp >= '2025-09-01'")
+    assert rows_of(reasons, "transaction_id") == sorted(rows_of(later, "transaction_id") * 3)
