@@ -19,7 +19,9 @@ def monthly_drift(scored: DataFrame, verdicts: DataFrame, cutoff: datetime) -> D
     ``scored`` has ``transaction_id, timestamp, score``. Without earlier scores there are no rows.
     """
     is_later = F.col("timestamp") >= timestamp_literal(cutoff)
-    deciles = scored.where(~is_later).approxQuantile("score", [n / BANDS for n in range(1, BANDS)], 0.001)
+    # Approximate deciles vary with how the rows are split. That should follow their size, not the files they lie in.
+    baseline = scored.where(~is_later).select("score").hint("rebalance")
+    deciles = baseline.approxQuantile("score", [n / BANDS for n in range(1, BANDS)], 0.001)
     band = sum(((F.col("score") > decile).cast("int") for decile in deciles), F.lit(1))
     frauds = verdicts.where("is_fraud").select("transaction_id", "is_fraud")
     training = scored.where(~is_later).groupBy(band.alias("band")).agg(F.count("*").alias("training_count"))

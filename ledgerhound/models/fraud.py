@@ -7,14 +7,14 @@ input looks at a flag, a later transaction, or a verdict on the transaction itse
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.times import epoch_micros, month_start
 from ledgerhound.models import logistic
 from ledgerhound.operators.graph import user_counts
-from ledgerhound.primitives.keyed import mark_found, skew_join
-from ledgerhound.primitives.ordered import running, slice_by_quantiles
+from ledgerhound.primitives.keyed import candidates, mark_found, skew_join, sparse_join
+from ledgerhound.primitives.ordered import SALT, SLICE, WHOLE, running, slice_by_quantiles
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Tables
 
@@ -57,28 +57,48 @@ class FraudModel:
     typical_inputs: list[float]
 
 
-def describe_transactions(tables: Tables, wanted: DataFrame, others: DataFrame | None = None) -> DataFrame:
+def describe_transactions(
+    tables: Tables, wanted: DataFrame, others: DataFrame | None = None, with_parties: bool = True
+) -> DataFrame:
     """Add to the ``wanted`` transactions what was known about their payer, account and device at the time.
 
     ``size_shift`` compares the log amount with the payer's earlier mean, and ``haste`` the time since
     their last payment with their mean pause. ``visits`` counts their earlier payments in the same place.
     A caller that already has all the ``others`` of the stored transactions saves a join by passing them.
+    The result is materialized. It is much smaller if the ids are left out, by turning ``with_parties`` off.
     """
     if others is None:
         others = tables.bank_transactions.join(wanted.select("transaction_id"), "transaction_id", "left_anti")
+    rows = _with_history(wanted, others, _on_file(tables))
+    rows = materialize(rows if with_parties else without_parties(rows))
+    settled, unsettled = rows.where("_unsettled IS NULL").drop("_unsettled"), rows.where("_unsettled IS NOT NULL")
+
+    parties = _describe_parties(tables, unsettled.select("_unsettled.*"))
     # Inside a struct, nulls match each other.
-    rows, parties = (
-        frame.withColumn("_parties", F.struct(*_PARTIES)).drop(*_PARTIES)
-        for frame in (_with_history(wanted, others), _describe_parties(tables, wanted))
+    parties = parties.withColumn("_unsettled", F.struct(*_PARTIES)).drop(*_PARTIES)
+    looked_up = skew_join(unsettled.drop(*parties.drop("_unsettled").columns), parties, "_unsettled", "left")
+    return settled.unionByName(materialize(looked_up.select(*settled.columns)))
+
+
+def _on_file(tables: Tables) -> DataFrame:
+    """A row for each customer with the ``risk_score``, for each account, and for each link with its ``users``."""
+    links = tables.customer_devices
+    shared = materialize(user_counts(links).where("users > 1"))
+    devices = sparse_join(links.select("customer_id", "device_id").dropna(), shared, ["device_id"], "left")
+    return (
+        tables.customers.select("customer_id", "risk_score")
+        .unionByName(tables.accounts.select("customer_id", "account_id").dropna(), allowMissingColumns=True)
+        .unionByName(devices.fillna({"users": 1}), allowMissingColumns=True)
     )
-    return skew_join(rows, parties, "_parties", "left").select("*", "_parties.*").drop("_parties")
 
 
-def _with_history(wanted: DataFrame, others: DataFrame) -> DataFrame:
-    """The wanted rows go along their payer's timeline whole, the others with only what is added up."""
-    measured = {
-        "_customer": F.coalesce("customer_id", F.lit("")),
-        "_known": F.isnotnull("customer_id"),
+def _with_history(wanted: DataFrame, others: DataFrame, on_file: DataFrame) -> DataFrame:
+    """The wanted rows go along their payer's timeline whole, the others with only what is added up.
+
+    What is ``on_file`` for the payer goes through the same shuffle, as rows without a time.
+    """
+    payer = {"_customer": F.coalesce("customer_id", F.lit("")), "_known": F.isnotnull("customer_id")}
+    measured = payer | {
         "place": F.coalesce("location", F.lit("")),
         "at": epoch_micros("timestamp"),
         # In whole thousandths, whose sums don't depend on the order of adding.
@@ -88,35 +108,68 @@ def _with_history(wanted: DataFrame, others: DataFrame) -> DataFrame:
     payments = wanted.withColumns(measured | {"_wanted": F.lit(True)}).unionByName(
         others.withColumns(measured).where("_known").select(*measured), allowMissingColumns=True
     )
+    filed = on_file.withColumns(payer | {"_filed": F.lit(True), SLICE: F.lit(WHOLE), SALT: F.lit(0)}).where("_known")
+    paid = F.isnull("_filed").cast("int")
     timeline = running(
-        slice_by_quantiles(payments, "at", "_spread", per="_customer"),
-        ["_customer", "_known"],
+        slice_by_quantiles(payments, "at", "_spread", per="_customer").unionByName(filed, allowMissingColumns=True),
+        list(payer),
         ["at"],
-        sums={"history": F.lit(1), "sizes": F.col("size")},
+        sums={"history": paid, "sizes": F.col("size")},
         maxima={"last_at": F.col("at"), "minus_first_at": -F.col("at")},
-        sums_by={"place": {"visits": F.lit(1)}},
+        sums_by={"place": {"visits": paid}},
         strict=True,
+        keep_slices=True,
     )
     of_payer = {
-        "customer_id": "_customer",
         "history": "history",
         "size_shift": "(size * history - sizes) / (history + 1) / 1000",
         "haste": "ln(try_divide(at + minus_first_at, history)) - ln(at - last_at)",
         "visits": "visits",
     }
-    return timeline.where("_wanted").select(
-        *wanted.drop("customer_id").columns,
-        *(F.expr(f"if(_known, {sql}, NULL) AS {name}") for name, sql in of_payer.items()),
+    facts = _facts_on_file([*payer, SLICE, SALT])
+    return (
+        timeline.where("_wanted OR _filed")
+        .withColumns({name: F.expr(f"if(_known, {sql}, NULL)") for name, sql in of_payer.items()})
+        .withColumn("customer_id", F.expr("if(_known, _customer, NULL)"))
+        .withColumns(facts)
+        .where("_wanted")
+        .select(*wanted.drop(*_PARTIES).columns, *of_payer, *facts, *_PARTIES)
     )
 
 
+def _facts_on_file(group: list[str]) -> dict[str, Column]:
+    """What the filed rows in its ``group`` tell about a payment from the payer's own account and device.
+
+    They don't settle a payment with any other account or device, or one whose payer is unknown or so busy that
+    the timeline is cut. That payment has its parties in ``_unsettled``, and its facts have to be looked up.
+    """
+    payer, account, device = (Window.partitionBy(*group, *key) for key in ([], ["account_id"], ["device_id"]))
+    has_account, has_device = F.isnotnull("account_id"), F.isnotnull("device_id")
+    settled = (
+        (F.count_if(F.col("_filed") & ~has_account & ~has_device).over(payer) == 1)
+        & (~has_account | (F.count("_filed").over(account) == 1))
+        & (~has_device | (F.count("_filed").over(device) == 1))
+    )
+    return {
+        "users": F.max("users").over(device),
+        "is_linked": has_device,
+        "risk_score": F.max("risk_score").over(payer),
+        "owner_id": F.when(has_account, F.col("customer_id")),
+        "foreign_account": F.when(has_account, False),
+        "_unsettled": F.when(~settled, F.struct(*_PARTIES)),
+    }
+
+
 def _describe_parties(tables: Tables, payments: DataFrame) -> DataFrame:
     """Each combination of payer, account and device is looked up once, however often it pays."""
-    links, rows = tables.customer_devices, payments.select(*_PARTIES).distinct()
+    rows = materialize(payments.select(*_PARTIES).distinct())
+    links = candidates(tables.customer_devices, rows, ["device_id"])
+    customers = candidates(tables.customers, rows, ["customer_id"])
+    accounts = candidates(tables.accounts, rows, ["account_id"])
     rows = skew_join(rows, user_counts(links), "device_id", "left")
     rows = mark_found(rows, links, ["customer_id", "device_id"], "is_linked")
-    rows = rows.join(tables.customers.select("customer_id", "risk_score"), "customer_id", "left")
-    rows = rows.join(tables.accounts.selectExpr("account_id", "customer_id AS owner_id"), "account_id", "left")
+    rows = rows.join(customers.select("customer_id", "risk_score"), "customer_id", "left")
+    rows = rows.join(accounts.selectExpr("account_id", "customer_id AS owner_id"), "account_id", "left")
     return rows.withColumn("foreign_account", F.col("owner_id") != F.col("customer_id"))
 
 

@@ -83,6 +83,7 @@ def running(
     maxima: Mapping[str, Column] | None = None,
     sums_by: Mapping[str, Mapping[str, Column]] | None = None,
     strict: bool = False,
+    keep_slices: bool = False,
 ) -> DataFrame:
     """Add sums and maxima over the rows with the same non-null keys, up to and including the row's ties.
 
@@ -91,6 +92,7 @@ def running(
 
     ``sums_by`` gives, per further non-null column, sums over the rows that also share its value. They need no
     shuffle of their own while the totals that they carry between slices are few enough to broadcast.
+    With ``keep_slices``, the caller can add windows over the keys, ``SLICE`` and ``SALT`` in the same shuffle.
     """
     measures = [(name, F.sum, value) for name, value in (sums or {}).items()]
     measures += [(name, F.max, value) for name, value in (maxima or {}).items()]
@@ -105,7 +107,8 @@ def running(
     rows = rows.join(carry, [*keys, SLICE, SALT], "left").withColumns(totals)
     if subtotals:
         rows = rows.withColumns(subtotals)
-    return rows.drop(SLICE, SALT, *(f"_{name}" for name in totals | subtotals))
+    rows = rows.drop(*(f"_{name}" for name in totals | subtotals))
+    return rows if keep_slices else rows.drop(SLICE, SALT)
 
 
 def _carry_and_results(

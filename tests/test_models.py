@@ -225,6 +225,19 @@ def test_a_month_whose_scores_have_shifted_calls_for_retraining(spark):
     assert rows[19:] == [(date(2025, 10, 1), 10, 1, 10, 100, 100, 100, 1, pytest.approx(shift), True)]
 
 
+def test_the_bands_of_a_small_table_do_not_depend_on_how_it_is_split(spark):
+    def bands(parts: int) -> list[tuple]:
+        scored = spark.range(7000, numPartitions=parts).selectExpr(
+            "string(id) AS transaction_id",
+            "CAST(add_months(DATE '2025-08-15', int(id DIV 6900)) AS timestamp_ntz) AS timestamp",
+            "pmod(hash(id), 100000) / 100000 AS score",
+        )
+        verdicts = spark.sql("SELECT '6950' AS transaction_id, true AS is_fraud")
+        return rows_of(drift.monthly_drift(scored, verdicts, TRAINING_CUTOFF))
+
+    assert bands(1) == bands(3)
+
+
 def test_later_fraud_gathers_in_the_top_bands(spark, sample_bank):
     bands = learning.fraud_score_drift(spark, sample_bank).toPandas()
     assert len(bands) == 40 and bands[bands.band >= 9].fraud_count.sum() >= bands.fraud_count.sum() / 2 >= 25

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 from tempfile import mkdtemp
 
@@ -15,7 +16,18 @@ from ledgerhound.models import anomaly, fraud
 from ledgerhound.operators.graph import USED_IN, Graph
 from ledgerhound.primitives import keyed
 from ledgerhound.sources.tables import Folder
-from tests.support import NOON, assert_matches_sql, delivered, linked, payment, rows_of, settings, write_tables
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    delivered,
+    duck,
+    in_order,
+    linked,
+    payment,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 PAYMENTS, CUSTOMERS, ID_LENGTH = 12_000, 601, 64
 
@@ -161,3 +173,45 @@ def test_explanations_shuffle_the_history_once(spark, busy_bank):
     reasons = run_within(spark, "fraud_score_explanations", busy_bank, times=1.3)
     later = Folder(spark, busy_bank).bank_transactions.where("timestamp >= '2025-09-01'")
     assert rows_of(reasons, "transaction_id") == sorted(rows_of(later, "transaction_id") * 3)
+
+
+def test_fraud_scores_shuffle_no_ordinary_payment_twice(spark, busy_bank):
+    scores = run_within(spark, "fraud_probability_model", busy_bank, times=0.9)
+    assert scores.count() == scores.where("fraud_probability BETWEEN 0 AND 1").count() > 0
+
+
+def test_the_facts_about_any_parties_are_those_of_plain_joins(spark, bank):
+    customers = [{"customer_id": name, "risk_score": 9} for name in ("other", "busy", "")]
+    accounts = [{"account_id": "theirs", "customer_id": "other"}, {"account_id": "ownerless"}, {"customer_id": ""}]
+    links = [("other", "theirs"), ("other", "shared"), (None, "shared"), ("", None)]
+    choices = list(product(["own", "theirs", "ownerless", "lost", None], ["own", "shared", "theirs", "lost", None]))
+    parties = [(payer, *choice) for payer in ("busy", None) for choice in choices] + [("", None, None)]
+    listings = [(1, 1, 1), (0, 1, 1), (2, 1, 1), (1, 2, 1), (1, 1, 2)]
+    for n, (choice, (as_customer, as_owner, as_user)) in enumerate(product(choices, listings)):
+        payer = f"c{n}"
+        customers += [{"customer_id": payer, "risk_score": n % 7 or None}] * as_customer
+        accounts += [{"account_id": payer, "customer_id": payer}] * as_owner
+        links += [(payer, payer), (payer, "shared")] * as_user
+        parties += [(payer, *(payer if name == "own" else name for name in choice))] * 2
+    folder = bank(
+        customers=customers,
+        accounts=accounts,
+        customer_devices=[{"customer_id": user, "device_id": device} for user, device in links],
+        bank_transactions=[
+            payment(f"t{n}", n, customer_id=payer, account_id=account, device_id=device, timestamp=NOON + timedelta(n))
+            for n, (payer, account, device) in enumerate(parties)
+        ],
+    )
+    expected = duck(folder).sql("""
+        SELECT transaction_id, t.customer_id, t.account_id, t.device_id, risk_score, users,
+            l.device_id IS NOT NULL AS is_linked, a.customer_id AS owner_id,
+            a.customer_id != t.customer_id AS foreign_account, if(t.customer_id IS NULL, NULL, earlier) AS history
+        FROM (SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY timestamp) - 1 earlier FROM bank_transactions) t
+        LEFT JOIN customers c ON c.customer_id = t.customer_id
+        LEFT JOIN accounts a ON a.account_id = t.account_id
+        LEFT JOIN customer_devices l ON l.customer_id = t.customer_id AND l.device_id = t.device_id
+        LEFT JOIN (SELECT device_id, count(*) AS users FROM customer_devices GROUP BY 1) u ON u.device_id = t.device_id
+    """)
+    tables = Folder(spark, folder)
+    described = fraud.describe_transactions(tables, tables.bank_transactions)
+    assert rows_of(described, *expected.columns) == in_order(expected.fetchall())
