@@ -215,3 +215,8 @@ def test_the_facts_about_any_parties_are_those_of_plain_joins(spark, bank):
     tables = Folder(spark, folder)
     described = fraud.describe_transactions(tables, tables.bank_transactions)
     assert rows_of(described, *expected.columns) == in_order(expected.fetchall())
+
+
+def test_explanations_shuffle_no_ordinary_payment_twice(spark, busy_bank):
+    reasons = run_within(spark, "fraud_score_explanations", busy_bank, times=0.9)
+    assert rows_of(reasons.select("rank").distinct()) == [(1,), (2,), (3,)]
