@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.times import timestamp_literal
 from ledgerhound.models import anomaly, customer_risk, drift, fraud, logistic, segments
 from ledgerhound.operators.trends import verdicts
-from ledgerhound.primitives.keyed import candidates, sift
+from ledgerhound.primitives.keyed import candidates, mark_candidates
 from ledgerhound.session import in_parallel
 from ledgerhound.sources.scratch import materialize, materialize_all
 from ledgerhound.sources.tables import Tables
@@ -34,13 +34,14 @@ def train_fraud_model(warehouse: Warehouse, tables: Tables, cutoff: datetime, wi
     reviews, key = tables.review_outcomes.where(F.col("reviewed_at") < moment), ["transaction_id"]
     is_later = F.col("timestamp") >= moment
     payments = tables.bank_transactions.drop("is_flagged", "reason")
-    wanted, others = payments, payments.limit(0)
+    marked = payments.withColumn("needed", F.lit(True))
     if not with_earlier:
-        reviewed, others = sift(payments.where(~is_later), reviews, key)
-        wanted = payments.where(is_later).unionByName(reviewed)
-    described = fraud.describe_transactions(tables, wanted, others, with_parties=False)
+        marked = mark_candidates(payments.where("timestamp IS NOT NULL"), reviews, key, "reviewed")
+        marked = marked.withColumn("needed", is_later | F.col("reviewed")).drop("reviewed")
+    described = fraud.describe_transactions(tables, marked, payments.limit(0), with_parties=False, only="needed")
 
-    labelled = candidates(described.where(~is_later), reviews, key).join(verdicts(reviews), key)
+    earlier = described.where(~is_later)
+    labelled = (candidates(earlier, reviews, key) if with_earlier else earlier).join(verdicts(reviews), key)
     labelled = materialize(labelled.drop(*key))
     with warehouse.change() as change:
         model = fraud.train(labelled, change.replace(FRAUD_RECORDS, fraud.fraud_records(labelled)))

@@ -30,23 +30,28 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.withColumns(fresh).join(right.withColumns(fresh), keys, how).withColumns(fresh)
 
 
-def sift(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split a large table without a shuffle: the part that ``rows`` may refer to, and the part they surely don't.
+def mark_candidates(table: DataFrame, rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag`` to a large table without a shuffle: whether ``rows`` may refer to the row.
 
-    The keys of ``rows`` are broadcast as a Bloom filter of bounded size. The fuller it is, the more strays end up
-    in the first part. Equal keys always land in the same part, in whichever table.
+    The keys of ``rows`` are broadcast as a Bloom filter of bounded size. The fuller it is, the more strays are
+    marked. Equal keys always get the same mark, in whichever table.
     """
     if table.select(*keys).dtypes != rows.select(*keys).dtypes:
         # Equal values of different types hash differently.
-        return table, table.limit(0)
+        return table.withColumn(flag, F.lit(True))
     hashed = F.xxhash64(*keys).alias("_hash")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
     address = f"shiftrightunsigned(_hash, {64 - _ADDRESS_BITS}) AS _word", f"{bits} AS _bits"
     words = rows.select(hashed).selectExpr(*address).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
     probed = table.select("*", hashed).selectExpr("*", *address).join(F.broadcast(words), "_word", "left")
     passes = F.expr("(coalesce(_set, 0L) & _bits) = _bits")
-    possible, rest = (probed.where(side).drop("_hash", "_word", "_bits", "_set") for side in (passes, ~passes))
-    return possible, rest
+    return probed.withColumn(flag, passes).drop("_hash", "_word", "_bits", "_set")
+
+
+def sift(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a large table without a shuffle: the part that ``rows`` may refer to, and the part they surely don't."""
+    marked = mark_candidates(table, rows, keys, "_passes")
+    return marked.where("_passes").drop("_passes"), marked.where("NOT _passes").drop("_passes")
 
 
 def candidates(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -35,19 +35,20 @@ _SAMPLES_PER_SLICE = 20
 _SAMPLES_OF_A_HEAVY_KEY = 5
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return min(max(shuffle_partitions(rows.sparkSession), _FEWEST_SLICES), _MOST_SLICES)
+def _slice_count(rows: DataFrame, min_tasks: int = 1) -> int:
+    return min(max(shuffle_partitions(rows.sparkSession), min_tasks, _FEWEST_SLICES), _MOST_SLICES)
 
 
 def slice_by_quantiles(
-    rows: DataFrame, position: str, spread_ties_by: str | None = None, per: str | None = None
+    rows: DataFrame, position: str, spread_ties_by: str | None = None, per: str | None = None, min_tasks: int = 1
 ) -> DataFrame:
     """Cut a non-null, whole-number ``position`` at the quantiles of a sample whose size is fixed.
 
     A single position that fills several slices is salted with the column ``spread_ties_by``. With ``per``, which
     has to be among the keys of ``running``, only the values of that column that are common in the sample are cut.
+    ``min_tasks`` is that of ``running``: more tasks need finer slices.
     """
-    count = _slice_count(rows)
+    count = _slice_count(rows, min_tasks)
     share = min(count * _SAMPLES_PER_SLICE / max(rows.count(), 1), 1.0)
     key = F.xxhash64(per) if per else F.lit(0)
     sample = rows.select(position, key).sample(share, seed=0).collect()
@@ -84,6 +85,7 @@ def running(
     sums_by: Mapping[str, Mapping[str, Column]] | None = None,
     strict: bool = False,
     keep_slices: bool = False,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Add sums and maxima over the rows with the same non-null keys, up to and including the row's ties.
 
@@ -93,7 +95,12 @@ def running(
     ``sums_by`` gives, per further non-null column, sums over the rows that also share its value. They need no
     shuffle of their own while the totals that they carry between slices are few enough to broadcast.
     With ``keep_slices``, the caller can add windows over the keys, ``SLICE`` and ``SALT`` in the same shuffle.
+    That shuffle has ``min_tasks`` partitions if the session would give it fewer.
     """
+    widen = min_tasks > shuffle_partitions(sliced.sparkSession)
+    if widen:
+        # Joins and windows normalize a double key, and would shuffle the repartitioned rows again.
+        sliced = sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
     measures = [(name, F.sum, value) for name, value in (sums or {}).items()]
     measures += [(name, F.max, value) for name, value in (maxima or {}).items()]
     rows = keyed = sliced.dropna(subset=list(keys))
@@ -103,6 +110,8 @@ def running(
         carry, results = _carry_and_results(keyed, [*keys, column], order, finer, strict)
         rows = rows.join(materialize(carry), [*keys, column, SLICE, SALT], "left")
         subtotals |= results
+    if widen:
+        rows = rows.repartition(min_tasks, *keys, SLICE, SALT)
     carry, totals = _carry_and_results(keyed, keys, order, measures, strict)
     rows = rows.join(carry, [*keys, SLICE, SALT], "left").withColumns(totals)
     if subtotals:

@@ -38,18 +38,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_temporary_folder.get() or application_folder(spark)}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, into: SparkSession | None = None, **write_options: str) -> DataFrame:
     """Compute ``rows`` once, store them as Parquet and return the stored copy, optionally in another session.
 
     Like ``checkpoint()`` this cuts the lineage. Unlike it, the copy can be read column by column and has
     a true size, where a checkpoint inherits an estimate that every join of a loop multiplies.
     """
     spark = into or rows.sparkSession
-    return _stored(spark, scratch_folder(spark), rows)
+    return _stored(spark, scratch_folder(spark), rows, **write_options)
 
 
-def _stored(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+def _stored(spark: SparkSession, folder: str, rows: DataFrame, **write_options: str) -> DataFrame:
+    writer = rows.write.options(**write_options)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

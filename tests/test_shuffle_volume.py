@@ -73,15 +73,21 @@ def event_log(spark, folder: Path) -> Iterator[None]:
         log.stop()
 
 
-def run_within(spark, name: str, folder: str, times: float):
-    """Run a query, and check that it shuffles less than ``times`` the bytes of the transactions' four ids."""
+def run_measured(spark, name: str, folder: str):
+    """Run a query, and return its result and the metrics of its tasks."""
     logs = Path(mkdtemp(dir=Path(folder).parent))
     with event_log(spark, logs), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         result = named_queries()[name](spark, folder)
         result.write.format("noop").mode("overwrite").save()
     with (logs / "events").open() as events:
         tasks = [json.loads(line).get("Task Metrics") for line in events if "SparkListenerTaskEnd" in line]
-    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks if task)
+    return result, [task for task in tasks if task]
+
+
+def run_within(spark, name: str, folder: str, times: float):
+    """Run a query, and check that it shuffles less than ``times`` the bytes of the transactions' four ids."""
+    result, tasks = run_measured(spark, name, folder)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
     assert 0 < shuffled / (PAYMENTS * 4 * ID_LENGTH) < times
     return result
 
@@ -220,3 +226,19 @@ def test_the_facts_about_any_parties_are_those_of_plain_joins(spark, bank):
 def test_explanations_shuffle_no_ordinary_payment_twice(spark, busy_bank):
     reasons = run_within(spark, "fraud_score_explanations", busy_bank, times=0.9)
     assert rows_of(reasons.select("rank").distinct()) == [(1,), (2,), (3,)]
+
+
+def test_more_payments_make_more_tasks_and_the_same_explanations(spark, busy_bank, monkeypatch):
+    name, per_task = "fraud_score_explanations", 1000
+    expected = rows_of(named_queries()[name](spark, busy_bank))
+    monkeypatch.setattr(fraud, "_PAYMENTS_PER_TASK", per_task, raising=False)
+    reasons, tasks = run_measured(spark, name, busy_bank)
+    received = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    assert max(received) < 2 * per_task
+    assert sum(received) < 2 * PAYMENTS
+    assert rows_of(reasons) == expected
+
+
+def test_explanations_do_not_scan_later_reviewed_and_other_payments_apart(spark, busy_bank):
+    _, tasks = run_measured(spark, "fraud_score_explanations", busy_bank)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 11 * PAYMENTS
