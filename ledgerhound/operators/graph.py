@@ -4,6 +4,7 @@ The graph credits an alert to everyone who uses the device, not to the payer. A
 gets no node, and neither does anything that hangs from it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -50,14 +51,14 @@ EDGES = (USES, USED_IN, TRIGGERED)
 _PARENT = {TRANSACTION: DEVICE, ALERT: TRANSACTION}
 
 
-def as_nodes(rows: DataFrame, node: Node) -> DataFrame:
-    """Project rows onto a kind of node.
+def as_nodes(rows: DataFrame, node: Node, keeping: Sequence[str] = ()) -> DataFrame:
+    """Project rows onto a kind of node, ``keeping`` any other columns.
 
     A transaction or alert has exactly one incoming edge and keeps its parent's id, which spares every
     traversal a join with the two largest edge tables.
     """
     parent_key = [_PARENT[node].key] if node in _PARENT else []
-    return rows.select(node.key, *parent_key, *node.properties)
+    return rows.select(node.key, *parent_key, *node.properties, *keeping)
 
 
 def as_edges(rows: DataFrame, edge: Edge) -> DataFrame:
@@ -94,11 +95,18 @@ def _beside_transactions(alerts: DataFrame, transactions: DataFrame) -> DataFram
     return alerts.join(candidates(transactions, alerts, ["transaction_id"]), "transaction_id")
 
 
+def alerted_payments(tables: Tables, keeping: Sequence[str] = ()) -> DataFrame:
+    """Each alert beside its transaction, ``keeping`` any columns of the transaction that its node lacks."""
+    payments = as_nodes(tables.bank_transactions, TRANSACTION, keeping)
+    return _beside_transactions(as_nodes(tables.fraud_alerts, ALERT), payments)
+
+
 class Graph:
-    """The graph as the stored tables imply it."""
+    """The graph as the stored tables imply it. A caller who has stored their ``alerted_payments`` can pass them in."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, alerted: DataFrame | None = None):
         self._tables = tables
+        self._alerted = alerted
 
     def nodes(self, node: Node) -> DataFrame:
         """The nodes of one kind."""
@@ -136,8 +144,7 @@ class Graph:
     @cached_property
     def alerted(self) -> DataFrame:
         """Each alert beside its transaction. Whether the device exists is left to the next join."""
-        alerts = as_nodes(self._tables.fraud_alerts, ALERT)
-        return _beside_transactions(alerts, as_nodes(self._tables.bank_transactions, TRANSACTION))
+        return alerted_payments(self._tables) if self._alerted is None else self._alerted
 
 
 class StoredGraph(Graph):
@@ -155,8 +162,14 @@ class StoredGraph(Graph):
 
     @cached_property
     def alerted(self) -> DataFrame:
-        """Every report starts from this join with the largest table, so it is computed only once."""
-        return materialize(_beside_transactions(self.nodes(ALERT), self.nodes(TRANSACTION)))
+        """Every report starts from this join with the largest table, so it is computed only once.
+
+        The join that the graph was loaded from leads to the same paths, unless a repeated id has multiplied nodes.
+        """
+        alerts = self.nodes(ALERT)
+        if self._alerted is not None and alerts.groupBy(ALERT.key).count().where("count > 1").isEmpty():
+            return self._alerted
+        return materialize(_beside_transactions(alerts, self.nodes(TRANSACTION)))
 
 
 def all_vertices(graph: Graph) -> DataFrame:

@@ -17,26 +17,31 @@ from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Tables
 
 
-def customer_risk_profile(tables: Tables) -> DataFrame:
+def customer_risk_profile(tables: Tables, alerted: DataFrame | None = None) -> DataFrame:
     """One row per customer with their risk level, accounts, devices, spending and alerts.
 
     Every table is reduced to one row per customer first, so all joins are one to one on the same key.
+    ``alerted`` is the join of alerts and transactions, with ``customer_id`` and ``severity``, if the caller has it.
+    The transactions are then read only once.
     """
     severities = F.lit(list(SEVERITIES))
-    alerts = tables.fraud_alerts.groupBy("transaction_id").agg(
-        F.count("*").alias("alerts"), F.max(F.array_position(severities, F.col("severity"))).alias("gravity")
-    )
-    spending = (
-        sparse_join(tables.bank_transactions, alerts, ["transaction_id"], "left")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.sum("amount").alias("amount"),
-            F.count_if("is_flagged").alias("flagged_count"),
-            F.max("timestamp").alias("last_transaction_at"),
-            F.sum("alerts").alias("alert_count"),
-            F.max("gravity").cast("int").alias("gravity"),
+    gravity = F.array_position(severities, F.col("severity"))
+    payments = tables.bank_transactions.withColumn("is_payment", F.lit(True))
+    if alerted is None:
+        alerts = tables.fraud_alerts.groupBy("transaction_id").agg(
+            F.count("*").alias("alerts"), F.max(gravity).alias("gravity")
         )
+        activity = sparse_join(payments, alerts, ["transaction_id"], "left")
+    else:
+        alerts = alerted.select("customer_id", F.lit(1).alias("alerts"), gravity.alias("gravity"))
+        activity = payments.unionByName(alerts, allowMissingColumns=True)
+    spending = activity.groupBy("customer_id").agg(
+        F.count("is_payment").alias("transaction_count"),
+        F.sum("amount").alias("amount"),
+        F.count_if("is_flagged").alias("flagged_count"),
+        F.max("timestamp").alias("last_transaction_at"),
+        F.sum("alerts").alias("alert_count"),
+        F.max("gravity").cast("int").alias("gravity"),
     )
     accounts = tables.accounts.groupBy("customer_id").agg(
         F.count("*").alias("account_count"), F.sum("balance").alias("balance")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerhound.errors import CheckFailed
 from ledgerhound.functions.tiers import is_high_amount
 from ledgerhound.operators import behaviour, charts, detection, reports
+from ledgerhound.operators.graph import alerted_payments
 from ledgerhound.operators.investigation import customer_risk_profile
 from ledgerhound.operators.preparation import probe_transactions
 from ledgerhound.plans import graph_store, loading, onboarding, publishing
@@ -15,6 +16,7 @@ from ledgerhound.policy import CRITICAL, FLAGGED_LOCATION, HIGH, LOCATION_MISMAT
 from ledgerhound.primitives.keyed import skew_join
 from ledgerhound.schema import BANK_TRANSACTIONS, FRAUD_ALERTS
 from ledgerhound.sources.catalog import PublishedWarehouse
+from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Change, Warehouse
 
@@ -103,11 +105,12 @@ def report_current_tables(warehouse: PublishedWarehouse, source: Folder, run_tim
     each were raised at ``run_time``.
     """
     feed_to_alert_report(warehouse, source, run_time)
-    graph = graph_store.refresh_graph(warehouse, warehouse)
+    # The alert nodes, the graph's reports and the risk profile all start from this join.
+    alerted = materialize(alerted_payments(warehouse, keeping=["customer_id"]))
+    graph = graph_store.refresh_graph(warehouse, warehouse, alerted=alerted.drop("customer_id"))
     with warehouse.change() as change:
-        change.replace_all(
-            {RISK_PROFILE: customer_risk_profile(change), HEATMAP_MATRIX: charts.merchant_location_matrix(graph)}
-        )
+        matrix = charts.merchant_location_matrix(graph)
+        change.replace_all({RISK_PROFILE: customer_risk_profile(change, alerted), HEATMAP_MATRIX: matrix})
     paid = warehouse[ALERT_REPORT].groupBy("customer_id").agg(F.count_if("is_new").alias("new_alerts"))
     per_device = graph.alerted.groupBy("device_id").agg(
         F.count("*").alias("alerts"), F.count_if(detection.raised_at(run_time)).alias("new")

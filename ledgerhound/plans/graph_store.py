@@ -27,15 +27,20 @@ _REPORT_COLUMNS = {
 }
 
 
-def refresh_graph(store: Warehouse, tables: Tables, with_customers: bool = True) -> graphs.StoredGraph:
-    """Replace the stored graph by the one that ``tables`` imply."""
-    graph = graphs.Graph(tables)
+def refresh_graph(
+    store: Warehouse, tables: Tables, with_customers: bool = True, alerted: DataFrame | None = None
+) -> graphs.StoredGraph:
+    """Replace the stored graph by the one that ``tables`` imply.
+
+    Given their stored ``alerted_payments``, neither the load nor the graph's reports join alerts to transactions.
+    """
+    graph = graphs.Graph(tables, alerted)
     elements = {node.label: graph.nodes(node) for node in (DEVICE, TRANSACTION, ALERT)}
     if with_customers:
         elements |= {CUSTOMER.label: graph.nodes(CUSTOMER), USES.label: graph.edges(USES)}
     with store.change() as change:
         change.replace_all(_incoming_edges(change.replace_all(elements)))
-    return graphs.StoredGraph(store.snapshot())
+    return graphs.StoredGraph(store.snapshot(), alerted)
 
 
 def extend_graph(store: Warehouse, feed: DataFrame, transactions: DataFrame, run_time: datetime) -> graphs.StoredGraph:

@@ -8,6 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerhound.errors import CheckFailed
+from ledgerhound.operators.charts import merchant_location_matrix
+from ledgerhound.operators.graph import ALERT, Graph, StoredGraph
+from ledgerhound.operators.investigation import customer_risk_profile
 from ledgerhound.operators.reports import VIEWS
 from ledgerhound.plans import alerting as jobs
 from ledgerhound.plans.loading import quarantine_table
@@ -174,3 +177,31 @@ def test_the_joint_report_writes_history_once_and_declares_defaults(spark, bank,
         ("is_flagged", "false"),
         ("created_at", "localtimestamp()"),
     ]
+
+
+@pytest.mark.parametrize(
+    "repeated, paths", [(None, 3), ("bank_transactions", 9), ("devices", 12), ("fraud_alerts", 4)]
+)
+def test_the_joint_report_equals_its_parts_on_null_and_repeated_ids(spark, bank, output, repeated, paths):
+    parties = [("c1", "d1"), (None, "d1"), ("c1", None), ("c1", "lost"), ("gone", "lost")]
+    paid = [
+        payment(f"t{n}", 1, customer_id=payer, device_id=device, merchant="M", location="L")
+        for n, (payer, device) in enumerate(parties)
+    ]
+    alerts = [("t0", "High"), ("t0", "Odd"), ("t1", "Moderate"), ("t2", None), ("t3", "Critical"), (None, "High")]
+    tables = linked([("c1", "d1"), ("idle", "d2")]) | {
+        "bank_transactions": [*paid, payment(None, 1, customer_id="c1", device_id="d1")],
+        "fraud_alerts": [
+            {"alert_id": f"l{n}", "transaction_id": name, "severity": severity}
+            for n, (name, severity) in enumerate(alerts)
+        ],
+    }
+    if repeated:
+        tables[repeated].append(tables[repeated][0])
+    report = alerting.report_current_tables(spark, bank(**tables), output)
+
+    written = Warehouse(spark, output)
+    assert rows_of(report, "customer_id", "path_count") == [("c1", paths), ("idle", 0)]
+    assert rows_of(written[ALERT.label]) == rows_of(Graph(written).nodes(ALERT))
+    assert rows_of(written[jobs.RISK_PROFILE]) == rows_of(customer_risk_profile(written))
+    assert rows_of(written[jobs.HEATMAP_MATRIX]) == rows_of(merchant_location_matrix(StoredGraph(written)))

@@ -92,6 +92,12 @@ def run_within(spark, name: str, folder: str, times: float):
     return result
 
 
+def scans_of(spark, name: str, folder: str) -> float:
+    """Run a query, and return the rows that it reads as a multiple of the number of transactions."""
+    _, tasks = run_measured(spark, name, folder)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks) / PAYMENTS
+
+
 @pytest.mark.parametrize("address_bits, kind", [(20, "bigint"), (1, "bigint"), (20, "int")])
 def test_a_key_filter_changes_no_join_however_full_it_is(spark, monkeypatch, address_bits, kind):
     monkeypatch.setattr(keyed, "_ADDRESS_BITS", address_bits)
@@ -136,6 +142,11 @@ def test_reports_do_not_shuffle_the_transactions_without_alerts(spark, busy_bank
     assert_matches_sql(run_within(spark, name, busy_bank, times=2), name, busy_bank)
 
 
+def test_the_graph_and_the_risk_profile_share_one_join_of_alerts_and_transactions(spark, busy_bank):
+    first_part = scans_of(spark, "feed_to_alert_report", busy_bank)
+    assert scans_of(spark, "report_current_tables", busy_bank) - first_part < 8
+
+
 def test_a_payment_has_an_edge_for_each_listing_of_its_device(spark, bank):
     payments = [payment(f"t{n}", 1, device_id=name) for n, name in enumerate(["once", "twice", "never", None])]
     devices = [{"device_id": name} for name in ("once", "twice", "twice", "unused", None)]
