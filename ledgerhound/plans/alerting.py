@@ -16,7 +16,7 @@ from ledgerhound.policy import CRITICAL, FLAGGED_LOCATION, HIGH, LOCATION_MISMAT
 from ledgerhound.primitives.keyed import skew_join
 from ledgerhound.schema import BANK_TRANSACTIONS, FRAUD_ALERTS
 from ledgerhound.sources.catalog import PublishedWarehouse
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import materialize, temporary_scratch
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Change, Warehouse
 
@@ -37,10 +37,13 @@ def detect(
 
     The alerts are derived from the flagged rows as written, so both cover the same transactions.
     """
-    due = detection.due_transactions(change.bank_transactions, change.fraud_alerts, thresholds)
     if set_flags:
-        high = is_high_amount(thresholds)
-        due = change.upsert(BANK_TRANSACTIONS.name, detection.flagged(due), "transaction_id", among=high)
+        with temporary_scratch(change.spark):
+            high = change.select(BANK_TRANSACTIONS.name, is_high_amount(thresholds))
+            due = detection.due_transactions(high.rows.drop("_file"), change.fraud_alerts, thresholds)
+            due = change.upsert(BANK_TRANSACTIONS.name, detection.flagged(due), "transaction_id", among=high)
+    else:
+        due = detection.due_transactions(change.bank_transactions, change.fraud_alerts, thresholds)
     return change.append(FRAUD_ALERTS.name, detection.alerts_for(due, run_time, thresholds))
 
 

@@ -33,6 +33,7 @@ from ledgerhound.schema import BANK_TRANSACTIONS, Table
 from ledgerhound.session import in_parallel
 from ledgerhound.sources.files import Files
 from ledgerhound.sources.formats import PARQUET, FileFormat
+from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import Folder, Tables
 
 _INPUT_NOTE = "input"
@@ -46,6 +47,14 @@ class _Commit:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Selection:
+    """A stored copy of the ``rows`` of a table that meet ``condition``, each with the ``_file`` that it came from."""
+
+    condition: Column
+    rows: DataFrame
+
+
 class Snapshot(Tables):
     """The tables as one commit lists them. A DataFrame taken from it is unaffected by later commits."""
 
@@ -117,17 +126,26 @@ class Change(Snapshot):
         """Replace several tables side by side."""
         return dict(zip(tables, in_parallel(self.spark, lambda item: self.replace(*item), tables.items())))
 
-    def upsert(self, name: str, rows: DataFrame, key: str, among: Column | None = None) -> DataFrame:
+    def select(self, name: str, condition: Column) -> Selection:
+        """Copy the rows that meet ``condition`` to scratch space, for an ``upsert`` that is the table's next write."""
+        return Selection(condition, materialize(self._with_files(name).where(condition)))
+
+    def upsert(self, name: str, rows: DataFrame, key: str, among: Selection | None = None) -> DataFrame:
         """Add rows in place of those with the same key. Only files that hold such a key are rewritten.
 
-        If every row to be replaced meets the condition ``among``, the others are copied without a shuffle.
+        With ``among``, only selected rows are replaced. They are looked up in the selection, and the table's files
+        are read just once, to copy the other rows without a shuffle.
         """
-        earlier, exposed = self.folders(name), F.lit(True) if among is None else among.eqNullSafe(True)
+        earlier, exposed = self.folders(name), self._with_files(name) if among is None else among.rows
         written = self.append(name, rows)
         keys, latest = written.select(key), self.folders(name)[-1]
-        if stale := self._files_holding(name, earlier, exposed, keys):
+        if earlier and (files := self._files_holding(exposed, keys)):
+            stale = sorted(map(_location, files))
             old = self._read(name, stale)
-            survivors = old.where(~exposed).unionByName(sparse_join(old.where(exposed), keys, [key], "left_anti"))
+            replaceable = old if among is None else exposed.where(F.col("_file").isin(files)).drop("_file")
+            survivors = sparse_join(replaceable, keys, [key], "left_anti")
+            if among is not None:
+                survivors = old.where(~among.condition.eqNullSafe(True)).unionByName(survivors)
             self._write(name, survivors, keep=[*self._without(name, earlier, stale), latest], history=True)
         return written
 
@@ -177,12 +195,14 @@ class Change(Snapshot):
         self.register(name, columns, [*keep, folder])
         return self._read(name, [folder])
 
-    def _files_holding(self, name: str, folders: Sequence[str], among: Column, keys: DataFrame) -> list[str]:
-        if not folders:
-            return []
-        rows = self._read(name, folders, "_metadata.file_path AS _file").where(among)
+    def _with_files(self, name: str) -> DataFrame:
+        if folders := self.folders(name):
+            return self._read(name, folders, "_metadata.file_path AS _file")
+        return self[name].withColumn("_file", F.lit(""))
+
+    def _files_holding(self, rows: DataFrame, keys: DataFrame) -> list[str]:
         hits = candidates(rows, keys, keys.columns).join(keys, keys.columns, "left_semi").select("_file").distinct()
-        return sorted(_location(file) for (file,) in hits.collect())
+        return [file for (file,) in hits.collect()]
 
     def _without(self, name: str, folders: Sequence[str], files: Sequence[str]) -> Iterator[str]:
         """What is left of ``folders`` when ``files`` go, as the fewest folders and files that say so."""

@@ -142,6 +142,11 @@ def test_reports_do_not_shuffle_the_transactions_without_alerts(spark, busy_bank
     assert_matches_sql(run_within(spark, name, busy_bank, times=2), name, busy_bank)
 
 
+def test_flagging_does_not_scan_the_transactions_for_each_of_its_steps(spark, bank):
+    unalerted = bank(bank_transactions=[paid(n, 5000 if n % 20 == 0 else 1) for n in range(PAYMENTS)])
+    assert scans_of(spark, "feed_to_alert_report", unalerted) < 4
+
+
 def test_the_graph_and_the_risk_profile_share_one_join_of_alerts_and_transactions(spark, busy_bank):
     first_part = scans_of(spark, "feed_to_alert_report", busy_bank)
     assert scans_of(spark, "report_current_tables", busy_bank) - first_part < 8

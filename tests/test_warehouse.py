@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerhound.errors import SchemaMismatch, WriteConflict
 from ledgerhound.queries.alerting import publish_views_and_detect
@@ -66,6 +67,25 @@ def test_an_upsert_rewrites_only_the_folders_that_it_hits(spark, output):
     assert warehouse.folders("t")[:-1] == [history]
 
 
+def test_an_upsert_among_selected_rows_keeps_all_others_once(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/out put")
+    with warehouse.change() as change:
+        change.append("t", numbers(spark, 1, 2, label="open"))
+        mixed = [(3, "open"), (3, "open"), (3, "closed"), (3, None), (4, "open"), (4, "open"), (None, "open")]
+        change.append("t", spark.createDataFrame(mixed, "id int, label string").coalesce(1))
+        change.register("empty", dict(change["t"].dtypes))
+    history, recent = warehouse.folders("t")
+    with warehouse.change() as change:
+        for name in ("t", "empty"):
+            selected = change.select(name, F.col("label") == "open")
+            change.upsert(name, numbers(spark, 3, label="new"), "id", among=selected)
+
+    kept = [(1, "open"), (2, "open"), (3, "closed"), (3, "new"), (3, None), (4, "open"), (4, "open"), (None, "open")]
+    assert rows_of(warehouse["t"]) == kept
+    assert history in warehouse.folders("t") and recent not in warehouse.folders("t")
+    assert rows_of(warehouse["empty"]) == [(3, "new")]
+
+
 def test_rows_of_another_type_are_not_appended(spark, output):
     with pytest.raises(SchemaMismatch), Warehouse(spark, output).change() as change:
         change.append("t", numbers(spark, 1))
