quarantine_orphans: copy each table in one pass and check it in another

Symptom: Each table was scanned and joined once for its kept rows and again for its orphans, and the final check scanned the transactions once per reference.
Evidence: On 1 million transactions the job read 11,763,222 rows, with nine scans of the transactions, and shuffled 740 MB, 328 MB of it for sending them whole through two joins.
Fix: Write each table once and hold back only the rows that a key filter marks as possible orphans; just those are joined. The check counts all references of the transactions from one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 714 s, shuffle 3.58 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.44 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 338 -> 305 MB; at 6 GB of input CPU 3131 -> 2172 s, shuffle 43.79 -> 23.92 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 14.62 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 671 -> 485 MB; with hot keys, at 1 GB of input CPU 852 -> 802 s, shuffle 7.05 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.66 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 587 -> 324 MB.

@@ -19,6 +19,25 @@ def _row_counts(rows: DataFrame, key: list[str]) -> DataFrame:
     return complete.groupBy(*key).agg(F.count("*").alias("row_count"))
 
 
+def _reference_counts(rows: DataFrame, table: Table) -> list[DataFrame]:
+    """``_row_counts`` for each reference of ``table``.
+
+    Several references share one scan, which counts their combinations, unless each row is a combination of its own.
+    """
+    keys = [reference.columns for reference in table.references]
+    columns = list(dict.fromkeys(column for key in keys for column in key))
+    if len(keys) < 2 or set(table.key) <= set(columns):
+        return [_row_counts(rows, key) for key in keys]
+    combinations = rows.groupBy(*columns).count()
+
+    def summed(key: list[str]) -> DataFrame:
+        # Null keys are left out in the sum. With a filter before it, each reference would need a scan of its own.
+        complete = F.when(key_text(key).isNotNull(), F.col("count"))
+        return combinations.groupBy(*key).agg(F.sum(complete).alias("row_count")).dropna(subset="row_count")
+
+    return [summed(key) for key in keys]
+
+
 def _findings(counts: DataFrame, table_name: str, constraint_name: str, key: list[str]) -> DataFrame:
     return counts.select(
         F.lit(table_name).alias("table_name"),
@@ -46,9 +65,9 @@ def key_violations(rows: DataFrame, table: Table, involving: DataFrame | None =
 def orphans(rows: DataFrame, table: Table, parents: Tables) -> list[DataFrame]:
     """Per reference of ``table``, the values in ``rows`` that the parent table lacks."""
     findings = []
-    for reference in table.references:
+    for reference, counts in zip(table.references, _reference_counts(rows, table)):
         parent, key = reference.parent.name, reference.columns
-        values = mark_found(_row_counts(rows, key), parents[parent], key, "found")
+        values = mark_found(counts, parents[parent], key, "found")
         findings.append(_findings(values.where("NOT found"), table.name, parent, key))
     return findings
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.text import key_text
 from ledgerhound.operators.integrity import foreign_key_violations, require_empty
-from ledgerhound.primitives.keyed import skew_join, union_all
+from ledgerhound.primitives.keyed import mark_candidates, skew_join, union_all
 from ledgerhound.schema import STORED, Table
 from ledgerhound.sources.scratch import materialize, temporary_scratch
 from ledgerhound.sources.tables import Tables
-from ledgerhound.sources.warehouse import Snapshot, Warehouse
+from ledgerhound.sources.warehouse import Change, Snapshot, Warehouse
 
 UNKNOWN_PARENT = "unknown_parent"
 REMOVED_PARENT = "removed_parent"
@@ -30,14 +30,7 @@ def quarantine_orphans(copy: Warehouse, tables: Tables) -> DataFrame:
     with temporary_scratch(copy.spark), copy.change() as change:
         change.replace_all({table.name: tables[table.name] for table in STORED if table not in children})
         for table in children:
-            columns = sorted({column for reference in table.references for column in reference.columns})
-            # Inside a struct, nulls match each other.
-            rows = tables[table.name].withColumn("pointers", F.struct(*columns))
-            broken = materialize(_broken_pointers(rows.select("pointers", *columns).distinct(), table, change))
-            parts = {table.name: "left_anti", orphans_table(table): "inner"}
-            change.replace_all(
-                {name: skew_join(rows, broken, "pointers", how).drop("pointers") for name, how in parts.items()}
-            )
+            _repair(change, table, tables[table.name])
         require_empty(foreign_key_violations(change), "the repaired tables still break a reference")
     return union_all(
         copy[orphans_table(table)].select(
@@ -47,6 +40,20 @@ def quarantine_orphans(copy: Warehouse, tables: Tables) -> DataFrame:
     )
 
 
+def _repair(change: Change, table: Table, rows: DataFrame) -> None:
+    """Copy a table and set its orphans aside. Only the rows that may be orphans are joined, or read again."""
+    columns = sorted({column for reference in table.references for column in reference.columns})
+    # Inside a struct, nulls match each other.
+    pointers = F.struct(*columns).alias("pointers")
+    broken = _broken_pointers(rows.select(*columns).distinct(), table, change)
+    broken = materialize(broken.select(pointers, "orphan_reason"))
+    marked = mark_candidates(rows.select("*", pointers), broken, ["pointers"], "doubtful").drop("pointers")
+    with change.replace_holding_back(table.name, marked, "doubtful") as held:
+        doubtful = held.select("*", pointers)
+        change.append(table.name, skew_join(doubtful, broken, "pointers", "left_anti").drop("pointers"))
+        change.replace(orphans_table(table), skew_join(doubtful, broken, "pointers").drop("pointers"))
+
+
 def _broken_pointers(pointers: DataFrame, table: Table, repaired: Snapshot) -> DataFrame:
     unknown, removed = [], []
     for reference in table.references:
@@ -59,4 +66,4 @@ def _broken_pointers(pointers: DataFrame, table: Table, repaired: Snapshot) -> D
         pointers = skew_join(pointers, was_kept, key, "left")
         unknown.append(F.when(key_text(key).isNotNull() & F.isnull(parent.name), UNKNOWN_PARENT))
         removed.append(F.when(~F.col(parent.name), REMOVED_PARENT))
-    return pointers.select("pointers", F.coalesce(*unknown, *removed).alias("orphan_reason")).dropna()
+    return pointers.withColumn("orphan_reason", F.coalesce(*unknown, *removed)).dropna(subset="orphan_reason")

@@ -2,7 +2,7 @@
 
 Parquet has no UPDATE, and a job may stop between two of its writes. So every write goes to a new folder,
 and a job ends by adding one small JSON file that lists the folders of each table. Until then readers see
-the old tables and afterwards the new ones, never a mix. Nothing is overwritten or deleted.
+the old tables and afterwards the new ones, never a mix. No table's files are overwritten or deleted.
 
     <root>/_commits/0000000007.json
     <root>/<table>/<folder>/part-*.parquet
@@ -118,6 +118,24 @@ class Change(Snapshot):
         """Make ``rows`` the whole of a table."""
         return self._write(name, rows, keep=[], history=True)
 
+    @contextmanager
+    def replace_holding_back(self, name: str, rows: DataFrame, flag: str) -> Iterator[DataFrame]:
+        """Make the ``rows`` whose ``flag`` is false the whole of a table, and give the others to the block.
+
+        Both parts are written in one pass. Those held back never belong to the table, and go when the block ends.
+        """
+        folder, files, parts = self.new_folder(name), Files(self.spark, self.root), [flag]
+        columns = dict(rows.drop(flag).dtypes)
+        if name == BANK_TRANSACTIONS.name:
+            rows, parts = rows.withColumn("month", month_start("timestamp")), [flag, "month"]
+        rows.write.partitionBy(*parts).format(self._format.name).options(**self._format.write_options).save(folder)
+        passed, held = f"{folder}/{flag}=false", f"{folder}/{flag}=true"
+        self.register(name, columns, [passed] if files.exists(passed) else [])
+        try:
+            yield self._read(name, [held]) if files.exists(held) else rows.select(*columns).limit(0)
+        finally:
+            files.remove_folder(held)
+
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Append to several tables side by side."""
         return dict(zip(tables, in_parallel(self.spark, lambda item: self.append(*item), tables.items())))

@@ -5,13 +5,14 @@ import pytest
 from ledgerhound.plans import heatmap
 from ledgerhound.plans.loading import quarantine_table
 from ledgerhound.plans.repair import orphans_table
+from ledgerhound.primitives import keyed
 from ledgerhound.queries import loading
 from ledgerhound.queries.common import open_warehouse
 from ledgerhound.schema import BANK_TRANSACTIONS, TRANSACTION_FEED
 from ledgerhound.sources.tables import Folder
 from ledgerhound.sources.warehouse import Warehouse
 from tests.crashes import crash_at_commit
-from tests.support import NOON, assert_matches_sql, customer, delivered, payment, rows_of
+from tests.support import NOON, assert_matches_sql, customer, delivered, in_order, linked, payment, rows_of
 
 
 def test_a_restarted_ingest_stores_each_delivery_once(spark, bank, output):
@@ -118,3 +119,23 @@ def test_orphans_take_their_dependants_along_and_the_copy_is_sound(spark, bank,
     both = copy.bank_transactions.unionByName(copy[orphans_table(BANK_TRANSACTIONS)].drop("orphan_reason"))
     assert rows_of(both) == rows_of(Folder(spark, folder).bank_transactions)
     assert loading.quarantine_orphans(spark, copy.root).isEmpty()
+
+
+@pytest.mark.parametrize("address_bits, bits_per_key", [(20, 4), (1, 1)])
+def test_a_repair_keeps_null_and_repeated_ids_however_full_its_key_filter_is(
+    spark, bank, output, monkeypatch, address_bits, bits_per_key
+):
+    monkeypatch.setattr(keyed, "_ADDRESS_BITS", address_bits)
+    monkeypatch.setattr(keyed, "_BITS_PER_KEY", bits_per_key)
+    sound = [payment(f"s{n}", 1, customer_id=f"c{n}", device_id=f"d{n}" if n % 2 else None) for n in range(40)]
+    sound += [sound[0], payment("bare", 1), payment(None, 1)]
+    lost = [payment(f"t{n}", 1, account_id=f"gone{n}") for n in range(80)]
+    lost += [lost[0], payment("unlinked", 1, customer_id="c1", device_id="d2")]
+    folder = bank(**linked((f"c{n}", f"d{n}") for n in range(40)), bank_transactions=sound + lost)
+    set_aside = loading.quarantine_orphans(spark, folder, output)
+
+    expected = [("bank_transactions", row["transaction_id"], "unknown_parent") for row in lost]
+    assert rows_of(set_aside) == in_order(expected)
+    kept = Warehouse(spark, f"{output}/repaired").bank_transactions
+    assert rows_of(kept, "transaction_id") == in_order((row["transaction_id"],) for row in sound)
+    assert spark.read.load(f"{output}/repaired/bank_transactions", recursiveFileLookup=True).count() == len(sound)

@@ -152,6 +152,10 @@ def test_the_graph_and_the_risk_profile_share_one_join_of_alerts_and_transaction
     assert scans_of(spark, "report_current_tables", busy_bank) - first_part < 8
 
 
+def test_a_repair_copies_in_one_scan_and_checks_all_references_in_another(spark, busy_bank):
+    assert scans_of(spark, "quarantine_orphans", busy_bank) < 7
+
+
 def test_a_payment_has_an_edge_for_each_listing_of_its_device(spark, bank):
     payments = [payment(f"t{n}", 1, device_id=name) for n, name in enumerate(["once", "twice", "never", None])]
     devices = [{"device_id": name} for name in ("once", "twice", "twice", "unused", None)]
